@@ -4,8 +4,9 @@ Some of the vectors serve as pivots, and every vector belongs to the cell of its
 vector first searches its own cell, which tells how far away its neighbours are at most. It then
 searches every other cell whose border lies within `reach` times that radius.
 
-With a `reach` of 1 the result is exact. In many dimensions a neighbour rarely lies straight across
-a border, so a much smaller reach finds nearly all of them in a fraction of the cells.
+With a `reach` of 1 the result is exact. In d dimensions, though, only about 1 / sqrt(d) of the way to
+a neighbour leads straight across a border. The default reach is twice that, which finds nearly all
+neighbours in a fraction of the cells.
 """
 
 import math
@@ -26,7 +27,7 @@ MAX_CELLS = 1 << 16
 BLOCK = 2048
 
 
-def nearest_neighbours(points: DataFrame, k: int, reach: float = 0.4, cell_size: int = 1024) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, reach: float | None = None, cell_size: int = 1024) -> DataFrame:
     """For each `id` and `vector`, the `k` nearest other points: `id, place, other, distance`."""
     points = materialize(points)
     vectors = points.select("vector").distinct()
@@ -69,7 +70,10 @@ def _own_cell(pivots: Broadcast) -> Column:
     return own_cell("vector")
 
 
-def _cells_in_reach(pivots: Broadcast, reach: float) -> Column:
+def _cells_in_reach(pivots: Broadcast, reach: float | None) -> Column:
+    if reach is None:
+        reach = min(2 / math.sqrt(pivots.value.shape[1]), 1)
+
     @F.arrow_udf("array<int>")
     def cells_in_reach(vectors: pa.Array, radii: pa.Array) -> pa.Array:
         cells = []

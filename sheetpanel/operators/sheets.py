@@ -54,8 +54,9 @@ def attach_grids(placed: DataFrame, grids: DataFrame) -> DataFrame:
     block's last. A layout counts its columns from `first_col`, so an indented sheet still fits.
     """
     in_range = F.filter("grid", lambda row: row.row_no.between(F.col("header_row"), F.col("last_row")))
+    # Spark takes a grid for a few bytes and would broadcast them all. The requests go to the grids instead.
     return derive_once(
-        placed.join(grids, SHEET, "left"),
+        placed.hint("shuffle_hash").join(grids, SHEET, "left"),
         first_col=F.array_min(in_range.text_from),
         last_col=F.array_max(in_range.text_to),
     )
@@ -105,7 +106,7 @@ def name_columns(rectangles: DataFrame) -> DataFrame:
 
 def label_block_rows(requests: DataFrame, sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per request and block row, with its `position`, the `gender` that implies and its raw `cells`."""
-    sheets = resolve_layouts(requests, layouts).join(sheet_grids(sheet_rows, layouts), SHEET)
+    sheets = attach_grids(resolve_layouts(requests, layouts), sheet_grids(sheet_rows, layouts))
     block = F.filter("grid", lambda row: in_block(row.row_no))
     position = F.col("_index") + 1
     return sheets.select("*", F.posexplode(block).alias("_index", "_row")).select(

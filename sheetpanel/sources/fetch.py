@@ -36,14 +36,19 @@ def archive_fetcher(workbooks: DataFrame) -> Fetcher:
     return fetch
 
 
-def web_fetcher(connections: int = 8, attempts: int = 3, timeout: float = 60) -> Fetcher:
-    """Downloads from the executors, over at most `connections` at a time so that no site is flooded."""
+def web_fetcher(connections: int = 8, attempts: int = 3, timeout: float = 60, allow_files: bool = False) -> Fetcher:
+    """Downloads from the executors, over at most `connections` at a time so that no site is flooded.
+
+    Addresses come from data, so `file:` ones, which could read an executor's disk, need `allow_files`.
+    """
+    schemes = ("http:", "https:", "file:") if allow_files else ("http:", "https:")
 
     def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"url": pa.string(), "content": pa.binary(), "error": pa.string()})
         for batch in batches:
             for url in batch["url"].to_pylist():
-                content, error = _download(url, attempts, timeout)
+                is_allowed = url.lower().startswith(schemes)
+                content, error = _download(url, attempts, timeout) if is_allowed else (None, "not a web address")
                 yield pa.record_batch([[url], [content], [error]], schema=schema)
 
     def fetch(urls: DataFrame) -> DataFrame:

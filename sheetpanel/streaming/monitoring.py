@@ -1,14 +1,14 @@
 """Streams that watch the regional feed: for unusual counts, and for late messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sheetpanel.analysis.excess import in_baseline
+from sheetpanel.analysis.excess import BASELINE_YEARS, in_baseline
 from sheetpanel.functions.weeks import seconds_between
-from sheetpanel.operators.standing import REGION, known_counts, placeable, standing
+from sheetpanel.operators.standing import REGION, placeable, with_issue_rank
 from sheetpanel.presets import CURRENT_YEAR
-from sheetpanel.sources.tables import read_stream, read_table, spread
+from sheetpanel.sources.tables import read_stream
 from sheetpanel.sources.warehouse import Warehouse
 from sheetpanel.streaming.sinks import batch_writer, drain
 
@@ -21,8 +21,7 @@ LATE_SECONDS = 24 * 60 * 60
 def stream_excess_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Alert on the current year's counts that are far above their baseline, for as long as they stand."""
     warehouse = Warehouse(spark, warehouse_dir)
-    history = spread(read_table(spark, data_dir, "region_counts"), REGION)
-    drain(track_excess_alerts(read_stream(spark, data_dir, "region_counts"), history, warehouse))
+    drain(track_excess_alerts(read_stream(spark, data_dir, "region_counts"), warehouse))
     return warehouse.load(EXCESS_ALERTS).where("is_active").drop("is_active")
 
 
@@ -34,42 +33,42 @@ def stream_arrival_delays(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def track_excess_alerts(
-    region_counts: DataFrame,
-    history: DataFrame,
-    warehouse: Warehouse,
-    percent: int = 150,
-    min_years: int = 3,
-    year: int = CURRENT_YEAR,
+    region_counts: DataFrame, warehouse: Warehouse, percent: int = 150, min_years: int = 3, year: int = CURRENT_YEAR
 ) -> DataStreamWriter:
-    """Keep `excess_alerts`: the counts above `percent` of their mean in the static `history`.
+    """Keep `excess_alerts`: the counts above `percent` of their mean over at least `min_years` baseline years.
 
-    A revision updates an alert. If it brings the count down, the alert stays on record with
-    `is_active` false. The baselines are worked out once per start, as `alert_baselines`.
+    The state of a region's week is its standing count in each year, so a revision to the baseline
+    updates an alert just as one to the count does. A withdrawn alert stays on record, with `is_active`
+    false.
     """
-    key = [*REGION, "week"]
-    baselines = warehouse.publish(
-        "alert_baselines",
-        known_counts(history.where(in_baseline(year)))
+    key, earlier_years = [*REGION, "week"], range(year - BASELINE_YEARS, year)
+
+    def standing_in(number: int, column: str) -> Column:
+        return F.max_by(column, F.when(F.col("year") == str(number), F.col("issue_rank")))
+
+    earlier = [standing_in(number, "deaths") for number in earlier_years]
+    weeks = (
+        with_issue_rank(placeable(region_counts).where((F.col("year") == str(year)) | in_baseline(year)))
         .groupBy(*key)
-        .agg(F.count("*").alias("years"), F.sum("deaths").alias("total"))
-        .where(F.col("years") >= min_years),
+        .agg(
+            standing_in(year, "count_id").alias("count_id"),
+            standing_in(year, "deaths").alias("deaths"),
+            sum(count.isNotNull().cast("int") for count in earlier).alias("years"),
+            sum(map(F.zeroifnull, earlier)).alias("total"),
+        )
     )
     deaths, total = (F.col(column).cast("decimal(19, 0)") for column in ("deaths", "total"))
-    is_active = F.coalesce(100 * deaths * F.col("years") > percent * total, F.lit(False))
-    baseline = F.col("total") / F.col("years")
+    is_high = (F.col("years") >= min_years) & (100 * deaths * F.col("years") > percent * total)
+    judged = weeks.withColumns({"baseline": F.try_divide("total", "years"), "is_active": is_high.eqNullSafe(True)})
 
     def store(changed: DataFrame) -> None:
-        judged, is_news = changed.join(baselines, key), is_active
+        news = changed.where("is_active")
         if warehouse.edition(EXCESS_ALERTS):
-            on_record = warehouse.load(EXCESS_ALERTS).select(*key, F.lit(True).alias("is_on_record"))
-            judged, is_news = judged.join(on_record, key, "left"), is_active | F.col("is_on_record")
-        alerts = judged.where(is_news).select(
-            *key, "count_id", "deaths", baseline.alias("baseline"), is_active.alias("is_active")
-        )
-        warehouse.upsert(EXCESS_ALERTS, alerts, key)
+            raised = warehouse.load(EXCESS_ALERTS).select(*key, F.col("is_active").alias("was_active"))
+            news = changed.join(raised, key, "left").where("is_active OR was_active").drop("was_active")
+        warehouse.upsert(EXCESS_ALERTS, news, key)
 
-    current = placeable(region_counts).where(F.col("year") == str(year))
-    return batch_writer(standing(current, key, ["count_id", "deaths"]), store, warehouse, EXCESS_ALERTS)
+    return batch_writer(judged.drop("years", "total"), store, warehouse, EXCESS_ALERTS)
 
 
 def track_arrival_delays(region_counts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
