@@ -34,12 +34,11 @@ def quality_profile(sheet_rows: DataFrame) -> DataFrame:
     kinds = ["blank_cells", "digit_cells", "other_number_cells", "text_cells"]
     counted = derive_columns(
         sheet_rows,
-        _filled=F.filter("cells", has_text),
-        _not_digits=F.filter("_filled", lambda cell: ~is_digits(cell)),
-        blank_cells=F.size("cells") - F.size("_filled"),
-        digit_cells=F.size("_filled") - F.size("_not_digits"),
-        other_number_cells=F.size(F.filter("_not_digits", is_number)),
-        text_cells=F.size("_not_digits") - F.col("other_number_cells"),
+        not_digits=F.filter("cells", lambda cell: cell.isNull() | ~is_digits(cell)),
+        digit_cells=F.size("cells") - F.size("not_digits"),
+        blank_cells=F.size("not_digits") - F.size(F.filter("not_digits", has_text)),
+        other_number_cells=F.size(F.filter("not_digits", is_number)),
+        text_cells=F.size("not_digits") - F.col("blank_cells") - F.col("other_number_cells"),
         longest_cell=F.array_max(F.transform("cells", F.length)),
     )
     rows = counted.groupBy("publisher_id", *SHEET_ROW, *kinds, "longest_cell").agg(F.count("*").alias("copies"))

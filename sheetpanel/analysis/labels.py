@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.functions.weeks import year_text
 from sheetpanel.operators.components import connected_components
 from sheetpanel.operators.groups import with_group_aggregates
 from sheetpanel.operators.reshape import stack_tables
@@ -29,7 +30,7 @@ def label_changes(**tables: DataFrame) -> DataFrame:
         uses.where(F.col("label").isNotNull())
         .distinct()
         .groupBy(*series, "label")
-        .agg(F.collect_set(F.col("year").cast("int")).alias("used_in"))
+        .agg(F.collect_list(F.col("year").cast("int")).alias("used_in"))
     )
     years = labels.withColumn("year", F.explode("used_in")).groupBy(*series).agg(F.collect_set("year").alias("years"))
     year = F.col("year")
@@ -40,7 +41,7 @@ def label_changes(**tables: DataFrame) -> DataFrame:
         .where(F.array_contains("years", year - 1) & (is_used != was_used))
         .select(
             *series,
-            F.format_string("%04d", year).alias("year"),
+            year_text(year).alias("year"),
             "label",
             F.when(is_used, "added").otherwise("removed").alias("drift"),
         )
@@ -49,15 +50,14 @@ def label_changes(**tables: DataFrame) -> DataFrame:
 
 def retired_names(region_counts: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
     """The region names that a publisher does not use in the current year, with the closest one it does."""
+    year_no = F.col("year").cast("int")
     names = materialize(
         _named(region_counts)
-        .select(*REGION, "year")
-        .distinct()
         .groupBy(*REGION)
         .agg(
-            F.min("year").alias("first_year"),
-            F.max("year").alias("last_year"),
-            F.bool_or(F.col("year") == str(current_year)).alias("is_current"),
+            year_text(F.min(year_no)).alias("first_year"),
+            year_text(F.max(year_no)).alias("last_year"),
+            F.bool_or(year_no == current_year).alias("is_current"),
         )
     )
     retired = names.where(~F.col("is_current")).drop("is_current")

@@ -1,10 +1,14 @@
-"""Checks within a release, and comparisons between the releases of one publisher and year."""
+"""Checks within a release, and comparisons between the releases of one publisher and year.
+
+Cut blocks are partitioned by sheet, so sums that are grouped by sheet need no further shuffle.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpanel.functions.aggregates import strict_sum
-from sheetpanel.functions.text import has_text, trim_blanks
+from sheetpanel.functions.cells import last_text_column
+from sheetpanel.functions.text import trim_blanks
 from sheetpanel.operators.blocks import long_rows
 from sheetpanel.operators.columns import derive_once
 from sheetpanel.operators.datasets import RELEASE_ORDER
@@ -24,10 +28,12 @@ def reissues(releases: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     are read, and the hashes of a sheet's distinct rows combine in any order, so no cell is shuffled.
     """
     halves = ["digest_1", "digest_2"]
-    texts = F.transform("cells", lambda cell, index: F.when(has_text(cell), F.struct(index, trim_blanks(cell))))
+    # A hash passes over nulls, so blanks become empty text, which keeps later cells in their place.
+    up_to_last_text = F.slice("cells", 1, last_text_column(F.col("cells")))
+    texts = F.transform(up_to_last_text, lambda cell: F.coalesce(trim_blanks(cell), F.lit("")))
     digests = (
-        derive_once(sheet_rows, texts=F.array_compact(texts))
-        .where(F.size("texts") > 0)
+        derive_once(sheet_rows, texts=texts)
+        .where(F.col("texts").isNotNull())
         .select(*SHEET, *(F.xxhash64(F.lit(half), "row_no", "texts").alias(half) for half in halves))
         .distinct()
         .groupBy(*SHEET)
@@ -48,10 +54,13 @@ def revised_figures(region_blocks: DataFrame) -> DataFrame:
     releases = blocks.select(*PUBLISHER_YEAR, *RELEASE_ORDER)
     pairs = with_previous(releases, PUBLISHER_YEAR, RELEASE_ORDER, "source_id", "previous_id")
     contents = blocks.select(F.col("source_id").alias("side_id"), "first_week_col", "weeks", "body")
+    # Both sides of a pair travel as whole blocks, and become cells only where they meet.
     sides = (
         pairs.where(F.col("previous_id").isNotNull())
         .withColumn("side_id", F.explode(F.array("previous_id", "source_id")))
+        .hint("shuffle_hash")
         .join(contents, "side_id")
+        .repartition("source_id")
     )
     is_new = F.col("side_id") == F.col("source_id")
     old, new = F.col("old_deaths"), F.col("new_deaths")
@@ -76,8 +85,9 @@ def total_gaps(blocks: DataFrame) -> DataFrame:
     return (
         long_rows(blocks)
         .where(F.col("week").isNotNull())
-        .groupBy("source_id", "week", *PUBLISHER_YEAR)
+        .groupBy(*SHEET, "week", *PUBLISHER_YEAR)
         .agg(*totals)
+        .drop("sheet")
         .withColumn("region_gap", F.col("region_total") - F.col("age_total"))
         .withColumn("gender_gap", F.col("age_gender_total") - F.col("age_total"))
         .withColumn("status", F.when(agrees, "agrees").when(~agrees, "differs").otherwise("unknown"))
@@ -93,7 +103,7 @@ def gender_gaps(blocks: DataFrame) -> DataFrame:
     men, women = GENDERS
     return (
         _labelled_cells(blocks)
-        .groupBy("source_id", F.col("label").alias("age"), "week", *PUBLISHER_YEAR)
+        .groupBy(*SHEET, F.col("label").alias("age"), "week", *PUBLISHER_YEAR)
         .agg(
             strict_sum("deaths", F.col("dataset") == "age").alias("persons"),
             total(men).alias("men"),
@@ -101,6 +111,7 @@ def gender_gaps(blocks: DataFrame) -> DataFrame:
         )
         .withColumn("gap", F.col("men") + F.col("women") - F.col("persons"))
         .where(F.col("gap") != 0)
+        .drop("sheet")
     )
 
 

@@ -1,10 +1,9 @@
 """Finding the header and the blocks of figures in sheets without knowing their layout."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetpanel.functions.numbers import is_number
-from sheetpanel.functions.text import clean_text
+from sheetpanel.functions.cells import first_text, holds_figures
 from sheetpanel.operators.columns import derive_once
 from sheetpanel.operators.ordering import number_runs
 from sheetpanel.operators.sheets import SHEET
@@ -12,23 +11,6 @@ from sheetpanel.session import materialize
 
 HEADER_TEXT = "Week number"
 
-# A row with this many numbers holds figures.
-MIN_NUMBERS = 3
-
-
-def first_text(cells: Column) -> Column:
-    """A row's first cell that is not blank, trimmed."""
-    return F.aggregate(cells, F.lit(None).cast("string"), lambda found, cell: F.coalesce(found, clean_text(cell)))
-
-
-def holds_figures(cells: Column) -> Column:
-    """Whether a row has `MIN_NUMBERS` numbers. Cells after those are not parsed."""
-
-    def count(found: Column, cell: Column) -> Column:
-        return F.when((found < MIN_NUMBERS) & is_number(cell), found + 1).otherwise(found)
-
-    return F.aggregate(cells, F.lit(0), count) == MIN_NUMBERS
-
 
 def numeric_runs(sheet_rows: DataFrame) -> DataFrame:
     """One row per run of consecutive rows of figures below a sheet's header, numbered from the top."""

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.operators.groups import join_nulls_equal
 from sheetpanel.operators.standing import REGION
 from sheetpanel.presets import CURRENT_YEAR
 from sheetpanel.session import materialize
@@ -19,25 +20,26 @@ def lagged_correlations(
     The rest is the publisher's weekly total less the region's own count, so regions are never paired.
     """
     current = materialize(counts.where(F.col("year") == str(year)).drop("year"))
-    totals = current.groupBy("publisher_id", F.col("week").alias("later_week")).agg(
-        F.sum("deaths").alias("total"), F.count("*").alias("regions")
-    )
-    series = current.groupBy(*REGION).agg(F.map_from_entries(F.collect_list(F.struct("week", "deaths"))).alias("own"))
-    own_later = F.col("own_later")
+    weekly = current.groupBy("publisher_id", "week").agg(F.sum("deaths").alias("sum"), F.count("*").alias("regions"))
+    totals = weekly.groupBy("publisher_id").agg(_by_week(F.struct("sum", "regions")).alias("totals"))
+    series = current.groupBy(*REGION).agg(_by_week(F.col("deaths")).alias("own"))
+    own_later, total_later = (F.try_element_at(name, F.try_add("week", "lag_weeks")) for name in ("own", "totals"))
     return (
-        series.select("*", F.explode("own").alias("week", "deaths"))
+        join_nulls_equal(series, totals, ["publisher_id"], "left")
+        .select("*", F.explode("own").alias("week", "deaths"))
         .withColumn("lag_weeks", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))))
-        .withColumn("later_week", F.try_add("week", "lag_weeks"))
-        .withColumn("own_later", F.try_element_at("own", "later_week"))
-        .join(totals, ["publisher_id", "later_week"])
-        .where(own_later.isNull() | (F.col("regions") > 1))
-        .withColumn("rest", F.col("total") - F.zeroifnull(own_later))
+        .where(total_later["regions"] > own_later.isNotNull().cast("int"))
+        .withColumn("rest", total_later["sum"] - F.zeroifnull(own_later))
         .groupBy(*REGION, "lag_weeks")
         .agg(F.count("*").cast("int").alias("pairs"), _pearson("deaths", "rest").alias("correlation"))
         .where(F.col("pairs") >= min_pairs)
     )
 
 
+def _by_week(value: Column) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("week", value)))
+
+
 def _pearson(x: str, y: str) -> Column:
     """Null if either side is constant, where Spark's `corr` would fail the job."""
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

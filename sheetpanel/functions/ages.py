@@ -1,5 +1,6 @@
 """The seven age bands that all years have in common, and how raw labels map to them."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -33,3 +34,17 @@ def band_code(upper: Column, bounds: Sequence[int] = UPPER_BOUNDS) -> Column:
     for number, bound in enumerate(bounds, 1):
         code = code.when(upper <= bound, number)
     return code.when(upper > bounds[-1], len(bounds) + 1)
+
+
+def fine_band(lower: Column, upper: Column) -> Column:
+    """The fine band with these bounds, however its label was spelled; null if there is none."""
+    bounds = F.lit([[float(bound) for bound in pair] for pair in FINE_BANDS.values()])
+    return F.try_element_at(F.map_from_arrays(bounds, F.lit(list(FINE_BANDS))), F.array(F.zeroifnull(lower), upper))
+
+
+def fine_bands_in(band: Column) -> Column:
+    """The fine bands that make up a common one; null for any other label."""
+    parts = [[] for _ in BANDS]
+    for name, (_, upper) in FINE_BANDS.items():
+        parts[bisect_left(UPPER_BOUNDS, upper)].append(name)
+    return F.try_element_at(F.map_from_arrays(F.lit(list(BANDS)), F.lit(parts)), band)

@@ -1,14 +1,49 @@
-"""Expressions over a sheet row, held as an array of cell texts. Columns count from 1."""
+"""Expressions over a sheet row, held as an array of cell texts. Columns count from 1.
+
+Spark interprets lambdas over arrays instead of compiling them. So where a row's first or last few
+cells usually settle a question, they are tried before the whole row is gone through.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sheetpanel.functions.numbers import is_number
 from sheetpanel.functions.text import clean_text, has_text
 
+# A row with this many numbers holds figures.
+MIN_NUMBERS = 3
 
-def text_columns(cells: Column) -> Column:
-    """Each cell's column number if it holds text, else null."""
-    return F.transform(cells, lambda cell, index: F.when(has_text(cell), index + 1))
+
+def first_text_column(cells: Column) -> Column:
+    """The first column that holds text; null for a blank row."""
+    return (
+        F.when(has_text(F.get(cells, 0)), 1)
+        .when(has_text(F.get(cells, 1)), 2)
+        .otherwise(F.array_min(_text_columns(cells)))
+    )
+
+
+def last_text_column(cells: Column) -> Column:
+    """The last column that holds text; null for a blank row."""
+    size = F.size(cells)
+    return F.when(has_text(F.get(cells, size - 1)), size).otherwise(F.array_max(_text_columns(cells)))
+
+
+def first_text(cells: Column) -> Column:
+    """The first cell that is not blank, trimmed."""
+    return cell_at(cells, first_text_column(cells))
+
+
+def holds_figures(cells: Column) -> Column:
+    """Whether at least `MIN_NUMBERS` cells are numbers."""
+
+    def has_enough(some_cells: Column) -> Column:
+        return F.size(F.filter(some_cells, is_number)) >= MIN_NUMBERS
+
+    return has_enough(F.slice(cells, 1, 2 * MIN_NUMBERS)) | has_enough(cells)
 
 
 def cell_at(cells: Column, column_no: Column) -> Column:
@@ -18,14 +53,35 @@ def cell_at(cells: Column, column_no: Column) -> Column:
 
 def cells_between(cells: Column, first: Column, last: Column) -> Column:
     """The trimmed texts of the columns `first` to `last`, padded with nulls if the row is shorter."""
-    return F.transform(F.sequence(first, last), lambda column_no: cell_at(cells, column_no))
+    stored = F.transform(F.slice(cells, first, last - first + 1), clean_text)
+    padding = F.array_repeat(F.lit(None).cast("string"), last - F.greatest(F.size(cells), first - 1))
+    return F.concat(stored, padding)
 
 
 def repair_names(header: Column) -> Column:
     """Column names from a trimmed header: a blank or repeated text gains `...` and its column number."""
 
-    def name(text: Column, index: Column) -> Column:
-        is_unique = F.size(F.array_remove(header, text)) == F.size(header) - 1
-        return F.when(is_unique, text).otherwise(F.concat_ws("", text, F.lit("..."), index + 1))
+    def name(repeated: Column, text: Column, index: Column) -> Column:
+        repaired = F.concat_ws("", text, F.lit("..."), index + 1)
+        return F.when(~F.array_contains(repeated, text), text).otherwise(repaired)
+
+    def names(texts: Column) -> Column:
+        return _let(_repeated(texts), lambda repeated: F.transform(texts, partial(name, repeated)))
+
+    return _let(header, names)
+
+
+def _repeated(texts: Column) -> Column:
+    def equal_to_next(ranked: Column) -> Column:
+        return F.filter(ranked, lambda text, index: text == F.get(ranked, index + 1))
 
-    return F.transform(header, name)
+    return _let(F.sort_array(texts), equal_to_next)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once even if it is used inside a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _text_columns(cells: Column) -> Column:
+    return F.transform(cells, lambda cell, index: F.when(has_text(cell), index + 1))

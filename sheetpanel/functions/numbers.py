@@ -19,7 +19,7 @@ def is_digits(text: Column) -> Column:
 
 def is_number(text: Column) -> Column:
     """Whether `text`, padding aside, is a decimal number that a double can hold; null for null."""
-    return _matches(text, DECIMAL) & (F.abs(text.try_cast("double")) < math.inf)
+    return _is_plain_count(text) | (_matches(text, DECIMAL) & (F.abs(text.try_cast("double")) < math.inf))
 
 
 def lenient_double(text: Column) -> Column:
@@ -29,7 +29,13 @@ def lenient_double(text: Column) -> Column:
 
 def lenient_int(text: Column) -> Column:
     """`text` truncated to a 32-bit integer, or null if it is not a number or does not fit."""
-    return F.when(_matches(text, DECIMAL), text.try_cast("double").try_cast("int"))
+    truncated = text.try_cast("double").try_cast("int")
+    return F.when(_is_plain_count(text), text.try_cast("int")).when(_matches(text, DECIMAL), truncated)
+
+
+def _is_plain_count(text: Column) -> Column:
+    """Nearly all cells are like this, and skipping the double halves the time spent on them."""
+    return text.rlike(r"\A[0-9]{1,9}+\z")
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -13,6 +13,11 @@ def iso_monday(year: Column, week: Column) -> Column:
     return F.when(exists, F.date_add(F.trunc(in_first_week, "week"), 7 * (week - 1)))
 
 
+def year_text(number: Column) -> Column:
+    """A year as the tables have it. Aggregates work on the number, as text would make Spark sort."""
+    return F.lpad(number.cast("string"), 4, "0")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds between two zone-free timestamps, whatever the session's time zone."""
     return (end - start).cast("decimal(18, 6)")

@@ -1,24 +1,17 @@
-"""What is ordinary for a region: one small model per region.
+"""What is ordinary for a region: one small model per region."""
 
-The input is one count per region and week, so a task holds one region's calendar at a time.
-"""
-
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
 
+from sheetpanel.models.fitting import MIN_TRAIN_WEEKS, fit_each
 from sheetpanel.operators.standing import REGION, with_monday
 from sheetpanel.presets import CURRENT_YEAR
 
-MIN_TRAIN_WEEKS = 104
 DAYS_PER_YEAR = 365.25
 
 # Quantiles of the standard normal distribution, at 97.5 and 99.5 percent.
@@ -32,13 +25,13 @@ def trimmed_levels(counts: DataFrame, deviations: int = 3) -> DataFrame:
     """Each region's mean after repeatedly removing the counts more than `deviations` above the mean."""
     series = counts.groupBy(*REGION).agg(F.collect_list(F.struct("deaths")).alias("series"))
     columns = "rounds int, kept bigint, removed bigint, baseline double, max_kept bigint"
-    return _fit_each(series, partial(_trim, deviations), columns)
+    return fit_each(series, partial(_trim, deviations), ["series"], columns)
 
 
 def seasonal_expectations(counts: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """Each count of `year` with the value and upper limit of a least-squares fit to the earlier years."""
     columns = "week int, deaths bigint, train_weeks int, expected double, upper_limit double"
-    return _fit_each(_long_series(counts, year), partial(_least_squares, year), columns)
+    return fit_each(_long_series(counts, year), partial(_least_squares, year), ["series"], columns)
 
 
 def alarm_thresholds(counts: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
@@ -53,33 +46,23 @@ def alarm_thresholds(counts: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
         "week int, deaths bigint, expected double, threshold double, dispersion double,"
         " train_weeks int, outbreak_weeks int"
     )
-    fitted = _fit_each(_long_series(counts.where(F.col("deaths") >= 0), year), partial(_thresholds, year), columns)
+    series = _long_series(counts.where(F.col("deaths") >= 0), year)
+    fitted = fit_each(series, partial(_thresholds, year), ["series"], columns)
     return fitted.withColumn("is_alarm", F.col("deaths") > F.col("threshold"))
 
 
 def _long_series(counts: DataFrame, year: int) -> DataFrame:
     """The dated counts up to `year` of each region that has enough of them before it."""
-    entry = F.struct("day_no", "deaths")
+    series = F.sort_array(F.collect_list(F.struct("day_no", "deaths")))
     return (
         with_monday(counts.where(F.col("year") <= str(year)))
         .groupBy(*REGION)
-        .agg(F.sort_array(F.collect_list(entry)).alias("series"), F.count_if(F.col("year") < str(year)).alias("n"))
-        .where(F.col("n") >= MIN_TRAIN_WEEKS)
+        .agg(series.alias("series"), F.count_if(F.col("year") < str(year)).alias("past_weeks"))
+        .where(F.col("past_weeks") >= MIN_TRAIN_WEEKS)
+        .drop("past_weeks")
     )
 
 
-def _fit_each(regions: DataFrame, fit: Callable[..., list[tuple]], columns: str) -> DataFrame:
-    """Call `fit` with one array per field of a region's `series`. It returns the region's result rows."""
-    result_type = ArrayType(StructType.fromDDL(columns))
-
-    @F.arrow_udf(result_type)
-    def fit_all(batch: pa.Array) -> pa.Array:
-        results = [fit(*(field.to_numpy() for field in series.values.flatten())) for series in batch]
-        return pa.array(results, to_arrow_type(result_type))
-
-    return regions.select(*REGION, F.inline(fit_all("series")))
-
-
 def _trim(deviations: int, deaths: np.ndarray) -> list[tuple]:
     """Only top values go, so those kept are always the lowest. Integers keep the comparison exact."""
     values = sorted(deaths.tolist())

@@ -1,119 +1,86 @@
-"""Predicting counts: a year ahead, and from a provisional count to the final one."""
+"""Forecasting a year of weekly counts: a region's trend line times its publisher's seasonal factors."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetpanel.models.baselines import MIN_TRAIN_WEEKS
-from sheetpanel.operators.standing import REGION, REGION_FIGURE, placeable, with_issue_rank
+from sheetpanel.models.fitting import MIN_TRAIN_WEEKS, fit_each
+from sheetpanel.operators.standing import REGION
 from sheetpanel.session import materialize
 
 WEEKS = 52
 TREND_YEARS = 5
 
-# How many deaths' worth of evidence all publishers together lend to each publisher's own estimate.
-SEASON_PRIOR = 2000
-REVISION_PRIOR = 100
+# How many deaths' worth of evidence all publishers together lend to each publisher's own factors.
+PRIOR_DEATHS = 2000
 
 
 def year_ahead(counts: DataFrame, year: int) -> DataFrame:
     """A `forecast` for weeks 1 to 52 of `year` from the years before, beside `actual` and `last_year`.
 
-    The forecast is a region's trend line times its publisher's seasonal factor. Regions need two
-    years of counts, some of them in the year just before.
+    A region needs two years' worth of counts, some of them in the year just before.
     """
-    counts = materialize(counts.where(F.col("year") <= str(year)))
-    is_past = F.col("year") < str(year)
-    seasons = materialize(_seasonal_factors(counts.where(is_past)))
-
-    season = F.get("seasons", F.col("week") - 1)
-    adjusted = F.when(is_past & (F.col("year") >= str(year - TREND_YEARS)), F.try_divide("deaths", season))
-    time = F.col("year").cast("int") - year + F.col("week") / WEEKS
-    regions = (
-        counts.join(seasons, "publisher_id", "left")
+    year_no = F.col("year").cast("int")
+    past_deaths = F.when(year_no < year, F.col("deaths"))
+    regions = materialize(
+        counts.where(F.col("year") <= str(year))
         .groupBy(*REGION)
         .agg(
-            F.count_if(is_past).alias("train_weeks"),
-            F.regr_avgy(adjusted, time).alias("level"),
-            F.regr_avgx(adjusted, time).alias("centre"),
-            _shrunk_slope(adjusted, time).alias("slope"),
-            _deaths_by_week(year).alias("actual"),
-            _deaths_by_week(year - 1).alias("last_year"),
-        )
-        .where((F.col("train_weeks") >= MIN_TRAIN_WEEKS) & (F.size("last_year") > 0))
-    )
-    trend = F.col("level") + F.col("slope") * (F.col("week") / WEEKS - F.col("centre"))
-    return (
-        regions.join(seasons, "publisher_id", "left")
-        .withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(WEEKS))))
-        .select(
-            *REGION,
-            "week",
-            F.try_element_at("actual", "week").alias("actual"),
-            F.try_element_at("last_year", "week").alias("last_year"),
-            F.greatest(trend * season, F.lit(0.0)).alias("forecast"),
-        )
-    )
-
-
-def final_from_first(region_counts: DataFrame, from_year: int) -> DataFrame:
-    """Each figure since `from_year` with its first count, its standing one and the `predicted` final one.
-
-    A publisher's first counts fall short by a steady share. That is learned from its last year before
-    `from_year`, since practices change. Publishers without such a year get the share of all others.
-    """
-    figures = materialize(
-        with_issue_rank(placeable(region_counts))
-        .groupBy(*REGION_FIGURE)
-        .agg(
-            F.min_by("deaths", "issue_rank").alias("first_deaths"),
-            F.max_by("deaths", "issue_rank").alias("final_deaths"),
+            F.collect_list(F.struct(year_no.alias("year_no"), "week", "deaths")).alias("series"),
+            F.avg(past_deaths).alias("level"),
+            ((F.count(past_deaths) >= MIN_TRAIN_WEEKS) & F.bool_or(year_no == year - 1)).alias("has_history"),
         )
-        .where(F.col("first_deaths").isNotNull())
+        .where("has_history")
     )
-    habits = materialize(
-        figures.where((F.col("year") < str(from_year)) & F.col("final_deaths").isNotNull())
-        .groupBy("publisher_id", "year")
-        .agg(F.struct(F.sum("first_deaths").alias("first"), F.sum("final_deaths").alias("final")).alias("sums"))
-        .groupBy("publisher_id")
-        .agg(F.max_by("sums", "year").alias("sums"))
-        .select("publisher_id", "sums.*")
-    )
-    pooled = habits.select(F.coalesce(F.try_divide(F.sum("final"), F.sum("first")), F.lit(1.0))).scalar()
-    factor = F.try_divide(F.zeroifnull("final") + REVISION_PRIOR * pooled, F.zeroifnull("first") + REVISION_PRIOR)
-    return (
-        figures.where(F.col("year") >= str(from_year))
-        .join(habits, "publisher_id", "left")
-        .select(*figures.columns, F.greatest(F.col("first_deaths") * factor, F.lit(0.0)).alias("predicted"))
+    seasons = _seasonal_factors(regions.select("*", F.inline("series")).where(F.col("year_no") < year))
+    informed = regions.join(seasons, "publisher_id", "left").withColumn("seasons", F.coalesce("seasons", F.array()))
+    return fit_each(
+        informed.select(*REGION, "series", "seasons"),
+        partial(_forecast, year),
+        ["series", "seasons"],
+        "week int, actual bigint, last_year bigint, forecast double",
     )
 
 
 def _seasonal_factors(history: DataFrame) -> DataFrame:
-    """Per publisher, `seasons`: how each week compares with its year's mean, drawn toward all publishers'."""
+    """Per publisher, `seasons`: how each week compares with its regions' means, drawn toward everyone's."""
     weeks = materialize(
         history.where(F.col("week").between(1, WEEKS))
-        .withColumn("level", F.avg("deaths").over(Window.partitionBy(*REGION, "year")))
         .groupBy("publisher_id", "week")
         .agg(F.sum("deaths").alias("observed"), F.sum("level").alias("expected"))
     )
     pooled = weeks.groupBy("week").agg(F.try_divide(F.sum("observed"), F.sum("expected")).alias("pooled"))
-    factor = F.try_divide(F.col("observed") + SEASON_PRIOR * F.col("pooled"), F.col("expected") + SEASON_PRIOR)
-    in_order = F.transform(
-        F.sequence(F.lit(1), F.lit(WEEKS)), lambda week: F.coalesce(F.try_element_at("factors", week), F.lit(1.0))
-    )
+    factor = F.try_divide(F.col("observed") + PRIOR_DEATHS * F.col("pooled"), F.col("expected") + PRIOR_DEATHS)
+    # `pooled` has at most `WEEKS` rows.
     return (
         weeks.join(F.broadcast(pooled), "week")
+        .where(factor > 0)
         .groupBy("publisher_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("week", factor))).alias("factors"))
-        .select("publisher_id", in_order.alias("seasons"))
+        .agg(F.collect_list(F.struct("week", factor.alias("factor"))).alias("seasons"))
     )
 
 
-def _shrunk_slope(value: Column, time: Column) -> Column:
-    """The least-squares slope, drawn toward 0 the less it stands out from the noise."""
-    explained = F.regr_r2(value, time)
-    evidence = explained * (F.regr_count(value, time) - 2)
-    return F.zeroifnull(F.regr_slope(value, time) * F.try_divide(evidence, evidence + 1 - explained))
-
-
-def _deaths_by_week(year: int) -> Column:
-    return F.map_from_entries(F.collect_list(F.when(F.col("year") == str(year), F.struct("week", "deaths"))))
+def _forecast(
+    year: int, years: np.ndarray, weeks: np.ndarray, deaths: np.ndarray, factor_weeks: np.ndarray, factors: np.ndarray
+) -> list[tuple]:
+    seasons = np.ones(WEEKS + 1)
+    seasons[factor_weeks] = factors
+    recent = (years >= year - TREND_YEARS) & (years < year)
+    in_year = np.clip(weeks[recent], 1, WEEKS)
+    intercept, slope = _trend(years[recent] - year + in_year / WEEKS, deaths[recent] / seasons[in_year])
+    forecasts = np.maximum((intercept + slope * np.arange(WEEKS + 1) / WEEKS) * seasons, 0)
+    actual, last_year = (dict(zip(weeks[years == number], deaths[years == number])) for number in (year, year - 1))
+    return [(week, actual.get(week), last_year.get(week), forecasts[week]) for week in range(1, WEEKS + 1)]
+
+
+def _trend(times: np.ndarray, values: np.ndarray) -> tuple[float, float]:
+    """A least-squares line whose slope is drawn toward 0 the less it stands out from the noise."""
+    steps, changes = times - times.mean(), values - values.mean()
+    slope = 0.0
+    if steps @ steps > 1e-9 and steps @ changes:
+        slope = (steps @ changes) / (steps @ steps)
+        signal, noise = slope**2 * (steps @ steps), np.var(changes - slope * steps)
+        slope *= signal / (signal + noise)
+    return values.mean() - slope * times.mean(), slope

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpanel.operators.columns import derive_once
-from sheetpanel.operators.groups import split_by_group_size
+from sheetpanel.operators.groups import lookup_side, split_by_group_size
 from sheetpanel.operators.standing import REGION_FIGURE, named_figures
 from sheetpanel.session import materialize
 
@@ -14,7 +14,6 @@ PUBLISHER_YEAR = ["publisher_id", "year"]
 ESTIMATES = "publisher_id bigint, reg_nm string, year string, week int, estimate double"
 
 MESSAGES_PER_TASK = 1_000_000
-MAX_BROADCAST_FACTORS = 1_000_000
 
 
 def suppressed_estimates(
@@ -78,15 +77,14 @@ def _fit_by_joins(iterations: int, figures: DataFrame) -> DataFrame:
 
 
 def _week_factors(scaled: DataFrame) -> DataFrame:
-    """Per publisher and year, a map from week to factor; broadcast if there are few enough."""
-    factors = materialize(
+    """Per publisher and year, a map from week to factor."""
+    return lookup_side(
         scaled.select(*PUBLISHER_YEAR, "region_factor", F.inline("known"))
         .groupBy(*PUBLISHER_YEAR, "week")
         .agg(_quotient(F.sum("deaths"), F.sum("region_factor")).alias("factor"))
+        .groupBy(*PUBLISHER_YEAR)
+        .agg(F.map_from_entries(F.collect_list(F.struct("week", "factor"))).alias("week_factors"))
     )
-    entries = F.collect_list(F.struct("week", "factor"))
-    maps = factors.groupBy(*PUBLISHER_YEAR).agg(F.map_from_entries(entries).alias("week_factors"))
-    return F.broadcast(maps) if factors.count() <= MAX_BROADCAST_FACTORS else maps
 
 
 def _quotient(total: Column, divisor: Column) -> Column:

@@ -8,11 +8,12 @@ block holds the regions. Every proposal is then put through the same check as a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetpanel.analysis.structure import HEADER_TEXT, first_text, holds_figures
-from sheetpanel.functions.cells import cell_at, text_columns
+from sheetpanel.analysis.structure import HEADER_TEXT
+from sheetpanel.functions.cells import cell_at, first_text, first_text_column, holds_figures
 from sheetpanel.functions.numbers import lenient_int
 from sheetpanel.operators.blocks import OK, check_blocks, skipped_blocks
 from sheetpanel.operators.columns import derive_columns, derive_once
+from sheetpanel.operators.groups import lookup_side
 from sheetpanel.operators.layouts import for_datasets
 from sheetpanel.operators.sheets import MAX_LAYOUT_ROW, SHEET
 from sheetpanel.presets import GENDERS
@@ -33,7 +34,7 @@ def propose_layouts(releases: DataFrame, sheet_rows: DataFrame, layouts: DataFra
     # No layout reaches beyond `MAX_LAYOUT_ROW`, which also bounds the windows over a sheet.
     rows = materialize(
         sheet_rows.where(F.col("row_no").between(1, MAX_LAYOUT_ROW))
-        .join(rejected, "source_id", "left_semi")
+        .join(lookup_side(rejected.select("source_id").distinct()), "source_id", "left_semi")
         .dropDuplicates([*SHEET, "row_no"])
     )
     proposals = materialize(_from_best_sheet(_layouts_per_sheet(_blocks(rows)), releases))
@@ -72,7 +73,7 @@ def _blocks(rows: DataFrame) -> DataFrame:
         block=F.count_if(~continues).over(so_far),
         hole=F.when(continues & (F.lag(row_no).over(so_far) < row_no - 1), row_no - 1),
         heading=F.lag("text").over(so_far),
-        first_col=F.min(F.array_min(text_columns(cells))).over(so_far),
+        first_col=F.min(first_text_column(cells)).over(so_far),
     )
     label, reg_id = (cell_at(cells, F.col("week_one") - offset) for offset in (1, 2))
     return (

@@ -6,7 +6,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpanel.analysis.structure import first_text, holds_figures
+from sheetpanel.functions.cells import first_text, holds_figures
 from sheetpanel.operators.columns import derive_once
 from sheetpanel.operators.layouts import block_row_numbers
 from sheetpanel.operators.sheets import SHEET

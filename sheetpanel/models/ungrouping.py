@@ -1,17 +1,16 @@
 """Splitting the seven common age bands of earlier years into the current year's twenty."""
 
-from bisect import bisect_left
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetpanel.functions.ages import BANDS, FINE_BANDS, UPPER_BOUNDS
+from sheetpanel.functions.ages import fine_band, fine_bands_in
 from sheetpanel.operators.ages import band_totals, sum_by_band, with_age_band
-from sheetpanel.operators.groups import join_nulls_equal
+from sheetpanel.operators.groups import join_nulls_equal, lookup_side
 from sheetpanel.presets import CURRENT_YEAR
 from sheetpanel.session import materialize
 
-SERIES = ["publisher_id", "gender", "age"]
+GROUP = ["age", "gender"]
+SERIES = ["publisher_id", *GROUP]
 
 # How many deaths' worth of evidence all publishers together lend to each publisher's own shares.
 PRIOR_DEATHS = 200
@@ -24,49 +23,43 @@ def fine_age_estimates(figures: DataFrame, current_year: int = CURRENT_YEAR) ->
     toward that of all publishers the fewer deaths it rests on, and is even without any evidence. The
     estimates of a band and week add up to its `band_deaths`, and are null if that is.
     """
-    fine_bands = F.broadcast(_fine_bands(figures.sparkSession))
-    evidence = materialize(_fine_totals(figures.where(F.col("year") == str(current_year)), fine_bands))
-    pooled = evidence.groupBy("gender", "fine_age").agg(F.sum("own").alias("pooled"))
-    history = materialize(band_totals(figures.where(F.col("year") < str(current_year))))
+    evidence = materialize(_fine_totals(figures.where(F.col("year") == str(current_year))))
+    history = band_totals(figures.where(F.col("year") < str(current_year)))
+    history = join_nulls_equal(history, _by_fine_age(evidence, SERIES, "own"), SERIES, "left")
+    history = join_nulls_equal(history, lookup_side(_by_fine_age(evidence, GROUP, "pooled")), GROUP, "left")
 
-    needed = history.select(*SERIES).distinct().join(fine_bands.select("age", "fine_age"), "age")
-    informed = join_nulls_equal(needed, evidence, [*SERIES, "fine_age"], "left")
-    shares = (
-        join_nulls_equal(informed, pooled, ["gender", "fine_age"], "left")
-        .withColumn("prior", _share_of_band(F.zeroifnull("pooled") + 1))
-        .select(*SERIES, "fine_age", _share_of_band(F.zeroifnull("own") + PRIOR_DEATHS * F.col("prior")).alias("share"))
-    )
-    return join_nulls_equal(history, shares, SERIES).select(
-        *SERIES,
-        "fine_age",
-        "year",
-        "week",
-        F.col("deaths").alias("band_deaths"),
-        "share",
-        (F.col("deaths") * F.col("share")).alias("estimate"),
+    parts = F.size("parts")
+    pooled_share = _share("pooled", prior_share=1 / parts, prior_deaths=parts)
+    return (
+        history.withColumn("parts", fine_bands_in(F.col("age")))
+        .withColumn("fine_age", F.explode("parts"))
+        .withColumn("share", _share("own", pooled_share, F.lit(PRIOR_DEATHS)))
+        .select(*SERIES, "fine_age", "year", "week", F.col("deaths").alias("band_deaths"), "share")
+        .withColumn("estimate", F.col("band_deaths") * F.col("share"))
     )
 
 
-def _fine_bands(spark: SparkSession) -> DataFrame:
-    """The twenty fine bands: their bounds, their common band `age`, and into how many `parts` that falls."""
-    common = [BANDS[bisect_left(UPPER_BOUNDS, upper)] for _, upper in FINE_BANDS.values()]
-    rows = [(name, *bounds, age, common.count(age)) for (name, bounds), age in zip(FINE_BANDS.items(), common)]
-    return spark.createDataFrame(rows, "fine_age string, lower int, upper int, age string, parts int")
-
-
-def _fine_totals(current: DataFrame, fine_bands: DataFrame) -> DataFrame:
-    """Deaths per fine band, as `own`, over the weeks in which all parts of its common band are known."""
-    bounded = with_age_band(current, F.col("age")).drop("age")
-    has_same_bounds = (F.zeroifnull("age_lower") == F.col("lower")) & (F.col("age_upper") == F.col("upper"))
+def _fine_totals(current: DataFrame) -> DataFrame:
+    """Deaths per fine band, over the weeks in which all parts of its common band are known."""
+    labelled = with_age_band(current, F.col("age")).withColumns(
+        {"age": F.col("band"), "fine_age": fine_band(F.col("age_lower"), F.col("age_upper"))}
+    )
     return (
-        sum_by_band(bounded.join(fine_bands, has_same_bounds), [*SERIES, "week", "fine_age", "parts"])
-        .where(F.col("week").isNotNull() & (F.col("deaths") >= 0))
+        sum_by_band(labelled, [*SERIES, "week", "fine_age"])
+        .where(F.col("fine_age").isNotNull() & F.col("week").isNotNull() & (F.col("deaths") >= 0))
         .withColumn("known_parts", F.count("*").over(Window.partitionBy(*SERIES, "week")))
-        .where(F.col("known_parts") == F.col("parts"))
-        .groupBy(*SERIES, "fine_age")
-        .agg(F.sum("deaths").alias("own"))
+        .where(F.col("known_parts") == F.size(fine_bands_in(F.col("age"))))
+        .transform(sum_by_band, [*SERIES, "fine_age"])
     )
 
 
-def _share_of_band(weight: Column) -> Column:
-    return weight / F.sum(weight).over(Window.partitionBy(*SERIES))
+def _by_fine_age(evidence: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per group of `keys`, a struct with the `deaths` of each fine band and their `total`."""
+    deaths = F.map_from_entries(F.collect_list(F.struct("fine_age", "deaths")))
+    summary = F.struct(deaths.alias("deaths"), F.sum("deaths").alias("total"))
+    return sum_by_band(evidence, [*keys, "fine_age"]).groupBy(*keys).agg(summary.alias(name))
+
+
+def _share(evidence: str, prior_share: Column, prior_deaths: Column) -> Column:
+    observed = F.zeroifnull(F.try_element_at(f"{evidence}.deaths", "fine_age"))
+    return (observed + prior_deaths * prior_share) / (F.zeroifnull(f"{evidence}.total") + prior_deaths)

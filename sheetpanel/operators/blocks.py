@@ -13,11 +13,11 @@ carried along. Its block gets the first `status` that applies:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpanel.functions.cells import cell_at, cells_between, repair_names
+from sheetpanel.functions.cells import cell_at
 from sheetpanel.functions.numbers import lenient_int
 from sheetpanel.operators.columns import derive_once
-from sheetpanel.operators.layouts import block_label, in_block, resolve_layouts
-from sheetpanel.operators.sheets import attach_grids, sheet_grids
+from sheetpanel.operators.layouts import block_label
+from sheetpanel.operators.sheets import block_entries, header_entry, open_sheets, with_column_names
 
 OK = "ok"
 
@@ -28,15 +28,15 @@ class RejectedBlocks(ValueError):
 
 def check_blocks(requests: DataFrame, sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each request with its `status`, `first_bad_row` and number of `week_columns`. No cells are shuffled."""
-    checked = _check(resolve_layouts(requests, layouts), sheet_grids(sheet_rows, layouts, with_cells=False))
+    checked = _check(open_sheets(requests, sheet_rows, layouts, with_cells=False))
     return checked.select(*_identity(requests), "status", "first_bad_row", "week_columns")
 
 
 def cut_blocks(requests: DataFrame, sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Each request with its `status` and `first_bad_row` and, if that is ok, its typed content.
+    """Each request with its `status` and `first_bad_row` and, if that is ok, its content.
 
     `weeks` has the week number of each column from `first_week_col` on. `body` has each block row's
-    `row_no`, `label`, `reg_id`, `gender` and `counts`.
+    `row_no`, `label`, `reg_id`, `gender` and `week_cells`.
     """
     first_col = F.col("first_col")
 
@@ -46,17 +46,14 @@ def cut_blocks(requests: DataFrame, sheet_rows: DataFrame, layouts: DataFrame) -
             cell_at(row.cells, first_col + F.col("label_col") - 1).alias("label"),
             cell_at(row.cells, first_col + F.col("id_col") - 1).alias("reg_id"),
             block_label(index + 1).alias("gender"),
-            F.transform(F.slice(row.cells, "_week_start", "week_columns"), lenient_int).alias("counts"),
+            F.slice(row.cells, "_week_start", "week_columns").alias("week_cells"),
         )
 
     is_ok = F.col("status") == OK
-    checked = _check(resolve_layouts(requests, layouts), sheet_grids(sheet_rows, layouts))
-    header = cells_between(_header_entry().cells, first_col, F.col("last_col"))
-    week_names = F.slice(repair_names(F.col("_header")), "first_week_col", "week_columns")
     return derive_once(
-        derive_once(checked, _header=F.when(is_ok, header)),
-        weeks=F.when(is_ok, F.transform(week_names, lenient_int)),
-        body=F.when(is_ok, F.transform(F.filter("grid", lambda row: in_block(row.row_no)), read_row)),
+        with_column_names(_check(open_sheets(requests, sheet_rows, layouts))),
+        weeks=F.when(is_ok, F.transform(F.slice("names", "first_week_col", "week_columns"), lenient_int)),
+        body=F.when(is_ok, F.transform(block_entries(), read_row)),
     ).select(*_identity(requests), "status", "first_bad_row", "first_week_col", "weeks", "body")
 
 
@@ -78,12 +75,12 @@ def block_rows(blocks: DataFrame) -> DataFrame:
 
 def unpivot_block_rows(rows: DataFrame) -> DataFrame:
     """One row per block row and week column, with `col_no`, `week` and `deaths`. Nulls keep their row."""
-    index = F.col("_index")
-    return (
-        rows.select("*", F.posexplode("weeks").alias("_index", "week"))
-        .withColumns({"col_no": F.col("first_week_col") + index, "deaths": F.get("counts", index).cast("long")})
-        .drop("first_week_col", "weeks", "counts", "_index")
-    )
+    cells = rows.select("*", F.posexplode("weeks").alias("_index", "week"))
+    return derive_once(
+        cells,
+        col_no=F.col("first_week_col") + F.col("_index"),
+        deaths=lenient_int(F.get("week_cells", "_index")).cast("long"),
+    ).drop("first_week_col", "weeks", "week_cells", "_index")
 
 
 def long_rows(blocks: DataFrame) -> DataFrame:
@@ -95,25 +92,21 @@ def _identity(requests: DataFrame) -> list[str]:
     return list(dict.fromkeys([*requests.columns, "dataset"]))
 
 
-def _header_entry() -> Column:
-    return F.get("grid", F.col("header_row") - 1)
-
-
-def _check(placed: DataFrame, grids: DataFrame) -> DataFrame:
+def _check(sheets: DataFrame) -> DataFrame:
     week_start = F.col("first_col") + F.col("first_week_col") - 1
 
     def lacks_weeks(row: Column) -> Column:
         return F.coalesce(row.text_to < week_start, F.lit(True))
 
-    bad_row = F.get(F.filter("grid", lambda row: in_block(row.row_no) & lacks_weeks(row)), 0).row_no
+    bad_row = F.get(F.filter(block_entries(), lacks_weeks), 0).row_no
     status = (
         F.when(F.col("header_row").isNull(), "no_layout")
         .when(F.col("grid").isNull(), "no_sheet")
-        .when(lacks_weeks(_header_entry()), "no_header")
+        .when(lacks_weeks(header_entry()), "no_header")
         .when(bad_row.isNotNull(), "short_block")
         .otherwise(OK)
     )
-    return derive_once(attach_grids(placed, grids), status=status).withColumns(
+    return derive_once(sheets, status=status).withColumns(
         {
             "first_bad_row": F.when(F.col("status") == "short_block", bad_row),
             "week_columns": F.when(F.col("status") == OK, F.col("last_col") - week_start + 1),

@@ -53,10 +53,20 @@ def rename_many(table: DataFrame, columns: Iterable[str], rename: Callable[[str]
     return rename_columns(table, {name: rename(name) for name in columns})
 
 
-def convert_many(table: DataFrame, columns: Iterable[str | int], convert: Callable[[Column], Column]) -> DataFrame:
-    """Apply an expression to each of the given columns, in one projection."""
+def as_cells(table: DataFrame, names: Iterable[str]) -> Column:
+    """The given columns as one array of text."""
+    types = dict(table.dtypes)
+    return F.array(*(quoted(name) if types[name] == "string" else quoted(name).cast("string") for name in names))
+
+
+def convert_many(
+    table: DataFrame, columns: Iterable[str | int], convert: Callable[[Column], Column]
+) -> DataFrame:
+    """Apply an expression to the text of each given column. The plan holds it once, not once per column."""
     names = [column_name(table, column) for column in columns]
-    return table.withColumns({name: convert(quoted(name)) for name in names})
+    converted = derive_once(table, _values=F.transform(as_cells(table, names), convert))
+    values = {name: F.get("_values", index) for index, name in enumerate(names)}
+    return converted.withColumns(values).drop("_values")
 
 
 def insert_column(table: DataFrame, name: str, value: Column, before: str | int) -> DataFrame:

@@ -5,6 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.session import materialize
+
+MAX_BROADCAST_ROWS = 100_000
+
+# Keys are counted by hash bucket. A bucket is hot if it has this many rows and several times its share.
+BUCKETS = 1 << 14
+MIN_HOT_ROWS = 100_000
+HOT_FACTOR = 4
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join on `keys` in which null matches null. The result has the left side's key columns."""
@@ -13,6 +22,15 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def lookup_side(table: DataFrame) -> DataFrame:
+    """A table of narrow rows, stored and counted, and marked for broadcast if it proves small.
+
+    Adaptive execution would find the same, but only after it has shuffled the large side of the join.
+    """
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group to the row.
 
@@ -28,4 +46,18 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str], most: int) -> tupl
     large = rows.groupBy(*keys).count().where(F.col("count") > most).drop("count")
     if large.isEmpty():
         return rows, None
+    large = lookup_side(large)
     return join_nulls_equal(rows, large, keys, "left_anti"), join_nulls_equal(rows, large, keys, "left_semi")
+
+
+def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that a shuffle on `keys` spreads evenly, and those of hot groups if there are any.
+
+    Finding them takes one scan of the keys, and shuffles and collects at most one count per bucket.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().where(F.col("count") >= MIN_HOT_ROWS).collect())
+    limit = HOT_FACTOR * sum(sizes.values()) / BUCKETS
+    if hot := [number for number, size in sizes.items() if size > limit]:
+        return rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))
+    return rows, None

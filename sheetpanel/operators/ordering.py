@@ -10,40 +10,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sheetpanel.operators.groups import join_nulls_equal
+from sheetpanel.session import materialize
 
 SLICE = "_slice"
 
-# A table is cut at up to 2 ** FENCE_BITS - 1 rows, which also bounds what is broadcast.
-FENCE_BITS = 10
+INDEXES_PER_SLICE = 1 << 14
 
-INDEXES_PER_SLICE = 1 << 16
 
+def slice_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `SLICE`, which rises with `order` within a group. `order` must tell a group's rows apart.
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `SLICE`, which rises with `order` within a group. It is null in groups that stay whole.
-
-    The rows with the smallest hashes serve as fences. A group thus gets fences in proportion to its
-    size, and a task that runs again finds the same ones. `order` must tell a group's rows apart.
+    The slices are Spark's range partitions. Their bounds are sampled anew on every evaluation, so
+    the result is stored.
     """
-    position = F.struct(*order)
-    fences = (
-        rows.select(*keys, position.alias("_fence"))
-        .orderBy(F.xxhash64(*keys, "_fence"), *keys, "_fence")
-        .limit(2**FENCE_BITS - 1)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_fence")).alias("_fences"))
-    )
-    if keys:
-        fenced = join_nulls_equal(rows, F.broadcast(fences), keys, "left")
-    else:
-        fenced = rows.withColumn("_fences", fences.scalar())
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get("_fences", passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    steps = F.lit([2**bit for bit in reversed(range(FENCE_BITS))])
-    fences_passed = F.when(F.col("_fences").isNotNull(), F.aggregate(steps, F.lit(0), bisect))
-    return fenced.withColumn(SLICE, fences_passed).drop("_fences")
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -57,46 +37,49 @@ def across_slices(keys: Sequence[str]) -> WindowSpec:
 
 
 def summarize_slices(sliced: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """One row of aggregates per slice of the groups that were cut."""
-    slices = sliced.where(F.col(SLICE).isNotNull()).groupBy(*keys, SLICE)
-    return slices.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    """One row of aggregates per group and slice."""
+    return sliced.groupBy(*keys, SLICE).agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position in its group, from 1. Without keys, the whole table is one group."""
-    sliced = slice_groups(rows, keys, order)
-    offsets = summarize_slices(sliced, keys, _size=F.count("*")).select(
-        *keys, SLICE, (F.sum("_size").over(across_slices(keys)) - F.col("_size")).alias("_offset")
-    )
-    return _shifted(sliced.withColumn(name, F.row_number().over(within_slice(keys, order))), offsets, keys, name)
+    sliced = slice_rows(rows, keys, order)
+    rows_before = F.sum("_size").over(across_slices(keys)) - F.col("_size")
+    offsets = summarize_slices(sliced, keys, _size=F.count("*")).withColumn("_offset", rows_before)
+    numbered = sliced.withColumn(name, F.row_number().over(within_slice(keys, order)))
+    return _shifted(numbered, offsets, keys, name)
 
 
 def number_runs(rows: DataFrame, keys: Sequence[str], index: str, name: str) -> DataFrame:
     """Add the number, from 1, of each row's run of consecutive values of the distinct integers `index`."""
     in_slice, in_group = within_slice(keys, [index]), across_slices(keys)
     starts_run = ~F.lag(index).over(in_slice).eqNullSafe(F.col(index) - 1)
-    numbered = rows.withColumn(SLICE, F.floor(F.col(index) / INDEXES_PER_SLICE)).withColumn(
-        name, F.count_if(starts_run).over(in_slice)
-    )
+    sliced = rows.withColumn(SLICE, F.floor(F.col(index) / INDEXES_PER_SLICE))
+    # Left to itself, the window would reuse a partitioning by `keys`, which keeps a group's slices together.
+    numbered = materialize(sliced.repartition(*keys, SLICE).withColumn(name, F.count_if(starts_run).over(in_slice)))
+
+    slices = summarize_slices(numbered, keys, _first=F.min(index), _last=F.max(index), _runs=F.max(name))
     continues_run = F.lag("_last").over(in_group).eqNullSafe(F.col("_first") - 1)
     runs_so_far = F.sum(F.col("_runs") - continues_run.cast("int")).over(in_group)
-    offsets = summarize_slices(numbered, keys, _first=F.min(index), _last=F.max(index), _runs=F.max(name)).select(
-        *keys, SLICE, (runs_so_far - F.col("_runs")).alias("_offset")
-    )
-    return _shifted(numbered, offsets, keys, name)
+    return _shifted(numbered, slices.withColumn("_offset", runs_so_far - F.col("_runs")), keys, name)
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
+) -> DataFrame:
     """Add the value that `column` has in the row before; null in a group's first row."""
-    sliced = slice_groups(rows, keys, order)
-    carried = summarize_slices(sliced, keys, _last=F.max_by(column, F.struct(*order))).select(
-        *keys, SLICE, F.lag("_last").over(across_slices(keys)).alias("_carried")
+    sliced, in_slice = slice_rows(rows, keys, order), within_slice(keys, order)
+    slices = summarize_slices(sliced, keys, _last=F.max_by(column, F.struct(*order)))
+    carried = slices.select(*keys, SLICE, F.lag("_last").over(across_slices(keys)).alias("_carried"))
+    opens_slice = F.row_number().over(in_slice) == 1
+    return (
+        join_nulls_equal(sliced, carried, [*keys, SLICE])
+        .withColumn(name, F.when(opens_slice, F.col("_carried")).otherwise(F.lag(column).over(in_slice)))
+        .drop(SLICE, "_carried")
     )
-    in_slice = within_slice(keys, order)
-    previous = F.when(F.row_number().over(in_slice) == 1, F.col("_carried")).otherwise(F.lag(column).over(in_slice))
-    return join_nulls_equal(sliced, carried, [*keys, SLICE], "left").withColumn(name, previous).drop(SLICE, "_carried")
 
 
 def _shifted(numbered: DataFrame, offsets: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    joined = join_nulls_equal(numbered, offsets.where(F.col("_offset") != 0), [*keys, SLICE], "left")
+    shifts = offsets.where(F.col("_offset") != 0).select(*keys, SLICE, "_offset")
+    joined = join_nulls_equal(numbered, shifts, [*keys, SLICE], "left")
     return joined.withColumn(name, F.col(name) + F.zeroifnull("_offset")).drop(SLICE, "_offset")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.functions.weeks import year_text
 from sheetpanel.operators.groups import with_group_aggregates
 from sheetpanel.operators.standing import REGION
 from sheetpanel.presets import CURRENT_YEAR
@@ -11,7 +12,8 @@ from sheetpanel.session import materialize
 
 def newest_regions(rows: DataFrame) -> DataFrame:
     """Each publisher's distinct `(reg_nm, reg_id)` in its greatest `year`, with each name's `ids_for_name`."""
-    pairs = materialize(rows.groupBy(*REGION, "reg_id").agg(F.max("year").alias("year")))
+    last_year = year_text(F.max(F.col("year").cast("int")))
+    pairs = materialize(rows.groupBy(*REGION, "reg_id").agg(last_year.alias("year")))
     newest_years = pairs.groupBy("publisher_id").agg(F.max("year").alias("year"))
     newest = pairs.join(newest_years, ["publisher_id", "year"], "left_semi").select(*pairs.columns)
     return with_group_aggregates(newest, REGION, ids_for_name=F.count("*"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, NumericType
 
 from sheetpanel.functions.numbers import lenient_int
-from sheetpanel.operators.columns import column_name, columns_except, columns_matching, quoted
+from sheetpanel.operators.columns import as_cells, column_name, columns_except, columns_matching, quoted
 
 NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]+"
 
@@ -25,13 +25,10 @@ def week_columns(wide: DataFrame, prefix: str = "w") -> list[str]:
 def unpivot_week_columns(wide: DataFrame, prefix: str = "w") -> DataFrame:
     """Replace the week columns by one row each, with `week` and `deaths`. Missing counts keep their row."""
     weeks = week_columns(wide, prefix)
+    numbers = F.lit([int(name[len(prefix) :]) for name in weeks])
     kept = [quoted(name) for name in columns_except(wide, *weeks)]
-    cells = [quoted(name).cast("string").alias(name) for name in weeks]
-    return wide.unpivot(kept, cells, "week", "deaths").withColumns(
-        {
-            "week": F.substr("week", F.lit(len(prefix) + 1)).cast("int"),
-            "deaths": lenient_int(F.col("deaths")).cast("long"),
-        }
+    return wide.select(*kept, F.posexplode(as_cells(wide, weeks)).alias("_index", "_cell")).select(
+        *kept, F.get(numbers, "_index").alias("week"), lenient_int(F.col("_cell")).cast("long").alias("deaths")
     )
 
 

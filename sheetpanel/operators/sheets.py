@@ -8,8 +8,9 @@ and not by the data: repeated rows collapse before the shuffle, and rows further
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpanel.functions.cells import cells_between, repair_names, text_columns
+from sheetpanel.functions.cells import cells_between, first_text_column, last_text_column, repair_names
 from sheetpanel.functions.numbers import lenient_int
+from sheetpanel.functions.text import has_text
 from sheetpanel.operators.columns import derive_once
 from sheetpanel.operators.layouts import block_label, in_block, resolve_layouts
 
@@ -19,100 +20,103 @@ SHEET = ["source_id", "sheet"]
 MAX_LAYOUT_ROW = 65_536
 
 
-def sheet_grids(sheet_rows: DataFrame, layouts: DataFrame, with_cells: bool = True) -> DataFrame:
-    """One row per sheet, whose `grid` has an entry for every row from 1 to the layouts' last.
+def open_sheets(
+    requests: DataFrame, sheet_rows: DataFrame, layouts: DataFrame, with_cells: bool = True
+) -> DataFrame:
+    """Add to each request its layout and the `grid` of its sheet, which is null if the sheet is absent.
 
-    An entry has `row_no`, the first and last column with text (`text_from`, `text_to`) and, unless
-    left out, `cells`. A row that is not stored is like a blank one.
+    The grid has an entry for every row from 1, stored or not: `row_no`, the first and last column with
+    text (`text_from`, `text_to`) and, unless left out, `cells`. `first_col` and `last_col` are the
+    outermost columns with text from the header row to the block's last. A layout counts its columns
+    from `first_col`, so an indented sheet still fits.
     """
-    height = layouts.select(F.max("last_row")).first()[0] or 1
-    if height > MAX_LAYOUT_ROW:
-        raise ValueError(f"A layout ends in row {height}, but none may go beyond row {MAX_LAYOUT_ROW}.")
+    grids = _grids(sheet_rows, _height(layouts), with_cells)
+    # Spark takes a grid for a few bytes and would broadcast them all. The requests go to the grids instead.
+    sheets = resolve_layouts(requests, layouts).hint("shuffle_hash").join(grids, SHEET, "left")
+    in_range = _rows_from("header_row")
+    return derive_once(sheets, first_col=F.array_min(in_range.text_from), last_col=F.array_max(in_range.text_to))
 
-    def entry(row_no: Column, columns: Column, cells: Column) -> Column:
-        extent = [F.array_min(columns).alias("text_from"), F.array_max(columns).alias("text_to")]
-        return F.struct(row_no.alias("row_no"), *extent, *([cells.alias("cells")] if with_cells else []))
 
-    in_reach = F.col("row_no").between(1, height)
-    stored = F.collect_set(F.when(in_reach, entry(F.col("row_no"), F.col("_columns"), F.col("cells"))))
-    absent = F.transform(
-        F.array_except(F.sequence(F.lit(1), F.lit(height)), "_stored.row_no"),
-        lambda row_no: entry(row_no, F.array().cast("array<int>"), F.array().cast("array<string>")),
-    )
-    return (
-        sheet_rows.withColumn("_columns", F.when(in_reach, text_columns(F.col("cells"))))
-        .groupBy(*SHEET)
-        .agg(stored.alias("_stored"))
-        .select(*SHEET, F.sort_array(F.concat("_stored", absent)).alias("grid"))
-    )
+def absent_sheets(requests: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """The requests whose sheet has no stored row."""
+    return requests.join(sheet_rows.select(*SHEET).distinct(), SHEET, "left_anti")
 
 
-def attach_grids(placed: DataFrame, grids: DataFrame) -> DataFrame:
-    """Add the sheet's `grid` to requests that have their layout; it is null if the sheet is absent.
+def header_entry() -> Column:
+    """The header's entry in the grid of an opened sheet."""
+    return F.get("grid", F.col("header_row") - 1)
 
-    `first_col` and `last_col` are the outermost sheet columns with text from the header row to the
-    block's last. A layout counts its columns from `first_col`, so an indented sheet still fits.
-    """
-    in_range = F.filter("grid", lambda row: row.row_no.between(F.col("header_row"), F.col("last_row")))
-    # Spark takes a grid for a few bytes and would broadcast them all. The requests go to the grids instead.
-    return derive_once(
-        placed.hint("shuffle_hash").join(grids, SHEET, "left"),
-        first_col=F.array_min(in_range.text_from),
-        last_col=F.array_max(in_range.text_to),
-    )
 
+def block_entries() -> Column:
+    """The block's entries in the grid of an opened sheet."""
+    return F.filter(_rows_from("first_row"), lambda row: in_block(row.row_no))
 
-def absent_sheets(requests: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """The requests whose sheet has no stored row."""
-    return requests.join(sheet_rows.select(*SHEET).distinct(), SHEET, "left_anti")
+
+def with_column_names(sheets: DataFrame) -> DataFrame:
+    """Add `names` to opened sheets: the repaired header texts from `first_col` to `last_col`."""
+    header = cells_between(header_entry().cells, F.col("first_col"), F.col("last_col"))
+    return derive_once(sheets, names=repair_names(header))
 
 
-def cut_rectangles(requests: DataFrame, sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One row per request and sheet row from its header to its block's last, blank rows included.
+def rectangle_rows(sheets: DataFrame) -> DataFrame:
+    """One row per opened sheet and `row_no` from its header to its block's last, blank rows included.
 
-    Adds `row_no`, `is_header`, `first_col` and the trimmed `cells`, which are equally long in all rows
-    of a request. A range without any text gives no rows.
+    The trimmed `cells` run from `first_col` to `last_col`. A range without any text gives no rows.
     """
-    sheets = attach_grids(resolve_layouts(requests, layouts), sheet_grids(sheet_rows, layouts))
-    in_range = F.slice("grid", F.col("header_row"), F.col("last_row") - F.col("header_row") + 1)
+    cells = cells_between(F.col("cells"), F.col("first_col"), F.col("last_col"))
+    return _range_rows(sheets).select(*SHEET, "dataset", "row_no", "first_col", cells.alias("cells"))
+
+
+def rectangle_columns(sheets: DataFrame) -> DataFrame:
+    """One row per opened sheet and column of its rectangle: its name, its week and its filled cells."""
+    cell = F.get("cells", F.col("first_col") + F.col("_index") - 1)
+    is_filled = (F.col("row_no") > F.col("header_row")) & has_text(cell)
     return (
-        sheets.where(F.col("first_col").isNotNull())
-        .select("*", F.inline(in_range))
-        .select(
-            *requests.columns,
-            "row_no",
-            (F.col("row_no") == F.col("header_row")).alias("is_header"),
-            "first_col",
-            cells_between(F.col("cells"), F.col("first_col"), F.col("last_col")).alias("cells"),
-        )
+        _range_rows(with_column_names(sheets))
+        .select("*", F.posexplode("names").alias("_index", "col_name"))
+        .groupBy(*SHEET, "dataset", (F.col("_index") + 1).alias("col_no"), "col_name")
+        .agg(lenient_int(F.col("col_name")).alias("week"), F.count_if(is_filled).alias("filled_cells"))
     )
 
 
-def name_columns(rectangles: DataFrame) -> DataFrame:
-    """One row per column of each source's rectangle: its repaired name, its week and its filled cells."""
-    is_header = F.col("is_header")
-    texts = F.when(is_header, repair_names(F.col("cells"))).otherwise(F.col("cells"))
+def labelled_rows(sheets: DataFrame) -> DataFrame:
+    """One row per opened sheet and block row: its `position`, the `gender` that implies, and raw `cells`."""
+    position = F.col("_index") + 1
     return (
-        derive_once(rectangles, _texts=texts)
-        .select("source_id", "is_header", F.posexplode("_texts").alias("_index", "_text"))
-        .groupBy("source_id", (F.col("_index") + 1).alias("col_no"))
-        .agg(
-            F.collect_list(F.when(is_header, F.col("_text")))[0].alias("col_name"),
-            F.count(F.when(~is_header, F.col("_text"))).alias("filled_cells"),
-        )
-        .select("source_id", "col_no", "col_name", lenient_int(F.col("col_name")).alias("week"), "filled_cells")
+        sheets.select("*", F.posexplode(block_entries()).alias("_index", "_row"))
+        .withColumns({"position": position, "gender": block_label(position)})
+        .select(*SHEET, "dataset", "_row.row_no", "position", "gender", "_row.cells")
     )
 
 
-def label_block_rows(requests: DataFrame, sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One row per request and block row, with its `position`, the `gender` that implies and its raw `cells`."""
-    sheets = attach_grids(resolve_layouts(requests, layouts), sheet_grids(sheet_rows, layouts))
-    block = F.filter("grid", lambda row: in_block(row.row_no))
-    position = F.col("_index") + 1
-    return sheets.select("*", F.posexplode(block).alias("_index", "_row")).select(
-        *requests.columns,
-        "_row.row_no",
-        position.alias("position"),
-        block_label(position).alias("gender"),
-        "_row.cells",
+def _height(layouts: DataFrame) -> int:
+    height = layouts.select(F.max("last_row")).first()[0] or 1
+    if height > MAX_LAYOUT_ROW:
+        raise ValueError(f"A layout ends in row {height}, but none may go beyond row {MAX_LAYOUT_ROW}.")
+    return height
+
+
+def _grids(sheet_rows: DataFrame, height: int, with_cells: bool) -> DataFrame:
+    def entry(row_no: Column, text_from: Column, text_to: Column, cells: Column) -> Column:
+        fields = [row_no.alias("row_no"), text_from.alias("text_from"), text_to.alias("text_to")]
+        return F.struct(*fields, cells.alias("cells")) if with_cells else F.struct(*fields)
+
+    cells, no_column = F.col("cells"), F.lit(None).cast("int")
+    stored = entry(F.col("row_no"), first_text_column(cells), last_text_column(cells), cells)
+    absent = F.transform(
+        F.array_except(F.sequence(F.lit(1), F.lit(height)), "_stored.row_no"),
+        lambda row_no: entry(row_no, no_column, no_column, F.array().cast("array<string>")),
+    )
+    return (
+        sheet_rows.groupBy(*SHEET)
+        .agg(F.collect_set(F.when(F.col("row_no").between(1, height), stored)).alias("_stored"))
+        .select(*SHEET, F.sort_array(F.concat("_stored", absent)).alias("grid"))
     )
+
+
+def _rows_from(first: str) -> Column:
+    return F.slice("grid", first, F.greatest(F.col("last_row") - F.col(first) + 1, F.lit(0)))
+
+
+def _range_rows(sheets: DataFrame) -> DataFrame:
+    return sheets.where(F.col("first_col").isNotNull()).select("*", F.inline(_rows_from("header_row")))

@@ -29,6 +29,8 @@ def with_issue_rank(messages: DataFrame) -> DataFrame:
 
 def standing(messages: DataFrame, figure: Sequence[str], keep: Sequence[str] = ("deaths",)) -> DataFrame:
     """One row per figure, with the `keep` columns of its standing message. Null is a key like any other."""
+    if not keep:
+        return messages.select(*figure).distinct()
     winners = (F.max_by(column, "issue_rank").alias(column) for column in keep)
     return with_issue_rank(messages).groupBy(*figure).agg(*winners)
 

@@ -42,4 +42,4 @@ class Inputs:
 
     def age_counts(self) -> DataFrame:
         """The messages of the feed by age and gender."""
-        return spread(self.table("age_counts"), ["publisher_id"])
+        return spread(self.table("age_counts"), ["publisher_id", "week"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetpanel.operators.blocks import check_blocks, cut_blocks, long_rows, require_none_skipped, skipped_blocks
 from sheetpanel.operators.layouts import for_datasets, resolve_layouts
-from sheetpanel.operators.sheets import absent_sheets, cut_rectangles, label_block_rows, name_columns
+from sheetpanel.operators.sheets import absent_sheets, labelled_rows, open_sheets, rectangle_columns, rectangle_rows
 from sheetpanel.plans.inputs import Inputs
 from sheetpanel.session import materialize
 from sheetpanel.sources.warehouse import Warehouse
@@ -48,22 +48,20 @@ def select_sheet_range(spark: SparkSession, data_dir: str, warehouse_dir: str |
     inputs = Inputs(spark, data_dir)
     absent = absent_sheets(inputs.release_sheets(), inputs.table("sheet_rows"))
     Warehouse(spark, warehouse_dir).publish("absent_sheets", absent)
-    return _region_rectangles(inputs).select("source_id", "row_no", "first_col", "cells")
+    return rectangle_rows(_sheets(inputs, "region")).select("source_id", "row_no", "first_col", "cells")
 
 
 def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the columns of each release's range after its header, and read the week numbers from the names."""
-    return name_columns(_region_rectangles(Inputs(spark, data_dir)))
+    return rectangle_columns(_sheets(Inputs(spark, data_dir), "region")).drop("sheet", "dataset")
 
 
 def label_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the rows of each release's two stacked age blocks, and give them their gender by position."""
-    inputs = Inputs(spark, data_dir)
-    requests = for_datasets(inputs.release_sheets(), ["age_gender"])
-    labelled = label_block_rows(requests, inputs.sheet_rows(), inputs.table("layouts"))
+    labelled = labelled_rows(_sheets(Inputs(spark, data_dir), "age_gender"))
     return labelled.select("source_id", "row_no", "position", "gender", "cells")
 
 
-def _region_rectangles(inputs: Inputs) -> DataFrame:
-    requests = for_datasets(inputs.release_sheets(), ["region"])
-    return cut_rectangles(requests, inputs.sheet_rows(), inputs.table("layouts"))
+def _sheets(inputs: Inputs, dataset: str) -> DataFrame:
+    requests = for_datasets(inputs.release_sheets(), [dataset])
+    return open_sheets(requests, inputs.sheet_rows(), inputs.table("layouts"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sheetpanel.sources.schemas import SCHEMAS
 
-# A scan with fewer splits than this, and than there are cores, reads at most a few megabytes per split.
-FEW_SPLITS = 16
+# Splits are only a few megabytes each as long as there are fewer of them than cores.
+MAX_SPREAD = 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,8 +36,8 @@ def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
     splits. A small input cannot have a hot key worth splitting, so later steps that group by `keys`
     reuse this shuffle. A large input keeps its splits, and those steps aggregate before they shuffle.
     """
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, FEW_SPLITS)
-    return scan.repartition(tasks, *keys) if scan.rdd.getNumPartitions() < tasks else scan
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
+    return scan.repartition(tasks, *keys) if 2 * scan.rdd.getNumPartitions() <= tasks else scan
 
 
 def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:

@@ -11,6 +11,7 @@ from sheetpanel.presets import CURRENT_YEAR
 from sheetpanel.sources.tables import read_stream
 from sheetpanel.sources.warehouse import Warehouse
 from sheetpanel.streaming.sinks import batch_writer, drain
+from sheetpanel.streaming.summaries import track_summary
 
 EXCESS_ALERTS = "excess_alerts"
 ARRIVAL_DELAYS = "arrival_delays"
@@ -73,16 +74,15 @@ def track_excess_alerts(
 
 def track_arrival_delays(region_counts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `arrival_delays`. A message counts once, however much later it is repeated."""
-    key = ["publisher_id", "issue_date"]
-    delay = seconds_between(F.col("issued_at"), F.col("received_at"))
-    days = (
-        region_counts.select("count_id", "publisher_id", "issued_at", "received_at")
-        .dropDuplicates(["count_id"])
-        .groupBy("publisher_id", F.col("issued_at").cast("date").alias("issue_date"))
-        .agg(
+
+    def summarize(messages: DataFrame) -> DataFrame:
+        delay = seconds_between(F.col("issued_at"), F.col("received_at"))
+        return messages.groupBy("publisher_id", "issue_date").agg(
             F.count("*").alias("messages"),
             F.count_if(delay > LATE_SECONDS).alias("late_messages"),
             F.floor(F.max(delay)).cast("long").alias("max_delay_seconds"),
         )
-    )
-    return batch_writer(days, lambda changed: warehouse.upsert(ARRIVAL_DELAYS, changed, key), warehouse, ARRIVAL_DELAYS)
+
+    message = ["count_id", "issued_at", "received_at"]
+    dated = region_counts.select("publisher_id", F.col("issued_at").cast("date").alias("issue_date"), *message)
+    return track_summary(dated, ["issue_date"], message, summarize, warehouse, ARRIVAL_DELAYS)

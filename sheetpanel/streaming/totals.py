@@ -1,32 +1,25 @@
-"""Weekly totals over streams in which a revision replaces the earlier count.
+"""Weekly totals over streams in which a revision replaces the earlier count."""
 
-That takes two aggregations in a row, first per figure and then per week, which a stream without a
-watermark cannot do. So the standing figures are kept in a table, and each batch sums anew just the
-publishers' weeks that it touched.
-"""
-
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sheetpanel.functions.aggregates import figure_totals, strict_sum
 from sheetpanel.operators.ages import band_totals
-from sheetpanel.operators.groups import join_nulls_equal
 from sheetpanel.operators.reshape import append_tables
-from sheetpanel.operators.standing import ISSUE_ORDER, standing
-from sheetpanel.sources.tables import read_stream, spread
+from sheetpanel.operators.standing import ISSUE_ORDER
+from sheetpanel.sources.tables import read_stream
 from sheetpanel.sources.warehouse import Warehouse
-from sheetpanel.streaming.sinks import batch_writer, drain
+from sheetpanel.streaming.sinks import drain
+from sheetpanel.streaming.summaries import track_summary
 
 WEEKLY_TOTALS = "weekly_totals"
 BAND_TOTALS = "band_totals"
 FEED_COMPARISON = "feed_comparison"
 
-PUBLISHER_WEEK = ["publisher_id", "year", "week"]
+WEEK = ["year", "week"]
+PUBLISHER_WEEK = ["publisher_id", *WEEK]
+MESSAGE = [*PUBLISHER_WEEK, "deaths", *ISSUE_ORDER]
 
 
 def stream_weekly_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -57,12 +50,14 @@ def track_weekly_totals(region_counts: DataFrame, warehouse: Warehouse) -> DataS
     def summarize(figures: DataFrame) -> DataFrame:
         return figures.groupBy(*PUBLISHER_WEEK).agg(*figure_totals())
 
-    return track_totals(region_counts, ["reg_nm"], summarize, warehouse, WEEKLY_TOTALS)
+    messages = region_counts.select(*MESSAGE, "reg_nm")
+    return track_summary(messages, WEEK, ["reg_nm"], summarize, warehouse, WEEKLY_TOTALS)
 
 
 def track_band_totals(age_counts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `band_totals`."""
-    return track_totals(age_counts, ["age", "gender"], band_totals, warehouse, BAND_TOTALS)
+    messages = age_counts.select(*MESSAGE, "age", "gender")
+    return track_summary(messages, WEEK, ["age", "gender"], band_totals, warehouse, BAND_TOTALS)
 
 
 def track_feed_comparison(region_counts: DataFrame, age_counts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -74,41 +69,7 @@ def track_feed_comparison(region_counts: DataFrame, age_counts: DataFrame, wareh
         weeks = figures.groupBy(*PUBLISHER_WEEK).agg(*totals)
         return weeks.withColumn("gap", F.col("region_total") - F.col("age_total"))
 
-    messages = append_tables(*(stream.withColumn("feed", F.lit(feed)) for feed, stream in feeds.items()))
-    dated = messages.where(F.col("week").isNotNull())
-    return track_totals(dated, ["feed", "reg_nm", "age", "gender"], compare, warehouse, FEED_COMPARISON)
-
-
-def track_totals(
-    messages: DataFrame,
-    labels: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
-    warehouse: Warehouse,
-    table: str,
-) -> DataStreamWriter:
-    """Keep `table` equal to `summarize` of the standing figures, which are kept in `<table>_figures`.
-
-    `labels` tell the figures of one publisher's week apart. `summarize` must treat each publisher's
-    week on its own.
-    """
-    figure, kept, figures_table = [*PUBLISHER_WEEK, *labels], ["deaths", *ISSUE_ORDER], f"{table}_figures"
-
-    def store(batch: DataFrame) -> None:
-        winners = standing(spread(batch, PUBLISHER_WEEK), figure, kept)
-        arrived = warehouse.upsert(figures_table, winners, figure, ISSUE_ORDER)
-        nearby = warehouse.load(figures_table).where(_within_weeks_of(arrived))
-        touched = join_nulls_equal(nearby, arrived.select(*PUBLISHER_WEEK).distinct(), PUBLISHER_WEEK, "left_semi")
-        warehouse.upsert(table, summarize(touched), PUBLISHER_WEEK)
-
-    return batch_writer(messages.select(*figure, *kept), store, warehouse, table)
-
-
-def _within_weeks_of(figures: DataFrame) -> Column:
-    """A filter for each year's span of weeks in `figures`, by which Parquet skips the rest of the history."""
-    week = F.col("week")
-    spans = figures.groupBy("year").agg(F.min(week), F.max(week), F.bool_or(week.isNull())).collect()
-    conditions = (
-        (F.col("year") == year) & (week.between(first, last) | (week.isNull() & has_null))
-        for year, first, last, has_null in spans
-    )
-    return reduce(or_, conditions, F.lit(False))
+    labels = ["feed", "reg_nm", "age", "gender"]
+    united = append_tables(*(stream.withColumn("feed", F.lit(feed)) for feed, stream in feeds.items()))
+    messages = united.where(F.col("week").isNotNull()).select(*MESSAGE, *labels)
+    return track_summary(messages, WEEK, labels, compare, warehouse, FEED_COMPARISON)
