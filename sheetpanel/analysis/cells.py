@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from sheetpanel.functions.numbers import is_digits, is_number, lenient_double, lenient_int
 from sheetpanel.functions.text import has_text, trim_blanks
+from sheetpanel.keys import SHEET_ROW
 from sheetpanel.operators.columns import derive_columns, derive_once
-from sheetpanel.operators.sheets import SHEET
 from sheetpanel.session import materialize
 
-SHEET_ROW = [*SHEET, "row_no"]
-
 
 def cell_readings(sheet_rows: DataFrame) -> DataFrame:
     """Each distinct raw cell text, how often it occurs, and how it reads as a double and as an integer."""

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetpanel.operators.standing import REGION, with_monday
+from sheetpanel.keys import REGION
+from sheetpanel.operators.standing import with_monday
 from sheetpanel.presets import CURRENT_YEAR
 
 BASELINE_YEARS = 5

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpanel.functions.weeks import year_text
+from sheetpanel.keys import ISSUE_ORDER, REGION, REGION_FIGURE
 from sheetpanel.operators.components import connected_components
-from sheetpanel.operators.groups import with_group_aggregates
+from sheetpanel.operators.groups import lookup_side, with_group_aggregates
 from sheetpanel.operators.reshape import stack_tables
 from sheetpanel.operators.spelling import closest_spellings
-from sheetpanel.operators.standing import ISSUE_ORDER, REGION
 from sheetpanel.presets import CURRENT_YEAR
 from sheetpanel.session import materialize
 
@@ -85,5 +85,15 @@ def lineages(region_counts: DataFrame) -> DataFrame:
     ).select(*REGION, "lineage_nm", "lineage_size", "current_nm")
 
 
+def under_current_names(counts: DataFrame, names: DataFrame) -> DataFrame:
+    """Weekly counts summed per lineage, which goes by its current name. `names` are the `lineages`."""
+    return (
+        counts.join(lookup_side(names.select(*REGION, "current_nm")), REGION)
+        .withColumn("reg_nm", F.col("current_nm"))
+        .groupBy(*REGION_FIGURE)
+        .agg(F.sum("deaths").alias("deaths"))
+    )
+
+
 def _named(region_counts: DataFrame) -> DataFrame:
     return region_counts.where(F.col("reg_nm").isNotNull())

@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 from sheetpanel.functions.aggregates import strict_sum
 from sheetpanel.functions.cells import last_text_column
 from sheetpanel.functions.text import trim_blanks
+from sheetpanel.keys import PUBLISHER_YEAR, RELEASE_ORDER, SHEET
 from sheetpanel.operators.blocks import long_rows
 from sheetpanel.operators.columns import derive_once
-from sheetpanel.operators.datasets import RELEASE_ORDER
 from sheetpanel.operators.groups import with_group_aggregates
 from sheetpanel.operators.ordering import with_previous
-from sheetpanel.operators.sheets import SHEET
 from sheetpanel.presets import DATASETS, GENDERS
 from sheetpanel.session import materialize
 
-PUBLISHER_YEAR = ["publisher_id", "year"]
-
 
 def reissues(releases: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Each release with the first release of its publisher and year whose sheet says the same.

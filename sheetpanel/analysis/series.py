@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sheetpanel.functions.aggregates import figure_totals
+from sheetpanel.keys import REGION, REGION_FIGURE
 from sheetpanel.operators.columns import derive_once
-from sheetpanel.operators.standing import REGION, REGION_FIGURE, with_monday
+from sheetpanel.operators.standing import with_monday
 
 
 def weeks_around(first: int, last: int) -> WindowSpec:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpanel.operators.standing import REGION, REGION_FIGURE
+from sheetpanel.keys import REGION, REGION_FIGURE
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpanel.functions.cells import first_text, holds_figures
+from sheetpanel.keys import SHEET
 from sheetpanel.operators.columns import derive_once
 from sheetpanel.operators.ordering import number_runs
-from sheetpanel.operators.sheets import SHEET
 from sheetpanel.session import materialize
 
 HEADER_TEXT = "Week number"

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.keys import REGION
 from sheetpanel.operators.groups import join_nulls_equal
-from sheetpanel.operators.standing import REGION
 from sheetpanel.presets import CURRENT_YEAR
 from sheetpanel.session import materialize
 

@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.keys import REGION
 from sheetpanel.models.fitting import MIN_TRAIN_WEEKS, fit_each
-from sheetpanel.operators.standing import REGION, with_monday
+from sheetpanel.operators.standing import with_monday
 from sheetpanel.presets import CURRENT_YEAR
 
 DAYS_PER_YEAR = 365.25

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.keys import REGION
 from sheetpanel.models.fitting import MIN_TRAIN_WEEKS, fit_each
-from sheetpanel.operators.standing import REGION
 from sheetpanel.session import materialize
 
 WEEKS = 52
@@ -28,8 +28,9 @@ def year_ahead(counts: DataFrame, year: int) -> DataFrame:
         counts.where(F.col("year") <= str(year))
         .groupBy(*REGION)
         .agg(
-            F.collect_list(F.struct(year_no.alias("year_no"), "week", "deaths")).alias("series"),
-            F.avg(past_deaths).alias("level"),
+            F.sort_array(F.collect_list(F.struct(year_no.alias("year_no"), "week", "deaths"))).alias("series"),
+            # As decimals, the levels add up to the same in any order, and so a rerun forecasts the same.
+            F.avg(past_deaths).cast("decimal(25, 6)").alias("level"),
             ((F.count(past_deaths) >= MIN_TRAIN_WEEKS) & F.bool_or(year_no == year - 1)).alias("has_history"),
         )
         .where("has_history")
@@ -49,7 +50,7 @@ def _seasonal_factors(history: DataFrame) -> DataFrame:
     weeks = materialize(
         history.where(F.col("week").between(1, WEEKS))
         .groupBy("publisher_id", "week")
-        .agg(F.sum("deaths").alias("observed"), F.sum("level").alias("expected"))
+        .agg(F.sum("deaths").alias("observed"), F.sum("level").cast("double").alias("expected"))
     )
     pooled = weeks.groupBy("week").agg(F.try_divide(F.sum("observed"), F.sum("expected")).alias("pooled"))
     factor = F.try_divide(F.col("observed") + PRIOR_DEATHS * F.col("pooled"), F.col("expected") + PRIOR_DEATHS)

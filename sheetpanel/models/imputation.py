@@ -5,12 +5,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.functions.aggregates import known_sum, strict_sum
+from sheetpanel.keys import PUBLISHER_WEEK, PUBLISHER_YEAR, REGION_FIGURE
 from sheetpanel.operators.columns import derive_once
 from sheetpanel.operators.groups import lookup_side, split_by_group_size
-from sheetpanel.operators.standing import REGION_FIGURE, named_figures
+from sheetpanel.operators.reshape import append_tables
+from sheetpanel.operators.standing import named_figures
 from sheetpanel.session import materialize
 
-PUBLISHER_YEAR = ["publisher_id", "year"]
 ESTIMATES = "publisher_id bigint, reg_nm string, year string, week int, estimate double"
 
 MESSAGES_PER_TASK = 1_000_000
@@ -33,6 +35,26 @@ def suppressed_estimates(
     return estimates
 
 
+def completed_totals(figures: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Each publisher's weekly `deaths` as its known counts plus the estimates of the suppressed ones.
+
+    The total is null if a suppressed count has no estimate, as in a week that is not out yet.
+    """
+    is_suppressed = F.col("deaths").isNull()
+    estimated = F.when(F.bool_or(is_suppressed), strict_sum("estimate", is_suppressed)).otherwise(0.0)
+    return (
+        append_tables(figures.where(~is_suppressed), estimates)
+        .groupBy(*PUBLISHER_WEEK)
+        .agg(
+            F.count("*").alias("figures"),
+            F.count_if(is_suppressed).alias("missing_figures"),
+            known_sum("deaths").alias("known_deaths"),
+            estimated.alias("estimated_deaths"),
+        )
+        .withColumn("deaths", F.col("known_deaths") + F.col("estimated_deaths"))
+    )
+
+
 def _fit_in_task(iterations: int, figures: pa.Table) -> pa.Table:
     regions, weeks = (
         figures[column].combine_chunks().dictionary_encode().indices.to_numpy() for column in ("reg_nm", "week")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from sheetpanel.analysis.structure import HEADER_TEXT
 from sheetpanel.functions.cells import cell_at, first_text, first_text_column, holds_figures
 from sheetpanel.functions.numbers import lenient_int
+from sheetpanel.keys import SHEET
 from sheetpanel.operators.blocks import OK, check_blocks, skipped_blocks
 from sheetpanel.operators.columns import derive_columns, derive_once
 from sheetpanel.operators.groups import lookup_side
 from sheetpanel.operators.layouts import for_datasets
-from sheetpanel.operators.sheets import MAX_LAYOUT_ROW, SHEET
+from sheetpanel.operators.sheets import MAX_LAYOUT_ROW
 from sheetpanel.presets import GENDERS
 from sheetpanel.session import materialize
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetpanel.operators.standing import REGION_FIGURE, placeable, with_issue_rank
+from sheetpanel.keys import REGION_FIGURE
+from sheetpanel.operators.standing import placeable, with_issue_rank
 from sheetpanel.session import materialize
 
 # How many deaths' worth of evidence all publishers together lend to each publisher's own estimate.

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpanel.functions.cells import first_text, holds_figures
+from sheetpanel.keys import SHEET
 from sheetpanel.operators.columns import derive_once
 from sheetpanel.operators.layouts import block_row_numbers
-from sheetpanel.operators.sheets import SHEET
 from sheetpanel.session import materialize
 
 OTHER = "other"

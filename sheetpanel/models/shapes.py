@@ -1,16 +1,17 @@
 """Comparing regions of all publishers by the shape of their wave, whatever their size."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.keys import REGION
 from sheetpanel.operators.neighbours import nearest_neighbours
-from sheetpanel.operators.standing import REGION
 from sheetpanel.presets import CURRENT_YEAR, PUBLISHED_WEEKS
 from sheetpanel.session import materialize
 
-MAX_RESTARTS = 5
+MAX_STARTS = 4
+MIN_CLUSTER_SHARE = 0.01
 
 
 def wave_curves(counts: DataFrame, year: int = CURRENT_YEAR, weeks: int = PUBLISHED_WEEKS) -> DataFrame:
@@ -37,22 +38,26 @@ def most_similar(curves: DataFrame, k: int = 5) -> DataFrame:
 
 def wave_types(curves: DataFrame, types: int = 4) -> DataFrame:
     """Each region's k-means `cluster`, and the `distance` of its curve from that cluster's mean curve."""
-    curves = materialize(curves)
-    sample = curves.first()
-    if sample is None:
-        return curves.drop("curve").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    curves = materialize(curves.withColumn("features", array_to_vector(F.col("curve"))))
+    any_region = curves.select("curve").first()
+    if any_region is None:
+        return curves.select(*REGION, "deaths", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+
+    clustered = _fit_clusters(curves, types).transform(curves)
+    mean_curve = F.array(*(F.avg(F.col("curve")[index]) for index in range(len(any_region.curve))))
+    one_mean_per_type = F.broadcast(clustered.groupBy("cluster").agg(mean_curve.alias("mean_curve")))
+    squares = F.zip_with("curve", "mean_curve", lambda share, mean: (share - mean) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    return clustered.join(one_mean_per_type, "cluster").select(*REGION, "deaths", "cluster", distance.alias("distance"))
+
 
-    curves = curves.withColumn("features", array_to_vector(F.col("curve")))
+def _fit_clusters(curves: DataFrame, types: int) -> KMeansModel:
+    """The best of a few starts. A next one is tried only if a cluster got stuck on a few odd curves."""
     # Each seeding step finds at least one new curve, so that no type is lacking when few curves differ.
-    estimator = KMeans(predictionCol="cluster", k=types, initSteps=types, maxIter=100)
-    for seed in range(MAX_RESTARTS):
-        model = estimator.setSeed(seed).fit(curves)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+    estimator, models = KMeans(predictionCol="cluster", k=types, initSteps=types, maxIter=100), []
+    for seed in range(MAX_STARTS):
+        models.append(estimator.setSeed(seed).fit(curves))
+        sizes = models[-1].summary.clusterSizes
+        if min(sizes) > MIN_CLUSTER_SHARE * sum(sizes):
             break
-
-    clustered = model.transform(curves)
-    mean_curve = F.array(*(F.avg(F.col("curve")[index]) for index in range(len(sample.curve))))
-    means = clustered.groupBy("cluster").agg(mean_curve.alias("mean_curve"))
-    squares = F.zip_with("curve", "mean_curve", lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return clustered.join(F.broadcast(means), "cluster").select(*REGION, "deaths", "cluster", distance.alias("distance"))
+    return min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))

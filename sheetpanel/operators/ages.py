@@ -10,9 +10,10 @@ from sheetpanel.functions.aggregates import strict_sum
 from sheetpanel.functions.labels import label_of, recode
 from sheetpanel.functions.numbers import lenient_double
 from sheetpanel.functions.text import trim_blanks
+from sheetpanel.keys import AGE_FIGURE
 from sheetpanel.operators.columns import derive_columns, derive_once
 from sheetpanel.operators.reshape import split_column
-from sheetpanel.operators.standing import AGE_FIGURE, standing
+from sheetpanel.operators.standing import standing
 from sheetpanel.presets import CURRENT_YEAR
 
 

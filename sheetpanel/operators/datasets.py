@@ -1,36 +1,43 @@
 """The three datasets, each assembled from the cut blocks of all publishers and years."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpanel.functions.ages import BANDS
+from sheetpanel.functions.labels import code_of
+from sheetpanel.keys import PUBLISHER_YEAR, RELEASE_ORDER
 from sheetpanel.operators.ages import sum_by_band, with_common_age
 from sheetpanel.operators.blocks import block_rows, unpivot_block_rows
+from sheetpanel.operators.groups import join_nulls_equal, lookup_side
 from sheetpanel.operators.levels import with_levels
 from sheetpanel.operators.regions import with_current_ids
-from sheetpanel.operators.reshape import stack_tables
-from sheetpanel.presets import CURRENT_YEAR, GENDERS, RELEASE_WEEKS
+from sheetpanel.operators.reshape import append_tables, stack_tables
+from sheetpanel.presets import CURRENT_YEAR, GENDERS
+from sheetpanel.session import materialize
 
 # The categorical columns of the datasets by age, with their levels in order.
 AGE_CATEGORIES = {"age": {"age": BANDS}, "age_gender": {"age": BANDS, "gender": GENDERS}}
 
-RELEASE_ORDER = ["published_at", "source_id"]
-
 
 def choose_releases(
-    releases: DataFrame, release_weeks: Mapping[str, int] = RELEASE_WEEKS, current_year: int = CURRENT_YEAR
+    releases: DataFrame, targets: Iterable[tuple[str, int]], current_year: int = CURRENT_YEAR
 ) -> DataFrame:
-    """The newest release per publisher, year and dataset; in the current year, of the dataset's week."""
-    weeks = F.map_from_arrays(F.lit(list(release_weeks)), F.lit(list(release_weeks.values())))
+    """The newest release per publisher, year and dataset, for `targets` of a dataset and a release week.
+
+    The current year gets one release for each such week, and says which in `release_week`. In all
+    other years that is null, as any release will do.
+    """
+    wanted = (F.struct(F.lit(dataset).alias("dataset"), F.lit(week).alias("week")) for dataset, week in targets)
+    is_current = F.col("year") == str(current_year)
     newest = F.max_by(F.struct("source_id", "sheet"), F.struct(*RELEASE_ORDER))
     return (
-        releases.select("*", F.explode(weeks).alias("dataset", "wanted_week"))
-        .where((F.col("year") != str(current_year)) | (F.col("release_week") == F.col("wanted_week")))
-        .groupBy("publisher_id", "year", "dataset")
+        releases.select("*", F.inline(F.array(*wanted)))
+        .where(~is_current | (F.col("release_week") == F.col("week")))
+        .groupBy("publisher_id", "year", "dataset", F.when(is_current, F.col("week")).alias("release_week"))
         .agg(newest.alias("release"))
-        .select("publisher_id", "year", "dataset", "release.*")
+        .select("publisher_id", "year", "dataset", "release_week", "release.*")
     )
 
 
@@ -57,6 +64,23 @@ def edition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def merge_channels(**channels: DataFrame) -> DataFrame:
+    """One table from several that may cover the same publisher and year, with each row's `channel`.
+
+    A publisher's year comes whole from one channel: the one with the most known counts for it and,
+    among equals, the one named first.
+    """
+    rows = materialize(append_tables(*(table.withColumn("channel", F.lit(name)) for name, table in channels.items())))
+    preference = F.struct(-F.col("known"), code_of(F.col("channel"), list(channels)))
+    chosen = (
+        rows.groupBy(*PUBLISHER_YEAR, "channel")
+        .agg(F.count("deaths").alias("known"))
+        .groupBy(*PUBLISHER_YEAR)
+        .agg(F.min_by("channel", preference).alias("channel"))
+    )
+    return join_nulls_equal(rows, lookup_side(chosen), chosen.columns, "left_semi")
+
+
 def _by_region(rows: DataFrame, current_year: int) -> DataFrame:
     identified = with_current_ids(rows.withColumnRenamed("label", "reg_nm"), current_year)
     return unpivot_block_rows(identified).select("publisher_id", "reg_nm", "week", "deaths", "year", "reg_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheetpanel.session import materialize
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_LISTED_KEYS = 1000
 
 # Keys are counted by hash bucket. A bucket is hot if it has this many rows and several times its share.
 BUCKETS = 1 << 14
@@ -31,6 +32,22 @@ def lookup_side(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
+def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop early rows whose keys are not among the distinct rows of `wanted`. Some of them may remain.
+
+    A few keys become a filter, by which the scan skips whole files and pages. More are broadcast.
+    With still more, the table stays as it is, since narrowing it would take a shuffle of its own.
+    """
+    size = wanted.count()
+    if size <= MAX_LISTED_KEYS:
+        for name, values in wanted.toArrow().to_pydict().items():
+            is_listed = F.col(name).isin(set(values) - {None})
+            table = table.where(is_listed | F.col(name).isNull() if None in values else is_listed)
+    elif size <= MAX_BROADCAST_ROWS:
+        table = join_nulls_equal(table, F.broadcast(wanted), wanted.columns, "left_semi")
+    return table
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group to the row.
 

@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetpanel.keys import BLOCK
 from sheetpanel.session import materialize
 
 # Bounds what is broadcast: the pivots, and one row of sizes per cell.
@@ -102,18 +103,13 @@ def _search(queries: DataFrame, targets: DataFrame, count: int) -> DataFrame:
     def each_of(total: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(total) - 1))
 
+    # A cogroup cannot tell apart two columns that stem from the same one, hence the aliases.
     sizes = F.broadcast(parts(queries, "packs").join(parts(targets, "shards"), "cell"))
-    left = queries.join(sizes, "cell").select(
-        F.col("cell").alias("place"), one_of("packs").alias("pack"), each_of("shards").alias("shard"), "vector", "radius"
-    )
-    right = targets.join(sizes, "cell").select(
-        F.col("cell").alias("place"),
-        each_of("packs").alias("pack"),
-        one_of("shards").alias("shard"),
-        F.col("vector").alias("target"),
-        "id",
-    )
-    block = ["place", "pack", "shard"]
+    left = queries.join(sizes, "cell").withColumn("pack", one_of("packs")).withColumn("shard", each_of("shards"))
+    right = targets.join(sizes, "cell").withColumn("pack", each_of("packs")).withColumn("shard", one_of("shards"))
+    left = left.select(F.col("cell").alias("area"), "pack", "shard", "vector", "radius")
+    right = right.select(F.col("cell").alias("area"), "pack", "shard", F.col("vector").alias("target"), "id")
+    block = ["area", "pack", "shard"]
     found_type = f"array<struct<distance: double, other: {targets.schema['id'].dataType.simpleString()}>>"
     blocks = left.groupBy(*block).cogroup(right.groupBy(*block))
     return blocks.applyInArrow(

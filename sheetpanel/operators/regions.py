@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpanel.functions.weeks import year_text
+from sheetpanel.keys import REGION
 from sheetpanel.operators.groups import with_group_aggregates
-from sheetpanel.operators.standing import REGION
 from sheetpanel.presets import CURRENT_YEAR
 from sheetpanel.session import materialize
 

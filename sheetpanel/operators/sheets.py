@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from sheetpanel.functions.cells import cells_between, first_text_column, last_text_column, repair_names
 from sheetpanel.functions.numbers import lenient_int
 from sheetpanel.functions.text import has_text
+from sheetpanel.keys import SHEET
 from sheetpanel.operators.columns import derive_once
 from sheetpanel.operators.layouts import block_label, in_block, resolve_layouts
 
-SHEET = ["source_id", "sheet"]
-
 # The height of a legacy sheet. It bounds the size of a grid.
 MAX_LAYOUT_ROW = 65_536
 

@@ -11,13 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpanel.functions.weeks import iso_monday, seconds_between
+from sheetpanel.keys import REGION_FIGURE
 from sheetpanel.operators.columns import derive_once
 
-REGION = ["publisher_id", "reg_nm"]
-REGION_FIGURE = [*REGION, "year", "week"]
-AGE_FIGURE = ["publisher_id", "age", "gender", "year", "week"]
-ISSUE_ORDER = ["issued_at", "count_id"]
-
 
 def with_issue_rank(messages: DataFrame) -> DataFrame:
     """Add `issue_rank`, one number that orders messages exactly as `(issued_at, count_id)` does.

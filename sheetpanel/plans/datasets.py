@@ -4,17 +4,28 @@ A dataset is published as `weekly_by_<dataset>`, split by year. Beside it, `week
 lists the publishers and years that gave no rows, with the reason.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetpanel.functions.text import clean_text
+from sheetpanel.keys import REGION_FIGURE
 from sheetpanel.operators.ages import harmonized_counts
 from sheetpanel.operators.blocks import cut_blocks, skipped_blocks
-from sheetpanel.operators.datasets import AGE_CATEGORIES, assemble_dataset, choose_releases, edition_changes
+from sheetpanel.operators.datasets import (
+    AGE_CATEGORIES,
+    assemble_dataset,
+    choose_releases,
+    edition_changes,
+    merge_channels,
+)
 from sheetpanel.operators.levels import level_code, with_levels
+from sheetpanel.operators.regions import with_current_ids
 from sheetpanel.operators.reshape import append_tables
+from sheetpanel.operators.standing import standing
 from sheetpanel.plans.inputs import Inputs
+from sheetpanel.plans.wide import stack_releases
 from sheetpanel.presets import CURRENT_YEAR, RELEASE_WEEKS
 from sheetpanel.session import materialize
 from sheetpanel.sources.fetch import Fetcher, archive_fetcher, land_workbooks, landed_workbooks
@@ -49,8 +60,8 @@ def rebuild_all_datasets(
 
     A run that follows a stopped one builds only the datasets that are not yet up to date.
     """
-    tables = publish_from_sheets(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), release_weeks)
-    rows = append_tables(*(table.withColumn("dataset", F.lit(dataset)) for dataset, table in tables.items()))
+    tables = publish_from_sheets(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), release_weeks.items())
+    rows = append_tables(*(table.withColumn("dataset", F.lit(name)) for name, table in zip(release_weeks, tables)))
     columns = ["dataset", "publisher_id", "reg_nm", "reg_id", "age", "gender", "week", "deaths", "year"]
     return rows.select(*(column for column in columns if column in rows.columns))
 
@@ -63,10 +74,29 @@ def refresh_release_week(
     If the dataset has not been published yet, it is first built from the release of `first_week`.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    if warehouse.edition(table_name("region")) is None:
-        publish_from_sheets(inputs, warehouse, {"region": first_week})
-    before = warehouse.load(table_name("region"))
-    return edition_changes(before, publish_from_sheets(inputs, warehouse, {"region": week})["region"])
+    name = table_name("region")
+    if warehouse.edition(name) is None:
+        return edition_changes(*publish_from_sheets(inputs, warehouse, [("region", first_week), ("region", week)]))
+    before = warehouse.load(name)
+    return edition_changes(before, *publish_from_sheets(inputs, warehouse, [("region", week)]))
+
+
+def combine_region_sources(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish `all_by_region`: the regional deaths of all publishers, in whichever way they deliver them.
+
+    Names are trimmed as the sheets' are, so that earlier years from one channel can take their ids
+    from a current year that came by another.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    chosen = choose_releases(inputs.table("releases"), [("region", RELEASE_WEEKS["region"])])
+    merged = merge_channels(
+        workbooks=weekly_by_region(spark, data_dir, warehouse.root),
+        sheets=assemble_dataset("region", materialize(inputs.blocks(chosen))),
+        wide=stack_releases(spark, data_dir),
+        feed=standing(inputs.region_counts(), REGION_FIGURE, ["deaths", "reg_id"]),
+    )
+    identified = with_current_ids(merged.withColumns({name: clean_text(F.col(name)) for name in ("reg_nm", "reg_id")}))
+    return warehouse.publish("all_by_region", identified, partition_by="year")
 
 
 def publish_dataset(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -111,29 +141,28 @@ def publish_from_workbooks(
 
 
 def publish_from_sheets(
-    inputs: Inputs,
-    warehouse: Warehouse,
-    release_weeks: Mapping[str, int] = RELEASE_WEEKS,
-    current_year: int = CURRENT_YEAR,
-) -> dict[str, DataFrame]:
-    """Publish the datasets in `release_weeks` from the newest decoded releases; return them as loaded.
+    inputs: Inputs, warehouse: Warehouse, targets: Collection[tuple[str, int]], current_year: int = CURRENT_YEAR
+) -> list[DataFrame]:
+    """Publish `targets` of a dataset and a release week from the decoded sheets; return each as loaded.
 
-    Each table is stamped with its parameters and the state of the input files. One that already
-    has its stamp is left alone. The others share a single pass over the sheets.
+    A table is stamped with its parameters and the state of the input files. A target whose table
+    already has its stamp is left alone. The others share a single pass over the sheets.
     """
     files = fingerprint(inputs.spark, inputs.data_dir, ["releases", "sheet_rows", "layouts"])
-    stamps = {dataset: f"{current_year}/{week}/{files}" for dataset, week in release_weeks.items()}
-    due = {
-        dataset: week
-        for dataset, week in release_weeks.items()
-        if warehouse.stamp(table_name(dataset)) != stamps[dataset]
+    stamps = {(dataset, week): f"{current_year}/{week}/{files}" for dataset, week in targets}
+    tables = {
+        (dataset, week): warehouse.load(table_name(dataset))
+        for (dataset, week), stamp in stamps.items()
+        if warehouse.stamp(table_name(dataset)) == stamp
     }
-    if due:
+    if due := [target for target in stamps if target not in tables]:
         chosen = choose_releases(inputs.table("releases"), due, current_year)
-        blocks = materialize(cut_blocks(chosen, inputs.sheet_rows(), inputs.table("layouts")))
-        for dataset in due:
-            _publish(dataset, blocks, skipped_blocks(blocks), warehouse, current_year, stamps[dataset])
-    return {dataset: warehouse.load(table_name(dataset)) for dataset in release_weeks}
+        all_blocks = materialize(inputs.blocks(chosen))
+        for dataset, week in due:
+            blocks = all_blocks.where(F.col("release_week").isNull() | (F.col("release_week") == week))
+            stamp = stamps[dataset, week]
+            tables[dataset, week] = _publish(dataset, blocks, skipped_blocks(blocks), warehouse, current_year, stamp)
+    return [tables[target] for target in targets]
 
 
 def _publish_from_archive(dataset: str, inputs: Inputs, warehouse: Warehouse) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetpanel.analysis.demography import age_shares, men_per_woman
+from sheetpanel.keys import AGE_FIGURE
 from sheetpanel.models.ungrouping import fine_age_estimates
 from sheetpanel.operators.ages import harmonized_counts
-from sheetpanel.operators.standing import AGE_FIGURE, standing
+from sheetpanel.operators.standing import standing
 from sheetpanel.plans.inputs import Inputs
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetpanel.analysis import excess
+from sheetpanel.analysis.labels import lineages, under_current_names
 from sheetpanel.models import baselines
 from sheetpanel.models.forecasting import year_ahead
-from sheetpanel.operators.blocks import cut_blocks
 from sheetpanel.operators.datasets import assemble_dataset, choose_releases
 from sheetpanel.plans.inputs import Inputs
 from sheetpanel.presets import CURRENT_YEAR, RELEASE_WEEKS
@@ -17,11 +17,17 @@ def excess_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return excess.weekly_excess(Inputs(spark, data_dir).known_counts())
 
 
+def excess_by_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the weekly excess by region, a renamed region taking its baseline from its former names too."""
+    inputs = Inputs(spark, data_dir)
+    return excess.weekly_excess(under_current_names(inputs.known_counts(), lineages(inputs.region_counts())))
+
+
 def excess_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each publisher's excess deaths by age band and gender, straight from the decoded sheets."""
     inputs = Inputs(spark, data_dir)
-    chosen = choose_releases(inputs.table("releases"), {"age_gender": RELEASE_WEEKS["age_gender"]})
-    blocks = materialize(cut_blocks(chosen, inputs.sheet_rows(), inputs.table("layouts")))
+    chosen = choose_releases(inputs.table("releases"), [("age_gender", RELEASE_WEEKS["age_gender"])])
+    blocks = materialize(inputs.blocks(chosen))
     return excess.total_excess(assemble_dataset("age_gender", blocks), ["publisher_id", "age", "gender"])
 
 

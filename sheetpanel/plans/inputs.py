@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetpanel.operators.sheets import SHEET
-from sheetpanel.operators.standing import REGION, known_counts
+from sheetpanel.keys import REGION, SHEET
+from sheetpanel.operators.blocks import cut_blocks
+from sheetpanel.operators.standing import known_counts
 from sheetpanel.sources.tables import read_table, spread
 
 
@@ -32,6 +33,10 @@ class Inputs:
         """Which sheet of each release should hold its figures, and for which publisher and year."""
         return self.table("releases").select(*SHEET, "publisher_id", "year")
 
+    def blocks(self, requests: DataFrame) -> DataFrame:
+        """The requested blocks, cut from the decoded sheets by the known layouts."""
+        return cut_blocks(requests, self.sheet_rows(), self.table("layouts"))
+
     def region_counts(self) -> DataFrame:
         """The messages of the regional feed."""
         return spread(self.table("region_counts"), REGION)

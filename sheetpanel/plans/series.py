@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetpanel.analysis import series, sketches
-from sheetpanel.models.imputation import suppressed_estimates
-from sheetpanel.operators.standing import REGION_FIGURE, standing
+from sheetpanel.keys import REGION_FIGURE
+from sheetpanel.models.imputation import completed_totals, suppressed_estimates
+from sheetpanel.operators.standing import named_figures, standing
 from sheetpanel.plans.inputs import Inputs
 from sheetpanel.presets import CURRENT_YEAR, ONS_FIRST_YEAR
 from sheetpanel.sources.warehouse import Warehouse
@@ -45,6 +46,12 @@ def impute_suppressed(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppressed_estimates(Inputs(spark, data_dir).region_counts())
 
 
+def completed_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each publisher's weeks with estimates in place of suppressed counts, and show what those add."""
+    messages = Inputs(spark, data_dir).region_counts()
+    return completed_totals(named_figures(messages), suppressed_estimates(messages))
+
+
 def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a low, the middle and a high quantile of the weekly counts of each publisher and year."""
     return sketches.count_quantiles(Inputs(spark, data_dir).known_counts())

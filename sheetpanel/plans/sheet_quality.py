@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetpanel.analysis import cells, releases, structure
 from sheetpanel.models.layout_proposals import propose_layouts
 from sheetpanel.models.row_roles import predict_roles
-from sheetpanel.operators.blocks import cut_blocks
 from sheetpanel.operators.layouts import for_datasets
 from sheetpanel.plans.inputs import Inputs
 from sheetpanel.presets import CURRENT_YEAR, DATASETS
@@ -67,4 +66,4 @@ def gender_sum_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _blocks(inputs: Inputs, datasets: Sequence[str]) -> DataFrame:
-    return cut_blocks(for_datasets(inputs.table("releases"), datasets), inputs.sheet_rows(), inputs.table("layouts"))
+    return inputs.blocks(for_datasets(inputs.table("releases"), datasets))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpanel.operators.blocks import check_blocks, cut_blocks, long_rows, require_none_skipped, skipped_blocks
+from sheetpanel.operators.blocks import check_blocks, long_rows, require_none_skipped, skipped_blocks
 from sheetpanel.operators.layouts import for_datasets, resolve_layouts
 from sheetpanel.operators.sheets import absent_sheets, labelled_rows, open_sheets, rectangle_columns, rectangle_rows
 from sheetpanel.plans.inputs import Inputs
@@ -21,7 +21,7 @@ def resolve_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_blocks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Turn the blocks of all releases into one row per cell, and list those left out in `skipped_blocks`."""
     inputs = Inputs(spark, data_dir)
-    blocks = materialize(cut_blocks(inputs.release_sheets(), inputs.sheet_rows(), inputs.table("layouts")))
+    blocks = materialize(inputs.blocks(inputs.release_sheets()))
     Warehouse(spark, warehouse_dir).publish("skipped_blocks", skipped_blocks(blocks))
     position = ["source_id", "dataset", "row_no", "col_no"]
     return long_rows(blocks).select(*position, "publisher_id", "year", "label", "reg_id", "gender", "week", "deaths")

@@ -14,7 +14,8 @@ one writer at a time.
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from sheetpanel.sources.folder import Folder
 
 WRITE = "_write"
 
-# A partition is rewritten in one piece once more upserts than this have piled up in it.
-MAX_WRITES = 16
+# Every so many upserts are merged into one write, every so many of those merges again, and so on.
+MERGE_EVERY = 8
 
 
 class UnknownTable(LookupError):
@@ -35,16 +36,19 @@ class UnknownTable(LookupError):
 
 @dataclass(frozen=True)
 class Edition:
-    """What a table consists of at one time."""
+    """What a table consists of at one time. Each of its `folders` is `<write>/<partition>`."""
 
     schema: dict
     partition_by: str | None
     number: int = 0
+    folders: Sequence[str] = ()
     stamp: str | None = None
     key: Sequence[str] = ()
     order: Sequence[str] = ()
-    # Ids of the writes that make up each partition, by the partition's folder name.
-    writes: dict[str, list[str]] = field(default_factory=dict)
+
+    def writes(self) -> list[str]:
+        """The writes that the folders come from, oldest first."""
+        return list(dict.fromkeys(map(dirname, self.folders)))
 
 
 class Warehouse:
@@ -56,12 +60,12 @@ class Warehouse:
 
     def edition(self, name: str) -> Edition | None:
         """The current edition of a table, if it has one."""
-        editions = Folder(self.spark, f"{self.root}/{name}/editions")
+        editions = self._folder(name, "editions")
         newest = editions.last_name("*.json")
         return Edition(**json.loads(editions.read_text(newest))) if newest else None
 
     def stamp(self, name: str) -> str | None:
-        """What a table was published with to say what it was built from, if anything."""
+        """The stamp that a table was published with, if any."""
         edition = self.edition(name)
         return edition.stamp if edition else None
 
@@ -74,52 +78,45 @@ class Warehouse:
     ) -> DataFrame:
         """Replace a whole table and load it back. `stamp` records what it was built from."""
         current = self.edition(name)
-        blank = Edition(rows.schema.jsonValue(), partition_by, current.number if current else 0, stamp)
-        self._commit(name, self._write(name, rows, blank))
+        blank = Edition(rows.schema.jsonValue(), partition_by, current.number if current else 0, stamp=stamp)
+        self._commit(name, blank, self._write(name, rows, blank))
         return self.load(name)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that occur in `rows`. The files of all others stay as they are."""
         current = self._open(name, rows, partition_by)
         written = self._write(name, rows, current)
-        self._commit(name, replace(written, writes=current.writes | written.writes))
+        replaced = set(map(basename, written))
+        untouched = [folder for folder in current.folders if basename(folder) not in replaced]
+        self._commit(name, current, untouched + written)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table."""
         current = self._open(name, rows, partition_by)
-        self._commit(name, _extended(current, self._write(name, rows, current)))
+        self._commit(name, current, [*current.folders, *self._write(name, rows, current)])
 
     def upsert(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        order: Sequence[str] = (),
-        partition_by: str | None = None,
+        self, name: str, rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), partition_by: str | None = None
     ) -> DataFrame:
         """Let `rows` replace all stored rows of their keys, unless those rank higher by `order`.
 
         Only `rows` are written, and loading leaves out what they replaced, so the cost follows the
         batch and not the table. Repeating an upsert changes nothing. The rows of one key must agree
-        on `order`, and the key must include the partition column. Returns the rows as written.
+        on `order`. Returns the rows as written.
         """
         current = replace(self._open(name, rows, partition_by), key=key, order=order)
         written = self._write(name, rows, current)
-        edition = _extended(current, written)
-        crowded = {part: ids for part, ids in edition.writes.items() if len(ids) > MAX_WRITES}
-        if crowded:
-            compacted = self._write(name, self._read(name, replace(edition, writes=crowded)), edition)
-            edition = replace(compacted, writes=edition.writes | compacted.writes)
-        self._commit(name, edition)
-        return self._read(name, written)
+        self._commit(name, current, self._merge_newest(name, replace(current, folders=[*current.folders, *written])))
+        return self._read(name, replace(current, folders=written))
 
     def stale_folders(self, name: str) -> list[str]:
         """Folders of earlier writes of which the current edition uses nothing."""
-        edition = self._existing(name)
-        in_use = {f"{WRITE}={write}" for writes in edition.writes.values() for write in writes}
-        data = Folder(self.spark, f"{self.root}/{name}/data")
-        earlier = (folder for folder in data.names("*") if folder < f"{WRITE}={edition.number + 1:010d}")
-        return [f"{data.path}/{folder}" for folder in earlier if folder not in in_use]
+        edition, data = self._existing(name), self._folder(name, "data")
+        earlier = {write for write in data.names("*") if write < f"{WRITE}={edition.number + 1:010d}"}
+        return [f"{data.path}/{write}" for write in sorted(earlier.difference(edition.writes()))]
+
+    def _folder(self, name: str, subfolder: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{name}/{subfolder}")
 
     def _existing(self, name: str) -> Edition:
         edition = self.edition(name)
@@ -135,31 +132,36 @@ class Warehouse:
             raise ValueError(f"Table {name!r} has the columns {stored}, split by {current.partition_by}.")
         return current
 
-    def _write(self, name: str, rows: DataFrame, current: Edition) -> Edition:
-        """Write `rows` to a new folder, and describe a next edition that holds only them."""
-        write = f"{current.number + 1:010d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{name}/data/{WRITE}={write}"
-        rows.write.parquet(path, partitionBy=current.partition_by)
-        parts = Folder(self.spark, path).names(f"{current.partition_by}=*") if current.partition_by else [""]
-        return replace(current, number=current.number + 1, writes={part: [write] for part in parts})
+    def _write(self, name: str, rows: DataFrame, current: Edition) -> list[str]:
+        """Write `rows` where no reader looks yet, and list the folders that they went to."""
+        write = f"{WRITE}={current.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        folder = self._folder(name, f"data/{write}")
+        rows.write.parquet(folder.path, partitionBy=current.partition_by)
+        partitions = folder.names(f"{current.partition_by}=*") if current.partition_by else [""]
+        return [f"{write}/{partition}" for partition in partitions]
 
-    def _commit(self, name: str, edition: Edition) -> None:
-        editions = Folder(self.spark, f"{self.root}/{name}/editions")
-        editions.create_text(f"{edition.number:010d}.json", json.dumps(asdict(edition)))
+    def _commit(self, name: str, current: Edition, folders: Sequence[str]) -> None:
+        edition = replace(current, number=current.number + 1, folders=folders)
+        self._folder(name, "editions").create_text(f"{edition.number:010d}.json", json.dumps(asdict(edition)))
 
     def _read(self, name: str, edition: Edition) -> DataFrame:
-        data = f"{self.root}/{name}/data"
-        paths = [f"{data}/{WRITE}={write}/{part}" for part, ids in edition.writes.items() for write in ids]
-        schema = StructType.fromJson(edition.schema)
+        data, schema = f"{self.root}/{name}/data", StructType.fromJson(edition.schema)
         columns = [f"`{column}`" for column in schema.names]
-        rows = self.spark.read.schema(schema.add(WRITE, "string")).option("basePath", data).parquet(*paths)
-        if edition.key and any(len(ids) > 1 for ids in edition.writes.values()):
+        reader = self.spark.read.schema(schema.add(WRITE, "string")).option("basePath", data)
+        rows = reader.parquet(*(f"{data}/{folder}" for folder in edition.folders))
+        if edition.key and len(edition.writes()) > 1:
             newest_first = Window.partitionBy(*edition.key).orderBy(*map(F.desc, [*edition.order, WRITE]))
             rows = rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)
         return rows.select(*columns)
 
-
-def _extended(current: Edition, written: Edition) -> Edition:
-    """The edition `written`, also holding everything that `current` holds."""
-    added = {part: current.writes.get(part, []) + ids for part, ids in written.writes.items()}
-    return replace(written, writes=current.writes | added)
+    def _merge_newest(self, name: str, edition: Edition) -> Sequence[str]:
+        """The edition's folders after any merge that is due. Older writes are rewritten ever more rarely."""
+        due, number = 1, edition.number + 1
+        while number % MERGE_EVERY == 0:
+            due, number = due + MERGE_EVERY - 1, number // MERGE_EVERY
+        newest = edition.writes()[-due:]
+        if len(newest) < 2:
+            return edition.folders
+        older = [folder for folder in edition.folders if dirname(folder) not in newest]
+        merged = self._read(name, replace(edition, folders=edition.folders[len(older) :]))
+        return older + self._write(name, merged, edition)

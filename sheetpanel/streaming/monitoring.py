@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sheetpanel.analysis.excess import BASELINE_YEARS, in_baseline
 from sheetpanel.functions.weeks import seconds_between
-from sheetpanel.operators.standing import REGION, placeable, with_issue_rank
+from sheetpanel.keys import REGION
+from sheetpanel.operators.standing import placeable, with_issue_rank
 from sheetpanel.presets import CURRENT_YEAR
 from sheetpanel.sources.tables import read_stream
 from sheetpanel.sources.warehouse import Warehouse
@@ -30,7 +31,7 @@ def stream_arrival_delays(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Count each publisher's messages per day of issue, those more than a day late, and the longest delay."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(track_arrival_delays(read_stream(spark, data_dir, "region_counts"), warehouse))
-    return warehouse.load(ARRIVAL_DELAYS)
+    return warehouse.load(ARRIVAL_DELAYS).drop("issue_year")
 
 
 def track_excess_alerts(
@@ -74,15 +75,16 @@ def track_excess_alerts(
 
 def track_arrival_delays(region_counts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `arrival_delays`. A message counts once, however much later it is repeated."""
+    day = {"issue_year": F.year("issued_at"), "issue_date": F.col("issued_at").cast("date")}
+    message = ["count_id", "issued_at", "received_at"]
 
     def summarize(messages: DataFrame) -> DataFrame:
         delay = seconds_between(F.col("issued_at"), F.col("received_at"))
-        return messages.groupBy("publisher_id", "issue_date").agg(
+        return messages.groupBy("publisher_id", *day).agg(
             F.count("*").alias("messages"),
             F.count_if(delay > LATE_SECONDS).alias("late_messages"),
             F.floor(F.max(delay)).cast("long").alias("max_delay_seconds"),
         )
 
-    message = ["count_id", "issued_at", "received_at"]
-    dated = region_counts.select("publisher_id", F.col("issued_at").cast("date").alias("issue_date"), *message)
-    return track_summary(dated, ["issue_date"], message, summarize, warehouse, ARRIVAL_DELAYS)
+    dated = region_counts.select("publisher_id", *message).withColumns(day)
+    return track_summary(dated, list(day), message, summarize, warehouse, ARRIVAL_DELAYS)

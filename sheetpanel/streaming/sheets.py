@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sheetpanel.keys import BLOCK, DOWNLOAD_ORDER, RELEASE_ORDER, SHEET
 from sheetpanel.operators.blocks import OK, cut_blocks, long_rows, skipped_blocks
-from sheetpanel.operators.datasets import RELEASE_ORDER
-from sheetpanel.operators.layouts import block_row_numbers, in_block
-from sheetpanel.operators.sheets import SHEET
+from sheetpanel.operators.groups import narrowed_to
+from sheetpanel.operators.layouts import block_row_numbers
+from sheetpanel.operators.sheets import MAX_LAYOUT_ROW
 from sheetpanel.session import materialize
 from sheetpanel.sources.tables import read_stream, read_table, spread
 from sheetpanel.sources.warehouse import Warehouse
@@ -18,9 +19,6 @@ WORKBOOK_ROWS = "workbook_rows"
 LATEST_BLOCKS = "latest_blocks"
 BLOCK_READINESS = "block_readiness"
 
-DOWNLOAD_ORDER = ["fetched_at", "source_id"]
-BLOCK = ["source_id", "dataset"]
-
 
 def stream_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Decode workbooks as they arrive, and keep the rows of each address's newest readable version."""
@@ -65,9 +63,8 @@ def track_releases(
     key = ["publisher_id", "year", "dataset"]
 
     def store(batch: DataFrame) -> None:
-        # Once stored, the batch has a known size, by which Spark decides whether to broadcast it.
-        announced = warehouse.upsert("announced_releases", batch, ["source_id"])
-        their_rows = spread(sheet_rows, SHEET).join(announced, SHEET, "left_semi")
+        announced = materialize(batch.distinct())
+        their_rows = narrowed_to(spread(sheet_rows, SHEET), announced.select(*SHEET))
         blocks = materialize(cut_blocks(announced, their_rows, layouts))
         warehouse.upsert("unusable_blocks", skipped_blocks(blocks), BLOCK)
         newest = _of_newest_source(blocks.where(F.col("status") == OK), key, RELEASE_ORDER)
@@ -79,27 +76,31 @@ def track_releases(
 def track_block_readiness(
     sheet_rows: DataFrame, releases: DataFrame, layouts: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Keep `block_readiness`. A block's state is the set of its row numbers seen, which its layout bounds."""
-    row_no = F.col("row_no")
-    needed = F.array_union(F.array("header_row"), block_row_numbers())
-    readiness = (
-        sheet_rows.select(*SHEET, "row_no")
-        .join(releases.select(*SHEET, "year"), SHEET)
-        .join(layouts, "year")
-        .where((row_no == F.col("header_row")) | in_block(row_no))
-        .groupBy(*BLOCK, "header_row", "first_row", "last_row", "gap_first", "gap_last")
-        .agg(F.collect_set("row_no").alias("seen"))
-        .select(
-            *BLOCK,
-            F.size(needed).alias("rows_needed"),
-            F.size("seen").alias("rows_seen"),
-            F.array_min(F.array_except(needed, "seen")).alias("first_missing_row"),
-        )
-        .withColumn("is_ready", F.col("rows_seen") == F.col("rows_needed"))
-    )
-    return batch_writer(
-        readiness, lambda changed: warehouse.upsert(BLOCK_READINESS, changed, BLOCK), warehouse, BLOCK_READINESS
+    """Keep `block_readiness`. A sheet's state is the set of its row numbers that any layout could need."""
+    arrivals = (
+        sheet_rows.where(F.col("row_no").between(1, MAX_LAYOUT_ROW))
+        .groupBy(*SHEET)
+        .agg(F.collect_set("row_no").alias("arrived"))
     )
+    needs = layouts.select("year", "dataset", F.array_union(F.array("header_row"), block_row_numbers()).alias("needed"))
+
+    def store(changed: DataFrame) -> None:
+        readiness = (
+            changed.join(releases, SHEET)
+            .join(needs, "year")
+            .withColumn("missing", F.array_except("needed", "arrived"))
+            .select(
+                *BLOCK,
+                F.size("needed").alias("rows_needed"),
+                (F.size("needed") - F.size("missing")).alias("rows_seen"),
+                F.array_min("missing").alias("first_missing_row"),
+                (F.size("missing") == 0).alias("is_ready"),
+            )
+        )
+        warehouse.upsert(BLOCK_READINESS, readiness.where(F.col("rows_seen") > 0), BLOCK)
+
+    # A join may stop reading early, but the state is saved only if all of it is read.
+    return batch_writer(arrivals, lambda changed: store(materialize(changed)), warehouse, BLOCK_READINESS)
 
 
 def _of_newest_source(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:

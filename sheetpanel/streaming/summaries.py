@@ -6,22 +6,17 @@ groups that it touched.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sheetpanel.operators.groups import join_nulls_equal
-from sheetpanel.operators.standing import ISSUE_ORDER, standing
+from sheetpanel.keys import ISSUE_ORDER
+from sheetpanel.operators.groups import join_nulls_equal, narrowed_to
+from sheetpanel.operators.standing import standing
 from sheetpanel.sources.tables import spread
 from sheetpanel.sources.warehouse import Warehouse
 from sheetpanel.streaming.sinks import batch_writer
 
-# A batch with more periods than this touches so much of the history that listing them saves nothing.
-MAX_LISTED_PERIODS = 100
-
 
 def track_summary(
     messages: DataFrame,
@@ -33,8 +28,8 @@ def track_summary(
 ) -> DataStreamWriter:
     """Keep `table` equal to `summarize` of the standing messages, which are kept in `<table>_figures`.
 
-    A group is a publisher's `period`, and `labels` tell its figures apart. `summarize` must treat
-    each group on its own.
+    A group is a publisher's `period`, given as a year and a time within it. `labels` tell a group's
+    figures apart. `summarize` must treat each group on its own.
     """
     group, figures_table = ["publisher_id", *period], f"{table}_figures"
     figure = [*period, "publisher_id", *labels]
@@ -42,19 +37,11 @@ def track_summary(
 
     def store(batch: DataFrame) -> None:
         has_history = warehouse.edition(figures_table) is not None
-        figures = warehouse.upsert(figures_table, standing(spread(batch, group), figure, values), figure, ISSUE_ORDER)
+        winners = standing(spread(batch, group), figure, values).sortWithinPartitions(*period)
+        figures = warehouse.upsert(figures_table, winners, figure, ISSUE_ORDER, partition_by=period[0])
         if has_history:
-            nearby = _in_periods_of(figures.select(*period), warehouse.load(figures_table))
+            nearby = narrowed_to(warehouse.load(figures_table), figures.select(*period).distinct())
             figures = join_nulls_equal(nearby, figures.select(*group).distinct(), group, "left_semi")
         warehouse.upsert(table, summarize(figures), group)
 
     return batch_writer(messages, store, warehouse, table)
-
-
-def _in_periods_of(periods: DataFrame, stored: DataFrame) -> DataFrame:
-    """Spells out the periods as a filter, by which Parquet skips the rest of the history."""
-    listed = periods.distinct().take(MAX_LISTED_PERIODS + 1)
-    if len(listed) > MAX_LISTED_PERIODS:
-        return stored
-    matches = (reduce(and_, (F.col(name).eqNullSafe(row[name]) for name in periods.columns)) for row in listed)
-    return stored.where(reduce(or_, matches, F.lit(False)))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sheetpanel.functions.aggregates import figure_totals, strict_sum
+from sheetpanel.keys import ISSUE_ORDER, PUBLISHER_WEEK
 from sheetpanel.operators.ages import band_totals
 from sheetpanel.operators.reshape import append_tables
-from sheetpanel.operators.standing import ISSUE_ORDER
 from sheetpanel.sources.tables import read_stream
 from sheetpanel.sources.warehouse import Warehouse
 from sheetpanel.streaming.sinks import drain
@@ -18,7 +18,6 @@ BAND_TOTALS = "band_totals"
 FEED_COMPARISON = "feed_comparison"
 
 WEEK = ["year", "week"]
-PUBLISHER_WEEK = ["publisher_id", *WEEK]
 MESSAGE = [*PUBLISHER_WEEK, "deaths", *ISSUE_ORDER]
 
 

@@ -49,8 +49,8 @@ def _releases(random: Random) -> tuple[list, list]:
     for source_id in random.sample(range(1, 500), 60):
         year = random.choice([2009, 2011, *range(2014, 2020), 2019, 2020, 2020, 2020])
         publisher_id, week = random.choice([1, 1, 2]), random.choice([20, 22, 22, 23, None])
-        published_at = NOON + timedelta(days=random.randrange(3))
-        releases.append(release(source_id, year, publisher_id=publisher_id, release_week=week, published_at=published_at))
+        day = NOON + timedelta(days=random.randrange(3))
+        releases.append(release(source_id, year, publisher_id=publisher_id, release_week=week, published_at=day))
         sheet = figures_sheet(year, week or 53, decoys=source_id % 2 == 0)
         if random.random() < 0.7:
             sheet = _spoil(random, sheet)

@@ -120,7 +120,8 @@ def stored_rows(source_id: int, sheet: dict[int, list], name: str = "Figures", p
 def release(source_id: int, year: int, **fields) -> dict:
     """A row of `releases`. Unless told otherwise, a greater id is published later."""
     usual = {"publisher_id": 1, "file_name": "figures.xls", "sheet": "Figures"}
-    return usual | {"source_id": source_id, "year": str(year), "published_at": NOON + timedelta(days=source_id)} | fields
+    published_at = NOON + timedelta(days=source_id)
+    return usual | {"source_id": source_id, "year": str(year), "published_at": published_at} | fields
 
 
 def usual_layouts() -> list[dict]:

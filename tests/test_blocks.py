@@ -49,7 +49,7 @@ def test_strict_checking_fails_after_writing_the_quarantine(spark, flawed_dir, w
 def test_skipped_blocks_and_absent_sheets_are_reported(spark, flawed_dir, warehouse):
     assert_same_rows(extract_blocks(spark, flawed_dir, warehouse.root).select("source_id").distinct(), [(1,), (5,)])
     skipped = warehouse.load("skipped_blocks").select("source_id", "status").distinct()
-    assert_same_rows(skipped, [(2, "no_layout"), (3, "no_sheet"), (4, "no_header"), (5, "short_block"), (6, "no_header")])
+    assert_same_rows(skipped, enumerate(["no_layout", "no_sheet", "no_header", "short_block", "no_header"], 2))
     select_sheet_range(spark, flawed_dir, warehouse.root)
     assert_same_rows(warehouse.load("absent_sheets").select("source_id"), [(3,)])
 
@@ -63,7 +63,8 @@ def test_position_alone_decides_columns_and_gender(spark, tmp_path):
         6: [None, "in the gap", "9"],
         4: [None, None, ":", "2", "3", "4"],
     }
-    data_dir = write_tables(tmp_path, releases=[release(1, 2020)], sheet_rows=stored_rows(1, sheet) * 2, layouts=[layout])
+    rows = stored_rows(1, sheet) * 2
+    data_dir = write_tables(tmp_path, releases=[release(1, 2020)], sheet_rows=rows, layouts=[layout])
     weeks = [1, None, None, None]
     men = [(4, col_no, None, "Men", *cell) for col_no, cell in enumerate(zip(weeks, [None, 2, 3, 4]), 2)]
     women = [(7, col_no, "Men", "Women", *cell) for col_no, cell in enumerate(zip(weeks, [5, None, None, None]), 2)]
@@ -87,6 +88,7 @@ def test_reissues_differ_only_by_text_and_position(spark, tmp_path):
         {1: [" "]},
     ]
     rows = [row for source_id, sheet in enumerate(sheets) for row in stored_rows(source_id, sheet)]
-    data_dir = write_tables(tmp_path, releases=[release(number, 2019) for number in range(6)], sheet_rows=rows + rows[:1])
+    releases = [release(source_id, 2019) for source_id in range(len(sheets))]
+    data_dir = write_tables(tmp_path, releases=releases, sheet_rows=rows + rows[:1])
     groups = duplicate_releases(spark, data_dir).select("source_id", "original_id", "copies")
     assert_same_rows(groups, [(0, 0, 2), (1, 0, 2), (2, 2, 1), (3, 3, 1), (4, 4, 1)])

@@ -58,7 +58,10 @@ def test_suggested_spellings_for_names_of_any_length(spark, tmp_path):
                 at = random.randint(0, len(misspelt))
                 misspelt[at : at + random.randint(0, 1)] = random.choices(letters, k=random.choice([0, 1, 1]))
             uses.append((publisher, "".join(misspelt), "2020" if attempt < 2 else "2019"))
-    messages = [message(number, 1, publisher_id=p, reg_nm=name, year=year) for number, (p, name, year) in enumerate(uses)]
+    messages = [
+        message(count_id, 1, publisher_id=publisher, reg_nm=name, year=year)
+        for count_id, (publisher, name, year) in enumerate(uses)
+    ]
     assert_closest_of_all_pairs(spark, write_tables(tmp_path, region_counts=messages))
 
 

@@ -35,7 +35,8 @@ def test_the_newest_download_is_served_and_landed_once(spark, tmp_path, warehous
         (5, urls[2], NOON, b""),
         (6, "site/unneeded.xls", NOON, b"ignored"),
     ]
-    data_dir = write_tables(tmp_path, workbooks=workbooks, publishers=[(1, "A", "site/", 2018), (2, "B", "site/", 2020)])
+    publishers = [(1, "A", "site/", 2018), (2, "B", "site/", 2020)]
+    data_dir = write_tables(tmp_path, workbooks=workbooks, publishers=publishers)
     expected = [
         (urls[0], 3, "landed", 6, hashlib.sha256(b"served").hexdigest()),
         (urls[1], 3, "empty", None, None),
@@ -54,7 +55,8 @@ def test_a_second_run_downloads_only_what_failed(spark, tmp_path, warehouse):
     for file in files[:4]:
         file.write_bytes(b"first")
     outcomes = land_workbooks(manifest, fetcher, warehouse, waves=3)
-    assert_same_rows(outcomes.groupBy("status", outcomes.error.isNull()).count(), [("landed", True, 4), ("missing", False, 3)])
+    tally = outcomes.groupBy("status", outcomes.error.isNull()).count()
+    assert_same_rows(tally, [("landed", True, 4), ("missing", False, 3)])
 
     for file in files:
         file.write_bytes(b"second")

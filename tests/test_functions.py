@@ -84,7 +84,8 @@ def test_labels_and_codes(spark):
 
 
 def test_one_missing_term_makes_a_strict_sum_missing(spark):
-    terms = frame(spark, "band string, deaths bigint", [("a", 3), ("a", 4), ("b", 1), ("b", None), ("c", None), (None, 5)])
+    rows = [("a", 3), ("a", 4), ("b", 1), ("b", None), ("c", None), (None, 5)]
+    terms = frame(spark, "band string, deaths bigint", rows)
     sums = terms.groupBy("band").agg(strict_sum("deaths"), known_sum("deaths"))
     assert_same_rows(sums, [("a", 7, 7), ("b", None, 1), ("c", None, 0), (None, 5, 5)])
 
@@ -93,6 +94,7 @@ def test_iso_mondays_agree_with_the_calendar(spark):
     def monday(year, week):
         return date.fromisocalendar(year, week, 1) if 1 <= week <= date(year, 12, 28).isocalendar().week else None
 
-    weeks = [(str(year), week, monday(year, week)) for year in range(1995, 2030) for week in (0, 1, 52, 53, 54, 2**31 - 1)]
+    numbers = [0, 1, 52, 53, 54, 2**31 - 1]
+    weeks = [(str(year), week, monday(year, week)) for year in range(1995, 2030) for week in numbers]
     table = frame(spark, "year string, week int", [row[:2] for row in weeks])
     assert_same_rows(table.withColumn("monday", iso_monday(F.col("year"), F.col("week"))), weeks)

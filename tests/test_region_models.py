@@ -12,7 +12,7 @@ import pytest
 from sheetpanel.models.imputation import suppressed_estimates
 from sheetpanel.plans import excess
 from sheetpanel.plans.revisions import nowcast_counts
-from sheetpanel.plans.series import impute_suppressed
+from sheetpanel.plans.series import completed_weekly_totals, impute_suppressed
 from sheetpanel.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import message, read_rows, region_series, standing_deaths, write_tables
@@ -92,12 +92,28 @@ def test_imputation(spark, data_dir):
 
 @pytest.mark.parametrize("messages_per_task", [0, 200, 10**6])
 def test_imputation_is_the_same_by_joins_and_in_a_task(spark, messy_dir, tmp_path, messages_per_task):
-    without_evidence = [message(1, None, reg_nm="Unknown"), message(2, None, reg_nm="", week=99), message(3, None, year="1999")]
+    without_evidence = [
+        message(1, None, reg_nm="Unknown"),
+        message(2, None, reg_nm="", week=99),
+        message(3, None, year="1999"),
+    ]
     data_dir = write_tables(tmp_path, region_counts=read_rows(messy_dir, "region_counts") + without_evidence)
     estimates = suppressed_estimates(read_table(spark, data_dir, "region_counts"), messages_per_task=messages_per_task)
     assert_same_rows(estimates, proportional_estimates(data_dir))
 
 
+def test_completed_totals(spark, data_dir):
+    estimates, weeks = {row[:4]: row[4] for row in proportional_estimates(data_dir)}, defaultdict(dict)
+    for key, deaths in standing_deaths(read_rows(data_dir, "region_counts")).items():
+        weeks[key[0], *key[2:]][key] = deaths
+    expected = []
+    for week, figures in weeks.items():
+        known, filled = sum(filter(None, figures.values())), [estimates[key] for key in figures if key in estimates]
+        sums = (None, None) if None in filled else (math.fsum(filled), known + math.fsum(filled))
+        expected.append((*week, len(figures), len(filled), known, *sums))
+    assert_same_rows(completed_weekly_totals(spark, data_dir), expected)
+
+
 def test_past_outbreaks_do_not_blunt_the_alarm(spark, tmp_path):
     random, messages = np.random.default_rng(10), []
     for region in range(60):

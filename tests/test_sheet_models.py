@@ -61,8 +61,8 @@ def test_proposals_recover_the_figures_of_moved_sheets(spark, tmp_path):
     assert_same_rows(proposals.groupBy("source_id", "fits").count(), outcomes)
     assert_same_rows(proposals.where("source_id = 4 AND block_rows = 7").select("block_labels"), [(["Women", "Men"],)])
 
-    layouts = proposals.where("fits")
-    blocks = cut_blocks(layouts.select("source_id", "sheet", "dataset"), read_table(spark, data_dir, "sheet_rows"), layouts)
+    layouts, stored = proposals.where("fits"), read_table(spark, data_dir, "sheet_rows")
+    blocks = cut_blocks(layouts.select("source_id", "sheet", "dataset"), stored, layouts)
     read = long_rows(blocks).where("week = 3").groupBy("source_id", "dataset")
     spans = read.agg(F.min("deaths"), F.max("deaths"), F.count("label"), F.count("reg_id"))
     in_old = [("age", 1603, 2203, 7, 0), ("age_gender", 2503, 4003, 14, 0), ("region", 4303, 5203, 10, 0)]

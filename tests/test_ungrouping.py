@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sheetpanel.keys import AGE_FIGURE
 from sheetpanel.models.ungrouping import fine_age_estimates
 from sheetpanel.operators.ages import band_totals
-from sheetpanel.operators.standing import AGE_FIGURE, standing
+from sheetpanel.operators.standing import standing
 from sheetpanel.plans.demography import ungroup_age_bands
 from sheetpanel.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -38,6 +39,7 @@ def test_held_out_weeks_are_split_better_than_evenly(spark, sample_dir):
 def test_shares_ignore_incomplete_weeks_and_are_lent_to_other_publishers(spark, tmp_path):
     current = [("65-69", 1, 100_000), (" 70 – 74", 1, 300_000), ("65-69", 2, 900_000), ("70-74", 2, None)]
     messages = [message(number, deaths, age=age, week=week) for number, (age, week, deaths) in enumerate(current)]
-    messages += [message(10 + index, 40, age=age, year="2019", publisher_id=2) for index, age in enumerate(["65-74", "85+"])]
+    earlier = {10: "65-74", 11: "85+"}
+    messages += [message(count_id, 40, age=age, year="2019", publisher_id=2) for count_id, age in earlier.items()]
     estimates = ungroup_age_bands(spark, write_tables(tmp_path, age_counts=messages)).select("fine_age", "estimate")
     assert dict(rows_of(estimates)) == pytest.approx({"65-69": 10, "70-74": 30, "85-89": 20, "90+": 20}, rel=1e-4)

@@ -73,13 +73,17 @@ def test_an_upsert_replaces_all_rows_of_a_key_unless_they_rank_higher(warehouse,
     assert_same_rows(warehouse.load("deaths"), [("2019", "c", 2), ("2020", "a", 5), (None, "b", 2)])
 
 
-def test_piled_up_upserts_are_compacted(warehouse, counts, monkeypatch):
-    monkeypatch.setattr("sheetpanel.sources.warehouse.MAX_WRITES", 2)
-    for deaths in range(9):
-        warehouse.upsert("deaths", counts(("2020", "every time", deaths), ("2020", str(deaths), 0)), ["age"])
-    loaded = warehouse.load("deaths")
-    assert_same_rows(loaded, [("2020", "every time", 8), *(("2020", str(number), 0) for number in range(9))])
-    assert len({path.rpartition("/")[0] for path in loaded.inputFiles()}) <= 2
+def test_piled_up_upserts_are_merged_without_rewriting_the_old_ones(warehouse, counts, monkeypatch):
+    monkeypatch.setattr("sheetpanel.sources.warehouse.MERGE_EVERY", 3)
+    writes = []
+    for deaths in range(12):
+        batch = counts(("2019", "every time", deaths), ("2020", str(deaths), 0))
+        warehouse.upsert("deaths", batch, ["year", "age"], partition_by="year")
+        writes.append(warehouse.edition("deaths").writes())
+    expected = [("2019", "every time", 11), *(("2020", str(number), 0) for number in range(12))]
+    assert_same_rows(warehouse.load("deaths"), expected)
+    assert [len(in_use) for in_use in writes] == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2]
+    assert writes[11][0] == writes[8][0]
 
 
 def test_an_edition_is_never_overwritten(spark, tmp_path):

@@ -11,10 +11,12 @@ from tests.samples import frame, region_series
 
 
 def true_curves(data_dir) -> dict[tuple, np.ndarray]:
-    counts = {
-        region: [series.get((2020, week)) for week in range(1, 23)] for region, series in region_series(data_dir).items()
-    }
-    return {region: np.array(weeks) / sum(weeks) for region, weeks in counts.items() if None not in weeks and sum(weeks) > 0}
+    curves = {}
+    for region, series in region_series(data_dir).items():
+        weeks = [series.get((2020, week)) for week in range(1, 23)]
+        if None not in weeks and sum(weeks) > 0:
+            curves[region] = np.array(weeks) / sum(weeks)
+    return curves
 
 
 def recall(vectors: dict, found: list[tuple]) -> float:

@@ -12,7 +12,8 @@ from tests.samples import frame
 
 @pytest.fixture
 def wide(spark):
-    return frame(spark, "a string, b string, c string, d string", [("x", "y", "1.9", ":")]).toDF("id", "...2", "w1", "W02")
+    table = frame(spark, "a string, b string, c string, d string", [("x", "y", "1.9", ":")])
+    return table.toDF("id", "...2", "w1", "W02")
 
 
 @pytest.mark.parametrize("absent", [0, 5, -1, "ID", "w3"])

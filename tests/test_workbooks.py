@@ -71,7 +71,8 @@ def test_tall_sheets_and_arbitrary_doubles_come_back_exactly(spark, write):
 def test_xml_text_runs_escapes_dates_and_implied_positions(spark):
     shared = "<si><r><t>Week</t></r><r><t> number</t></r><rPh><t>hint</t></rPh></si>"
     rows = (
-        '<row><c t="s"><v>0</v></c><c t="inlineStr"><is><r><t>a_x000D_b</t></r><r><t>_x005F_x0041_</t></r></is></c></row>'
+        '<row><c t="s"><v>0</v></c>'
+        '<c t="inlineStr"><is><r><t>a_x000D_b</t></r><r><t>_x005F_x0041_</t></r></is></c></row>'
         '<row r="3"><c r="B3" t="d"><v>2020-01-03T12:00:00</v></c><c><f>B3</f></c><c><v>1E2</v></c></row>'
     )
     expected = {1: ("Week number", "a\rb_x0041_"), 2: (), 3: (None, "43833.5", None, "100")}
@@ -116,8 +117,11 @@ def test_a_file_cut_off_anywhere_gives_a_reason_and_no_rows(spark, write):
 @both_formats
 def test_garbled_bytes_never_fail_the_job(spark, write):
     random, content = Random(2), write({"Sheet": {1: ["text", 1.5, 2]}})
-    garbled = [bytes(random.randrange(256) if random.random() < 0.004 else byte for byte in content) for _ in range(200)]
-    decoded = decode(spark, *garbled)
+
+    def garbled() -> bytes:
+        return bytes(random.randrange(256) if random.random() < 0.004 else byte for byte in content)
+
+    decoded = decode(spark, *(garbled() for _ in range(200)))
     assert readable_rows(decoded).join(unreadable_files(decoded), "source_id").count() == 0
 
 
