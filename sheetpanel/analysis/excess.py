@@ -1,5 +1,6 @@
 """Excess deaths: the current year against the same weeks of the years before it."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,7 +60,7 @@ def total_excess(rows: DataFrame, keys: Sequence[str], year: int = CURRENT_YEAR)
         .agg(
             F.count("*").cast("int").alias("weeks"),
             F.sum("deaths").alias("deaths"),
-            F.sum("baseline").alias("expected"),
+            _expected().alias("expected"),
         )
         .withColumn("excess", F.round(F.col("deaths") - F.col("expected"), 2))
         .withColumn("ratio", F.try_divide("deaths", "expected"))
@@ -73,7 +74,7 @@ def running_excess(counts: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
         against_baseline(counts, REGION, year)
         .where(F.col("baseline_years") > 0)
         .groupBy("publisher_id", "week")
-        .agg(F.count("*").alias("regions"), F.sum("deaths").alias("deaths"), F.sum("baseline").alias("expected"))
+        .agg(F.count("*").alias("regions"), F.sum("deaths").alias("deaths"), _expected().alias("expected"))
         .withColumns({"cum_deaths": F.sum("deaths").over(so_far), "cum_expected": F.sum("expected").over(so_far)})
         .withColumn("cum_excess", F.round(F.col("cum_deaths") - F.col("cum_expected"), 2))
         .drop("expected")
@@ -129,5 +130,11 @@ def spells(counts: DataFrame, min_years: int = 3, min_weeks: int = 3) -> DataFra
     )
 
 
+def _expected() -> Column:
+    """The sum of the baselines. Over a common denominator they are whole, and add up alike in any order."""
+    denominator = math.lcm(*range(1, BASELINE_YEARS + 1))
+    return F.sum(F.col("baseline_total") * (denominator / F.col("baseline_years"))) / denominator
+
+
 def _earliest_peak(time: str) -> Column:
     return F.min_by(time, F.struct(-F.col("deaths"), time))

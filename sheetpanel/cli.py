@@ -4,16 +4,17 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from sheetpanel import plans, streaming
-from sheetpanel.plans.datasets import publish_from_workbooks, table_name
+from sheetpanel.plans.publishing import publish_from_workbooks, table_name
 from sheetpanel.presets import RELEASE_WEEKS, ons_layouts, ons_publishers
 from sheetpanel.session import build_session
-from sheetpanel.sources.fetch import web_fetcher
+from sheetpanel.sources.fetch import WebFetcher, forget_downloads
 from sheetpanel.sources.tables import read_table
 from sheetpanel.sources.warehouse import Warehouse
 
@@ -37,6 +38,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("sheetpanel").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -57,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     download.add_argument("--warehouse", required=True, help="where the tables are published")
     download.add_argument("--data", help="a folder with `publishers` and `layouts`; by default, the ONS")
     download.add_argument("--release-week", **_pairs("DATASET=WEEK"), help="the current year's release to use")
+    download.add_argument("--strict", action="store_true", help="publish nothing if any workbook is unusable")
+    download.add_argument("--again", action="store_true", help="also fetch the workbooks that have landed before")
     download.add_argument("--allow-files", action="store_true", help="also follow `file:` addresses")
     download.set_defaults(command=_download)
 
@@ -100,8 +105,11 @@ def _download(options: argparse.Namespace) -> None:
     else:
         publishers, layouts = ons_publishers(spark), ons_layouts(spark)
     warehouse, weeks = Warehouse(spark, options.warehouse), RELEASE_WEEKS | dict(options.release_week)
-    fetcher = web_fetcher(allow_files=options.allow_files)
-    for dataset, table in publish_from_workbooks(publishers, layouts, fetcher, warehouse, weeks).items():
+    if options.again:
+        forget_downloads(warehouse)
+    fetcher = WebFetcher(allow_files=options.allow_files)
+    tables = publish_from_workbooks(publishers, layouts, fetcher, warehouse, weeks, strict=options.strict)
+    for dataset, table in tables.items():
         skipped = warehouse.load(f"{table_name(dataset)}_skipped")
         print(f"{table_name(dataset)}: {table.count()} rows, {skipped.count()} workbooks skipped")
 

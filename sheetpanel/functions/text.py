@@ -9,12 +9,13 @@ BLANKS = " \t\r\n"
 
 def trim_blanks(text: Column) -> Column:
     """`text` without padding at either end."""
-    return F.trim(text, F.lit(BLANKS))
+    return F.btrim(text, F.lit(BLANKS))
 
 
 def has_text(text: Column) -> Column:
     """Whether `text` holds more than padding; null for null."""
-    return F.ltrim(text, F.lit(BLANKS)) != ""
+    # All padding sorts before `!`, so the comparison settles nearly every cell without trimming it.
+    return (text >= "!") | (trim_blanks(text) != "")
 
 
 def clean_text(text: Column) -> Column:

@@ -2,7 +2,8 @@
 
 A sheet is read as a header followed by blocks of figures, which headings or blank space set apart.
 Blocks with digits in most labels are ages: first everyone, then the two genders. The longest other
-block holds the regions. Every proposal is then put through the same check as a known layout.
+block holds the regions, unless it is the dates and totals directly under the header. Every proposal
+is then put through the same check as a known layout.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from sheetpanel.analysis.structure import HEADER_TEXT
 from sheetpanel.functions.cells import cell_at, first_text, first_text_column, holds_figures
 from sheetpanel.functions.numbers import lenient_int
-from sheetpanel.keys import SHEET
+from sheetpanel.keys import BLOCK, SHEET, SHEET_ROW
 from sheetpanel.operators.blocks import OK, check_blocks, skipped_blocks
 from sheetpanel.operators.columns import derive_columns, derive_once
 from sheetpanel.operators.groups import lookup_side
-from sheetpanel.operators.layouts import for_datasets
+from sheetpanel.operators.layouts import block_row_numbers, for_datasets, resolve_layouts
 from sheetpanel.operators.sheets import MAX_LAYOUT_ROW
 from sheetpanel.presets import GENDERS
 from sheetpanel.session import materialize
@@ -28,7 +29,8 @@ def propose_layouts(releases: DataFrame, sheet_rows: DataFrame, layouts: DataFra
     """One row per release and dataset that has a `problem` under `layouts`, with the layout proposed.
 
     The proposal names a `sheet` and has all columns of a layout; they are null if no such block was
-    found. `fits` tells whether the block passes its check under the proposal.
+    found. `fits` tells whether the block passes its check under the proposal. `lost_rows` is how many
+    rows fewer it has than the year's known layout, which gives away a sheet that was cut short.
     """
     requests = for_datasets(releases.select(*SHEET, "year"))
     rejected = materialize(skipped_blocks(check_blocks(requests, sheet_rows, layouts)))
@@ -36,15 +38,18 @@ def propose_layouts(releases: DataFrame, sheet_rows: DataFrame, layouts: DataFra
     rows = materialize(
         sheet_rows.where(F.col("row_no").between(1, MAX_LAYOUT_ROW))
         .join(lookup_side(rejected.select("source_id").distinct()), "source_id", "left_semi")
-        .dropDuplicates([*SHEET, "row_no"])
+        .dropDuplicates(SHEET_ROW)
     )
     proposals = materialize(_from_best_sheet(_layouts_per_sheet(_blocks(rows)), releases))
     verdicts = check_blocks(proposals.select(*SHEET, "dataset"), rows, proposals)
+    size = F.size(block_row_numbers())
+    judged = proposals.withColumn("size", size).join(verdicts.select(*BLOCK, "status"), BLOCK)
     return (
-        rejected.select("source_id", "dataset", "year", F.col("status").alias("problem"))
-        .join(proposals.join(verdicts, [*SHEET, "dataset"]), ["source_id", "dataset"], "left")
-        .withColumn("fits", F.col("status").eqNullSafe(OK))
-        .drop("status", "first_bad_row", "week_columns")
+        resolve_layouts(rejected, layouts.select("dataset", "year", size.alias("known_size")))
+        .select(*BLOCK, "year", F.col("status").alias("problem"), "known_size")
+        .join(judged, BLOCK, "left")
+        .withColumns({"fits": F.col("status").eqNullSafe(OK), "lost_rows": F.col("known_size") - F.col("size")})
+        .drop("status", "known_size", "size")
     )
 
 
@@ -97,9 +102,10 @@ def _blocks(rows: DataFrame) -> DataFrame:
 def _layouts_per_sheet(blocks: DataFrame) -> DataFrame:
     """One row per sheet, with an array `layouts` for the datasets that it seems to hold."""
     block = F.struct("first_row", "last_row", "size", "hole", "heading", "first_week_col", "has_ids")
+    may_be_regions = ~F.col("is_ages") & (F.col("first_row") > F.col("header_row") + 1)
     sheets = blocks.groupBy(*SHEET, "header_row").agg(
         F.sort_array(F.collect_list(F.when(F.col("is_ages"), block))).alias("ages"),
-        F.max_by(block, F.when(~F.col("is_ages"), F.struct("size", "first_row"))).alias("regions"),
+        F.max_by(block, F.when(may_be_regions, F.struct("size", "first_row"))).alias("regions"),
     )
     regions = F.col("regions")
     everyone, upper, lower = (F.get("ages", index) for index in range(3))

@@ -23,7 +23,7 @@ OK = "ok"
 
 
 class RejectedBlocks(ValueError):
-    """Strict checking met blocks that do not fit their layouts."""
+    """Strict checking met blocks that cannot be used."""
 
 
 def check_blocks(requests: DataFrame, sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def skipped_blocks(blocks: DataFrame) -> DataFrame:
 def require_none_skipped(skipped: DataFrame) -> None:
     """Raise `RejectedBlocks` unless `skipped` is empty."""
     if reasons := dict(skipped.groupBy("status").count().collect()):
-        raise RejectedBlocks(f"Some blocks do not fit their layouts: {reasons}.")
+        raise RejectedBlocks(f"Some blocks cannot be used: {reasons}.")
 
 
 def block_rows(blocks: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sheetpanel.analysis.downloads import inventory
 from sheetpanel.plans.inputs import Inputs
 from sheetpanel.session import materialize
-from sheetpanel.sources.fetch import archive_fetcher, land_workbooks
+from sheetpanel.sources.fetch import ArchiveFetcher, land_workbooks
 from sheetpanel.sources.manifest import build_manifest
 from sheetpanel.sources.warehouse import Warehouse
 from sheetpanel.sources.workbooks import decode_workbooks, file_format, readable_rows, unreadable_files
@@ -22,7 +22,7 @@ def fetch_releases(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
     The `workbooks` table serves the addresses. Running again fetches only what has not landed.
     """
-    fetcher = archive_fetcher(Inputs(spark, data_dir).table("workbooks"))
+    fetcher = ArchiveFetcher(Inputs(spark, data_dir).table("workbooks"))
     return land_workbooks(release_manifest(spark, data_dir), fetcher, Warehouse(spark, warehouse_dir)).drop("error")
 
 

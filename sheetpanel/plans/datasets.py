@@ -1,10 +1,6 @@
-"""Jobs that build, publish, refresh and load the three datasets.
+"""Jobs that build, publish, refresh and load the datasets."""
 
-A dataset is published as `weekly_by_<dataset>`, split by year. Beside it, `weekly_by_<dataset>_skipped`
-lists the publishers and years that gave no rows, with the reason.
-"""
-
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,27 +8,17 @@ from pyspark.sql import functions as F
 from sheetpanel.functions.text import clean_text
 from sheetpanel.keys import REGION_FIGURE
 from sheetpanel.operators.ages import harmonized_counts
-from sheetpanel.operators.blocks import cut_blocks, skipped_blocks
-from sheetpanel.operators.datasets import (
-    AGE_CATEGORIES,
-    assemble_dataset,
-    choose_releases,
-    edition_changes,
-    merge_channels,
-)
+from sheetpanel.operators.datasets import AGE_CATEGORIES, edition_changes, merge_channels
 from sheetpanel.operators.levels import level_code, with_levels
 from sheetpanel.operators.regions import with_current_ids
 from sheetpanel.operators.reshape import append_tables
 from sheetpanel.operators.standing import standing
 from sheetpanel.plans.inputs import Inputs
+from sheetpanel.plans.publishing import publish_from_sheets, publish_from_workbooks, table_name
 from sheetpanel.plans.wide import stack_releases
-from sheetpanel.presets import CURRENT_YEAR, RELEASE_WEEKS
-from sheetpanel.session import materialize
-from sheetpanel.sources.fetch import Fetcher, archive_fetcher, land_workbooks, landed_workbooks
-from sheetpanel.sources.manifest import build_manifest
-from sheetpanel.sources.tables import fingerprint, spread
+from sheetpanel.presets import RELEASE_WEEKS
+from sheetpanel.sources.fetch import ArchiveFetcher
 from sheetpanel.sources.warehouse import Warehouse
-from sheetpanel.sources.workbooks import decode_workbooks, readable_rows, unreadable_files
 
 
 def weekly_by_region(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -88,10 +74,9 @@ def combine_region_sources(spark: SparkSession, data_dir: str, warehouse_dir: st
     from a current year that came by another.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    chosen = choose_releases(inputs.table("releases"), [("region", RELEASE_WEEKS["region"])])
     merged = merge_channels(
         workbooks=weekly_by_region(spark, data_dir, warehouse.root),
-        sheets=assemble_dataset("region", materialize(inputs.blocks(chosen))),
+        sheets=inputs.dataset("region"),
         wide=stack_releases(spark, data_dir),
         feed=standing(inputs.region_counts(), REGION_FIGURE, ["deaths", "reg_id"]),
     )
@@ -113,84 +98,7 @@ def load_dataset(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return table.withColumns({f"{column}_level": level_code(table, column) for column in ("age", "gender")})
 
 
-def table_name(dataset: str) -> str:
-    """The name under which a dataset is published."""
-    return f"weekly_by_{dataset}"
-
-
-def publish_from_workbooks(
-    publishers: DataFrame,
-    layouts: DataFrame,
-    fetcher: Fetcher,
-    warehouse: Warehouse,
-    release_weeks: Mapping[str, int] = RELEASE_WEEKS,
-    current_year: int = CURRENT_YEAR,
-) -> dict[str, DataFrame]:
-    """Fetch, decode, cut, reconcile and publish the datasets in `release_weeks`; return them as loaded.
-
-    A workbook that several datasets need is fetched and decoded once.
-    """
-    manifest = build_manifest(publishers, release_weeks, current_year)
-    downloads = land_workbooks(manifest, fetcher, warehouse)
-    files = spread(landed_workbooks(warehouse), ["url"]).join(manifest, "url", "left_semi")
-    decoded = materialize(decode_workbooks(files.withColumnRenamed("url", "source_id")))
-    requests = manifest.drop("is_current").withColumnRenamed("url", "source_id")
-    blocks = materialize(cut_blocks(requests, readable_rows(decoded), layouts))
-    skipped = _trace_to_files(skipped_blocks(blocks), downloads, unreadable_files(decoded))
-    return {dataset: _publish(dataset, blocks, skipped, warehouse, current_year) for dataset in release_weeks}
-
-
-def publish_from_sheets(
-    inputs: Inputs, warehouse: Warehouse, targets: Collection[tuple[str, int]], current_year: int = CURRENT_YEAR
-) -> list[DataFrame]:
-    """Publish `targets` of a dataset and a release week from the decoded sheets; return each as loaded.
-
-    A table is stamped with its parameters and the state of the input files. A target whose table
-    already has its stamp is left alone. The others share a single pass over the sheets.
-    """
-    files = fingerprint(inputs.spark, inputs.data_dir, ["releases", "sheet_rows", "layouts"])
-    stamps = {(dataset, week): f"{current_year}/{week}/{files}" for dataset, week in targets}
-    tables = {
-        (dataset, week): warehouse.load(table_name(dataset))
-        for (dataset, week), stamp in stamps.items()
-        if warehouse.stamp(table_name(dataset)) == stamp
-    }
-    if due := [target for target in stamps if target not in tables]:
-        chosen = choose_releases(inputs.table("releases"), due, current_year)
-        all_blocks = materialize(inputs.blocks(chosen))
-        for dataset, week in due:
-            blocks = all_blocks.where(F.col("release_week").isNull() | (F.col("release_week") == week))
-            stamp = stamps[dataset, week]
-            tables[dataset, week] = _publish(dataset, blocks, skipped_blocks(blocks), warehouse, current_year, stamp)
-    return [tables[target] for target in targets]
-
-
 def _publish_from_archive(dataset: str, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     publishers, layouts = inputs.table("publishers"), inputs.table("layouts")
-    fetcher = archive_fetcher(inputs.table("workbooks"))
+    fetcher = ArchiveFetcher(inputs.table("workbooks"))
     return publish_from_workbooks(publishers, layouts, fetcher, warehouse, {dataset: RELEASE_WEEKS[dataset]})[dataset]
-
-
-def _publish(
-    dataset: str,
-    blocks: DataFrame,
-    skipped: DataFrame,
-    warehouse: Warehouse,
-    current_year: int,
-    stamp: str | None = None,
-) -> DataFrame:
-    """The report goes first, so that a stamped table always has its report."""
-    name = table_name(dataset)
-    warehouse.publish(f"{name}_skipped", skipped.where(F.col("dataset") == dataset))
-    return warehouse.publish(name, assemble_dataset(dataset, blocks, current_year), "year", stamp)
-
-
-def _trace_to_files(skipped: DataFrame, downloads: DataFrame, unreadable: DataFrame) -> DataFrame:
-    """Where a sheet is absent because of its file, say so: `missing`, `empty` or `unreadable`."""
-    failures = (
-        downloads.where(F.col("status") != "landed")
-        .select("url", F.col("status").alias("failure"), "error")
-        .unionByName(unreadable.select(F.col("source_id").alias("url"), F.lit("unreadable").alias("failure"), "error"))
-    )
-    traced = skipped.withColumnRenamed("source_id", "url").join(failures, "url", "left")
-    return traced.withColumn("status", F.coalesce("failure", "status")).drop("failure")

@@ -6,10 +6,8 @@ from sheetpanel.analysis import excess
 from sheetpanel.analysis.labels import lineages, under_current_names
 from sheetpanel.models import baselines
 from sheetpanel.models.forecasting import year_ahead
-from sheetpanel.operators.datasets import assemble_dataset, choose_releases
 from sheetpanel.plans.inputs import Inputs
-from sheetpanel.presets import CURRENT_YEAR, RELEASE_WEEKS
-from sheetpanel.session import materialize
+from sheetpanel.presets import CURRENT_YEAR
 
 
 def excess_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +23,7 @@ def excess_by_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excess_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each publisher's excess deaths by age band and gender, straight from the decoded sheets."""
-    inputs = Inputs(spark, data_dir)
-    chosen = choose_releases(inputs.table("releases"), [("age_gender", RELEASE_WEEKS["age_gender"])])
-    blocks = materialize(inputs.blocks(chosen))
-    return excess.total_excess(assemble_dataset("age_gender", blocks), ["publisher_id", "age", "gender"])
+    return excess.total_excess(Inputs(spark, data_dir).dataset("age_gender"), ["publisher_id", "age", "gender"])
 
 
 def cumulative_excess(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetpanel.keys import REGION, SHEET
 from sheetpanel.operators.blocks import cut_blocks
+from sheetpanel.operators.datasets import assemble_dataset, choose_releases
 from sheetpanel.operators.standing import known_counts
+from sheetpanel.presets import RELEASE_WEEKS
+from sheetpanel.session import materialize
 from sheetpanel.sources.tables import read_table, spread
 
 
@@ -37,6 +40,11 @@ class Inputs:
         """The requested blocks, cut from the decoded sheets by the known layouts."""
         return cut_blocks(requests, self.sheet_rows(), self.table("layouts"))
 
+    def dataset(self, name: str) -> DataFrame:
+        """A dataset as it would be published from the decoded sheets."""
+        chosen = choose_releases(self.table("releases"), [(name, RELEASE_WEEKS[name])])
+        return assemble_dataset(name, materialize(self.blocks(chosen)))
+
     def region_counts(self) -> DataFrame:
         """The messages of the regional feed."""
         return spread(self.table("region_counts"), REGION)

@@ -7,13 +7,13 @@ from sheetpanel.keys import REGION_FIGURE
 from sheetpanel.models.imputation import completed_totals, suppressed_estimates
 from sheetpanel.operators.standing import named_figures, standing
 from sheetpanel.plans.inputs import Inputs
-from sheetpanel.presets import CURRENT_YEAR, ONS_FIRST_YEAR
+from sheetpanel.presets import CURRENT_YEAR, FIRST_YEAR
 from sheetpanel.sources.warehouse import Warehouse
 
 
 def years_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each region's deaths with one row per week number and one column per year."""
-    return series.pivot_years(Inputs(spark, data_dir).known_counts(), range(ONS_FIRST_YEAR, CURRENT_YEAR + 1))
+    return series.pivot_years(Inputs(spark, data_dir).known_counts(), range(FIRST_YEAR, CURRENT_YEAR + 1))
 
 
 def annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- The datasets by age and by age and gender.
+-- The datasets by age and by age and gender. Before 2020, each cell is a group of its own.
 WITH chosen AS (
     SELECT * REPLACE (CASE WHEN dataset = 'age_gender' THEN gender END AS gender)
     FROM {{newest_release_cells}}
@@ -6,13 +6,9 @@ WITH chosen AS (
         AND (year <> '2020' OR edition = CASE dataset WHEN 'age' THEN 20 ELSE 22 END)
 ), age_labels AS (
     SELECT DISTINCT label AS age FROM chosen
-), banded AS (
-    SELECT * FROM chosen JOIN {{banded_labels}} ON age IS NOT DISTINCT FROM label
 )
-SELECT dataset, publisher_id, respelled AS age, gender, week, deaths, year FROM banded WHERE year <> '2020'
-UNION ALL
-SELECT dataset, publisher_id, band, gender, week,
-    CASE WHEN count(deaths) = count(*) THEN CAST(sum(deaths) AS BIGINT) END, year
-FROM banded
-WHERE year = '2020'
+SELECT dataset, publisher_id, CASE WHEN year = '2020' THEN band ELSE respelled END AS age, gender, week,
+    CASE WHEN count(deaths) = count(*) THEN CAST(sum(deaths) AS BIGINT) END AS deaths, year,
+    CASE WHEN year <> '2020' THEN (row_no, col_no) END AS cell
+FROM chosen JOIN {{banded_labels}} b ON b.age IS NOT DISTINCT FROM label
 GROUP BY ALL

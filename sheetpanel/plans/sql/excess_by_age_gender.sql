@@ -11,8 +11,8 @@ WITH sums AS (
     GROUP BY ALL
 )
 SELECT publisher_id, age, gender, CAST(count(*) AS INTEGER) AS weeks, CAST(sum(total) AS BIGINT) AS deaths,
-    sum(baseline) AS expected, round(sum(total) - sum(baseline), 2) + 0 AS excess,
-    sum(total) / nullif(sum(baseline), 0) AS ratio
+    sum(round(60 * baseline)) / 60 AS expected, round(sum(total) - expected, 2) + 0 AS excess,
+    sum(total) / nullif(expected, 0) AS ratio
 FROM sums JOIN baselines USING (publisher_id, age, gender, week)
 WHERE year = '2020'
-GROUP BY ALL
+GROUP BY publisher_id, age, gender

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetpanel.sources.schemas import SCHEMAS
 
-# The year that is still being published, and its last published week.
+# The first year covered, the year that is still being published, and its last published week.
+FIRST_YEAR = 2010
 CURRENT_YEAR = 2020
 PUBLISHED_WEEKS = 22
 
@@ -14,12 +15,11 @@ DATASETS = tuple(RELEASE_WEEKS)
 
 GENDERS = ("Men", "Women")
 
-# Where the Office for National Statistics (ONS) publishes its workbooks, and the first year it offers.
+# Where the Office for National Statistics (ONS) publishes its workbooks.
 ONS_URL_PREFIX = (
     "https://www.ons.gov.uk/file?uri=%2fpeoplepopulationandcommunity%2fbirthsdeathsandmarriages"
     "%2fdeaths%2fdatasets%2fweeklyprovisionalfiguresondeathsregisteredinenglandandwales%2f"
 )
-ONS_FIRST_YEAR = 2010
 
 # Sheet rows of the ONS workbooks: the header, then the first row of the blocks for everyone, men,
 # women and regions, and last the number of age bands in a block.
@@ -35,14 +35,14 @@ ONS_FIRST_YEAR_WITH_IDS = 2016
 
 def ons_publishers(spark: SparkSession) -> DataFrame:
     """A `publishers` table that lists only the ONS."""
-    row = (1, "Office for National Statistics", ONS_URL_PREFIX, ONS_FIRST_YEAR)
+    row = (1, "Office for National Statistics", ONS_URL_PREFIX, FIRST_YEAR)
     return spark.createDataFrame([row], SCHEMAS["publishers"])
 
 
 def ons_layouts(spark: SparkSession) -> DataFrame:
     """The `layouts` table of the ONS workbooks."""
     rows = []
-    for year in range(ONS_FIRST_YEAR, CURRENT_YEAR + 1):
+    for year in range(FIRST_YEAR, CURRENT_YEAR + 1):
         header, everyone, men, women, regions, bands = ONS_ROWS_BY_YEAR.get(year, ONS_USUAL_ROWS)
         id_col, label_col = (1, 2) if year >= ONS_FIRST_YEAR_WITH_IDS else (None, 1)
         sheet = dict(year=str(year), header_row=header, label_col=label_col, first_week_col=label_col + 1)

@@ -1,7 +1,9 @@
 """Fetching workbooks and landing their bytes, each address once."""
 
+import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -10,70 +12,95 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.keys import DOWNLOAD_ORDER
+from sheetpanel.session import materialize
 from sheetpanel.sources.warehouse import Warehouse
 
-# Takes distinct `url`s and returns `url, content, error`. It may leave out what it does not have.
-Fetcher = Callable[[DataFrame], DataFrame]
-
 LANDING_TABLE = "downloads"
 TOO_MANY_REQUESTS = 429
 
 
-def newest_downloads(workbooks: DataFrame) -> DataFrame:
-    """The `source_id` of the most recent download of each `url`."""
-    newest = F.max_by("source_id", F.struct("fetched_at", "source_id"))
-    return workbooks.groupBy("url").agg(newest.alias("source_id"))
-
-
-def archive_fetcher(workbooks: DataFrame) -> Fetcher:
+@dataclass(frozen=True)
+class ArchiveFetcher:
     """Serves each address from its most recent download in `workbooks`, without any network."""
 
-    def fetch(urls: DataFrame) -> DataFrame:
-        wanted = newest_downloads(workbooks).join(urls, "url", "left_semi")
-        served = workbooks.join(wanted, "source_id", "left_semi")
-        return served.select("url", "content", F.lit(None).cast("string").alias("error"))
+    workbooks: DataFrame
 
-    return fetch
+    def waves(self, urls: DataFrame) -> Iterator[DataFrame]:
+        """`url, content, error` of the addresses that the archive has, in a single pass over it."""
+        wanted = newest_downloads(self.workbooks).join(urls, "url", "left_semi")
+        served = self.workbooks.join(wanted, "source_id", "left_semi")
+        yield served.select("url", "content", F.lit(None).cast("string").alias("error"))
 
 
-def web_fetcher(connections: int = 8, attempts: int = 3, timeout: float = 60, allow_files: bool = False) -> Fetcher:
+@dataclass(frozen=True)
+class WebFetcher:
     """Downloads from the executors, over at most `connections` at a time so that no site is flooded.
 
     Addresses come from data, so `file:` ones, which could read an executor's disk, need `allow_files`.
     """
-    schemes = ("http:", "https:", "file:") if allow_files else ("http:", "https:")
 
-    def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    connections: int = 8
+    attempts: int = 3
+    timeout: float = 60
+    wave_size: int = 10_000
+    allow_files: bool = False
+
+    def waves(self, urls: DataFrame) -> Iterator[DataFrame]:
+        """`url, content, error` of all addresses, about `wave_size` of them at a time."""
+        urls = materialize(urls)
+        count = max(math.ceil(urls.count() / self.wave_size), 1)
+        for number in range(count):
+            wave = urls.where(F.pmod(F.xxhash64("url"), F.lit(count)) == number).repartition(self.connections, "url")
+            yield wave.mapInArrow(self._download_all, "url string, content binary, error string")
+
+    def _download_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"url": pa.string(), "content": pa.binary(), "error": pa.string()})
         for batch in batches:
             for url in batch["url"].to_pylist():
-                is_allowed = url.lower().startswith(schemes)
-                content, error = _download(url, attempts, timeout) if is_allowed else (None, "not a web address")
+                content, error = self.download(url)
                 yield pa.record_batch([[url], [content], [error]], schema=schema)
 
-    def fetch(urls: DataFrame) -> DataFrame:
-        shares = urls.repartition(connections, "url")
-        return shares.mapInArrow(download_all, "url string, content binary, error string")
+    def download(self, url: str) -> tuple[bytes | None, str | None]:
+        """The bytes at an address, or why they could not be had. A definite refusal is not retried."""
+        scheme = url.partition(":")[0].lower()
+        if scheme not in ("http", "https") and not (scheme == "file" and self.allow_files):
+            return None, "not a web address"
+        failure = None
+        for attempt in range(self.attempts):
+            time.sleep(2**attempt - 1)
+            try:
+                with urlopen(Request(url, headers={"User-Agent": "sheetpanel"}), timeout=self.timeout) as response:
+                    return response.read(), None
+            except (OSError, HTTPException, ValueError) as error:
+                failure = f"{type(error).__name__}: {error}"
+                if isinstance(error, HTTPError) and error.code < 500 and error.code != TOO_MANY_REQUESTS:
+                    break
+        return None, failure
+
+
+Fetcher = ArchiveFetcher | WebFetcher
 
-    return fetch
 
+def newest_downloads(workbooks: DataFrame) -> DataFrame:
+    """The `source_id` of the most recent download of each `url`."""
+    return workbooks.groupBy("url").agg(F.max_by("source_id", F.struct(*DOWNLOAD_ORDER)).alias("source_id"))
 
-def land_workbooks(manifest: DataFrame, fetcher: Fetcher, warehouse: Warehouse, waves: int = 1) -> DataFrame:
+
+def land_workbooks(manifest: DataFrame, fetcher: Fetcher, warehouse: Warehouse) -> DataFrame:
     """Fetch the manifest's addresses that have not landed yet, and account for all of them.
 
-    The addresses are fetched in `waves` that are committed one by one, so a stop loses one wave at
-    most. A failed address does not stop the others, and the next run tries it again. Returns one row
-    per address: `url, entries, status, size_bytes, sha256, error`, where `status` is `landed`,
-    `empty` or `missing`.
+    Each of the fetcher's waves is stored before the next begins, so a stop loses one wave at most.
+    A failed address does not stop the others, and the next run tries it again. Returns one row per
+    address: `url, entries, status, size_bytes, sha256, error`, where `status` is `landed`, `empty`
+    or `missing`.
     """
     needed = manifest.groupBy("url").agg(F.count("*").alias("entries"))
-    for wave in range(waves):
-        pending = needed.select("url").where(F.pmod(F.xxhash64("url"), F.lit(waves)) == wave)
-        stored = warehouse.edition(LANDING_TABLE)
-        if stored:
-            pending = pending.join(landed_workbooks(warehouse), "url", "left_anti")
-        outcomes = _describe(fetcher(pending)).withColumn("attempt", F.lit(stored.number if stored else 0))
-        warehouse.append(LANDING_TABLE, outcomes, partition_by="status")
+    pending, attempt = needed.select("url"), 0
+    if stored := warehouse.edition(LANDING_TABLE):
+        pending, attempt = pending.join(landed_workbooks(warehouse), "url", "left_anti"), stored.number
+    for wave in fetcher.waves(pending):
+        warehouse.append(LANDING_TABLE, _describe(wave).withColumn("attempt", F.lit(attempt)), partition_by="status")
 
     outcome = F.max_by(F.struct("status", "size_bytes", "sha256", "error"), "attempt").alias("outcome")
     return needed.join(warehouse.load(LANDING_TABLE).groupBy("url").agg(outcome), "url", "left").select(
@@ -86,6 +113,12 @@ def land_workbooks(manifest: DataFrame, fetcher: Fetcher, warehouse: Warehouse,
     )
 
 
+def forget_downloads(warehouse: Warehouse) -> None:
+    """Make the next run fetch everything again, as is needed when publishers have corrected their files."""
+    if warehouse.edition(LANDING_TABLE):
+        warehouse.publish(LANDING_TABLE, warehouse.load(LANDING_TABLE).where(F.lit(False)), partition_by="status")
+
+
 def landed_workbooks(warehouse: Warehouse) -> DataFrame:
     """The `url` and `content` of every workbook that has landed."""
     return warehouse.load(LANDING_TABLE).where(F.col("status") == "landed").select("url", "content")
@@ -101,18 +134,3 @@ def _describe(fetched: DataFrame) -> DataFrame:
             "sha256": F.when(has_bytes, F.sha2("content", 256)),
         }
     )
-
-
-def _download(url: str, attempts: int, timeout: float) -> tuple[bytes | None, str | None]:
-    """The bytes at an address, or why they could not be had. A definite refusal is not retried."""
-    failure = None
-    for attempt in range(attempts):
-        time.sleep(2**attempt - 1)
-        try:
-            with urlopen(Request(url, headers={"User-Agent": "sheetpanel"}), timeout=timeout) as response:
-                return response.read(), None
-        except (OSError, HTTPException, ValueError) as error:
-            failure = f"{type(error).__name__}: {error}"
-            if isinstance(error, HTTPError) and error.code < 500 and error.code != TOO_MANY_REQUESTS:
-                break
-    return None, failure

@@ -12,6 +12,7 @@ one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from sheetpanel.session import new_run_dir
 from sheetpanel.sources.folder import Folder
 
+log = logging.getLogger(__name__)
+
 WRITE = "_write"
 
 # Every so many upserts are merged into one write, every so many of those merges again, and so on.
@@ -143,6 +146,7 @@ class Warehouse:
     def _commit(self, name: str, current: Edition, folders: Sequence[str]) -> None:
         edition = replace(current, number=current.number + 1, folders=folders)
         self._folder(name, "editions").create_text(f"{edition.number:010d}.json", json.dumps(asdict(edition)))
+        log.info("Stored edition %d of %s in %s", edition.number, name, self.root)
 
     def _read(self, name: str, edition: Edition) -> DataFrame:
         data, schema = f"{self.root}/{name}/data", StructType.fromJson(edition.schema)

@@ -9,8 +9,9 @@ from sheetpanel.operators.blocks import OK, cut_blocks, long_rows, skipped_block
 from sheetpanel.operators.groups import narrowed_to
 from sheetpanel.operators.layouts import block_row_numbers
 from sheetpanel.operators.sheets import MAX_LAYOUT_ROW
+from sheetpanel.plans.inputs import Inputs
 from sheetpanel.session import materialize
-from sheetpanel.sources.tables import read_stream, read_table, spread
+from sheetpanel.sources.tables import read_stream, spread
 from sheetpanel.sources.warehouse import Warehouse
 from sheetpanel.sources.workbooks import decode_workbooks, readable_rows, unreadable_files
 from sheetpanel.streaming.sinks import batch_writer, drain
@@ -30,8 +31,7 @@ def stream_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def stream_latest_release(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Cut releases as they are announced, and keep the newest usable block per publisher, year and dataset."""
     warehouse = Warehouse(spark, warehouse_dir)
-    sheet_rows, layouts = (read_table(spark, data_dir, name) for name in ("sheet_rows", "layouts"))
-    drain(track_releases(read_stream(spark, data_dir, "releases"), sheet_rows, layouts, warehouse))
+    drain(track_releases(read_stream(spark, data_dir, "releases"), Inputs(spark, data_dir), warehouse))
     position = ["publisher_id", "year", "dataset", "row_no", "col_no"]
     return warehouse.load(LATEST_BLOCKS).select(*position, "source_id", "label", "reg_id", "gender", "week", "deaths")
 
@@ -39,8 +39,7 @@ def stream_latest_release(spark: SparkSession, data_dir: str, warehouse_dir: str
 def stream_block_readiness(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Tell for each block whether all of its sheet rows have arrived, and which is the first that has not."""
     warehouse = Warehouse(spark, warehouse_dir)
-    releases, layouts = (read_table(spark, data_dir, name) for name in ("releases", "layouts"))
-    drain(track_block_readiness(read_stream(spark, data_dir, "sheet_rows"), releases, layouts, warehouse))
+    drain(track_block_readiness(read_stream(spark, data_dir, "sheet_rows"), Inputs(spark, data_dir), warehouse))
     return warehouse.load(BLOCK_READINESS)
 
 
@@ -56,16 +55,17 @@ def track_workbooks(workbooks: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return batch_writer(workbooks, store, warehouse, WORKBOOK_ROWS)
 
 
-def track_releases(
-    releases: DataFrame, sheet_rows: DataFrame, layouts: DataFrame, warehouse: Warehouse
-) -> DataStreamWriter:
-    """Keep `latest_blocks`. A block that does not fit replaces nothing, and is listed in `unusable_blocks`."""
+def track_releases(releases: DataFrame, inputs: Inputs, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep `latest_blocks`. A block that does not fit replaces nothing, and is listed in `unusable_blocks`.
+
+    Sheet rows and layouts are looked up in `inputs` anew for each batch, so that later files are seen.
+    """
     key = ["publisher_id", "year", "dataset"]
 
     def store(batch: DataFrame) -> None:
         announced = materialize(batch.distinct())
-        their_rows = narrowed_to(spread(sheet_rows, SHEET), announced.select(*SHEET))
-        blocks = materialize(cut_blocks(announced, their_rows, layouts))
+        their_rows = narrowed_to(inputs.sheet_rows(), announced.select(*SHEET))
+        blocks = materialize(cut_blocks(announced, their_rows, inputs.table("layouts")))
         warehouse.upsert("unusable_blocks", skipped_blocks(blocks), BLOCK)
         newest = _of_newest_source(blocks.where(F.col("status") == OK), key, RELEASE_ORDER)
         warehouse.upsert(LATEST_BLOCKS, long_rows(newest).drop("sheet"), key, RELEASE_ORDER)
@@ -73,21 +73,21 @@ def track_releases(
     return batch_writer(releases.drop("release_week", "file_name"), store, warehouse, LATEST_BLOCKS)
 
 
-def track_block_readiness(
-    sheet_rows: DataFrame, releases: DataFrame, layouts: DataFrame, warehouse: Warehouse
-) -> DataStreamWriter:
+def track_block_readiness(sheet_rows: DataFrame, inputs: Inputs, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `block_readiness`. A sheet's state is the set of its row numbers that any layout could need."""
     arrivals = (
         sheet_rows.where(F.col("row_no").between(1, MAX_LAYOUT_ROW))
         .groupBy(*SHEET)
         .agg(F.collect_set("row_no").alias("arrived"))
     )
-    needs = layouts.select("year", "dataset", F.array_union(F.array("header_row"), block_row_numbers()).alias("needed"))
+    needed = F.array_union(F.array("header_row"), block_row_numbers())
 
     def store(changed: DataFrame) -> None:
         readiness = (
-            changed.join(releases, SHEET)
-            .join(needs, "year")
+            # A join may stop reading early, but the state is saved only if all of it is read.
+            materialize(changed)
+            .join(inputs.release_sheets(), SHEET)
+            .join(inputs.table("layouts").select("year", "dataset", needed.alias("needed")), "year")
             .withColumn("missing", F.array_except("needed", "arrived"))
             .select(
                 *BLOCK,
@@ -99,8 +99,7 @@ def track_block_readiness(
         )
         warehouse.upsert(BLOCK_READINESS, readiness.where(F.col("rows_seen") > 0), BLOCK)
 
-    # A join may stop reading early, but the state is saved only if all of it is read.
-    return batch_writer(arrivals, lambda changed: store(materialize(changed)), warehouse, BLOCK_READINESS)
+    return batch_writer(arrivals, store, warehouse, BLOCK_READINESS)
 
 
 def _of_newest_source(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:

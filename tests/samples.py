@@ -48,10 +48,12 @@ def frame(spark: SparkSession, columns: str, rows: Sequence[dict | tuple]) -> Da
 
 
 def write_tables(folder: Path, **tables: Sequence[dict | tuple]) -> str:
-    """Add one file to each table in `folder`."""
+    """Add one file to each table in `folder`. It is hidden until it is whole, as a stream may be watching."""
     for name, rows in tables.items():
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+        table, file_name = folder / f"{name}.parquet", f"{uuid.uuid4().hex}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, rows), table / f".{file_name}")
+        (table / f".{file_name}").rename(table / file_name)
     return str(folder)
 
 

@@ -2,10 +2,15 @@
 
 import hashlib
 from datetime import timedelta
+from io import BytesIO
+from unittest.mock import Mock
+from urllib.error import HTTPError
+
+import pytest
 
 from sheetpanel.plans.acquisition import fetch_releases
 from sheetpanel.presets import ONS_URL_PREFIX, ons_publishers
-from sheetpanel.sources.fetch import land_workbooks, landed_workbooks, web_fetcher
+from sheetpanel.sources.fetch import WebFetcher, forget_downloads, land_workbooks, landed_workbooks
 from sheetpanel.sources.manifest import build_manifest
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import NOON, frame, write_tables
@@ -51,10 +56,10 @@ def test_the_newest_download_is_served_and_landed_once(spark, tmp_path, warehous
 def test_a_second_run_downloads_only_what_failed(spark, tmp_path, warehouse):
     files = [tmp_path / f"{number}.xls" for number in range(6)]
     manifest = frame(spark, "url string", [(file.as_uri(),) for file in files] + [("not an address",)])
-    fetcher = web_fetcher(attempts=1, allow_files=True)
+    fetcher = WebFetcher(attempts=1, wave_size=3, allow_files=True)
     for file in files[:4]:
         file.write_bytes(b"first")
-    outcomes = land_workbooks(manifest, fetcher, warehouse, waves=3)
+    outcomes = land_workbooks(manifest, fetcher, warehouse)
     tally = outcomes.groupBy("status", outcomes.error.isNull()).count()
     assert_same_rows(tally, [("landed", True, 4), ("missing", False, 3)])
 
@@ -65,8 +70,20 @@ def test_a_second_run_downloads_only_what_failed(spark, tmp_path, warehouse):
     contents = [b"first"] * 4 + [b"second"] * 2
     assert_same_rows(landed_workbooks(warehouse), [(file.as_uri(), content) for file, content in zip(files, contents)])
 
+    forget_downloads(warehouse)
+    land_workbooks(manifest, fetcher, warehouse)
+    assert_same_rows(landed_workbooks(warehouse).select("content"), [(b"second",)] * 6)
+
 
-def test_local_files_are_off_limits_unless_allowed(spark, tmp_path):
+def test_local_files_are_off_limits_unless_allowed(tmp_path):
     (tmp_path / "private").write_bytes(b"not for the landing table")
-    fetched = web_fetcher()(frame(spark, "url string", [((tmp_path / "private").as_uri(),)]))
-    assert_same_rows(fetched.drop("url"), [(None, "not a web address")])
+    assert WebFetcher().download((tmp_path / "private").as_uri()) == (None, "not a web address")
+
+
+@pytest.mark.parametrize(("code", "content"), [(503, b"workbook"), (429, b"workbook"), (404, None)])
+def test_only_passing_troubles_are_retried(monkeypatch, code, content):
+    url = "https://office.example/figures.xls"
+    replies = [HTTPError(url, code, "refused", {}, None), TimeoutError(), BytesIO(b"workbook")]
+    monkeypatch.setattr("sheetpanel.sources.fetch.urlopen", Mock(side_effect=replies))
+    monkeypatch.setattr("sheetpanel.sources.fetch.time", Mock())
+    assert WebFetcher().download(url)[0] == content

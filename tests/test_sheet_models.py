@@ -71,6 +71,15 @@ def test_proposals_recover_the_figures_of_moved_sheets(spark, tmp_path):
     assert_same_rows(spans, [*expected, (5, "region", 8703, 9603, 9, 9)])
 
 
+def test_sheets_that_were_cut_short_are_not_passed_off_as_whole(spark, tmp_path):
+    sheet = figures_sheet(2010, decoys=False) | {5: ["Last day", *range(52)], 7: ["All deaths", *range(52)]}
+    rows = [row for last_row in (30, 46) for row in stored_rows(last_row, sheet) if row[3] <= last_row]
+    releases = [release(30, 2010), release(46, 2010)]
+    data_dir = write_tables(tmp_path, releases=releases, sheet_rows=rows, layouts=usual_layouts())
+    proposals = infer_layouts(spark, data_dir).select("source_id", "dataset", "first_row", "lost_rows")
+    assert_same_rows(proposals, [(30, "region", None, None), (30, "age_gender", None, None), (46, "region", 43, 6)])
+
+
 def test_every_rejected_block_gets_one_answer(spark, data_dir):
     rejected = [row[:3] for row in rows_of(run_sql("validate_blocks", data_dir)) if row[2] != "ok"]
     assert_same_rows(infer_layouts(spark, data_dir).select("source_id", "dataset", "problem"), rejected)

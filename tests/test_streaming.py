@@ -7,8 +7,10 @@ from random import Random
 import pytest
 
 from sheetpanel.cli import jobs
+from sheetpanel.plans.inputs import Inputs
+from sheetpanel.sources.tables import read_stream
 from sheetpanel.streaming.monitoring import stream_excess_alerts
-from sheetpanel.streaming.sheets import stream_latest_release, stream_workbooks
+from sheetpanel.streaming.sheets import stream_workbooks, track_releases
 from sheetpanel.streaming.totals import stream_weekly_totals
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.interruptions import stopped_before_commit
@@ -89,13 +91,18 @@ def test_only_a_newer_readable_workbook_replaces_an_address(spark, tmp_path, war
     assert_same_rows(failures, [(4, "ValueError: the file is cut off"), (7, "the file is empty")])
 
 
-def test_a_skipped_block_replaces_nothing_and_is_quarantined(spark, tmp_path, warehouse):
-    sheet = figures_sheet(2018)
-    rows = stored_rows(1, sheet) + stored_rows(2, sheet | {50: []})
-    data_dir = write_tables(tmp_path, sheet_rows=rows, layouts=usual_layouts())
-    for source_id in (1, 2):
-        write_tables(tmp_path, releases=[release(source_id, 2018)])
-        blocks = stream_latest_release(spark, data_dir, warehouse.root)
+def test_a_running_stream_sees_new_sheets_and_quarantines_what_it_skips(spark, tmp_path, warehouse):
+    sheet, data_dir = figures_sheet(2018), write_tables(tmp_path, releases=[], sheet_rows=[], layouts=usual_layouts())
+    query = track_releases(read_stream(spark, data_dir, "releases"), Inputs(spark, data_dir), warehouse).start()
+    try:
+        for source_id, content in enumerate([sheet, sheet | {50: []}], 1):
+            write_tables(tmp_path, sheet_rows=stored_rows(source_id, content), releases=[release(source_id, 2018)])
+            # The first wait may end on a look for files that began before they were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    blocks = warehouse.load("latest_blocks")
     assert_same_rows(blocks.select("dataset", "source_id").distinct(), [("region", 1), ("age", 2), ("age_gender", 2)])
     unusable = warehouse.load("unusable_blocks").select("source_id", "dataset", "status", "first_bad_row")
     assert_same_rows(unusable, [(2, "region", "short_block", 50)])
