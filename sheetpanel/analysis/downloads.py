@@ -26,8 +26,8 @@ def inventory(workbooks: DataFrame) -> DataFrame:
             F.sha2(content, 256).alias("sha256"),
         )
     )
-    newest = newest_downloads(facts).withColumnRenamed("source_id", "newest_id")
-    compared = with_group_aggregates(facts, ["sha256"], first_id=F.min("source_id")).join(newest, "url")
+    newest = newest_downloads(facts).select("source_id", F.lit(True).alias("is_newest"))
+    compared = with_group_aggregates(facts, ["sha256"], first_id=F.min("source_id")).join(newest, "source_id", "left")
     has_its_extension = F.col("url").endswith(F.concat(F.lit("."), true_format))
     return compared.select(
         "source_id",
@@ -35,6 +35,6 @@ def inventory(workbooks: DataFrame) -> DataFrame:
         "size_bytes",
         (true_format.isin("xls", "xlsx") & ~has_its_extension).alias("wrong_extension"),
         "sheet_names",
-        (F.col("source_id") == F.col("newest_id")).alias("is_newest"),
+        F.col("is_newest").isNotNull().alias("is_newest"),
         F.when(true_format != "empty", F.col("first_id")).alias("first_copy_id"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sheetpanel.functions.weeks import year_text
 from sheetpanel.keys import ISSUE_ORDER, REGION, REGION_FIGURE
 from sheetpanel.operators.components import connected_components
-from sheetpanel.operators.groups import lookup_side, with_group_aggregates
+from sheetpanel.operators.groups import join_nulls_equal, lookup_side, with_group_aggregates
 from sheetpanel.operators.reshape import stack_tables
 from sheetpanel.operators.spelling import closest_spellings
 from sheetpanel.presets import CURRENT_YEAR
@@ -36,7 +36,7 @@ def label_changes(**tables: DataFrame) -> DataFrame:
     year = F.col("year")
     is_used, was_used = F.array_contains("used_in", year), F.array_contains("used_in", year - 1)
     return (
-        labels.join(years, series)
+        join_nulls_equal(labels, years, series)
         .withColumn("year", F.explode("years"))
         .where(F.array_contains("years", year - 1) & (is_used != was_used))
         .select(

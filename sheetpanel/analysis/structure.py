@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sheetpanel.functions.cells import first_text, holds_figures
 from sheetpanel.keys import SHEET
 from sheetpanel.operators.columns import derive_once
+from sheetpanel.operators.groups import join_nulls_equal
 from sheetpanel.operators.ordering import number_runs
 from sheetpanel.session import materialize
 
@@ -23,7 +24,7 @@ def numeric_runs(sheet_rows: DataFrame) -> DataFrame:
         .distinct()
     )
     headers = rows.where(is_header).groupBy(*SHEET).agg(F.min("row_no").alias("header_row"))
-    data_rows = rows.where("is_data").join(headers, SHEET).where(F.col("row_no") > F.col("header_row"))
+    data_rows = join_nulls_equal(rows.where("is_data"), headers, SHEET).where(F.col("row_no") > F.col("header_row"))
     return (
         number_runs(data_rows, SHEET, "row_no", "block_no")
         .groupBy(*SHEET, F.col("block_no").cast("int").alias("block_no"), "header_row")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sheetpanel.keys import REGION
 from sheetpanel.models.fitting import MIN_TRAIN_WEEKS, fit_each
+from sheetpanel.operators.groups import join_nulls_equal
 from sheetpanel.session import materialize
 
 WEEKS = 52
@@ -36,9 +37,9 @@ def year_ahead(counts: DataFrame, year: int) -> DataFrame:
         .where("has_history")
     )
     seasons = _seasonal_factors(regions.select("*", F.inline("series")).where(F.col("year_no") < year))
-    informed = regions.join(seasons, "publisher_id", "left").withColumn("seasons", F.coalesce("seasons", F.array()))
+    informed = join_nulls_equal(regions, seasons, ["publisher_id"], "left")
     return fit_each(
-        informed.select(*REGION, "series", "seasons"),
+        informed.select(*REGION, "series", F.coalesce("seasons", F.array()).alias("seasons")),
         partial(_forecast, year),
         ["series", "seasons"],
         "week int, actual bigint, last_year bigint, forecast double",

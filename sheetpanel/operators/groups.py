@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sheetpanel.session import materialize
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 << 20
 MAX_LISTED_KEYS = 1000
 
 # Keys are counted by hash bucket. A bucket is hot if it has this many rows and several times its share.
@@ -17,19 +17,23 @@ HOT_FACTOR = 4
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join on `keys` in which null matches null. The result has the left side's key columns."""
+    """An equi-join on `keys` in which null matches null. The result has the left side's key columns.
+
+    This is also the join for a key that may be hot. Its shuffles are not shared with an aggregate
+    before or after it, and only then will adaptive execution split that key.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def lookup_side(table: DataFrame) -> DataFrame:
-    """A table of narrow rows, stored and counted, and marked for broadcast if it proves small.
+    """A table, stored and measured, and marked for broadcast if it proves small.
 
     Adaptive execution would find the same, but only after it has shuffled the large side of the join.
     """
     table = materialize(table)
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if _size(table).bytes <= MAX_BROADCAST_BYTES else table
 
 
 def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -38,13 +42,14 @@ def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
     A few keys become a filter, by which the scan skips whole files and pages. More are broadcast.
     With still more, the table stays as it is, since narrowing it would take a shuffle of its own.
     """
-    size = wanted.count()
-    if size <= MAX_LISTED_KEYS:
-        for name, values in wanted.toArrow().to_pydict().items():
-            is_listed = F.col(name).isin(set(values) - {None})
-            table = table.where(is_listed | F.col(name).isNull() if None in values else is_listed)
-    elif size <= MAX_BROADCAST_ROWS:
-        table = join_nulls_equal(table, F.broadcast(wanted), wanted.columns, "left_semi")
+    size = _size(wanted)
+    if size.bytes > MAX_BROADCAST_BYTES:
+        return table
+    if size.rows > MAX_LISTED_KEYS:
+        return join_nulls_equal(table, F.broadcast(wanted), wanted.columns, "left_semi")
+    for name, values in wanted.toArrow().to_pydict().items():
+        key = F.col(name)
+        table = table.where(key.isin(set(values) - {None}) | (key.isNull() & (None in values)))
     return table
 
 
@@ -78,3 +83,9 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     if hot := [number for number, size in sizes.items() if size > limit]:
         return rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))
     return rows, None
+
+
+def _size(table: DataFrame) -> Row:
+    """A table's `rows` and `bytes`. Names can be long, so the rows are measured, as JSON."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    return table.select(F.count("*").alias("rows"), F.zeroifnull(F.sum(row_bytes)).alias("bytes")).first()

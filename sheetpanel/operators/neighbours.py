@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetpanel.keys import BLOCK
+from sheetpanel.operators.groups import join_nulls_equal
 from sheetpanel.session import materialize
 
 # Bounds what is broadcast: the pivots, and one row of sizes per cell.
@@ -48,7 +49,7 @@ def nearest_neighbours(points: DataFrame, k: int, reach: float | None = None, ce
         found = _closest(found.unionByName(_search(visits, targets, k + 1)), k + 1)
     others = F.slice(F.filter("found", lambda find: find.other != F.col("id")), 1, k)
     return (
-        points.join(found, "vector")
+        join_nulls_equal(points, found, ["vector"])
         .select("id", F.posexplode(others).alias("index", "find"))
         .select("id", (F.col("index") + 1).alias("place"), "find.other", "find.distance")
     )

@@ -55,8 +55,7 @@ def number_runs(rows: DataFrame, keys: Sequence[str], index: str, name: str) ->
     in_slice, in_group = within_slice(keys, [index]), across_slices(keys)
     starts_run = ~F.lag(index).over(in_slice).eqNullSafe(F.col(index) - 1)
     sliced = rows.withColumn(SLICE, F.floor(F.col(index) / INDEXES_PER_SLICE))
-    # Left to itself, the window would reuse a partitioning by `keys`, which keeps a group's slices together.
-    numbered = materialize(sliced.repartition(*keys, SLICE).withColumn(name, F.count_if(starts_run).over(in_slice)))
+    numbered = materialize(sliced.withColumn(name, F.count_if(starts_run).over(in_slice)))
 
     slices = summarize_slices(numbered, keys, _first=F.min(index), _last=F.max(index), _runs=F.max(name))
     continues_run = F.lag("_last").over(in_group).eqNullSafe(F.col("_first") - 1)

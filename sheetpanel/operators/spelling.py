@@ -28,8 +28,8 @@ def closest_spellings(names: DataFrame, known: DataFrame, scope: str, column: st
     names = names.select(scope, column, folded.alias("text"))
     texts = names.select(scope, "text").distinct()
     targets = known.groupBy(scope, folded.alias("text")).agg(F.min(column).alias("suggestion"))
-    targets = targets.join(texts.select(scope).distinct(), scope, "left_semi")
 
+    # Spark does not foresee how many signatures a name has, and would broadcast them.
     candidates = _with_signatures(texts, MAX_EDITS).join(
         _with_signatures(targets, 0).withColumnRenamed("text", "target").hint("merge"), [scope, "signature"]
     )

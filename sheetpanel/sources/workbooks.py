@@ -50,8 +50,9 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by one row per sheet row: `sheet, row_no, cells, error`.
 
     Rows are numbered from 1 without gaps, up to the last one with a value. `cells` holds trimmed text
-    from column A to the row's last value, and null for blank and error cells. A file that cannot be
-    read to its end gives a single row with only `error` set. All other columns are carried along.
+    from column A to the row's last value, and null for blank and error cells. A file without any
+    value gives a single row of nulls, and so does one that cannot be read to its end, but with its
+    `error`. All other columns are carried along.
     """
     schema = StructType(files.drop("content").schema.fields + StructType.fromDDL(DECODED_COLUMNS).fields)
     return files.mapInArrow(_decode_batches, schema)
@@ -59,7 +60,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
 def readable_rows(decoded: DataFrame) -> DataFrame:
     """The sheet rows among the output of `decode_workbooks`."""
-    return decoded.where(F.col("error").isNull()).drop("error")
+    return decoded.where(F.col("sheet").isNotNull()).drop("error")
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:
@@ -88,8 +89,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for index, content in enumerate(batch["content"]):
             sheets, error = _try_read(content.as_py())
             rows = [(name, row_no, row, None) for name, grid in sheets for row_no, row in enumerate(grid, 1)]
-            if error:
-                rows = [(None, None, None, error)]
+            rows = rows or [(None, None, None, error)]
             for start in range(0, len(rows), ROWS_PER_BATCH):
                 decoded = pa.array(rows[start : start + ROWS_PER_BATCH], row_type)
                 repeated = carried.take(np.full(len(decoded), index))

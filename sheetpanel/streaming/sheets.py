@@ -25,7 +25,7 @@ def stream_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """Decode workbooks as they arrive, and keep the rows of each address's newest readable version."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(track_workbooks(read_stream(spark, data_dir, "workbooks"), warehouse))
-    return warehouse.load(WORKBOOK_ROWS).select("url", "sheet", "row_no", "source_id", "cells")
+    return readable_rows(warehouse.load(WORKBOOK_ROWS)).select("url", "sheet", "row_no", "source_id", "cells")
 
 
 def stream_latest_release(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,8 @@ def track_workbooks(workbooks: DataFrame, warehouse: Warehouse) -> DataStreamWri
     def store(batch: DataFrame) -> None:
         decoded = materialize(decode_workbooks(spread(batch, ["source_id"])))
         warehouse.upsert("unreadable_workbooks", unreadable_files(decoded), ["source_id"])
-        newest = _of_newest_source(readable_rows(decoded), ["url"], DOWNLOAD_ORDER)
+        # The null row of a workbook without values is stored too, so that it replaces the older rows.
+        newest = _of_newest_source(decoded.where(F.col("error").isNull()).drop("error"), ["url"], DOWNLOAD_ORDER)
         warehouse.upsert(WORKBOOK_ROWS, newest, ["url"], DOWNLOAD_ORDER)
 
     return batch_writer(workbooks, store, warehouse, WORKBOOK_ROWS)

@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
@@ -56,3 +57,14 @@ def data_dir(request) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def set_for_test(spark, request) -> Callable[[str, str], None]:
+    """Changes a Spark setting until the test ends."""
+
+    def change(name: str, value: str) -> None:
+        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
+        spark.conf.set(name, value)
+
+    return change

@@ -77,8 +77,8 @@ def test_only_a_newer_readable_workbook_replaces_an_address(spark, tmp_path, war
     # Made-up files; the one with id 4 is cut off on purpose.
     tall, short = write_xls({"A": {1: [1], 2: [2]}, "B": {1: [3]}}), write_xlsx({"A": {1: [9]}})
     deliveries = [
-        [(1, "a", NOON, tall), (5, "b", NOON, short), (6, "b", NOON - timedelta(1), tall)],
-        [(2, "a", NOON, short), (4, "b", NOON + timedelta(1), tall[:700])],
+        [(1, "a", NOON, tall), (5, "b", NOON, short), (6, "b", NOON - timedelta(1), tall), (8, "d", NOON, tall)],
+        [(2, "a", NOON, short), (4, "b", NOON + timedelta(1), tall[:700]), (9, "d", NOON, write_xls({"Blank": {}}))],
         [(3, "a", NOON - timedelta(1), tall), (7, "c", NOON, None)],
     ]
     for delivery in deliveries:
