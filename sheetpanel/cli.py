@@ -83,8 +83,7 @@ def _pairs(metavar: str) -> dict:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:26}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
 
 
 def _run(options: argparse.Namespace) -> None:

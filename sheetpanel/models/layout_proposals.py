@@ -15,7 +15,7 @@ from sheetpanel.functions.numbers import lenient_int
 from sheetpanel.keys import BLOCK, SHEET, SHEET_ROW
 from sheetpanel.operators.blocks import OK, check_blocks, skipped_blocks
 from sheetpanel.operators.columns import derive_columns, derive_once
-from sheetpanel.operators.groups import lookup_side
+from sheetpanel.operators.groups import join_nulls_equal, lookup_side
 from sheetpanel.operators.layouts import block_row_numbers, for_datasets, resolve_layouts
 from sheetpanel.operators.sheets import MAX_LAYOUT_ROW
 from sheetpanel.presets import GENDERS
@@ -35,19 +35,17 @@ def propose_layouts(releases: DataFrame, sheet_rows: DataFrame, layouts: DataFra
     requests = for_datasets(releases.select(*SHEET, "year"))
     rejected = materialize(skipped_blocks(check_blocks(requests, sheet_rows, layouts)))
     # No layout reaches beyond `MAX_LAYOUT_ROW`, which also bounds the windows over a sheet.
-    rows = materialize(
-        sheet_rows.where(F.col("row_no").between(1, MAX_LAYOUT_ROW))
-        .join(lookup_side(rejected.select("source_id").distinct()), "source_id", "left_semi")
-        .dropDuplicates(SHEET_ROW)
-    )
+    in_reach = sheet_rows.where(F.col("row_no").between(1, MAX_LAYOUT_ROW))
+    sources = lookup_side(rejected.select("source_id").distinct())
+    rows = materialize(join_nulls_equal(in_reach, sources, ["source_id"], "left_semi").dropDuplicates(SHEET_ROW))
     proposals = materialize(_from_best_sheet(_layouts_per_sheet(_blocks(rows)), releases))
     verdicts = check_blocks(proposals.select(*SHEET, "dataset"), rows, proposals)
     size = F.size(block_row_numbers())
-    judged = proposals.withColumn("size", size).join(verdicts.select(*BLOCK, "status"), BLOCK)
+    checked = proposals.withColumn("size", size).join(verdicts.select(*BLOCK, "status"), BLOCK)
     return (
         resolve_layouts(rejected, layouts.select("dataset", "year", size.alias("known_size")))
         .select(*BLOCK, "year", F.col("status").alias("problem"), "known_size")
-        .join(judged, BLOCK, "left")
+        .join(checked, BLOCK, "left")
         .withColumns({"fits": F.col("status").eqNullSafe(OK), "lost_rows": F.col("known_size") - F.col("size")})
         .drop("status", "known_size", "size")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpanel.operators.groups import split_by_group_size, with_group_aggregates
-from sheetpanel.session import materialize
+from sheetpanel.session import materialize, materialize_as_table
 
 EDGES_PER_TASK = 200_000
 
@@ -56,10 +56,10 @@ def _contract(edges: DataFrame, graph: str) -> DataFrame:
     node = [graph, "node"]
     while not _are_stars(edges, graph):
         around = with_group_aggregates(_both_ways(edges, graph), node, least=F.min(F.least("node", "other")))
-        edges = materialize(_downward(around.where(F.col("other") > F.col("node")), graph, "other", "least"))
+        edges = materialize_as_table(_downward(around.where(F.col("other") > F.col("node")), graph, "other", "least"))
         below = with_group_aggregates(edges, node, least=F.min("other"))
         ends = below.withColumn("end", F.explode(F.array("node", "other")))
-        edges = materialize(_downward(ends, graph, "end", "least"))
+        edges = materialize_as_table(_downward(ends, graph, "end", "least"))
     return edges
 
 

@@ -8,7 +8,7 @@ filled AS (
     FROM pairs JOIN {{layout_rows}} USING (dataset, year)
     ANTI JOIN filled USING (source_id, dataset, row_no)
     GROUP BY ALL
-), judged AS (
+), checked AS (
     SELECT p.source_id, p.dataset, bad_row, h.width - p.first_week_col + 1 AS weeks,
         CASE WHEN NOT has_layout THEN 'no_layout'
             WHEN s.sheet IS NULL THEN 'no_sheet'
@@ -23,4 +23,4 @@ filled AS (
 SELECT source_id, dataset, status,
     CASE WHEN status = 'short_block' THEN bad_row END AS first_bad_row,
     CASE WHEN status = 'ok' THEN weeks END AS week_columns
-FROM judged
+FROM checked

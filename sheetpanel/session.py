@@ -48,3 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive the loss of an executor."""
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for loops that join a table with itself.
+
+    A checkpoint keeps Spark's size estimate, which squares with every such join until the arithmetic
+    on it stalls the planning. A written table starts again from its true size.
+    """
+    path = new_run_dir(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

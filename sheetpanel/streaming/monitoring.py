@@ -61,7 +61,7 @@ def track_excess_alerts(
     )
     deaths, total = (F.col(column).cast("decimal(19, 0)") for column in ("deaths", "total"))
     is_high = (F.col("years") >= min_years) & (100 * deaths * F.col("years") > percent * total)
-    judged = weeks.withColumns({"baseline": F.try_divide("total", "years"), "is_active": is_high.eqNullSafe(True)})
+    rated = weeks.withColumns({"baseline": F.try_divide("total", "years"), "is_active": is_high.eqNullSafe(True)})
 
     def store(changed: DataFrame) -> None:
         news = changed.where("is_active")
@@ -70,7 +70,7 @@ def track_excess_alerts(
             news = changed.join(raised, key, "left").where("is_active OR was_active").drop("was_active")
         warehouse.upsert(EXCESS_ALERTS, news, key)
 
-    return batch_writer(judged.drop("years", "total"), store, warehouse, EXCESS_ALERTS)
+    return batch_writer(rated.drop("years", "total"), store, warehouse, EXCESS_ALERTS)
 
 
 def track_arrival_delays(region_counts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -38,7 +38,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Realistic tables with enough regions to judge a model by."""
+    """Realistic tables with enough regions to score a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
