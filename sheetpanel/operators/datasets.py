@@ -17,16 +17,17 @@ from sheetpanel.operators.reshape import append_tables, stack_tables
 from sheetpanel.presets import CURRENT_YEAR, GENDERS
 from sheetpanel.session import materialize
 
+# A dataset, and the week of the current year's release that it is built from.
+Target = tuple[str, int]
+
 # The categorical columns of the datasets by age, with their levels in order.
 AGE_CATEGORIES = {"age": {"age": BANDS}, "age_gender": {"age": BANDS, "gender": GENDERS}}
 
 
-def choose_releases(
-    releases: DataFrame, targets: Iterable[tuple[str, int]], current_year: int = CURRENT_YEAR
-) -> DataFrame:
-    """The newest release per publisher, year and dataset, for `targets` of a dataset and a release week.
+def choose_releases(releases: DataFrame, targets: Iterable[Target], current_year: int = CURRENT_YEAR) -> DataFrame:
+    """The newest release per publisher, year and dataset of the `targets`.
 
-    The current year gets one release for each such week, and says which in `release_week`. In all
+    The current year gets one release for each target's week, and says which in `release_week`. In all
     other years that is null, as any release will do.
     """
     wanted = (F.struct(F.lit(dataset).alias("dataset"), F.lit(week).alias("week")) for dataset, week in targets)

@@ -14,7 +14,7 @@ from sheetpanel.operators.regions import with_current_ids
 from sheetpanel.operators.reshape import append_tables
 from sheetpanel.operators.standing import standing
 from sheetpanel.plans.inputs import Inputs
-from sheetpanel.plans.publishing import publish_from_sheets, publish_from_workbooks, table_name
+from sheetpanel.plans.publishing import SheetBuild, publish_from_workbooks, table_name
 from sheetpanel.plans.wide import stack_releases
 from sheetpanel.presets import RELEASE_WEEKS
 from sheetpanel.sources.fetch import ArchiveFetcher
@@ -46,8 +46,10 @@ def rebuild_all_datasets(
 
     A run that follows a stopped one builds only the datasets that are not yet up to date.
     """
-    tables = publish_from_sheets(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), release_weeks.items())
-    rows = append_tables(*(table.withColumn("dataset", F.lit(name)) for name, table in zip(release_weeks, tables)))
+    warehouse = Warehouse(spark, warehouse_dir)
+    SheetBuild(Inputs(spark, data_dir), warehouse).bring_up_to_date(release_weeks.items())
+    tables = (warehouse.load(table_name(dataset)).withColumn("dataset", F.lit(dataset)) for dataset in release_weeks)
+    rows = append_tables(*tables)
     columns = ["dataset", "publisher_id", "reg_nm", "reg_id", "age", "gender", "week", "deaths", "year"]
     return rows.select(*(column for column in columns if column in rows.columns))
 
@@ -59,12 +61,16 @@ def refresh_release_week(
 
     If the dataset has not been published yet, it is first built from the release of `first_week`.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    name = table_name("region")
+    warehouse, name = Warehouse(spark, warehouse_dir), table_name("region")
+    build, first, wanted = SheetBuild(Inputs(spark, data_dir), warehouse), ("region", first_week), ("region", week)
     if warehouse.edition(name) is None:
-        return edition_changes(*publish_from_sheets(inputs, warehouse, [("region", first_week), ("region", week)]))
-    before = warehouse.load(name)
-    return edition_changes(before, *publish_from_sheets(inputs, warehouse, [("region", week)]))
+        blocks = build.cut([first, wanted])
+        before = build.publish(blocks, first)
+        build.publish(blocks, wanted)
+    else:
+        before = warehouse.load(name)
+        build.bring_up_to_date([wanted])
+    return edition_changes(before, warehouse.load(name))
 
 
 def combine_region_sources(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -4,16 +4,17 @@ A dataset is published as `weekly_by_<dataset>`, split by year. Beside it, `week
 lists the publishers and years that gave no rows, with the reason.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpanel.operators.blocks import cut_blocks, require_none_skipped, skipped_blocks
-from sheetpanel.operators.datasets import assemble_dataset, choose_releases
+from sheetpanel.operators.datasets import Target, assemble_dataset, choose_releases
 from sheetpanel.plans.inputs import Inputs
 from sheetpanel.presets import CURRENT_YEAR, RELEASE_WEEKS
-from sheetpanel.session import materialize
+from sheetpanel.session import materialize, side_by_side
 from sheetpanel.sources.fetch import Fetcher, land_workbooks, landed_workbooks
 from sheetpanel.sources.manifest import build_manifest
 from sheetpanel.sources.tables import fingerprint, spread
@@ -49,32 +50,44 @@ def publish_from_workbooks(
     skipped = _trace_to_files(skipped_blocks(blocks), downloads, unreadable_files(decoded))
     if strict:
         require_none_skipped(skipped)
-    return {dataset: _publish(dataset, blocks, skipped, warehouse, current_year) for dataset in release_weeks}
 
+    def publish(dataset: str) -> tuple[str, DataFrame]:
+        return dataset, _publish(dataset, blocks, skipped, warehouse, current_year)
 
-def publish_from_sheets(
-    inputs: Inputs, warehouse: Warehouse, targets: Collection[tuple[str, int]], current_year: int = CURRENT_YEAR
-) -> list[DataFrame]:
-    """Publish `targets` of a dataset and a release week from the decoded sheets; return each as loaded.
+    return dict(side_by_side(warehouse.spark, publish, release_weeks))
 
-    A table is stamped with its parameters and the state of the input files. A target whose table
-    already has its stamp is left alone. The others share a single pass over the sheets.
+
+class SheetBuild:
+    """Publishes datasets from the decoded sheets.
+
+    Each table is stamped with its parameters and the state of the input files. That is how a later
+    run knows what is finished, and never takes a table built from older input for finished.
     """
-    files = fingerprint(inputs.spark, inputs.data_dir, ["releases", "sheet_rows", "layouts"])
-    stamps = {(dataset, week): f"{current_year}/{week}/{files}" for dataset, week in targets}
-    tables = {
-        (dataset, week): warehouse.load(table_name(dataset))
-        for (dataset, week), stamp in stamps.items()
-        if warehouse.stamp(table_name(dataset)) == stamp
-    }
-    if due := [target for target in stamps if target not in tables]:
-        chosen = choose_releases(inputs.table("releases"), due, current_year)
-        all_blocks = materialize(inputs.blocks(chosen))
-        for dataset, week in due:
-            blocks = all_blocks.where(F.col("release_week").isNull() | (F.col("release_week") == week))
-            stamp = stamps[dataset, week]
-            tables[dataset, week] = _publish(dataset, blocks, skipped_blocks(blocks), warehouse, current_year, stamp)
-    return [tables[target] for target in targets]
+
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, current_year: int = CURRENT_YEAR):
+        self.inputs, self.warehouse, self.current_year = inputs, warehouse, current_year
+        self._files = fingerprint(inputs.spark, inputs.data_dir, ["releases", "sheet_rows", "layouts"])
+
+    def bring_up_to_date(self, targets: Iterable[Target]) -> None:
+        """Publish those of the targets, one per dataset, whose table does not yet have their stamp."""
+        due = [target for target in targets if self.warehouse.stamp(table_name(target[0])) != self._stamp(target)]
+        if due:
+            side_by_side(self.inputs.spark, partial(self.publish, self.cut(due)), due)
+
+    def cut(self, targets: Iterable[Target]) -> DataFrame:
+        """The blocks that all the targets need, from a single pass over the sheets."""
+        chosen = choose_releases(self.inputs.table("releases"), targets, self.current_year)
+        return materialize(self.inputs.blocks(chosen))
+
+    def publish(self, blocks: DataFrame, target: Target) -> DataFrame:
+        """Publish one target from blocks that were `cut` for it, and return it as loaded."""
+        dataset, week = target
+        blocks = blocks.where(F.col("release_week").isNull() | (F.col("release_week") == week))
+        return _publish(dataset, blocks, skipped_blocks(blocks), self.warehouse, self.current_year, self._stamp(target))
+
+    def _stamp(self, target: Target) -> str:
+        dataset, week = target
+        return f"{dataset}/{self.current_year}/{week}/{self._files}"
 
 
 def _publish(

@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -59,3 +62,13 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     path = new_run_dir(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """Run independent Spark work for all items at once, so that one's small steps leave no cores idle.
+
+    If any of it fails, the rest still runs to its end before the error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in started]
