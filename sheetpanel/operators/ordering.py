@@ -41,13 +41,18 @@ def summarize_slices(sliced: DataFrame, keys: Sequence[str], **aggregates: Colum
     return sliced.groupBy(*keys, SLICE).agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], term: Column, name: str) -> DataFrame:
+    """Add the sum of `term` over each row and those before it in its group. Without keys, all rows are one group."""
+    sliced = slice_rows(rows, keys, order)
+    before = F.sum("_sum").over(across_slices(keys)) - F.col("_sum")
+    offsets = summarize_slices(sliced, keys, _sum=F.sum(term)).withColumn("_offset", before)
+    so_far = within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _shifted(sliced.withColumn(name, F.sum(term).over(so_far)), offsets, keys, name)
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position in its group, from 1. Without keys, the whole table is one group."""
-    sliced = slice_rows(rows, keys, order)
-    rows_before = F.sum("_size").over(across_slices(keys)) - F.col("_size")
-    offsets = summarize_slices(sliced, keys, _size=F.count("*")).withColumn("_offset", rows_before)
-    numbered = sliced.withColumn(name, F.row_number().over(within_slice(keys, order)))
-    return _shifted(numbered, offsets, keys, name)
+    return running_total(rows, keys, order, F.lit(1), name)
 
 
 def number_runs(rows: DataFrame, keys: Sequence[str], index: str, name: str) -> DataFrame:

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Store = Callable[[DataFrame], DataFrame]
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -34,7 +39,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="sheetpanel-")
     if context.getCheckpointDir() is None:
@@ -54,14 +59,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for loops that join a table with itself.
+    """Like `materialize`, but as Parquet: compressed, read column by column, and of a size that Spark knows."""
+    return _store(rows, new_run_dir(rows.sparkSession))
 
-    A checkpoint keeps Spark's size estimate, which squares with every such join until the arithmetic
-    on it stalls the planning. A written table starts again from its true size.
-    """
-    path = new_run_dir(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a `materialize_as_table` whose tables are removed when the block ends."""
+    folder = new_run_dir(spark)
+    try:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
 
 def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
@@ -72,3 +82,15 @@ def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in started]
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    """Write and reread `rows`. The shuffle files behind them go at once, not at the next garbage collection."""
+    spark = rows.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
