@@ -1,33 +1,58 @@
-"""Connected components of many separate graphs over text nodes."""
+"""Connected components of graphs that are given as tables of edges."""
+
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpanel.operators.groups import split_by_group_size, with_group_aggregates
-from sheetpanel.session import materialize, materialize_as_table
+from sheetpanel.operators.groups import join_nulls_equal, split_by_group_size
+from sheetpanel.session import materialize, materialize_as_table, scratch_tables
 
 EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame, graph: str, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For each `node` that is linked to a smaller one by any path, the smallest such node as `root`.
+    """`component_roots` of many separate graphs; the column `graph` says which one an edge is in.
 
-    `edges` has `node`, `other` and the column `graph`, which says what graph an edge is in. A graph
-    of at most `edges_per_task` edges is solved in one step. Larger ones are contracted by joins.
+    A graph of at most `edges_per_task` edges is solved in one step. Larger ones are contracted by joins.
     """
-    edges = materialize(_downward(edges, graph, "node", "other"))
+    edges = materialize(_downward(edges, [graph], F.col("node"), F.col("other")).distinct())
     small, large = split_by_group_size(edges, [graph], edges_per_task)
-    roots = small.groupBy(graph).applyInArrow(_union_find, edges.schema)
-    if large is not None:
-        roots = roots.unionByName(_contract(large, graph))
-    return roots.withColumnRenamed("other", "root")
+    roots = small.groupBy(graph).applyInArrow(_union_find, edges.schema).withColumnRenamed("other", "root")
+    return roots if large is None else roots.unionByName(component_roots(large, [graph]))
+
 
+def component_roots(edges: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
+    """For each `node` that any path of edges (`node`, `other`) links to a smaller one, the smallest as `root`.
 
-def _downward(edges: DataFrame, graph: str, one: str, another: str) -> DataFrame:
-    """The distinct edges between two columns, each pointing from the greater `node` to the `other`."""
+    In each round a node takes its smallest neighbour as parent, hands its other edges to that parent
+    and moves up to its grandparent, until all components are stars. No round adds edges, and their
+    number grows with the logarithm of a component's size. See Liu and Tarjan, "Simple Concurrent
+    Labeling Algorithms for Connected Components" (2019).
+    """
+    with scratch_tables(edges.sparkSession) as store:
+        edges = store(_downward(edges, graph, F.col("node"), F.col("other")).withColumn("moved", F.lit(True)))
+        while not edges.where("moved").isEmpty():
+            edges = store(_moved_up(edges, graph))
+        return materialize_as_table(edges.select(*graph, "node", F.col("other").alias("root")))
+
+
+def _moved_up(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    parents = edges.groupBy(*graph, "node").agg(F.min("other").alias("parent"))
+    edges = join_nulls_equal(edges, parents, [*graph, "node"])
+    edges = join_nulls_equal(edges, parents.toDF(*graph, "other", "above"), [*graph, "other"], "left")
+    leads_to_parent = F.col("other") == F.col("parent")
+    edges = edges.withColumn("moved", ~leads_to_parent | F.col("above").isNotNull())
+    near_end = F.when(leads_to_parent, F.col("node")).otherwise(F.col("parent"))
+    edges = _downward(edges, [*graph, "moved"], near_end, F.coalesce("above", "other"))
+    return edges.groupBy(*graph, "node", "other").agg(F.max("moved").alias("moved"))
+
+
+def _downward(edges: DataFrame, kept: Sequence[str], one: Column, another: Column) -> DataFrame:
+    """The edges between two different ends, each pointing from the greater `node` to the `other`."""
     ends = F.greatest(one, another).alias("node"), F.least(one, another).alias("other")
-    return edges.where(F.col(one) != F.col(another)).select(graph, *ends).distinct()
+    return edges.where(one != another).select(*kept, *ends)
 
 
 def _union_find(edges: pa.Table) -> pa.Table:
@@ -45,30 +70,3 @@ def _union_find(edges: pa.Table) -> pa.Table:
             parents[greater] = smaller
     columns = [pa.repeat(edges[0][0], len(parents)), list(parents), [root(node) for node in parents]]
     return pa.table(columns, schema=edges.schema)
-
-
-def _contract(edges: DataFrame, graph: str) -> DataFrame:
-    """Alternate large-star and small-star steps until every component is a star around its root.
-
-    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps
-    grows with the logarithm of a component's size, and no step adds edges.
-    """
-    node = [graph, "node"]
-    while not _are_stars(edges, graph):
-        around = with_group_aggregates(_both_ways(edges, graph), node, least=F.min(F.least("node", "other")))
-        edges = materialize_as_table(_downward(around.where(F.col("other") > F.col("node")), graph, "other", "least"))
-        below = with_group_aggregates(edges, node, least=F.min("other"))
-        ends = below.withColumn("end", F.explode(F.array("node", "other")))
-        edges = materialize_as_table(_downward(ends, graph, "end", "least"))
-    return edges
-
-
-def _both_ways(edges: DataFrame, graph: str) -> DataFrame:
-    return edges.union(edges.select(graph, "other", "node"))
-
-
-def _are_stars(edges: DataFrame, graph: str) -> bool:
-    """Whether no node that has a smaller neighbour has any further one."""
-    is_unsettled = (F.min("other") < F.col("node")) & (F.count("*") > 1)
-    nodes = _both_ways(edges, graph).groupBy(graph, "node").agg(is_unsettled.alias("is_unsettled"))
-    return nodes.where("is_unsettled").isEmpty()
