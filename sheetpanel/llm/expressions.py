@@ -1,5 +1,6 @@
 """Small building blocks for operators that are written in Spark expressions alone."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -11,14 +12,24 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def prefix_sums(numbers: Column) -> Column:
-    """The running totals of an array, in log2(n) passes that each add the total from twice as far back."""
+def once(value: Column) -> Column:
+    """`value` as a generator of one row, which Spark does not copy into the filters and columns that use it."""
+    return F.explode(F.array(value))
 
-    def add_earlier(sums: Column, step: Column) -> Column:
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of an array of numbers from 0 up, in log2(n) passes that each look twice as far back."""
+
+    def take_in_earlier(so_far: Column, step: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda total, index: total + F.zeroifnull(F.get(sums, index - distance)))
+        return F.transform(so_far, lambda own, index: combine(own, F.coalesce(F.get(so_far, index - distance), F.lit(0))))
 
     def scan(terms: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(terms))) - 1), terms, add_earlier)
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(terms))) - 1), terms, take_in_earlier)
 
     return let(numbers, scan)
+
+
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists and dictionaries as one literal."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from sheetpanel.llm.corpus import having_ids, read_documents
 from sheetpanel.llm.licenses import scan_licenses
+from sheetpanel.llm.line_dedup import dedup_lines
 from sheetpanel.llm.mixing import cyclic_weights, plan_mix
+from sheetpanel.llm.ngram_join import jaccard_components
 from sheetpanel.llm.packing import pack_documents
+from sheetpanel.llm.pii import find_pii, fit_span_model
+from sheetpanel.llm.pii_examples import made_up_examples
 from sheetpanel.llm.quality_classifier import score_quality
 from sheetpanel.llm.quality_rules import judge_quality
 from sheetpanel.llm.url_filters import judge_urls, rule_table, unwanted_host_rules
@@ -26,6 +30,11 @@ FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by having nine tenths of their three-word shingles in common."""
+    return jaccard_components(read_documents(spark, data_dir), width=3, threshold=0.9).drop("n_rows")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the site rules. Where none fits, `rule` is null and unwanted hosts are blocked."""
     rules = rule_table(spark, [*((*rule, SITE_PRIORITY) for rule in SITE_RULES), *unwanted_host_rules()])
@@ -58,11 +67,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, trusted_documents(docs, data_dir))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the lines that an earlier line equals or comes within three edits of."""
+    return dedup_lines(read_documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document go into a mix of one and a half times the corpus."""
     return plan_mix(read_documents(spark, data_dir), **MIX).drop("text_hash")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document as `kind:start:end`, with counts and a digest of the certain spans."""
+    found = find_pii(read_documents(spark, data_dir), fit_span_model(made_up_examples(spark)))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    counts = map(count, ("email", "ip", "card", "phone"))
+    digest = F.sha2(listed(certain), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
+
+
 def trusted_documents(docs: DataFrame, data_dir: str) -> DataFrame:
     """Those of `docs` that the table `labels` marks as good."""
     labels = read_table(docs.sparkSession, data_dir, "labels")

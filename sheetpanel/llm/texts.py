@@ -27,15 +27,15 @@ def each(values: pa.Array) -> Iterator:
     return (value.as_py() for value in values)
 
 
-def per_text(function: Callable[[bytes], object], result_type: str, text: Column) -> Column:
-    """`function` of each text's UTF-8, computed over Arrow batches."""
+def per_text(function: Callable[..., object], result_type: str, *texts: Column) -> Column:
+    """`function` of the UTF-8 of each row's texts, computed over Arrow batches."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.array(map(function, each(texts)), arrow_type)
+    def apply(*batch: pa.Array) -> pa.Array:
+        return pa.array(map(function, *map(each, batch)), arrow_type, size=len(batch[0]))
 
-    return F.arrow_udf(apply, spark_type)(utf8(text))
+    return F.arrow_udf(apply, spark_type)(*map(utf8, texts))
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
