@@ -6,7 +6,7 @@ block holds the regions, unless it is the dates and totals directly under the he
 is then put through the same check as a known layout.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpanel.analysis.structure import HEADER_TEXT
@@ -14,10 +14,10 @@ from sheetpanel.functions.cells import cell_at, first_text, first_text_column, h
 from sheetpanel.functions.numbers import lenient_int
 from sheetpanel.keys import BLOCK, SHEET, SHEET_ROW
 from sheetpanel.operators.blocks import OK, check_blocks, skipped_blocks
-from sheetpanel.operators.columns import derive_columns, derive_once
+from sheetpanel.operators.columns import derive_once
 from sheetpanel.operators.groups import join_nulls_equal, lookup_side
 from sheetpanel.operators.layouts import block_row_numbers, for_datasets, resolve_layouts
-from sheetpanel.operators.sheets import MAX_LAYOUT_ROW
+from sheetpanel.operators.ordering import running_total, with_previous
 from sheetpanel.presets import GENDERS
 from sheetpanel.session import materialize
 
@@ -29,24 +29,22 @@ def propose_layouts(releases: DataFrame, sheet_rows: DataFrame, layouts: DataFra
     """One row per release and dataset that has a `problem` under `layouts`, with the layout proposed.
 
     The proposal names a `sheet` and has all columns of a layout; they are null if no such block was
-    found. `fits` tells whether the block passes its check under the proposal. `lost_rows` is how many
-    rows fewer it has than the year's known layout, which gives away a sheet that was cut short.
+    found. `lost_rows` is how many rows fewer the block has than the year's known layout, which gives
+    away a sheet that was cut short. A proposal `fits` if the block passes its check and has lost none.
     """
     requests = for_datasets(releases.select(*SHEET, "year"))
     rejected = materialize(skipped_blocks(check_blocks(requests, sheet_rows, layouts)))
-    # No layout reaches beyond `MAX_LAYOUT_ROW`, which also bounds the windows over a sheet.
-    in_reach = sheet_rows.where(F.col("row_no").between(1, MAX_LAYOUT_ROW))
     sources = lookup_side(rejected.select("source_id").distinct())
-    rows = materialize(join_nulls_equal(in_reach, sources, ["source_id"], "left_semi").dropDuplicates(SHEET_ROW))
+    rows = materialize(join_nulls_equal(sheet_rows, sources, ["source_id"], "left_semi").dropDuplicates(SHEET_ROW))
     proposals = materialize(_from_best_sheet(_layouts_per_sheet(_blocks(rows)), releases))
     verdicts = check_blocks(proposals.select(*SHEET, "dataset"), rows, proposals)
-    size = F.size(block_row_numbers())
+    size, lost_rows = F.size(block_row_numbers()), F.col("known_size") - F.col("size")
     checked = proposals.withColumn("size", size).join(verdicts.select(*BLOCK, "status"), BLOCK)
     return (
         resolve_layouts(rejected, layouts.select("dataset", "year", size.alias("known_size")))
         .select(*BLOCK, "year", F.col("status").alias("problem"), "known_size")
         .join(checked, BLOCK, "left")
-        .withColumns({"fits": F.col("status").eqNullSafe(OK), "lost_rows": F.col("known_size") - F.col("size")})
+        .withColumns({"fits": F.col("status").eqNullSafe(OK) & (F.zeroifnull(lost_rows) <= 0), "lost_rows": lost_rows})
         .drop("status", "known_size", "size")
     )
 
@@ -58,43 +56,53 @@ def _week_one_column(header: Column) -> Column:
     return F.get(ranked, F.shiftright(F.size(ranked), 1))
 
 
-def _blocks(rows: DataFrame) -> DataFrame:
-    """One row per block of at least two rows. A single blank row does not end a block."""
+def _text_rows(rows: DataFrame) -> DataFrame:
+    """The rows with text from each sheet's header down, reduced to what tells blocks apart."""
     cells, row_no = F.col("cells"), F.col("row_no")
-    so_far = Window.partitionBy(*SHEET).orderBy("row_no")
-    header = F.struct(row_no.alias("header_row"), _week_one_column(cells).alias("week_one"))
-    below_header = (
-        derive_once(rows, text=first_text(cells), has_figures=holds_figures(cells))
-        .where(F.col("text").isNotNull())
-        .withColumn("header", F.min(F.when(F.col("text") == HEADER_TEXT, header)).over(so_far))
-        .select("*", "header.*")
-        .where(F.col("week_one").isNotNull())
-    )
-    continues = F.lag("is_data").over(so_far) & (row_no - F.lag(row_no).over(so_far) <= 2)
-    marked = derive_columns(
-        below_header,
-        is_data=F.col("has_figures") & (row_no > F.col("header_row")),
-        block=F.count_if(~continues).over(so_far),
-        hole=F.when(continues & (F.lag(row_no).over(so_far) < row_no - 1), row_no - 1),
-        heading=F.lag("text").over(so_far),
-        first_col=F.min(first_text_column(cells)).over(so_far),
-    )
+    rows = derive_once(rows, text=first_text(cells)).where(F.col("text").isNotNull())
+    header = F.min(F.struct(row_no.alias("header_row"), _week_one_column(cells).alias("week_one"))).alias("header")
+    headers = rows.where(F.col("text") == HEADER_TEXT).groupBy(*SHEET).agg(header).select(*SHEET, "header.*").dropna()
     label, reg_id = (cell_at(cells, F.col("week_one") - offset) for offset in (1, 2))
-    return (
-        marked.where("is_data")
+    below_header = join_nulls_equal(rows, headers, SHEET).where(row_no >= F.col("header_row"))
+    return below_header.select(
+        *SHEET_ROW,
+        "text",
+        "header_row",
+        (holds_figures(cells) & (row_no > F.col("header_row"))).alias("is_data"),
+        (F.col("week_one") - first_text_column(cells) + 1).alias("week_col"),
+        label.rlike("[0-9]").alias("is_age"),
+        reg_id.isNotNull().alias("has_id"),
+    )
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """One row per block of at least two rows. A single blank row does not end a block.
+
+    A sheet is gone through in slices, so it may be of any height.
+    """
+    rows, row_no, above = materialize(_text_rows(rows)), F.col("row_no"), F.col("above")
+    own = F.struct("row_no", "text", "is_data")
+    linked = with_previous(rows.withColumn("own", own), SHEET, ["row_no"], "own", "above").where("is_data")
+    continues = above.is_data & (row_no - above.row_no <= 2)
+    blocks = (
+        running_total(linked, SHEET, ["row_no"], (~continues).cast("int"), "block")
         .groupBy(*SHEET, "header_row", "block")
         .agg(
             F.min(row_no).alias("first_row"),
             F.max(row_no).alias("last_row"),
             F.count("*").cast("int").alias("size"),
-            F.min("hole").alias("hole"),
-            F.min_by("heading", row_no).alias("heading"),
-            F.max(F.col("week_one") - F.col("first_col") + 1).alias("first_week_col"),
-            (2 * F.count_if(label.rlike("[0-9]")) > F.count("*")).alias("is_ages"),
-            (2 * F.count(reg_id) > F.count("*")).alias("has_ids"),
+            F.min(F.when(continues & (above.row_no < row_no - 1), row_no - 1)).alias("hole"),
+            F.min_by(above.text, row_no).alias("heading"),
+            (2 * F.count_if("is_age") > F.count("*")).alias("is_ages"),
+            (2 * F.count_if("has_id") > F.count("*")).alias("has_ids"),
         )
         .where(F.col("size") > 1)
     )
+    # A layout counts its columns from the leftmost text between the header and the block's end.
+    indents = rows.groupBy(*SHEET, "week_col").agg(F.min(row_no).alias("since"))
+    indents = indents.groupBy(*SHEET).agg(F.collect_list(F.struct("week_col", "since")).alias("indents"))
+    reached = F.filter("indents", lambda indent: indent.since <= F.col("last_row"))
+    return blocks.join(indents, SHEET).withColumn("first_week_col", F.array_max(reached.week_col)).drop("indents")
 
 
 def _layouts_per_sheet(blocks: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from sheetpanel.functions.cells import cell_at
 from sheetpanel.functions.numbers import lenient_int
 from sheetpanel.operators.columns import derive_once
 from sheetpanel.operators.layouts import block_label
-from sheetpanel.operators.sheets import block_entries, header_entry, open_sheets, with_column_names
+from sheetpanel.operators.sheets import block_cells, block_entries, header_entry, open_sheets, with_column_names
 
 OK = "ok"
 
@@ -27,8 +27,8 @@ class RejectedBlocks(ValueError):
 
 
 def check_blocks(requests: DataFrame, sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Each request with its `status`, `first_bad_row` and number of `week_columns`. No cells are shuffled."""
-    checked = _check(open_sheets(requests, sheet_rows, layouts, with_cells=False))
+    """Each request with its `status`, `first_bad_row` and number of `week_columns`. No cells are gathered."""
+    checked = _check(open_sheets(requests, sheet_rows, layouts, cells=None))
     return checked.select(*_identity(requests), "status", "first_bad_row", "week_columns")
 
 
@@ -51,7 +51,7 @@ def cut_blocks(requests: DataFrame, sheet_rows: DataFrame, layouts: DataFrame) -
 
     is_ok = F.col("status") == OK
     return derive_once(
-        with_column_names(_check(open_sheets(requests, sheet_rows, layouts))),
+        with_column_names(_check(open_sheets(requests, sheet_rows, layouts, block_cells))),
         weeks=F.when(is_ok, F.transform(F.slice("names", "first_week_col", "week_columns"), lenient_int)),
         body=F.when(is_ok, F.transform(block_entries(), read_row)),
     ).select(*_identity(requests), "status", "first_bad_row", "first_week_col", "weeks", "body")

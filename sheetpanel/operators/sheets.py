@@ -1,10 +1,12 @@
 """Cutting ranges out of sheets, in which a row's position carries its meaning.
 
-The rows that any layout can reach are gathered into one `grid` per sheet. That is the only shuffle
-of the sheet rows, and all later steps work within a grid. A grid's height is set by the layouts
-and not by the data: repeated rows collapse before the shuffle, and rows further down take no part.
+The rows that the requests ask for are gathered into one `grid` per sheet. That is the only shuffle
+of the sheet rows, and all later steps work within a grid. A grid's size is set by its layouts and not
+by the data: repeated rows collapse, and other sheets and rows take no part.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,26 +15,37 @@ from sheetpanel.functions.numbers import lenient_int
 from sheetpanel.functions.text import has_text
 from sheetpanel.keys import SHEET
 from sheetpanel.operators.columns import derive_once
-from sheetpanel.operators.layouts import block_label, in_block, resolve_layouts
+from sheetpanel.operators.groups import lookup_side
+from sheetpanel.operators.layouts import block_label, block_row_numbers, in_block, resolve_layouts
+
+# Tells from a row number and a layout whether the cells of that row are needed.
+CellRule = Callable[[Column, Column], Column]
+
+
+def all_cells(row_no: Column, layout: Column) -> Column:
+    """Every row from the header to the block's last."""
+    return row_no.between(layout.header_row, layout.last_row) | block_cells(row_no, layout)
+
 
-# The height of a legacy sheet. It bounds the size of a grid.
-MAX_LAYOUT_ROW = 65_536
+def block_cells(row_no: Column, layout: Column) -> Column:
+    """The header and the block, without the rows between them."""
+    return (row_no == layout.header_row) | row_no.between(layout.first_row, layout.last_row)
 
 
 def open_sheets(
-    requests: DataFrame, sheet_rows: DataFrame, layouts: DataFrame, with_cells: bool = True
+    requests: DataFrame, sheet_rows: DataFrame, layouts: DataFrame, cells: CellRule | None = all_cells
 ) -> DataFrame:
     """Add to each request its layout and the `grid` of its sheet, which is null if the sheet is absent.
 
-    The grid has an entry for every row from 1, stored or not: `row_no`, the first and last column with
-    text (`text_from`, `text_to`) and, unless left out, `cells`. `first_col` and `last_col` are the
-    outermost columns with text from the header row to the block's last. A layout counts its columns
-    from `first_col`, so an indented sheet still fits.
+    The grid has an entry for each stored row of the sheet's requested ranges: `row_no`, the first and
+    last column with text (`text_from`, `text_to`), and the `cells` that are asked for. `first_col` and
+    `last_col` are the outermost columns with text from the header row to the block's last. A layout
+    counts its columns from `first_col`, so an indented sheet still fits.
     """
-    grids = _grids(sheet_rows, _height(layouts), with_cells)
+    resolved = resolve_layouts(requests, layouts)
     # Spark takes a grid for a few bytes and would broadcast them all. The requests go to the grids instead.
-    sheets = resolve_layouts(requests, layouts).hint("shuffle_hash").join(grids, SHEET, "left")
-    in_range = _rows_from("header_row")
+    sheets = resolved.hint("shuffle_hash").join(_grids(resolved, sheet_rows, cells), SHEET, "left")
+    in_range = F.filter("grid", lambda row: _in_range(row.row_no))
     return derive_once(sheets, first_col=F.array_min(in_range.text_from), last_col=F.array_max(in_range.text_to))
 
 
@@ -42,19 +55,20 @@ def absent_sheets(requests: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
 
 def header_entry() -> Column:
-    """The header's entry in the grid of an opened sheet."""
-    return F.get("grid", F.col("header_row") - 1)
+    """The header's entry in the grid of an opened sheet, stored or not."""
+    stored = F.get(F.filter("grid", lambda row: row.row_no == F.col("header_row")), 0)
+    return F.coalesce(stored, _blank_entry(F.col("header_row")))
 
 
 def block_entries() -> Column:
-    """The block's entries in the grid of an opened sheet."""
-    return F.filter(_rows_from("first_row"), lambda row: in_block(row.row_no))
+    """The entries of all the block's rows in an opened sheet, stored or not."""
+    return _entries(block_row_numbers(), in_block)
 
 
 def with_column_names(sheets: DataFrame) -> DataFrame:
     """Add `names` to opened sheets: the repaired header texts from `first_col` to `last_col`."""
-    header = cells_between(header_entry().cells, F.col("first_col"), F.col("last_col"))
-    return derive_once(sheets, names=repair_names(header))
+    header = cells_between(F.col("_header"), F.col("first_col"), F.col("last_col"))
+    return derive_once(derive_once(sheets, _header=header_entry().cells), names=repair_names(header)).drop("_header")
 
 
 def rectangle_rows(sheets: DataFrame) -> DataFrame:
@@ -63,7 +77,7 @@ def rectangle_rows(sheets: DataFrame) -> DataFrame:
     The trimmed `cells` run from `first_col` to `last_col`. A range without any text gives no rows.
     """
     cells = cells_between(F.col("cells"), F.col("first_col"), F.col("last_col"))
-    return _range_rows(sheets).select(*SHEET, "dataset", "row_no", "first_col", cells.alias("cells"))
+    return derive_once(_range_rows(sheets), _cells=cells).drop("cells").withColumnRenamed("_cells", "cells")
 
 
 def rectangle_columns(sheets: DataFrame) -> DataFrame:
@@ -88,34 +102,51 @@ def labelled_rows(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _height(layouts: DataFrame) -> int:
-    height = layouts.select(F.max("last_row")).first()[0] or 1
-    if height > MAX_LAYOUT_ROW:
-        raise ValueError(f"A layout ends in row {height}, but none may go beyond row {MAX_LAYOUT_ROW}.")
-    return height
+def requested_entries(resolved: DataFrame, sheet_rows: DataFrame, needs_cells: CellRule | None) -> DataFrame:
+    """What goes into the grids: each row of a requested sheet as an `entry`, which is null outside the ranges.
 
+    Few ranges are broadcast, so that nothing else reaches the shuffle. Many are joined by that shuffle.
+    """
+    layout = F.struct("header_row", "first_row", "last_row")
+    ranges = lookup_side(resolved.groupBy(*SHEET).agg(F.collect_set(layout).alias("layouts")))
 
-def _grids(sheet_rows: DataFrame, height: int, with_cells: bool) -> DataFrame:
-    def entry(row_no: Column, text_from: Column, text_to: Column, cells: Column) -> Column:
-        fields = [row_no.alias("row_no"), text_from.alias("text_from"), text_to.alias("text_to")]
-        return F.struct(*fields, cells.alias("cells")) if with_cells else F.struct(*fields)
+    def is_wanted(rule: CellRule) -> Column:
+        return F.exists("layouts", lambda layout: rule(F.col("row_no"), layout))
 
-    cells, no_column = F.col("cells"), F.lit(None).cast("int")
-    stored = entry(F.col("row_no"), first_text_column(cells), last_text_column(cells), cells)
-    absent = F.transform(
-        F.array_except(F.sequence(F.lit(1), F.lit(height)), "_stored.row_no"),
-        lambda row_no: entry(row_no, no_column, no_column, F.array().cast("array<string>")),
-    )
-    return (
-        sheet_rows.groupBy(*SHEET)
-        .agg(F.collect_set(F.when(F.col("row_no").between(1, height), stored)).alias("_stored"))
-        .select(*SHEET, F.sort_array(F.concat("_stored", absent)).alias("grid"))
-    )
+    stored = F.col("cells")
+    cells = F.when(is_wanted(needs_cells), stored).otherwise(_no_cells()) if needs_cells else _no_cells()
+    entry = _entry(F.col("row_no"), first_text_column(stored), last_text_column(stored), cells)
+    return sheet_rows.join(ranges, SHEET).select(*SHEET, F.when(is_wanted(all_cells), entry).alias("entry"))
+
+
+def _grids(resolved: DataFrame, sheet_rows: DataFrame, needs_cells: CellRule | None) -> DataFrame:
+    entries = requested_entries(resolved, sheet_rows, needs_cells)
+    return entries.groupBy(*SHEET).agg(F.collect_set("entry").alias("grid"))
+
+
+def _entry(row_no: Column, text_from: Column, text_to: Column, cells: Column) -> Column:
+    span = text_from.alias("text_from"), text_to.alias("text_to")
+    return F.struct(row_no.alias("row_no"), *span, cells.alias("cells"))
+
+
+def _blank_entry(row_no: Column) -> Column:
+    no_column = F.lit(None).cast("int")
+    return _entry(row_no, no_column, no_column, _no_cells())
+
+
+def _no_cells() -> Column:
+    return F.array().cast("array<string>")
+
+
+def _entries(row_numbers: Column, is_among: Callable[[Column], Column]) -> Column:
+    absent = F.transform(F.array_except(row_numbers, "grid.row_no"), _blank_entry)
+    return F.sort_array(F.concat(F.filter("grid", lambda row: is_among(row.row_no)), absent))
 
 
-def _rows_from(first: str) -> Column:
-    return F.slice("grid", first, F.greatest(F.col("last_row") - F.col(first) + 1, F.lit(0)))
+def _in_range(row_no: Column) -> Column:
+    return row_no.between(F.col("header_row"), F.col("last_row"))
 
 
 def _range_rows(sheets: DataFrame) -> DataFrame:
-    return sheets.where(F.col("first_col").isNotNull()).select("*", F.inline(_rows_from("header_row")))
+    rows = F.inline(_entries(F.sequence("header_row", "last_row"), _in_range))
+    return sheets.where(F.col("first_col").isNotNull()).select("*", rows).drop("grid")

@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from sheetpanel.operators.blocks import check_blocks, long_rows, require_none_skipped, skipped_blocks
 from sheetpanel.operators.layouts import for_datasets, resolve_layouts
-from sheetpanel.operators.sheets import absent_sheets, labelled_rows, open_sheets, rectangle_columns, rectangle_rows
+from sheetpanel.operators.sheets import (
+    CellRule,
+    absent_sheets,
+    all_cells,
+    block_cells,
+    labelled_rows,
+    open_sheets,
+    rectangle_columns,
+    rectangle_rows,
+)
 from sheetpanel.plans.inputs import Inputs
 from sheetpanel.session import materialize
 from sheetpanel.sources.warehouse import Warehouse
@@ -58,10 +67,10 @@ def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the rows of each release's two stacked age blocks, and give them their gender by position."""
-    labelled = labelled_rows(_sheets(Inputs(spark, data_dir), "age_gender"))
+    labelled = labelled_rows(_sheets(Inputs(spark, data_dir), "age_gender", block_cells))
     return labelled.select("source_id", "row_no", "position", "gender", "cells")
 
 
-def _sheets(inputs: Inputs, dataset: str) -> DataFrame:
+def _sheets(inputs: Inputs, dataset: str, cells: CellRule = all_cells) -> DataFrame:
     requests = for_datasets(inputs.release_sheets(), [dataset])
-    return open_sheets(requests, inputs.sheet_rows(), inputs.table("layouts"))
+    return open_sheets(requests, inputs.sheet_rows(), inputs.table("layouts"), cells)

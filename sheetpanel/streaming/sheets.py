@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sheetpanel.keys import BLOCK, DOWNLOAD_ORDER, RELEASE_ORDER, SHEET
+from sheetpanel.keys import BLOCK, DOWNLOAD_ORDER, RELEASE_ORDER, SHEET, SHEET_ROW
 from sheetpanel.operators.blocks import OK, cut_blocks, long_rows, skipped_blocks
 from sheetpanel.operators.groups import narrowed_to
 from sheetpanel.operators.layouts import block_row_numbers
-from sheetpanel.operators.sheets import MAX_LAYOUT_ROW
 from sheetpanel.plans.inputs import Inputs
 from sheetpanel.session import materialize
 from sheetpanel.sources.tables import read_stream, spread
@@ -75,32 +74,31 @@ def track_releases(releases: DataFrame, inputs: Inputs, warehouse: Warehouse) ->
 
 
 def track_block_readiness(sheet_rows: DataFrame, inputs: Inputs, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep `block_readiness`. A sheet's state is the set of its row numbers that any layout could need."""
+    """Keep `block_readiness` for the releases and layouts that `inputs` has when the stream starts.
+
+    A block's state is the set of its needed rows that have arrived. Other rows leave no trace.
+    """
+    row_numbers = F.array_union(F.array("header_row"), block_row_numbers()).alias("needed")
+    blocks = inputs.release_sheets().join(inputs.table("layouts").select("year", "dataset", row_numbers), "year")
     arrivals = (
-        sheet_rows.where(F.col("row_no").between(1, MAX_LAYOUT_ROW))
-        .groupBy(*SHEET)
-        .agg(F.collect_set("row_no").alias("arrived"))
+        sheet_rows.select(*SHEET_ROW)
+        .join(blocks, SHEET)
+        .where(F.array_contains("needed", F.col("row_no")))
+        .groupBy(*BLOCK)
+        .agg(F.last("needed").alias("needed"), F.collect_set("row_no").alias("arrived"))
+    )
+    readiness = arrivals.withColumn("missing", F.array_except("needed", "arrived")).select(
+        *BLOCK,
+        F.size("needed").alias("rows_needed"),
+        (F.size("needed") - F.size("missing")).alias("rows_seen"),
+        F.array_min("missing").alias("first_missing_row"),
+        (F.size("missing") == 0).alias("is_ready"),
     )
-    needed = F.array_union(F.array("header_row"), block_row_numbers())
 
     def store(changed: DataFrame) -> None:
-        readiness = (
-            # A join may stop reading early, but the state is saved only if all of it is read.
-            materialize(changed)
-            .join(inputs.release_sheets(), SHEET)
-            .join(inputs.table("layouts").select("year", "dataset", needed.alias("needed")), "year")
-            .withColumn("missing", F.array_except("needed", "arrived"))
-            .select(
-                *BLOCK,
-                F.size("needed").alias("rows_needed"),
-                (F.size("needed") - F.size("missing")).alias("rows_seen"),
-                F.array_min("missing").alias("first_missing_row"),
-                (F.size("missing") == 0).alias("is_ready"),
-            )
-        )
-        warehouse.upsert(BLOCK_READINESS, readiness.where(F.col("rows_seen") > 0), BLOCK)
-
-    return batch_writer(arrivals, store, warehouse, BLOCK_READINESS)
+        warehouse.upsert(BLOCK_READINESS, changed, BLOCK)
+
+    return batch_writer(readiness, store, warehouse, BLOCK_READINESS)
 
 
 def _of_newest_source(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:

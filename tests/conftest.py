@@ -3,8 +3,9 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from sheetpanel.cli import jobs
 from sheetpanel.session import build_session
 from sheetpanel.sources.warehouse import Warehouse
 from tests.messy import messy_tables
@@ -30,16 +31,22 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of a few dozen publishers."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Realistic tables with enough regions to score a model on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -50,10 +57,26 @@ def messy_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample_dir", "messy_dir"])
 def data_dir(request) -> str:
-    """The realistic tables, and then the messy ones."""
+    """The realistic tables as small inputs are read, and then the messy ones with the plans that large inputs get."""
+    if request.param == "messy_dir":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch, set_for_test) -> None:
+    """No scan is dealt out in advance, and nothing that grows with the data is broadcast."""
+    monkeypatch.setattr("sheetpanel.sources.tables.MAX_SPREAD", 1)
+    monkeypatch.setattr("sheetpanel.operators.groups.MAX_BROADCAST_BYTES", -1)
+    set_for_test("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def run(spark, tmp_path_factory) -> Callable[..., DataFrame]:
+    """Runs the job of a name on the given rows of its input tables."""
+    return lambda name, **tables: jobs()[name](spark, write_tables(tmp_path_factory.mktemp(name), **tables))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -2,10 +2,13 @@
 
 import pytest
 
-from sheetpanel.operators.blocks import RejectedBlocks, check_blocks
-from sheetpanel.plans.sheet_quality import duplicate_releases
+from sheetpanel.operators.blocks import RejectedBlocks
+from sheetpanel.operators.layouts import resolve_layouts
+from sheetpanel.operators.sheets import block_cells, requested_entries
+from sheetpanel.plans.sheet_quality import duplicate_releases, infer_layouts
 from sheetpanel.plans.sheets import extract_blocks, select_sheet_range, validate_blocks
 from sheetpanel.presets import ons_layouts
+from sheetpanel.streaming.sheets import stream_block_readiness
 from tests.compare import assert_same_rows
 from tests.samples import arrow_table, figures_sheet, frame, release, stored_rows, usual_layouts, write_tables
 
@@ -72,10 +75,28 @@ def test_position_alone_decides_columns_and_gender(spark, tmp_path):
     assert_same_rows(cells, men + women)
 
 
-def test_a_layout_taller_than_any_grid_is_refused(spark):
-    layouts = frame(spark, "layouts", [usual_layouts()[0] | {"last_row": 10**9}])
-    with pytest.raises(ValueError, match="beyond row"):
-        check_blocks(frame(spark, "releases", []), frame(spark, "sheet_rows", []), layouts)
+@pytest.mark.parametrize("top", [65_533, 70_000, 5_000_000])
+def test_a_block_may_lie_any_distance_below_its_header(spark, tmp_path, top):
+    sheet = {2: ["Week number", 1, 2, 3], **{top + index: [name, index, 0, 0] for index, name in enumerate("ABCDEFGH")}}
+    layout = ("region", "2020", 2, top, top + 7, None, None, None, None, None, 1, 2)
+    rows = stored_rows(1, sheet) + stored_rows(2, sheet)
+    data_dir = write_tables(tmp_path, releases=[release(1, 2020), release(2, 2021)], sheet_rows=rows, layouts=[layout])
+    first_week = extract_blocks(spark, data_dir).where("week = 1").select("row_no", "deaths")
+    assert_same_rows(first_week, [(top + index, index) for index in range(8)])
+    assert_same_rows(stream_block_readiness(spark, data_dir), [(1, "region", 9, 9, None, True)])
+    proposed = infer_layouts(spark, data_dir).where("fits").select("source_id", "header_row", "first_row", "last_row")
+    assert_same_rows(proposed, [(2, 2, top, top + 7)])
+
+
+def test_only_the_cells_of_requested_headers_and_blocks_are_gathered(spark):
+    sheet = figures_sheet(2018)
+    rows = frame(spark, "sheet_rows", stored_rows(1, sheet) + stored_rows(1, sheet, "Notes") + stored_rows(2, sheet))
+    layouts = frame(spark, "layouts", usual_layouts()).where("dataset = 'region'")
+    gathered = requested_entries(
+        resolve_layouts(frame(spark, "releases", [release(1, 2018)]), layouts), rows, block_cells
+    )
+    assert_same_rows(gathered.select("source_id", "sheet").distinct(), [(1, "Figures")])
+    assert_same_rows(gathered.where("size(entry.cells) > 0").select("entry.row_no"), zip([4, *range(43, 53)]))
 
 
 def test_reissues_differ_only_by_text_and_position(spark, tmp_path):

@@ -47,12 +47,18 @@ def test_few_shuffles_no_python_and_no_pairwise_joins(plan_of, name):
     assert not [step for step in steps if re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", step)]
 
 
-def test_only_layouts_are_broadcast_to_the_sheets(plan_of):
+def test_only_layouts_and_measured_ranges_are_broadcast_to_the_sheets(plan_of):
     plan = plan_of("reconcile_totals")
-    assert operators(plan).count("BroadcastExchange") == 1
+    broadcast = re.findall(r"^\(\d+\) BroadcastExchange\nInput .*", plan, re.MULTILINE)
+    assert len(broadcast) == 2 and not re.search("cells|grid", "".join(broadcast))
     assert "ShuffledHashJoin" in plan
 
 
+def test_sheet_rows_are_shuffled_once_even_if_the_ranges_are_too_many_to_broadcast(plan_of, as_if_large):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of("label_blocks"), re.MULTILINE)
+    assert len([columns for columns in shuffled if re.search("cells|entry|buf|grid", columns)]) == 1
+
+
 def test_standing_figures_are_pruned_at_the_scan_and_never_sorted(plan_of):
     plan = plan_of("excess_by_region")
     (pushed,), (read,) = (re.findall(f"{label}: (.*)", plan) for label in ("PushedFilters", "ReadSchema"))

@@ -57,11 +57,11 @@ def test_proposals_recover_the_figures_of_moved_sheets(spark, tmp_path):
     data_dir = write_tables(tmp_path, releases=releases, sheet_rows=sheet_rows, layouts=usual_layouts())
 
     proposals = infer_layouts(spark, data_dir)
-    outcomes = [(1, True, 3), (2, True, 3), (3, True, 3), (4, True, 3), (5, True, 1), (6, False, 3)]
+    outcomes = [(1, True, 3), (2, True, 3), (3, True, 3), (4, True, 3), (5, False, 1), (6, False, 3)]
     assert_same_rows(proposals.groupBy("source_id", "fits").count(), outcomes)
     assert_same_rows(proposals.where("source_id = 4 AND block_rows = 7").select("block_labels"), [(["Women", "Men"],)])
 
-    layouts, stored = proposals.where("fits"), read_table(spark, data_dir, "sheet_rows")
+    layouts, stored = proposals.where("fits OR lost_rows = 1"), read_table(spark, data_dir, "sheet_rows")
     blocks = cut_blocks(layouts.select("source_id", "sheet", "dataset"), stored, layouts)
     read = long_rows(blocks).where("week = 3").groupBy("source_id", "dataset")
     spans = read.agg(F.min("deaths"), F.max("deaths"), F.count("label"), F.count("reg_id"))
@@ -76,8 +76,9 @@ def test_sheets_that_were_cut_short_are_not_passed_off_as_whole(spark, tmp_path)
     rows = [row for last_row in (30, 46) for row in stored_rows(last_row, sheet) if row[3] <= last_row]
     releases = [release(30, 2010), release(46, 2010)]
     data_dir = write_tables(tmp_path, releases=releases, sheet_rows=rows, layouts=usual_layouts())
-    proposals = infer_layouts(spark, data_dir).select("source_id", "dataset", "first_row", "lost_rows")
-    assert_same_rows(proposals, [(30, "region", None, None), (30, "age_gender", None, None), (46, "region", 43, 6)])
+    proposals = infer_layouts(spark, data_dir).select("source_id", "dataset", "first_row", "lost_rows", "fits")
+    expected = [(30, "region", None, None), (30, "age_gender", None, None), (46, "region", 43, 6)]
+    assert_same_rows(proposals, [(*proposal, False) for proposal in expected])
 
 
 def test_every_rejected_block_gets_one_answer(spark, data_dir):
