@@ -1,151 +1,142 @@
-"""Nearest neighbours among many vectors, without comparing all pairs.
+"""Nearest neighbours among many vectors, with a number of comparisons per vector that hardly grows with theirs.
 
-Some of the vectors serve as pivots, and every vector belongs to the cell of its nearest pivot. A
-vector first searches its own cell, which tells how far away its neighbours are at most. It then
-searches every other cell whose border lies within `reach` times that radius.
-
-With a `reach` of 1 the result is exact. In d dimensions, though, only about 1 / sqrt(d) of the way to
-a neighbour leads straight across a border. The default reach is twice that, which finds nearly all
-neighbours in a fraction of the cells.
+The vectors are sorted several times, each time by the sides that they take of other random planes,
+and each order is cut into blocks of equal size. Comparing within the blocks gives every vector a first
+list of neighbours. The lists are then improved by comparing the neighbours of each vector with one
+another, until few of them change (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph
+Construction for Generic Similarity Measures", 2011).
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpanel.keys import BLOCK
+from sheetpanel.functions.aggregates import known_sum
 from sheetpanel.operators.groups import join_nulls_equal
-from sheetpanel.session import materialize
-
-# Bounds what is broadcast: the pivots, and one row of sizes per cell.
-MAX_CELLS = 1 << 16
-
-# A task compares at most about this many vectors with as many others at a time.
-BLOCK = 2048
-
-
-def nearest_neighbours(points: DataFrame, k: int, reach: float | None = None, cell_size: int = 1024) -> DataFrame:
-    """For each `id` and `vector`, the `k` nearest other points: `id, place, other, distance`."""
-    points = materialize(points)
-    vectors = points.select("vector").distinct()
-    pivots = _pivots(vectors, cell_size)
-    # Equal vectors search only once, and any k + 1 of them are as good a find as all the others.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    targets = materialize(
-        points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).withColumn("cell", _own_cell(pivots))
-    )
-    at_home = targets.where(F.col("copy_no") == 1).select("vector", "cell", F.lit(math.inf).alias("radius"))
-    found = _closest(_search(at_home, targets, k + 1), k + 1)
-    if len(pivots.value) > 1:
-        found = materialize(found)
-        radius = F.coalesce(F.get("found", k).distance, F.lit(math.inf))
-        abroad = found.select("vector", radius.alias("radius")).withColumn("cells", _cells_in_reach(pivots, reach))
-        visits = materialize(abroad).select("vector", "radius", F.explode("cells").alias("cell"))
-        found = _closest(found.unionByName(_search(visits, targets, k + 1)), k + 1)
-    others = F.slice(F.filter("found", lambda find: find.other != F.col("id")), 1, k)
-    return (
-        join_nulls_equal(points, found, ["vector"])
-        .select("id", F.posexplode(others).alias("index", "find"))
-        .select("id", (F.col("index") + 1).alias("place"), "find.other", "find.distance")
-    )
-
-
-def _pivots(vectors: DataFrame, cell_size: int) -> Broadcast:
-    """Pivots are drawn by hash, so that crowded areas get many and the cells are about equally full."""
-    count = vectors.count()
-    cells = min(count // cell_size + 1, math.isqrt(count), MAX_CELLS)
-    drawn = vectors.orderBy(F.xxhash64("vector"), "vector").limit(cells).collect()
-    return vectors.sparkSession.sparkContext.broadcast(np.array([row.vector for row in drawn]))
-
-
-def _own_cell(pivots: Broadcast) -> Column:
-    @F.arrow_udf("int")
-    def own_cell(vectors: pa.Array) -> pa.Array:
-        nearest = [squares.argmin(axis=1) for _, squares in _in_chunks(_matrix(vectors), pivots.value)]
-        return pa.array(np.concatenate(nearest), pa.int32())
-
-    return own_cell("vector")
-
-
-def _cells_in_reach(pivots: Broadcast, reach: float | None) -> Column:
-    if reach is None:
-        reach = min(2 / math.sqrt(pivots.value.shape[1]), 1)
-
-    @F.arrow_udf("array<int>")
-    def cells_in_reach(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-        cells = []
-        for rows, squares in _in_chunks(_matrix(vectors), pivots.value):
-            own = squares.argmin(axis=1)
-            # The border between two cells is the plane halfway between their pivots.
-            spacing = np.sqrt(_squared_distances(pivots.value[own], pivots.value))
-            to_border = (squares - squares.min(axis=1, keepdims=True)) / np.maximum(2 * spacing, 1e-12)
-            in_reach = to_border <= reach * radii.to_numpy()[rows, None]
-            in_reach[np.arange(len(own)), own] = False
-            cells += map(np.flatnonzero, in_reach)
-        return pa.array(cells, pa.list_(pa.int32()))
-
-    return cells_in_reach("vector", "radius")
-
-
-def _search(queries: DataFrame, targets: DataFrame, count: int) -> DataFrame:
-    """Each query's `count` nearest targets of its cell. A crowded cell is split on both sides."""
-
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias(name))
-
-    def one_of(total: str) -> Column:
-        return F.pmod(F.xxhash64("vector"), F.col(total))
-
-    def each_of(total: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(total) - 1))
-
-    # A cogroup cannot tell apart two columns that stem from the same one, hence the aliases.
-    sizes = F.broadcast(parts(queries, "packs").join(parts(targets, "shards"), "cell"))
-    left = queries.join(sizes, "cell").withColumn("pack", one_of("packs")).withColumn("shard", each_of("shards"))
-    right = targets.join(sizes, "cell").withColumn("pack", each_of("packs")).withColumn("shard", one_of("shards"))
-    left = left.select(F.col("cell").alias("area"), "pack", "shard", "vector", "radius")
-    right = right.select(F.col("cell").alias("area"), "pack", "shard", F.col("vector").alias("target"), "id")
-    block = ["area", "pack", "shard"]
-    found_type = f"array<struct<distance: double, other: {targets.schema['id'].dataType.simpleString()}>>"
-    blocks = left.groupBy(*block).cogroup(right.groupBy(*block))
-    return blocks.applyInArrow(
-        lambda pack, shard: _search_block(count, pack, shard), f"vector array<double>, found {found_type}"
-    )
-
-
-def _search_block(count: int, queries: pa.Table, targets: pa.Table) -> pa.Table:
-    sought, known = _matrix(queries["vector"].combine_chunks()), _matrix(targets["target"].combine_chunks())
-    count = min(count, len(known))
-    nearest = np.argpartition(_squared_distances(sought, known), count - 1, axis=1)[:, :count]
-    distances = np.linalg.norm(sought[:, None] - known[nearest], axis=2)
-    is_close = distances <= queries["radius"].to_numpy()[:, None]
-    others = targets["id"].combine_chunks().take(nearest[is_close])
-    finds = pa.StructArray.from_arrays([pa.array(distances[is_close]), others], ["distance", "other"])
-    found = pa.ListArray.from_arrays(np.r_[0, is_close.sum(axis=1).cumsum()], finds)
-    return pa.table({"vector": queries["vector"], "found": found}).filter(is_close.any(axis=1))
-
-
-def _closest(finds: DataFrame, count: int) -> DataFrame:
-    ranked = F.sort_array(F.flatten(F.collect_list("found")))
-    return finds.groupBy("vector").agg(F.slice(ranked, 1, count).alias("found"))
+from sheetpanel.operators.ordering import number_rows
+from sheetpanel.session import materialize, materialize_as_table, scratch_tables
 
+ORDERS = 12
+PLANES = 48
+
+# A task compares about this many vectors with one another at a time.
+BLOCK = 128
+
+# Lists are this many times longer than asked for, since near misses lead on to true neighbours.
+SURPLUS = 4
+
+# The search ends when a round replaces less than this share of the neighbours that are asked for.
+SETTLED = 0.02
+
+_FINDS = "point bigint, found array<struct<distance double, other bigint>>"
+
+
+def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
+    """For each distinct `id` and its `vector`, the `k` nearest other points: `id, place, other, distance`.
+
+    Distances are exact, but a few of the neighbours may be near misses.
+    """
+    with scratch_tables(points.sparkSession) as store:
+        points = store(number_rows(points, [], ["id"], "point"))
+        count, vectors, kept = points.count(), points.select("point", "vector"), SURPLUS * k
+        lists = store(_closest(compare_within(_sorted_blocks(vectors, count), kept), kept))
+        replaced = count * k
+        while replaced > SETTLED * count * k:
+            improved = store(_improved(lists, vectors, k, kept))
+            lists, replaced = improved.drop("news"), improved.agg(known_sum("news")).first()[0]
+        return materialize_as_table(_named(lists, points, k))
+
+
+def compare_within(members: DataFrame, kept: int) -> DataFrame:
+    """For each `point` of each `group`, its `kept` nearest fellows that are closer than its `radius`."""
+    groups = members.groupBy("group").agg(F.collect_list(F.struct("point", "radius", "vector")).alias("members"))
+    return groups.select("members").mapInArrow(partial(_compare_groups, kept), _FINDS)
+
+
+def _improved(lists: DataFrame, vectors: DataFrame, k: int, kept: int) -> DataFrame:
+    """The lists after one more round, each with the number of `news` among its first `k` distances."""
+    finds = compare_within(_neighbourhoods(vectors, lists, kept), kept)
+    both = _closest(lists.union(finds), kept).join(lists.toDF("point", "before"), "point")
+    news = F.array_except(F.slice("found.distance", 1, k), "before.distance")
+    return both.select("point", "found", F.size(news).alias("news"))
+
+
+def _named(lists: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    nearest = lists.join(points, "point").select("id", F.posexplode(F.slice("found", 1, k)).alias("index", "find"))
+    others = points.select("point", F.col("id").alias("other"))
+    named = join_nulls_equal(nearest.withColumn("point", F.col("find.other")), others, ["point"])
+    return named.select("id", (F.col("index") + 1).alias("place"), "other", "find.distance")
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
+def _sorted_blocks(vectors: DataFrame, count: int) -> DataFrame:
+    """Each point in one block of each order. Equal vectors stand in another sequence each time."""
+    coded = materialize(vectors.select("point", F.posexplode(_sides(vectors)).alias("order", "sides")))
+    shuffled = coded.withColumn("lot", F.xxhash64("order", "point"))
+    ranked = number_rows(shuffled, ["order"], ["sides", "lot", "point"], "rank")
+    block = F.floor((F.col("rank") - 1) / (max(count, 1) / max(math.ceil(count / BLOCK), 1)))
+    members = ranked.select("point", F.struct("order", block).alias("group"), F.lit(math.inf).alias("radius"))
+    return members.join(vectors, "point")
 
-def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return np.maximum((rows**2).sum(axis=1)[:, None] - 2 * rows @ columns.T + (columns**2).sum(axis=1), 0)
 
+def _sides(vectors: DataFrame) -> Column:
+    """For each order, one bit per plane through the mean vector."""
+    means = vectors.select(F.posexplode("vector")).groupBy("pos").avg("col").collect()
+    centre = np.array([mean for _, mean in sorted(means)])
+    normals = np.random.default_rng(0).normal(size=(len(centre), ORDERS * PLANES))
 
-def _in_chunks(vectors: np.ndarray, pivots: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """The squared distances to all pivots, for as many vectors at a time as make one block."""
-    step = BLOCK * BLOCK // len(pivots)
-    for start in range(0, len(vectors), step):
-        rows = slice(start, start + step)
-        yield rows, _squared_distances(vectors[rows], pivots)
+    @F.arrow_udf("array<bigint>")
+    def sides(batch: pa.Array) -> pa.Array:
+        bits = ((_matrix(batch) - centre) @ normals > 0).reshape(len(batch), ORDERS, PLANES)
+        return pa.array(list(bits @ (1 << np.arange(PLANES))), pa.list_(pa.int64()))
+
+    return sides("vector")
+
+
+def _neighbourhoods(vectors: DataFrame, lists: DataFrame, kept: int) -> DataFrame:
+    """Around each hub, the points that it lists and those that list it. The latter are dealt into parts if many."""
+    links = lists.select("point", F.explode("found.other").alias("hub"))
+    parts = links.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    listing = join_nulls_equal(links, parts, ["hub"]).withColumn("part", F.pmod(F.xxhash64("point", "hub"), "parts"))
+    listed = links.toDF("hub", "point").join(parts, "hub", "left").fillna({"parts": 1})
+    listed = listed.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    members = listing.unionByName(listed).select("point", F.struct("hub", "part").alias("group")).distinct()
+    radius = F.coalesce(F.get("found", kept - 1).distance, F.lit(math.inf)).alias("radius")
+    return join_nulls_equal(members, vectors.join(lists.select("point", radius), "point"), ["point"])
+
+
+def _compare_groups(kept: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK):
+            finds = (_compare(kept, *group.values.flatten()) for group in batch["members"][start : start + BLOCK])
+            points, sizes, distances, others = map(np.concatenate, zip(*finds))
+            pairs = pa.StructArray.from_arrays([distances, others], ["distance", "other"])
+            found = pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()], pairs)
+            yield pa.record_batch({"point": points, "found": found}).filter(sizes > 0)
+
+
+def _compare(kept: int, points: pa.Array, radii: pa.Array, vectors: pa.Array) -> tuple[np.ndarray, ...]:
+    points, matrix = points.to_numpy(), _matrix(vectors)
+    centred = matrix - matrix.mean(axis=0)
+    remoteness = np.square(centred).sum(axis=1) - 2 * centred @ centred.T
+    np.fill_diagonal(remoteness, np.inf)
+    nearest = np.argsort(remoteness, axis=1)[:, : min(kept, len(points) - 1)]
+    distances = np.linalg.norm(matrix[:, None] - matrix[nearest], axis=2)
+    is_closer = distances < radii.to_numpy()[:, None]
+    return points, is_closer.sum(axis=1), distances[is_closer], points[nearest[is_closer]]
+
+
+def _closest(finds: DataFrame, kept: int) -> DataFrame:
+    """The `kept` nearest of each point's finds. Repeats collapse before the shuffle."""
+    pairs = finds.select("point", F.inline("found"))
+    distinct = pairs.groupBy("point", "other").agg(F.min("distance").alias("distance"))
+    ranked = F.sort_array(F.collect_list(F.struct("distance", "other")))
+    return distinct.groupBy("point").agg(F.slice(ranked, 1, kept).alias("found"))
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from sheetpanel.models.shapes import wave_types
+from sheetpanel.operators import neighbours
 from sheetpanel.operators.neighbours import nearest_neighbours
 from sheetpanel.plans.waves import cluster_wave_shapes, similar_regions
 from tests.compare import rows_of
@@ -33,26 +34,57 @@ def recall(vectors: dict, found: list[tuple]) -> float:
     return hits / len(found)
 
 
-def search(spark, vectors: np.ndarray, **options) -> float:
+def search(spark, vectors: np.ndarray) -> float:
     points = frame(spark, "id int, vector array<double>", list(enumerate(vectors.tolist())))
-    return recall(dict(enumerate(vectors)), rows_of(nearest_neighbours(points, 5, **options)))
+    return recall(dict(enumerate(vectors)), rows_of(nearest_neighbours(points, 5)))
 
 
-def test_similar_regions(spark, data_dir):
+def region_recall(spark, data_dir) -> float:
     rows = rows_of(similar_regions(spark, data_dir))
-    assert recall(true_curves(data_dir), [(row[:2], row[2], row[3:5], row[5]) for row in rows]) == 1
+    return recall(true_curves(data_dir), [(row[:2], row[2], row[3:5], row[5]) for row in rows])
+
+
+@pytest.fixture
+def group_sizes(monkeypatch) -> list[int]:
+    """Fills with the size of every group within which vectors are compared."""
+    sizes, compare_within = [], neighbours.compare_within
+
+    def measured(members, kept):
+        sizes.extend(row["count"] for row in members.groupBy("group").count().collect())
+        return compare_within(members, kept)
+
+    monkeypatch.setattr(neighbours, "compare_within", measured)
+    return sizes
+
 
+def test_similar_regions(spark, data_dir):
+    assert region_recall(spark, data_dir) == 1
+
+
+def test_many_regions_are_compared_in_small_groups(spark, large_sample_dir, group_sizes):
+    assert region_recall(spark, large_sample_dir) > 0.98
+    assert max(group_sizes) < 200
 
-def test_full_reach_is_exact_with_split_cells_and_many_copies(spark, monkeypatch):
-    monkeypatch.setattr("sheetpanel.operators.neighbours.BLOCK", 24)
+
+def test_a_third_of_the_vectors_may_be_copies(spark, group_sizes):
     vectors = np.random.default_rng(11).normal(size=(900, 4))
     vectors[:300], vectors[300:303] = vectors[0], vectors[300]
-    assert search(spark, vectors, reach=1, cell_size=3) == 1
+    assert search(spark, vectors) == 1
+    assert max(group_sizes) < 200
+
+
+def test_ten_times_the_vectors_take_about_as_many_comparisons_each(spark, group_sizes):
+    comparisons = []
+    for count in (600, 6000):
+        assert search(spark, np.random.default_rng(12).normal(size=(count, 22))) > 0.97
+        comparisons.append(np.square(group_sizes).sum() / count)
+        group_sizes.clear()
+    assert comparisons[1] < 1.7 * comparisons[0]
 
 
-@pytest.mark.parametrize("dimensions", [2, 5, 22])
-def test_the_usual_reach_finds_nearly_all_neighbours(spark, dimensions):
-    assert search(spark, np.random.default_rng(12).normal(size=(4000, dimensions)), cell_size=50) > 0.94
+@pytest.mark.parametrize(("count", "dimensions"), [(2, 3), (6, 3), (1500, 2)])
+def test_few_vectors_and_few_dimensions(spark, count, dimensions):
+    assert search(spark, np.random.default_rng(13).normal(size=(count, dimensions))) > 0.99
 
 
 @pytest.mark.parametrize("size", [0, 1])
