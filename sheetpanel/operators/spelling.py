@@ -1,12 +1,12 @@
-"""Matching names that differ by a few characters, without comparing all pairs.
+"""Matching names that differ by up to two characters, without comparing all pairs.
 
-Two names within `MAX_EDITS` edits always share a signature, so an equi-join on signatures finds
-every match:
+If two edits or fewer join two names, the first can be taken where the names first differ and the last
+where they last differ. Deleting those characters makes the names equal. Such a place is a fork: some
+other name has the same beginning, or the same end, and goes on differently. A name has few forks, about
+the logarithm of the number of names, however long it is and whatever it shares with others.
 
-- For short names, the signatures are all that is left after deleting up to `MAX_EDITS` characters.
-  Only names that really are alike share one.
-- Long names would have too many of those. They are cut into `MAX_EDITS + 1` pieces, of which one
-  must survive the edits, moved by at most `MAX_EDITS` places.
+A name's signatures are what is left after deleting at most one fork of each direction. An equi-join on
+them finds every match, and only names that really are alike share one.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -14,8 +14,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.operators.groups import join_nulls_equal
+from sheetpanel.session import materialize
+
 MAX_EDITS = 2
-SHORT_NAME = 48
 
 
 def closest_spellings(names: DataFrame, known: DataFrame, scope: str, column: str) -> DataFrame:
@@ -26,51 +28,72 @@ def closest_spellings(names: DataFrame, known: DataFrame, scope: str, column: st
     """
     folded = F.translate(column, ascii_uppercase, ascii_lowercase)
     names = names.select(scope, column, folded.alias("text"))
-    texts = names.select(scope, "text").distinct()
-    targets = known.groupBy(scope, folded.alias("text")).agg(F.min(column).alias("suggestion"))
-
-    # Spark does not foresee how many signatures a name has, and would broadcast them.
-    candidates = _with_signatures(texts, MAX_EDITS).join(
-        _with_signatures(targets, 0).withColumnRenamed("text", "target").hint("merge"), [scope, "signature"]
-    )
+    targets = known.groupBy(scope, folded.alias("target")).agg(F.min(column).alias("suggestion"))
     closest = (
-        candidates.withColumn("distance", F.levenshtein("text", "target", MAX_EDITS))
+        candidate_pairs(names.select(scope, "text"), targets.select(scope, F.col("target").alias("text")), scope)
+        .withColumn("distance", F.levenshtein("text", "target", MAX_EDITS))
         .where(F.col("distance") >= 0)
+        .join(targets, [scope, "target"])
         .groupBy(scope, "text")
         .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
     )
     return names.join(closest, [scope, "text"]).select(scope, column, "best.suggestion", "best.distance")
 
 
-def _with_signatures(texts: DataFrame, slack: int) -> DataFrame:
-    """One row per `signature` under which a text meets names up to `slack` longer or shorter than it."""
-    length = F.length("text")
-    short = _deletions(texts.where(length - slack <= SHORT_NAME))
-    return short.unionByName(_pieces(texts.where(length + slack > SHORT_NAME), slack))
-
+def candidate_pairs(texts: DataFrame, targets: DataFrame, scope: str) -> DataFrame:
+    """`scope`, `text` and `target`, once for each signature that one of `texts` shares with one of `targets`."""
+    is_target = F.col("is_target")
+    both = materialize(
+        texts.withColumn("is_target", F.lit(False))
+        .union(targets.withColumn("is_target", F.lit(True)))
+        .groupBy(scope, "text")
+        .agg(F.bool_or(~is_target).alias("is_sought"), F.bool_or(is_target).alias("is_target"))
+    )
+    signed = _with_signatures(materialize(_with_forks(both, scope)))
+    sought = signed.where("is_sought").select(scope, "text", "signature")
+    offered = signed.where(is_target).select(scope, F.col("text").alias("target"), "signature")
+    # Spark does not foresee how many signatures a name has, and would broadcast them.
+    return sought.join(offered.hint("merge"), [scope, "signature"]).drop("signature")
 
-def _deletions(texts: DataFrame) -> DataFrame:
-    """Characters are deleted from right to left, so that each choice comes up once; 0 deletes none."""
-    rest, cut = F.col("rest"), F.col("cut")
-    variants = texts.withColumns({"rest": F.col("text"), "cut": F.length("text") + 1})
-    for _ in range(MAX_EDITS):
-        variants = variants.withColumn("cut", _each(F.lit(0), F.greatest(cut - 1, F.lit(0)))).withColumn(
-            "rest", F.concat(F.left(rest, cut - 1), F.substr(rest, cut + 1))
-        )
-    return variants.select(*texts.columns, F.xxhash64(rest).alias("signature"))
 
+def _with_forks(texts: DataFrame, scope: str) -> DataFrame:
+    """Add the positions, from 1, of the forks seen `from_start` and `from_end`.
 
-def _pieces(texts: DataFrame, slack: int) -> DataFrame:
-    length, piece = F.col("length"), F.col("piece")
-    start, end = ((number * length / (MAX_EDITS + 1)).cast("int") for number in (piece, piece + 1))
-    content = F.substr("text", start + F.col("shift") + 1, end - start)
-    return (
-        texts.withColumn("length", _each(F.length("text") - slack, F.length("text") + slack))
-        .withColumn("piece", _each(F.lit(0), F.lit(MAX_EDITS)))
-        .withColumn("shift", _each(F.lit(-slack), F.lit(slack)))
-        .select(*texts.columns, F.xxhash64(length, piece, content).alias("signature"))
+    Each character is a row with a hash of the `stem` that leads to it. The place beyond a name's end is
+    one too, since a name that stops where another goes on also makes a fork.
+    """
+    text, at, is_forward = F.col("text"), F.col("at"), F.col("is_forward")
+    texts = texts.withColumn("text_hash", F.xxhash64(scope, text))
+    stem = F.xxhash64(scope, is_forward, F.when(is_forward, F.left(text, at - 1)).otherwise(F.substr(text, at + 1)))
+    is_inside = at.between(1, F.length(text))
+    letter = F.when(is_inside, F.ascii(F.substr(text, at, F.lit(1)))).otherwise(-1)
+    steps = (
+        texts.withColumn("is_forward", F.explode(F.lit([True, False])))
+        .withColumn("at", F.explode(F.sequence(is_forward.cast("int"), F.length(text) + is_forward.cast("int"))))
+        .select("text_hash", at, is_forward, stem.alias("stem"), letter.alias("letter"))
     )
+    stems = steps.groupBy("stem").agg((F.min("letter") < F.max("letter")).alias("is_fork"))
+    forks = join_nulls_equal(steps.where(F.col("letter") >= 0), stems.where("is_fork"), ["stem"], "left_semi")
+    places = forks.groupBy("text_hash").agg(
+        F.collect_set(F.when(is_forward, at)).alias("from_start"),
+        F.collect_set(F.when(~is_forward, at)).alias("from_end"),
+    )
+    return texts.join(places, "text_hash", "left")
+
 
+def _with_signatures(texts: DataFrame) -> DataFrame:
+    """Position 0 deletes nothing. The character after a fork may go too, as repeated letters can hide its own."""
 
-def _each(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(first, last))
+    def any_of(forks: str, *more: Column) -> Column:
+        return F.explode(F.array_union(F.coalesce(forks, F.array()), F.array(F.lit(0), *more)))
+
+    def without(text: Column, position: Column) -> Column:
+        return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+
+    first, last = F.col("first"), F.col("last")
+    return (
+        texts.withColumn("first", any_of("from_start"))
+        .withColumn("last", any_of("from_end", F.when(first > 0, first + 1).otherwise(0)))
+        .where((last == 0) | (last > first))
+        .withColumn("signature", F.xxhash64(without(without(F.col("text"), last), first)))
+    )

@@ -9,6 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 import pytest
 
 from sheetpanel.analysis.sketches import coverage
+from sheetpanel.operators.spelling import candidate_pairs
 from sheetpanel.plans.labels import unmatched_regions
 from sheetpanel.plans.revisions import STANDING_TABLE, merge_counts, upsert_counts
 from sheetpanel.plans.series import approx_count_quantiles, approx_feed_coverage
@@ -65,6 +66,32 @@ def test_suggested_spellings_for_names_of_any_length(spark, tmp_path):
     assert_closest_of_all_pairs(spark, write_tables(tmp_path, region_counts=messages))
 
 
+def test_spellings_among_runs_of_one_letter(spark, tmp_path):
+    random = Random(10)
+    names = [
+        (publisher, "".join(random.choices("aaab", k=random.randrange(9)))) for publisher in range(300) for _ in "123"
+    ]
+    messages = [
+        message(count_id, 1, publisher_id=publisher, reg_nm=name, year="2019" if count_id % 3 else "2020")
+        for count_id, (publisher, name) in enumerate(names)
+    ]
+    assert_closest_of_all_pairs(spark, write_tables(tmp_path, region_counts=messages))
+
+
+def test_twice_the_long_names_with_one_beginning_and_end_give_twice_the_candidates(spark):
+    def candidates(count: int) -> int:
+        random = Random(11)
+        cores = ["".join(random.choices(ascii_lowercase, k=8)) for _ in range(count)]
+        sought, known = (
+            [(1, "district of " * 5 + core + typo + " and around" * 3) for core in cores] for typo in ("x", "")
+        )
+        return candidate_pairs(
+            *(frame(spark, "scope int, text string", rows) for rows in (sought, known)), "scope"
+        ).count()
+
+    assert 1000 <= candidates(1000) < 2.4 * candidates(500) < 2.4 * 500 * 20
+
+
 def test_merging_does_not_depend_on_batches_stops_or_replays(spark, messy_dir, warehouse):
     messages = frame(spark, "region_counts", read_rows(messy_dir, "region_counts"))
     merge_counts(messages.where("count_id > 0"), warehouse)
