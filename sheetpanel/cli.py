@@ -11,10 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from sheetpanel import plans, streaming
-from sheetpanel.plans.publishing import publish_from_workbooks, table_name
+from sheetpanel.plans.publishing import WorkbookBuild, table_name
 from sheetpanel.presets import RELEASE_WEEKS, ons_layouts, ons_publishers
 from sheetpanel.session import build_session
-from sheetpanel.sources.fetch import WebFetcher, forget_downloads
+from sheetpanel.sources.fetch import WebFetcher
+from sheetpanel.sources.landing import forget_downloads
 from sheetpanel.sources.tables import read_table
 from sheetpanel.sources.warehouse import Warehouse
 
@@ -107,7 +108,7 @@ def _download(options: argparse.Namespace) -> None:
     if options.again:
         forget_downloads(warehouse)
     fetcher = WebFetcher(allow_files=options.allow_files)
-    tables = publish_from_workbooks(publishers, layouts, fetcher, warehouse, weeks, strict=options.strict)
+    tables = WorkbookBuild(publishers, layouts, fetcher, warehouse).publish(weeks, options.strict)
     for dataset, table in tables.items():
         skipped = warehouse.load(f"{table_name(dataset)}_skipped")
         print(f"{table_name(dataset)}: {table.count()} rows, {skipped.count()} workbooks skipped")

@@ -9,17 +9,18 @@ from sheetpanel.functions.ages import BANDS
 from sheetpanel.functions.labels import code_of
 from sheetpanel.keys import PUBLISHER_YEAR, RELEASE_ORDER
 from sheetpanel.operators.ages import sum_by_band, with_common_age
-from sheetpanel.operators.blocks import block_rows, unpivot_block_rows
+from sheetpanel.operators.blocks import block_rows, long_rows, unpivot_block_rows
 from sheetpanel.operators.groups import join_nulls_equal, lookup_side
 from sheetpanel.operators.levels import with_levels
 from sheetpanel.operators.regions import with_current_ids
 from sheetpanel.operators.reshape import append_tables, stack_tables
 from sheetpanel.presets import CURRENT_YEAR, GENDERS
-from sheetpanel.session import materialize
 
 # A dataset, and the week of the current year's release that it is built from.
 Target = tuple[str, int]
 
+REGION_COLUMNS = ["publisher_id", "reg_nm", "week", "deaths", "year", "reg_id"]
+
 # The categorical columns of the datasets by age, with their levels in order.
 AGE_CATEGORIES = {"age": {"age": BANDS}, "age_gender": {"age": BANDS, "gender": GENDERS}}
 
@@ -66,25 +67,35 @@ def edition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def merge_channels(**channels: DataFrame) -> DataFrame:
-    """One table from several that may cover the same publisher and year, with each row's `channel`.
+    """One table of regional figures from several that may cover the same publisher and year, with each row's `channel`.
 
-    A publisher's year comes whole from one channel: the one with the most known counts for it and,
-    among equals, the one named first.
+    A publisher's year comes whole from one channel: the one that knows the deaths of most names and
+    weeks in it and, among equals, the one named first. Exact repeats of a row count and are kept once.
+    Only counts are stored to make that choice. It then reaches down to the blocks and wide rows, so
+    the channels that lose are not made long a second time.
     """
-    rows = materialize(append_tables(*(table.withColumn("channel", F.lit(name)) for name, table in channels.items())))
+    rows = append_tables(*(table.withColumn("channel", F.lit(name)) for name, table in channels.items()))
     preference = F.struct(-F.col("known"), code_of(F.col("channel"), list(channels)))
     chosen = (
-        rows.groupBy(*PUBLISHER_YEAR, "channel")
-        .agg(F.count("deaths").alias("known"))
+        rows.groupBy(*PUBLISHER_YEAR, "channel", "reg_nm", "week")
+        .agg(F.bool_or(F.col("deaths").isNotNull()).alias("is_known"))
+        .groupBy(*PUBLISHER_YEAR, "channel")
+        .agg(F.count_if("is_known").alias("known"))
         .groupBy(*PUBLISHER_YEAR)
         .agg(F.min_by("channel", preference).alias("channel"))
     )
-    return join_nulls_equal(rows, lookup_side(chosen), chosen.columns, "left_semi")
+    return join_nulls_equal(rows, lookup_side(chosen), chosen.columns, "left_semi").distinct()
+
+
+def region_cells(blocks: DataFrame) -> DataFrame:
+    """The cells of cut region blocks under the ids that their sheets give, with the `col_no` of each."""
+    cells = long_rows(blocks).withColumnRenamed("label", "reg_nm")
+    return cells.select(*REGION_COLUMNS, "col_no")
 
 
 def _by_region(rows: DataFrame, current_year: int) -> DataFrame:
     identified = with_current_ids(rows.withColumnRenamed("label", "reg_nm"), current_year)
-    return unpivot_block_rows(identified).select("publisher_id", "reg_nm", "week", "deaths", "year", "reg_id")
+    return unpivot_block_rows(identified).select(*REGION_COLUMNS)
 
 
 def _by_age(rows: DataFrame, categories: Mapping[str, Sequence[str]], current_year: int) -> DataFrame:

@@ -1,15 +1,21 @@
-"""Jobs that list, fetch and decode workbooks."""
+"""Jobs that list, fetch and decode workbooks, whole or by range."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpanel.analysis.downloads import inventory
+from sheetpanel.operators.groups import lookup_side
+from sheetpanel.operators.layouts import resolve_layouts
+from sheetpanel.operators.sheets import open_sheets, rectangle_rows
+from sheetpanel.operators.wide_ranges import weeks_side_by_side
 from sheetpanel.plans.inputs import Inputs
 from sheetpanel.session import materialize
-from sheetpanel.sources.fetch import ArchiveFetcher, land_workbooks
+from sheetpanel.sources.fetch import ArchiveFetcher, newest_downloads
+from sheetpanel.sources.landing import land_workbooks
 from sheetpanel.sources.manifest import build_manifest
+from sheetpanel.sources.tables import spread
 from sheetpanel.sources.warehouse import Warehouse
-from sheetpanel.sources.workbooks import decode_workbooks, file_format, readable_rows, unreadable_files
+from sheetpanel.sources.workbooks import decode_workbooks, file_format, ranges_per_file, readable_rows, unreadable_files
 
 
 def release_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +26,11 @@ def release_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_releases(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the manifest's workbooks in the table `downloads`, and tell how each address fared.
 
-    The `workbooks` table serves the addresses. Running again fetches only what has not landed.
+    The `workbooks` table serves the addresses. Running again fetches only what is new or has not landed.
     """
     fetcher = ArchiveFetcher(Inputs(spark, data_dir).table("workbooks"))
-    return land_workbooks(release_manifest(spark, data_dir), fetcher, Warehouse(spark, warehouse_dir)).drop("error")
+    needed = release_manifest(spark, data_dir).groupBy("url").agg(F.count("*").alias("entries"))
+    return needed.join(land_workbooks(needed, fetcher, Warehouse(spark, warehouse_dir)).outcomes, "url").drop("error")
 
 
 def scan_xlsx(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -41,6 +48,46 @@ def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory(Inputs(spark, data_dir).workbooks())
 
 
+def read_workbook_range(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Read just the sheet and rows that each entry of the manifest needs, straight from the newest download."""
+    inputs = Inputs(spark, data_dir)
+    requests = release_manifest(spark, data_dir).drop("is_current")
+    ranges = open_ranges(requests, inputs.table("workbooks"), inputs.table("layouts"), Warehouse(spark, warehouse_dir))
+    return rectangle_rows(ranges).select("publisher_id", "dataset", "year", "row_no", "source_id", "first_col", "cells")
+
+
+def range_as_wide_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Give the region block of every workbook as one wide table, with a typed column for each week of the header."""
+    inputs = Inputs(spark, data_dir)
+    requests = release_manifest(spark, data_dir).drop("is_current").where(F.col("dataset") == "region")
+    ranges = open_ranges(requests, inputs.table("workbooks"), inputs.table("layouts"), Warehouse(spark, warehouse_dir))
+    return weeks_side_by_side(ranges, "publisher_id", "year")
+
+
+def open_ranges(requests: DataFrame, workbooks: DataFrame, layouts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """`open_sheets` for requests that name a `url` and a `sheet`, decoding only what their layouts reach over.
+
+    Files that cannot be read are listed in `unreadable_range_files`. `unread_ranges` lists the requests
+    without values, as `no_layout`, `missing`, `unreadable`, `no_sheet` or `no_values`.
+    """
+    requests = materialize(requests.join(newest_downloads(workbooks).drop("fetched_at"), "url", "left"))
+    wanted = ranges_per_file(resolve_layouts(requests, layouts).dropna(subset="source_id"), "source_id")
+    files = spread(workbooks.select("source_id", "content"), ["source_id"]).join(lookup_side(wanted), "source_id")
+    decoded = materialize(decode_workbooks(files))
+    unreadable = warehouse.publish("unreadable_range_files", unreadable_files(decoded))
+    ranges = materialize(open_sheets(requests, readable_rows(decoded), layouts))
+    status = (
+        F.when(F.col("header_row").isNull(), "no_layout")
+        .when(F.col("source_id").isNull(), "missing")
+        .when(F.col("error").isNotNull(), "unreadable")
+        .when(F.col("grid").isNull(), "no_sheet")
+        .otherwise("no_values")
+    )
+    unread = ranges.where(F.col("first_col").isNull()).join(unreadable, "source_id", "left")
+    warehouse.publish("unread_ranges", unread.select(*requests.columns, status.alias("status"), "error"))
+    return ranges
+
+
 def _scan(wanted_format: str, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     files = inputs.workbooks().where(file_format(F.col("content")) == wanted_format)
     decoded = materialize(decode_workbooks(files.select("source_id", "content")))

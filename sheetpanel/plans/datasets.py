@@ -8,32 +8,70 @@ from pyspark.sql import functions as F
 from sheetpanel.functions.text import clean_text
 from sheetpanel.keys import REGION_FIGURE
 from sheetpanel.operators.ages import harmonized_counts
-from sheetpanel.operators.datasets import AGE_CATEGORIES, edition_changes, merge_channels
+from sheetpanel.operators.datasets import AGE_CATEGORIES, edition_changes, merge_channels, region_cells
 from sheetpanel.operators.levels import level_code, with_levels
 from sheetpanel.operators.regions import with_current_ids
 from sheetpanel.operators.reshape import append_tables
 from sheetpanel.operators.standing import standing
 from sheetpanel.plans.inputs import Inputs
-from sheetpanel.plans.publishing import SheetBuild, publish_from_workbooks, table_name
+from sheetpanel.plans.publishing import SheetBuild, WorkbookBuild, table_name
 from sheetpanel.plans.wide import stack_releases
-from sheetpanel.presets import RELEASE_WEEKS
+from sheetpanel.presets import CURRENT_YEAR, LATEST_RELEASE_WEEK, RELEASE_WEEKS
+from sheetpanel.session import materialize, side_by_side
 from sheetpanel.sources.fetch import ArchiveFetcher
+from sheetpanel.sources.manifest import build_manifest
 from sheetpanel.sources.warehouse import Warehouse
 
 
-def weekly_by_region(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def weekly_by_region(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    release_week: int = RELEASE_WEEKS["region"],
+    current_year: int = CURRENT_YEAR,
+    strict: bool = False,
+) -> DataFrame:
     """From workbooks to the published weekly deaths by region, all years under the current region ids."""
-    return _publish_from_archive("region", Inputs(spark, data_dir), Warehouse(spark, warehouse_dir))
+    build = _from_archive(spark, data_dir, warehouse_dir, current_year)
+    return build.publish({"region": release_week}, strict)["region"]
 
 
-def weekly_by_age(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def weekly_by_age(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    release_week: int = RELEASE_WEEKS["age"],
+    current_year: int = CURRENT_YEAR,
+    strict: bool = False,
+) -> DataFrame:
     """From workbooks to the published weekly deaths in the seven age bands that all years share."""
-    return _publish_from_archive("age", Inputs(spark, data_dir), Warehouse(spark, warehouse_dir))
+    build = _from_archive(spark, data_dir, warehouse_dir, current_year)
+    return build.publish({"age": release_week}, strict)["age"]
 
 
-def weekly_by_age_gender(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def weekly_by_age_gender(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    release_week: int = RELEASE_WEEKS["age_gender"],
+    current_year: int = CURRENT_YEAR,
+    strict: bool = False,
+) -> DataFrame:
     """From workbooks to the published weekly deaths of men and of women in the seven age bands."""
-    return _publish_from_archive("age_gender", Inputs(spark, data_dir), Warehouse(spark, warehouse_dir))
+    build = _from_archive(spark, data_dir, warehouse_dir, current_year)
+    return build.publish({"age_gender": release_week}, strict)["age_gender"]
+
+
+def publish_release_week(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    release_week: int = LATEST_RELEASE_WEEK,
+    current_year: int = CURRENT_YEAR,
+    strict: bool = False,
+) -> DataFrame:
+    """Publish all datasets from one release per publisher: its latest up to `release_week` that has all blocks."""
+    return _together(_from_archive(spark, data_dir, warehouse_dir, current_year).publish_latest(release_week, strict))
 
 
 def rebuild_all_datasets(
@@ -48,46 +86,38 @@ def rebuild_all_datasets(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     SheetBuild(Inputs(spark, data_dir), warehouse).bring_up_to_date(release_weeks.items())
-    tables = (warehouse.load(table_name(dataset)).withColumn("dataset", F.lit(dataset)) for dataset in release_weeks)
-    rows = append_tables(*tables)
-    columns = ["dataset", "publisher_id", "reg_nm", "reg_id", "age", "gender", "week", "deaths", "year"]
-    return rows.select(*(column for column in columns if column in rows.columns))
+    return _together({dataset: warehouse.load(table_name(dataset)) for dataset in release_weeks})
 
 
 def refresh_release_week(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first_week: int = 20, week: int = 22
 ) -> DataFrame:
-    """Move the published region dataset on to the release of `week`, and return the rows that changed.
+    """Move the published region dataset on from `first_week` to `week`, and return the rows that changed.
 
-    If the dataset has not been published yet, it is first built from the release of `first_week`.
+    The answer is the same whatever the table held before, so a rerun after a stop still gives it.
     """
-    warehouse, name = Warehouse(spark, warehouse_dir), table_name("region")
-    build, first, wanted = SheetBuild(Inputs(spark, data_dir), warehouse), ("region", first_week), ("region", week)
-    if warehouse.edition(name) is None:
-        blocks = build.cut([first, wanted])
-        before = build.publish(blocks, first)
-        build.publish(blocks, wanted)
-    else:
-        before = warehouse.load(name)
-        build.bring_up_to_date([wanted])
-    return edition_changes(before, warehouse.load(name))
+    build = SheetBuild(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return edition_changes(*build.move_on(("region", first_week), ("region", week)))
 
 
 def combine_region_sources(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish `all_by_region`: the regional deaths of all publishers, in whichever way they deliver them.
 
     Names are trimmed as the sheets' are, so that earlier years from one channel can take their ids
-    from a current year that came by another.
+    from a current year that came by another. No other dataset is touched.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    inputs, build = Inputs(spark, data_dir), _from_archive(spark, data_dir, warehouse_dir, CURRENT_YEAR)
+    trimmed = {name: clean_text(F.col(name)) for name in ("reg_nm", "reg_id")}
+    manifest = build_manifest(build.publishers, {"region": RELEASE_WEEKS["region"]})
+    cuts = (lambda: build.cut(manifest)[0], lambda: inputs.dataset_blocks("region"))
+    from_workbooks, from_sheets = side_by_side(spark, lambda cut: region_cells(cut()), cuts)
     merged = merge_channels(
-        workbooks=weekly_by_region(spark, data_dir, warehouse.root),
-        sheets=inputs.dataset("region"),
-        wide=stack_releases(spark, data_dir),
-        feed=standing(inputs.region_counts(), REGION_FIGURE, ["deaths", "reg_id"]),
+        workbooks=from_workbooks,
+        sheets=from_sheets,
+        wide=stack_releases(spark, data_dir).withColumns(trimmed),
+        feed=materialize(standing(inputs.region_counts(), REGION_FIGURE, ["deaths", "reg_id"]).withColumns(trimmed)),
     )
-    identified = with_current_ids(merged.withColumns({name: clean_text(F.col(name)) for name in ("reg_nm", "reg_id")}))
-    return warehouse.publish("all_by_region", identified, partition_by="year")
+    return build.warehouse.publish("all_by_region", with_current_ids(merged.drop("col_no")), partition_by="year")
 
 
 def publish_dataset(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -104,7 +134,12 @@ def load_dataset(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return table.withColumns({f"{column}_level": level_code(table, column) for column in ("age", "gender")})
 
 
-def _publish_from_archive(dataset: str, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    publishers, layouts = inputs.table("publishers"), inputs.table("layouts")
-    fetcher = ArchiveFetcher(inputs.table("workbooks"))
-    return publish_from_workbooks(publishers, layouts, fetcher, warehouse, {dataset: RELEASE_WEEKS[dataset]})[dataset]
+def _from_archive(spark: SparkSession, folder: str, warehouse_dir: str | None, current_year: int) -> WorkbookBuild:
+    publishers, layouts, workbooks = map(Inputs(spark, folder).table, ("publishers", "layouts", "workbooks"))
+    return WorkbookBuild(publishers, layouts, ArchiveFetcher(workbooks), Warehouse(spark, warehouse_dir), current_year)
+
+
+def _together(tables: Mapping[str, DataFrame]) -> DataFrame:
+    rows = append_tables(*(table.withColumn("dataset", F.lit(dataset)) for dataset, table in tables.items()))
+    columns = ["dataset", "publisher_id", "reg_nm", "reg_id", "age", "gender", "week", "deaths", "year", "release_week"]
+    return rows.select(*(column for column in columns if column in rows.columns))

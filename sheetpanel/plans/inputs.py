@@ -40,14 +40,21 @@ class Inputs:
         """The requested blocks, cut from the decoded sheets by the known layouts."""
         return cut_blocks(requests, self.sheet_rows(), self.table("layouts"))
 
+    def dataset_blocks(self, name: str) -> DataFrame:
+        """The blocks that a dataset is built from, stored."""
+        return materialize(self.blocks(choose_releases(self.table("releases"), [(name, RELEASE_WEEKS[name])])))
+
     def dataset(self, name: str) -> DataFrame:
         """A dataset as it would be published from the decoded sheets."""
-        chosen = choose_releases(self.table("releases"), [(name, RELEASE_WEEKS[name])])
-        return assemble_dataset(name, materialize(self.blocks(chosen)))
+        return assemble_dataset(name, self.dataset_blocks(name))
+
+    def by_region(self, name: str) -> DataFrame:
+        """Any table of messages about regions."""
+        return spread(self.table(name), REGION)
 
     def region_counts(self) -> DataFrame:
         """The messages of the regional feed."""
-        return spread(self.table("region_counts"), REGION)
+        return self.by_region("region_counts")
 
     def known_counts(self) -> DataFrame:
         """The standing regional figures that have a name, a week and deaths."""

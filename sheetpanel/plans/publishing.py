@@ -5,21 +5,29 @@ lists the publishers and years that gave no rows, with the reason.
 """
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetpanel.operators.blocks import cut_blocks, require_none_skipped, skipped_blocks
+from sheetpanel.keys import PUBLISHER_YEAR
+from sheetpanel.operators.blocks import OK, cut_blocks, require_none_skipped, skipped_blocks
 from sheetpanel.operators.datasets import Target, assemble_dataset, choose_releases
+from sheetpanel.operators.groups import lookup_side
+from sheetpanel.operators.layouts import resolve_layouts
+from sheetpanel.operators.reshape import append_tables, stack_tables
 from sheetpanel.plans.inputs import Inputs
-from sheetpanel.presets import CURRENT_YEAR, RELEASE_WEEKS
-from sheetpanel.session import materialize, side_by_side
-from sheetpanel.sources.fetch import Fetcher, land_workbooks, landed_workbooks
-from sheetpanel.sources.manifest import build_manifest
+from sheetpanel.presets import CURRENT_YEAR, DATASETS, RELEASE_WEEKS
+from sheetpanel.session import materialize, materialize_as_table, side_by_side
+from sheetpanel.sources.fetch import Fetcher
+from sheetpanel.sources.landing import land_workbooks
+from sheetpanel.sources.manifest import build_manifest, weekly_releases
 from sheetpanel.sources.tables import fingerprint, spread
 from sheetpanel.sources.warehouse import Warehouse
-from sheetpanel.sources.workbooks import decode_workbooks, readable_rows, unreadable_files
+from sheetpanel.sources.workbooks import decode_workbooks, ranges_per_file, readable_rows, unreadable_files
+
+RELEASE_REPORT = "release_report"
 
 
 def table_name(dataset: str) -> str:
@@ -27,34 +35,87 @@ def table_name(dataset: str) -> str:
     return f"weekly_by_{dataset}"
 
 
-def publish_from_workbooks(
-    publishers: DataFrame,
-    layouts: DataFrame,
-    fetcher: Fetcher,
-    warehouse: Warehouse,
-    release_weeks: Mapping[str, int] = RELEASE_WEEKS,
-    current_year: int = CURRENT_YEAR,
-    strict: bool = False,
-) -> dict[str, DataFrame]:
-    """Fetch, decode, cut, reconcile and publish the datasets in `release_weeks`; return them as loaded.
-
-    A workbook that several datasets need is fetched and decoded once. With `strict`, an entry
-    that would give no rows raises `RejectedBlocks`, and the published tables stay as they are.
-    """
-    manifest = build_manifest(publishers, release_weeks, current_year)
-    downloads = land_workbooks(manifest, fetcher, warehouse)
-    files = spread(landed_workbooks(warehouse), ["url"]).join(manifest, "url", "left_semi")
-    decoded = materialize(decode_workbooks(files.withColumnRenamed("url", "source_id")))
-    requests = manifest.drop("is_current").withColumnRenamed("url", "source_id")
-    blocks = materialize(cut_blocks(requests, readable_rows(decoded), layouts))
-    skipped = _trace_to_files(skipped_blocks(blocks), downloads, unreadable_files(decoded))
-    if strict:
-        require_none_skipped(skipped)
-
-    def publish(dataset: str) -> tuple[str, DataFrame]:
-        return dataset, _publish(dataset, blocks, skipped, warehouse, current_year)
-
-    return dict(side_by_side(warehouse.spark, publish, release_weeks))
+@dataclass(frozen=True)
+class WorkbookBuild:
+    """Fetches, decodes, cuts, reconciles and publishes. A workbook that several datasets need is read once."""
+
+    publishers: DataFrame
+    layouts: DataFrame
+    fetcher: Fetcher
+    warehouse: Warehouse
+    current_year: int = CURRENT_YEAR
+
+    def publish(self, release_weeks: Mapping[str, int] = RELEASE_WEEKS, strict: bool = False) -> dict[str, DataFrame]:
+        """Publish each dataset in `release_weeks` from the release of its week, and return them as loaded.
+
+        With `strict`, an entry that would give no rows raises `RejectedBlocks`, and nothing is published.
+        """
+        blocks, skipped = self.cut(build_manifest(self.publishers, release_weeks, self.current_year))
+        if strict:
+            require_none_skipped(skipped)
+
+        def publish(dataset: str) -> tuple[str, DataFrame]:
+            return dataset, _publish(dataset, blocks, skipped, self.warehouse, self.current_year)
+
+        return dict(side_by_side(self.warehouse.spark, publish, release_weeks))
+
+    def publish_latest(self, release_week: int, strict: bool = False) -> dict[str, DataFrame]:
+        """Publish all datasets as `release_by_<dataset>`, from each publisher's latest whole release up to a week.
+
+        The current year's rows tell that `release_week`. `release_report` lists the entries that gave no
+        rows, and the publishers that `fell_back` or have `no_release`. With `strict`, any such line raises
+        `RejectedBlocks`, and nothing is published.
+        """
+        blocks, report = self._cut_latest(release_week)
+        if strict:
+            require_none_skipped(report)
+        self.warehouse.publish(RELEASE_REPORT, report)
+        weeks = lookup_side(blocks.select(*PUBLISHER_YEAR, "release_week").dropna().distinct())
+
+        def publish(dataset: str) -> tuple[str, DataFrame]:
+            table = assemble_dataset(dataset, blocks, self.current_year)
+            dated = table.join(weeks, PUBLISHER_YEAR, "left").select(*table.columns, "release_week")
+            return dataset, self.warehouse.publish(f"release_by_{dataset}", dated, "year")
+
+        return dict(side_by_side(self.warehouse.spark, publish, DATASETS))
+
+    def cut(self, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The blocks of a manifest's entries, and the entries that give no rows, with the reason."""
+        requests = manifest.drop("is_current")
+        wanted = ranges_per_file(resolve_layouts(requests, self.layouts), "url")
+        landing = land_workbooks(wanted, self.fetcher, self.warehouse)
+        decoded = materialize(decode_workbooks(spread(landing.files, ["url"]).withColumnRenamed("url", "source_id")))
+        requests = requests.withColumnRenamed("url", "source_id")
+        blocks = materialize(cut_blocks(requests, readable_rows(decoded), self.layouts))
+        return blocks, _trace_to_files(skipped_blocks(blocks), landing.outcomes, unreadable_files(decoded))
+
+    def _cut_latest(self, release_week: int) -> tuple[DataFrame, DataFrame]:
+        """Each pass tries the latest week left for every publisher that has no whole release yet.
+
+        An earlier week is thus fetched only if all later ones have failed.
+        """
+        manifest = build_manifest(self.publishers, dict.fromkeys(DATASETS, release_week), self.current_year)
+        finished_years = [manifest.where(~F.col("is_current")).drop("is_current")]
+        offered = weekly_releases(self.publishers, release_week, self.current_year)
+        served = self.fetcher.served(offered.select("url").distinct())
+        untried = materialize_as_table(offered.join(served, "url", "semi"))
+        release = ["publisher_id", "release_week"]
+        usable, reports = [], []
+        while finished_years or not untried.isEmpty():
+            latest = untried.groupBy("publisher_id").agg(F.max("release_week").alias("release_week"))
+            blocks, skipped = self.cut(append_tables(untried.join(latest, release, "semi"), *finished_years))
+            flawed = blocks.where(F.col("status") != OK).select(*release)
+            usable.append(blocks.join(flawed, release, "anti"))
+            reports.append(skipped)
+            untried = materialize_as_table(untried.join(flawed, "publisher_id", "semi").join(latest, release, "anti"))
+            finished_years = []
+
+        blocks = stack_tables(*usable)
+        chosen = blocks.groupBy("publisher_id").agg(F.max("release_week").alias("release_week"))
+        expected = manifest.where("is_current").select(*PUBLISHER_YEAR).distinct().join(chosen, "publisher_id", "left")
+        status = F.when(F.col("release_week").isNull(), "no_release").otherwise("fell_back")
+        behind = expected.where(~F.col("release_week").eqNullSafe(release_week)).withColumn("status", status)
+        return blocks, append_tables(*reports, behind)
 
 
 class SheetBuild:
@@ -70,10 +131,22 @@ class SheetBuild:
 
     def bring_up_to_date(self, targets: Iterable[Target]) -> None:
         """Publish those of the targets, one per dataset, whose table does not yet have their stamp."""
-        due = [target for target in targets if self.warehouse.stamp(table_name(target[0])) != self._stamp(target)]
-        if due:
+        if due := [target for target in targets if not self._is_current(target)]:
             side_by_side(self.inputs.spark, partial(self.publish, self.cut(due)), due)
 
+    def move_on(self, earlier: Target, later: Target) -> tuple[DataFrame, DataFrame]:
+        """Make `later` the current edition of its dataset, and return the editions of both targets.
+
+        The earlier edition is looked up by its stamp. If it was never published, it is published first.
+        """
+        name = table_name(later[0])
+        before = self.warehouse.load_stamped(name, self._stamp(earlier))
+        if before is None:
+            blocks = self.cut([earlier, later])
+            return self.publish(blocks, earlier), self.publish(blocks, later)
+        self.bring_up_to_date([later])
+        return before, self.warehouse.load(name)
+
     def cut(self, targets: Iterable[Target]) -> DataFrame:
         """The blocks that all the targets need, from a single pass over the sheets."""
         chosen = choose_releases(self.inputs.table("releases"), targets, self.current_year)
@@ -85,6 +158,9 @@ class SheetBuild:
         blocks = blocks.where(F.col("release_week").isNull() | (F.col("release_week") == week))
         return _publish(dataset, blocks, skipped_blocks(blocks), self.warehouse, self.current_year, self._stamp(target))
 
+    def _is_current(self, target: Target) -> bool:
+        return self.warehouse.stamp(table_name(target[0])) == self._stamp(target)
+
     def _stamp(self, target: Target) -> str:
         dataset, week = target
         return f"{dataset}/{self.current_year}/{week}/{self._files}"

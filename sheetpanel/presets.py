@@ -13,6 +13,9 @@ PUBLISHED_WEEKS = 22
 RELEASE_WEEKS = {"region": 22, "age": 20, "age_gender": 22}
 DATASETS = tuple(RELEASE_WEEKS)
 
+# The latest release to look for when all datasets are built from one.
+LATEST_RELEASE_WEEK = 23
+
 GENDERS = ("Men", "Women")
 
 # Where the Office for National Statistics (ONS) publishes its workbooks.

@@ -1,4 +1,8 @@
-"""Fetching workbooks and landing their bytes, each address once."""
+"""Fetching workbooks from the web, or from an archive of earlier downloads.
+
+A fetcher tells which of some rows with a `url` are `served`, and in what `version`. It then delivers
+any of those rows in `waves`, with their `content` or the `error` that kept it away.
+"""
 
 import math
 import time
@@ -11,12 +15,11 @@ from urllib.request import Request, urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheetpanel.keys import DOWNLOAD_ORDER
 from sheetpanel.session import materialize
-from sheetpanel.sources.warehouse import Warehouse
 
-LANDING_TABLE = "downloads"
 TOO_MANY_REQUESTS = 429
 
 
@@ -26,11 +29,15 @@ class ArchiveFetcher:
 
     workbooks: DataFrame
 
-    def waves(self, urls: DataFrame) -> Iterator[DataFrame]:
-        """`url, content, error` of the addresses that the archive has, in a single pass over it."""
-        wanted = newest_downloads(self.workbooks).join(urls, "url", "left_semi")
-        served = self.workbooks.join(wanted, "source_id", "left_semi")
-        yield served.select("url", "content", F.lit(None).cast("string").alias("error"))
+    def served(self, urls: DataFrame) -> DataFrame:
+        """The addresses that the archive has. A newer download is another version. No bytes are read."""
+        version = F.concat_ws("/", *DOWNLOAD_ORDER)
+        return urls.join(newest_downloads(self.workbooks).withColumn("version", version).drop("fetched_at"), "url")
+
+    def waves(self, served: DataFrame) -> Iterator[DataFrame]:
+        """All files in a single pass over the archive."""
+        files = self.workbooks.select("source_id", "content").join(served, "source_id")
+        yield files.drop("source_id").withColumn("error", F.lit(None).cast("string"))
 
 
 @dataclass(frozen=True)
@@ -46,20 +53,25 @@ class WebFetcher:
     wave_size: int = 10_000
     allow_files: bool = False
 
-    def waves(self, urls: DataFrame) -> Iterator[DataFrame]:
-        """`url, content, error` of all addresses, about `wave_size` of them at a time."""
-        urls = materialize(urls)
-        count = max(math.ceil(urls.count() / self.wave_size), 1)
+    def served(self, urls: DataFrame) -> DataFrame:
+        """All addresses, in one version: nothing is known of a file until it is fetched."""
+        return urls.withColumn("version", F.lit(""))
+
+    def waves(self, served: DataFrame) -> Iterator[DataFrame]:
+        """About `wave_size` files at a time."""
+        served = materialize(served)
+        schema = StructType(served.schema.fields + StructType.fromDDL("content binary, error string").fields)
+        count = max(math.ceil(served.count() / self.wave_size), 1)
         for number in range(count):
-            wave = urls.where(F.pmod(F.xxhash64("url"), F.lit(count)) == number).repartition(self.connections, "url")
-            yield wave.mapInArrow(self._download_all, "url string, content binary, error string")
+            wave = served.where(F.pmod(F.xxhash64("url"), F.lit(count)) == number).repartition(self.connections, "url")
+            yield wave.mapInArrow(self._download_all, schema)
 
     def _download_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"url": pa.string(), "content": pa.binary(), "error": pa.string()})
         for batch in batches:
-            for url in batch["url"].to_pylist():
+            for index, url in enumerate(batch["url"].to_pylist()):
                 content, error = self.download(url)
-                yield pa.record_batch([[url], [content], [error]], schema=schema)
+                row = batch.take([index]).append_column("content", pa.array([content], pa.binary()))
+                yield row.append_column("error", pa.array([error], pa.string()))
 
     def download(self, url: str) -> tuple[bytes | None, str | None]:
         """The bytes at an address, or why they could not be had. A definite refusal is not retried."""
@@ -83,54 +95,5 @@ Fetcher = ArchiveFetcher | WebFetcher
 
 
 def newest_downloads(workbooks: DataFrame) -> DataFrame:
-    """The `source_id` of the most recent download of each `url`."""
-    return workbooks.groupBy("url").agg(F.max_by("source_id", F.struct(*DOWNLOAD_ORDER)).alias("source_id"))
-
-
-def land_workbooks(manifest: DataFrame, fetcher: Fetcher, warehouse: Warehouse) -> DataFrame:
-    """Fetch the manifest's addresses that have not landed yet, and account for all of them.
-
-    Each of the fetcher's waves is stored before the next begins, so a stop loses one wave at most.
-    A failed address does not stop the others, and the next run tries it again. Returns one row per
-    address: `url, entries, status, size_bytes, sha256, error`, where `status` is `landed`, `empty`
-    or `missing`.
-    """
-    needed = manifest.groupBy("url").agg(F.count("*").alias("entries"))
-    pending, attempt = needed.select("url"), 0
-    if stored := warehouse.edition(LANDING_TABLE):
-        pending, attempt = pending.join(landed_workbooks(warehouse), "url", "left_anti"), stored.number
-    for wave in fetcher.waves(pending):
-        warehouse.append(LANDING_TABLE, _describe(wave).withColumn("attempt", F.lit(attempt)), partition_by="status")
-
-    outcome = F.max_by(F.struct("status", "size_bytes", "sha256", "error"), "attempt").alias("outcome")
-    return needed.join(warehouse.load(LANDING_TABLE).groupBy("url").agg(outcome), "url", "left").select(
-        "url",
-        "entries",
-        F.coalesce("outcome.status", F.lit("missing")).alias("status"),
-        "outcome.size_bytes",
-        "outcome.sha256",
-        "outcome.error",
-    )
-
-
-def forget_downloads(warehouse: Warehouse) -> None:
-    """Make the next run fetch everything again, as is needed when publishers have corrected their files."""
-    if warehouse.edition(LANDING_TABLE):
-        warehouse.publish(LANDING_TABLE, warehouse.load(LANDING_TABLE).where(F.lit(False)), partition_by="status")
-
-
-def landed_workbooks(warehouse: Warehouse) -> DataFrame:
-    """The `url` and `content` of every workbook that has landed."""
-    return warehouse.load(LANDING_TABLE).where(F.col("status") == "landed").select("url", "content")
-
-
-def _describe(fetched: DataFrame) -> DataFrame:
-    has_bytes = F.length("content") > 0
-    status = F.when(has_bytes, "landed").when(F.col("error").isNull(), "empty").otherwise("missing")
-    return fetched.withColumns(
-        {
-            "status": status,
-            "size_bytes": F.when(has_bytes, F.length("content").cast("long")),
-            "sha256": F.when(has_bytes, F.sha2("content", 256)),
-        }
-    )
+    """The `fetched_at` and `source_id` of the most recent download of each `url`."""
+    return workbooks.groupBy("url").agg(F.max(F.struct(*DOWNLOAD_ORDER)).alias("newest")).select("url", "newest.*")

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpanel.presets import CURRENT_YEAR, RELEASE_WEEKS
+from sheetpanel.presets import CURRENT_YEAR, DATASETS, RELEASE_WEEKS
 
 # From this year on, a file's name carries its last week and the sheet's name has a lower-case f.
 NAMING_CHANGE_YEAR = 2016
@@ -19,23 +19,40 @@ def build_manifest(
 
     Finished years are `.xls` files. The current year is the `.xlsx` file of the dataset's release week.
     """
-    weeks = F.map_from_arrays(F.lit(list(release_weeks)), F.lit([str(w) for w in release_weeks.values()]))
+    weeks = F.map_from_arrays(F.lit(list(release_weeks)), F.lit(list(release_weeks.values())))
+    entries = (
+        _with_site(publishers, current_year)
+        .withColumn("year_no", F.explode(F.sequence("first_year", F.lit(current_year))))
+        .select("*", F.explode(weeks).alias("dataset", "release_week"))
+    )
+    return entries.select(*_entry(current_year), (F.col("year_no") == current_year).alias("is_current"))
+
+
+def weekly_releases(publishers: DataFrame, last_week: int, current_year: int = CURRENT_YEAR) -> DataFrame:
+    """The current year's entries of all datasets, once for each `release_week` from 1 to `last_week`."""
+    return (
+        _with_site(publishers, current_year)
+        .withColumns({"year_no": F.lit(current_year), "dataset": F.explode(F.lit(list(DATASETS)))})
+        .withColumn("release_week", F.explode(F.lit(list(range(1, last_week + 1))).cast("array<int>")))
+        .select(*_entry(current_year), "release_week")
+    )
+
+
+def _with_site(publishers: DataFrame, current_year: int) -> DataFrame:
+    return publishers.where(F.col("url_prefix").isNotNull() & (F.col("first_year") <= current_year))
+
+
+def _entry(current_year: int) -> list[Column]:
     year = F.col("year_no").cast("string")
     is_current = F.col("year_no") == current_year
     has_new_names = F.col("year_no") >= NAMING_CHANGE_YEAR
-    tag = F.when(is_current, F.col("release_week")).when(has_new_names, FULL_YEAR_TAG).otherwise("")
+    tag = F.when(is_current, F.col("release_week").cast("string")).when(has_new_names, FULL_YEAR_TAG).otherwise("")
     extension = F.when(is_current, ".xlsx").otherwise(".xls")
     sheet_prefix = F.when(has_new_names, "Weekly figures ").otherwise("Weekly Figures ")
-    return (
-        publishers.where(F.col("url_prefix").isNotNull() & (F.col("first_year") <= current_year))
-        .withColumn("year_no", F.explode(F.sequence("first_year", F.lit(current_year))))
-        .select("*", F.explode(weeks).alias("dataset", "release_week"))
-        .select(
-            "publisher_id",
-            "dataset",
-            year.alias("year"),
-            F.concat("url_prefix", year, F.lit("/publishedweek"), tag, year, extension).alias("url"),
-            F.concat(sheet_prefix, year).alias("sheet"),
-            is_current.alias("is_current"),
-        )
-    )
+    return [
+        F.col("publisher_id"),
+        F.col("dataset"),
+        year.alias("year"),
+        F.concat("url_prefix", year, F.lit("/publishedweek"), tag, year, extension).alias("url"),
+        F.concat(sheet_prefix, year).alias("sheet"),
+    ]

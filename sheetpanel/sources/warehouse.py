@@ -76,6 +76,15 @@ class Warehouse:
         """A table with the column order, types and levels that it was stored with."""
         return self._read(name, self._existing(name))
 
+    def load_stamped(self, name: str, stamp: str) -> DataFrame | None:
+        """The last edition of a table that has this stamp, current or not, if there is one and its files remain."""
+        editions = self._folder(name, "editions")
+        for file_name in reversed(editions.names("*.json")):
+            edition = Edition(**json.loads(editions.read_text(file_name)))
+            if edition.stamp == stamp and set(edition.writes()) <= set(self._folder(name, "data").names("*")):
+                return self._read(name, edition)
+        return None
+
     def publish(
         self, name: str, rows: DataFrame, partition_by: str | None = None, stamp: str | None = None
     ) -> DataFrame:
@@ -93,10 +102,12 @@ class Warehouse:
         untouched = [folder for folder in current.folders if basename(folder) not in replaced]
         self._commit(name, current, untouched + written)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows to a table."""
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add rows to a table, and return them as written."""
         current = self._open(name, rows, partition_by)
-        self._commit(name, current, [*current.folders, *self._write(name, rows, current)])
+        written = self._write(name, rows, current)
+        self._commit(name, current, [*current.folders, *written])
+        return self._read(name, replace(current, folders=written))
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), partition_by: str | None = None

@@ -25,8 +25,10 @@ MAX_COLUMNS = 1 << 14
 
 ROWS_PER_BATCH = 4096
 DECODED_COLUMNS = "sheet string, row_no int, cells array<string>, error string"
+RANGES_TYPE = "array<struct<sheet string, first_row int, last_row int>>"
 
-Sheet = tuple[str, list[list[str | None]]]
+# A sheet's name, and its values by row and column, both from 0.
+Sheet = tuple[str, dict[int, dict[int, object]]]
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
@@ -53,11 +55,22 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     from column A to the row's last value, and null for blank and error cells. A file without any
     value gives a single row of nulls, and so does one that cannot be read to its end, but with its
     `error`. All other columns are carried along.
+
+    Where `files` has `ranges`, only their rows are delivered, and at least the first row of each range
+    whose sheet has any value. The whole file is still read, so that damage anywhere in it shows.
     """
-    schema = StructType(files.drop("content").schema.fields + StructType.fromDDL(DECODED_COLUMNS).fields)
+    schema = StructType(files.drop("content", "ranges").schema.fields + StructType.fromDDL(DECODED_COLUMNS).fields)
     return files.mapInArrow(_decode_batches, schema)
 
 
+def ranges_per_file(requests: DataFrame, file: str) -> DataFrame:
+    """For each value of the column `file`, the `ranges` that its requests (`sheet` and a layout) reach over."""
+    # A request without a layout still learns whether its sheet exists.
+    first = F.coalesce(F.least("header_row", "first_row"), F.lit(1)).alias("first_row")
+    last = F.coalesce(F.greatest("header_row", "last_row"), F.lit(1)).alias("last_row")
+    return requests.groupBy(file).agg(F.collect_set(F.struct("sheet", first, last)).alias("ranges"))
+
+
 def readable_rows(decoded: DataFrame) -> DataFrame:
     """The sheet rows among the output of `decode_workbooks`."""
     return decoded.where(F.col("sheet").isNotNull()).drop("error")
@@ -85,11 +98,12 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         {"sheet": pa.string(), "row_no": pa.int32(), "cells": pa.list_(pa.string()), "error": pa.string()}
     )
     for batch in batches:
-        carried = batch.drop_columns("content")
+        has_ranges = "ranges" in batch.schema.names
+        carried = batch.drop_columns(["content", "ranges"] if has_ranges else "content")
         for index, content in enumerate(batch["content"]):
             sheets, error = _try_read(content.as_py())
-            rows = [(name, row_no, row, None) for name, grid in sheets for row_no, row in enumerate(grid, 1)]
-            rows = rows or [(None, None, None, error)]
+            ranges = batch["ranges"][index].as_py() if has_ranges else None
+            rows = [row for sheet in sheets for row in _rows(sheet, ranges)] or [(None, None, None, error)]
             for start in range(0, len(rows), ROWS_PER_BATCH):
                 decoded = pa.array(rows[start : start + ROWS_PER_BATCH], row_type)
                 repeated = carried.take(np.full(len(decoded), index))
@@ -103,7 +117,7 @@ def _try_read(content: bytes | None) -> tuple[list[Sheet], str | None]:
     if content[:4] not in READERS:
         return [], "the file is not a workbook"
     try:
-        return [(name, _grid(cells)) for name, cells in READERS[content[:4]](content)], None
+        return [(name, _values(cells)) for name, cells in READERS[content[:4]](content)], None
     except MemoryError:
         raise
     except Exception as error:
@@ -111,23 +125,34 @@ def _try_read(content: bytes | None) -> tuple[list[Sheet], str | None]:
         return [], f"{type(error).__name__}: {error}"
 
 
-def _grid(cells: Iterator[tuple]) -> list[list[str | None]]:
+def _values(cells: Iterator[tuple]) -> dict[int, dict[int, object]]:
+    """The cells that have a value, with texts trimmed."""
     rows = defaultdict(dict)
     for row, column, value in cells:
         if not (0 <= row < MAX_ROWS and 0 <= column < MAX_COLUMNS):
             raise ValueError("a cell lies outside the sheet")
-        if text := _cell_text(value):
-            rows[row][column] = text
-    in_order = (rows[number] for number in range(max(rows, default=-1) + 1))
-    return [list(map(row.get, range(max(row, default=-1) + 1))) for row in in_order]
+        if isinstance(value, str):
+            if text := value.strip(BLANKS):
+                rows[row][column] = text
+        elif value is not None and math.isfinite(value):
+            rows[row][column] = value
+    return rows
+
+
+def _rows(sheet: Sheet, ranges: list[dict] | None) -> Iterator[tuple]:
+    name, values = sheet
+    height = max(values, default=-1) + 1
+    spans = [(1, height)] if ranges is None else [(r["first_row"], r["last_row"]) for r in ranges if r["sheet"] == name]
+    wanted = {row_no for first, last in spans for row_no in (first, *range(first, min(last, height) + 1)) if height}
+    for row_no in sorted(wanted):
+        row = values.get(row_no - 1, {})
+        yield name, row_no, [_cell_text(row.get(column)) for column in range(max(row, default=-1) + 1)], None
 
 
 def _cell_text(value: str | float | bool | None) -> str | None:
     """A value as text, the same for both formats. A number reads back as the same double."""
-    if isinstance(value, str):
-        return value.strip(BLANKS)
+    if value is None or isinstance(value, str):
+        return value
     if isinstance(value, bool):
         return "TRUE" if value else "FALSE"
-    if value is None or not math.isfinite(value):
-        return None
     return str(int(value)) if value == int(value) else np.format_float_positional(value)

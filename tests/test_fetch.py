@@ -10,7 +10,8 @@ import pytest
 
 from sheetpanel.plans.acquisition import fetch_releases
 from sheetpanel.presets import ONS_URL_PREFIX, ons_publishers
-from sheetpanel.sources.fetch import WebFetcher, forget_downloads, land_workbooks, landed_workbooks
+from sheetpanel.sources.fetch import WebFetcher
+from sheetpanel.sources.landing import forget_downloads, land_workbooks, landed_workbooks
 from sheetpanel.sources.manifest import build_manifest
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import NOON, frame, write_tables
@@ -59,13 +60,13 @@ def test_a_second_run_downloads_only_what_failed(spark, tmp_path, warehouse):
     fetcher = WebFetcher(attempts=1, wave_size=3, allow_files=True)
     for file in files[:4]:
         file.write_bytes(b"first")
-    outcomes = land_workbooks(manifest, fetcher, warehouse)
+    outcomes = land_workbooks(manifest, fetcher, warehouse).outcomes
     tally = outcomes.groupBy("status", outcomes.error.isNull()).count()
     assert_same_rows(tally, [("landed", True, 4), ("missing", False, 3)])
 
     for file in files:
         file.write_bytes(b"second")
-    outcomes = land_workbooks(manifest, fetcher, warehouse)
+    outcomes = land_workbooks(manifest, fetcher, warehouse).outcomes
     assert_same_rows(outcomes.where("status != 'landed'").select("url"), [("not an address",)])
     contents = [b"first"] * 4 + [b"second"] * 2
     assert_same_rows(landed_workbooks(warehouse), [(file.as_uri(), content) for file, content in zip(files, contents)])
