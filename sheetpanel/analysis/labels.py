@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.functions.aggregates import strict_sum
 from sheetpanel.functions.weeks import year_text
 from sheetpanel.keys import ISSUE_ORDER, REGION, REGION_FIGURE
 from sheetpanel.operators.components import connected_components
@@ -85,14 +86,19 @@ def lineages(region_counts: DataFrame) -> DataFrame:
     ).select(*REGION, "lineage_nm", "lineage_size", "current_nm")
 
 
-def under_current_names(counts: DataFrame, names: DataFrame) -> DataFrame:
-    """Weekly counts summed per lineage, which goes by its current name. `names` are the `lineages`."""
-    return (
-        counts.join(lookup_side(names.select(*REGION, "current_nm")), REGION)
-        .withColumn("reg_nm", F.col("current_nm"))
-        .groupBy(*REGION_FIGURE)
-        .agg(F.sum("deaths").alias("deaths"))
-    )
+def current_names(names: DataFrame) -> DataFrame:
+    """The `lineages` as a table in which to look up each name's `current_nm`."""
+    return lookup_side(names.select(*REGION, "current_nm"))
+
+
+def renamed(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows whose name is among the `current_names`, under the name that their region has now."""
+    return rows.join(names, REGION).withColumn("reg_nm", F.col("current_nm")).drop("current_nm")
+
+
+def under_current_names(figures: DataFrame, names: DataFrame) -> DataFrame:
+    """Weekly figures summed per lineage; null if any is suppressed. `names` are the `lineages`."""
+    return renamed(figures, current_names(names)).groupBy(*REGION_FIGURE).agg(strict_sum("deaths").alias("deaths"))
 
 
 def _named(region_counts: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sheetpanel.functions.aggregates import figure_totals
+from sheetpanel.functions.aggregates import figure_totals, known_sum
 from sheetpanel.keys import REGION, REGION_FIGURE
 from sheetpanel.operators.columns import derive_once
+from sheetpanel.operators.reshape import append_tables
 from sheetpanel.operators.standing import with_monday
+from sheetpanel.session import materialize
 
 
 def weeks_around(first: int, last: int) -> WindowSpec:
@@ -95,17 +97,14 @@ def by_month(counts: DataFrame) -> DataFrame:
 def rolled_up(figures: DataFrame) -> DataFrame:
     """Totals per region and year, publisher and year, year, and overall, told apart by `level`.
 
-    Only the regions' yearly totals are rolled up, so that the weekly figures are not multiplied.
+    Only the regions' yearly totals are rolled up, so that the weekly figures are not multiplied. The
+    overall row is there even without figures.
     """
     keys = ["year", *REGION]
     counters = ["figures", "missing_figures", "known_deaths"]
-    levels_dropped = sum(F.grouping(key) for key in keys)
-    level = F.lit(["region", "publisher", "year", "all"])[levels_dropped]
-    return (
-        figures.groupBy(*keys)
-        .agg(*figure_totals())
-        .rollup(*keys)
-        .agg(level.alias("level"), *(F.sum(counter).alias(counter) for counter in counters))
-        .select("level", *keys, *counters)
-        .withColumn("deaths", F.when(F.col("missing_figures") == 0, F.col("known_deaths")))
-    )
+    sums = [known_sum(counter).alias(counter) for counter in counters]
+    regions = materialize(figures.groupBy(*keys).agg(*figure_totals()))
+    level = F.lit(["region", "publisher", "year"])[sum(F.grouping(key) for key in keys)]
+    by_year = regions.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(level.alias("level"), *sums)
+    totals = append_tables(by_year, regions.agg(F.lit("all").alias("level"), *sums)).select("level", *keys, *counters)
+    return totals.withColumn("deaths", F.when(F.col("missing_figures") == 0, F.col("known_deaths")))

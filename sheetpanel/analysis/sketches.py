@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.functions.aggregates import known_sum
 from sheetpanel.keys import REGION, REGION_FIGURE
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -31,8 +32,8 @@ def coverage_sketches(region_counts: DataFrame) -> DataFrame:
 def coverage(sketches: DataFrame) -> DataFrame:
     """The estimates per year and for `all` years, from any number of `coverage_sketches` alone."""
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("regions", "figures"))
-    totals = sketches.rollup("year").agg(F.sum("stored_rows").alias("stored_rows"), *estimates)
-    return totals.fillna({"year": "all"})
+    totals = [known_sum("stored_rows").alias("stored_rows"), *estimates]
+    return sketches.groupBy("year").agg(*totals).union(sketches.agg(F.lit("all"), *totals))
 
 
 def _identity(columns: list[str]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # The common bands in order; `85<` means 85 and over. Each but the last has an upper bound.
 BANDS = ("<1", "1-14", "15-44", "45-64", "65-74", "75-84", "85<")
 UPPER_BOUNDS = (1, 14, 44, 64, 74, 84)
+BAND_STARTS = (0, 1, 15, 45, 65, 75, 85)
 
 # How earlier years spell three of the bands.
 LEGACY_LABELS = {"Under 1 year": "<1", "01-14": "1-14", "85+": "85<"}

@@ -14,6 +14,12 @@ def strict_sum(column: str, where: Column | None = None) -> Column:
     return F.when(is_whole, F.sum(F.when(counted, F.col(column))))
 
 
+def sound_sum(column: str, where: Column | None = None) -> Column:
+    """`strict_sum`, and null as well if any term is negative, which no count of people can be."""
+    counted = F.lit(True) if where is None else where
+    return F.when(F.min(F.when(counted, F.col(column))) >= 0, strict_sum(column, where))
+
+
 def known_sum(column: str) -> Column:
     """The sum of the terms that are not null; 0 if there are none."""
     return F.coalesce(F.sum(column), F.lit(0))

@@ -3,16 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAYS_PER_YEAR = 365.25
+
 
 def iso_monday(year: Column, week: Column) -> Column:
     """The Monday of an ISO week, or null if the year has no such week."""
-    number = year.try_cast("int")
-    in_first_week = F.make_date(number, F.lit(1), F.lit(4))
-    last_week = F.weekofyear(F.make_date(number, F.lit(12), F.lit(28)))
-    exists = week.between(1, 52) | ((week == 53) & (last_week == 53))
+    in_first_week = F.make_date(year.try_cast("int"), F.lit(1), F.lit(4))
+    exists = week.between(1, 52) | ((week == 53) & (weeks_in_year(year) == 53))
     return F.when(exists, F.date_add(F.trunc(in_first_week, "week"), 7 * (week - 1)))
 
 
+def weeks_in_year(year: Column) -> Column:
+    """Whether an ISO year has 52 weeks or 53."""
+    return F.weekofyear(F.make_date(year.try_cast("int"), F.lit(12), F.lit(28)))
+
+
 def year_text(number: Column) -> Column:
     """A year as the tables have it. Aggregates work on the number, as text would make Spark sort."""
     return F.lpad(number.cast("string"), 4, "0")

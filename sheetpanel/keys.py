@@ -7,10 +7,11 @@ BLOCK = ["source_id", "dataset"]
 PUBLISHER_YEAR = ["publisher_id", "year"]
 PUBLISHER_WEEK = [*PUBLISHER_YEAR, "week"]
 
-# Names and ids mean something only within a publisher. A figure is one weekly count.
+# Names and ids mean something only within a publisher. A figure is one weekly or yearly count.
 REGION = ["publisher_id", "reg_nm"]
 REGION_FIGURE = [*REGION, "year", "week"]
 AGE_FIGURE = ["publisher_id", "age", "gender", "year", "week"]
+YEARLY_FIGURE = [*REGION, "age", "gender", "year"]
 
 # Ids are not given out in time order; they only break ties.
 DOWNLOAD_ORDER = ["fetched_at", "source_id"]

@@ -8,13 +8,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetpanel.functions.weeks import DAYS_PER_YEAR, iso_monday
 from sheetpanel.keys import REGION
 from sheetpanel.models.fitting import MIN_TRAIN_WEEKS, fit_each
 from sheetpanel.operators.standing import with_monday
 from sheetpanel.presets import CURRENT_YEAR
 
-DAYS_PER_YEAR = 365.25
-
 # Quantiles of the standard normal distribution, at 97.5 and 99.5 percent.
 Z_975 = 1.96
 Z_995 = 2.58
@@ -35,20 +34,30 @@ def seasonal_expectations(counts: DataFrame, year: int = CURRENT_YEAR) -> DataFr
     return fit_each(_long_series(counts, year), partial(_least_squares, year), ["series"], columns)
 
 
-def alarm_thresholds(counts: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
+def alarm_thresholds(figures: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """For every week of `year`, the count that a region should exceed in only one week in 200.
 
     The earlier years are fitted by a quasi-Poisson model of trend and season. Weeks far above the
     fit are weighted down, and the fit is repeated until the weights settle, so that past epidemics
     do not raise the threshold. See Farrington et al. (1996) and Noufaily et al. (2013). Weeks that
     have no count yet get a threshold, with null `deaths` and `is_alarm`.
+
+    Every region of the named `figures` gets all weeks and a `status`. It has no thresholds if it is
+    `closed`, with no figure in `year` or the year before, or has a `short_history`. With `no_convergence`
+    they come from the last iteration and deserve a look; otherwise the status is `ok`.
     """
     columns = (
         "week int, deaths bigint, expected double, threshold double, dispersion double,"
-        " train_weeks int, outbreak_weeks int"
+        " train_weeks int, outbreak_weeks int, status string"
     )
-    series = _long_series(counts.where(F.col("deaths") >= 0), year)
-    fitted = fit_each(series, partial(_thresholds, year), ["series"], columns)
+    monday = iso_monday(F.col("year"), F.col("week"))
+    dated = figures.where(F.col("year") <= str(year)).withColumn("day_no", F.unix_date(monday))
+    count = F.when(F.col("day_no").isNotNull() & (F.col("deaths") >= 0), F.struct("day_no", "deaths"))
+    regions = dated.groupBy(*REGION).agg(
+        F.sort_array(F.collect_list(count)).alias("series"),
+        F.collect_set(F.struct(F.col("year").cast("int"))).alias("years"),
+    )
+    fitted = fit_each(regions, partial(_thresholds, year), ["series", "years"], columns)
     return fitted.withColumn("is_alarm", F.col("deaths") > F.col("threshold"))
 
 
@@ -102,10 +111,16 @@ def _least_squares(year: int, days: np.ndarray, deaths: np.ndarray) -> list[tupl
     return [(week, count, size, value, value + margin) for week, count, value in current]
 
 
-def _thresholds(year: int, days: np.ndarray, deaths: np.ndarray) -> list[tuple]:
+def _thresholds(year: int, days: np.ndarray, deaths: np.ndarray, years: np.ndarray) -> list[tuple]:
     mondays = _mondays(year)
     past = days < mondays[0]
-    coefficients, covariance, dispersion, outbreak_weeks = _robust_poisson(
+    observed, size = dict(zip(days[~past].tolist(), deaths[~past].tolist())), int(past.sum())
+    weeks = [(week, observed.get(monday)) for week, monday in enumerate(mondays.tolist(), 1)]
+    is_closed = years.max() < year - 1
+    if is_closed or size < MIN_TRAIN_WEEKS:
+        return [(*week, None, None, None, size, None, "closed" if is_closed else "short_history") for week in weeks]
+
+    coefficients, covariance, dispersion, outbreak_weeks, has_settled = _robust_poisson(
         _trend_and_season(days[past], year), deaths[past].astype(float)
     )
     terms = _trend_and_season(mondays, year)
@@ -113,11 +128,8 @@ def _thresholds(year: int, days: np.ndarray, deaths: np.ndarray) -> list[tuple]:
     # On the two-thirds power scale a count is close to normal.
     relative_variance = dispersion * (1 / expected + ((terms @ covariance) * terms).sum(axis=1))
     thresholds = expected * (1 + 2 / 3 * Z_995 * np.sqrt(relative_variance)) ** 1.5
-    observed = dict(zip(days[~past].tolist(), deaths[~past].tolist()))
-    return [
-        (week, observed.get(monday), value, threshold, dispersion, int(past.sum()), outbreak_weeks)
-        for week, (monday, value, threshold) in enumerate(zip(mondays.tolist(), expected, thresholds), 1)
-    ]
+    fit = dispersion, size, outbreak_weeks, "ok" if has_settled else "no_convergence"
+    return [(*week, value, threshold, *fit) for week, value, threshold in zip(weeks, expected, thresholds)]
 
 
 def _poisson_mean(terms: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
@@ -125,8 +137,8 @@ def _poisson_mean(terms: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(terms @ coefficients, -10, 50))
 
 
-def _robust_poisson(terms: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, int]:
-    """Coefficients, their unscaled covariance, the dispersion and the number of weeks weighted down.
+def _robust_poisson(terms: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, int, bool]:
+    """Coefficients, their unscaled covariance, the dispersion, the weeks weighted down, and whether the fit settled.
 
     Each iteration is one step of iteratively reweighted least squares, followed by new weights.
     """
@@ -143,6 +155,6 @@ def _robust_poisson(terms: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray,
         residuals = anscombe / np.sqrt(dispersion * (1 - leverage))
         weights = np.where(residuals > Z_995, residuals, 1.0) ** -2
         weights *= size / weights.sum()
-        if np.abs(mean / previous - 1).max() < 1e-5:
+        if has_settled := np.abs(mean / previous - 1).max() < 1e-5:
             break
-    return coefficients, covariance, dispersion, int((residuals > Z_995).sum())
+    return coefficients, covariance, dispersion, int((residuals > Z_995).sum()), has_settled

@@ -38,12 +38,13 @@ def suppressed_estimates(
 def completed_totals(figures: DataFrame, estimates: DataFrame) -> DataFrame:
     """Each publisher's weekly `deaths` as its known counts plus the estimates of the suppressed ones.
 
-    The total is null if a suppressed count has no estimate, as in a week that is not out yet.
+    All standing `figures` count, also those without a name or a week. The total is null if a suppressed
+    count has no estimate, as in a week that is not out yet or for a region without a name.
     """
     is_suppressed = F.col("deaths").isNull()
     estimated = F.when(F.bool_or(is_suppressed), strict_sum("estimate", is_suppressed)).otherwise(0.0)
     return (
-        append_tables(figures.where(~is_suppressed), estimates)
+        append_tables(figures.where(~is_suppressed | F.isnull("reg_nm") | F.isnull("week")), estimates)
         .groupBy(*PUBLISHER_WEEK)
         .agg(
             F.count("*").alias("figures"),

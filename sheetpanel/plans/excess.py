@@ -6,6 +6,7 @@ from sheetpanel.analysis import excess
 from sheetpanel.analysis.labels import lineages, under_current_names
 from sheetpanel.models import baselines
 from sheetpanel.models.forecasting import year_ahead
+from sheetpanel.operators.standing import named_figures
 from sheetpanel.plans.inputs import Inputs
 from sheetpanel.presets import CURRENT_YEAR
 
@@ -17,8 +18,8 @@ def excess_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excess_by_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the weekly excess by region, a renamed region taking its baseline from its former names too."""
-    inputs = Inputs(spark, data_dir)
-    return excess.weekly_excess(under_current_names(inputs.known_counts(), lineages(inputs.region_counts())))
+    messages = Inputs(spark, data_dir).region_counts()
+    return excess.weekly_excess(under_current_names(named_figures(messages), lineages(messages)))
 
 
 def excess_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def seasonal_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outbreak_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set an alarm threshold for each region and week of the current year, and flag the counts above it."""
-    return baselines.alarm_thresholds(Inputs(spark, data_dir).known_counts())
+    return baselines.alarm_thresholds(named_figures(Inputs(spark, data_dir).region_counts()))
 
 
 def forecast_weekly_deaths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetpanel.analysis import series, sketches
 from sheetpanel.keys import REGION_FIGURE
 from sheetpanel.models.imputation import completed_totals, suppressed_estimates
-from sheetpanel.operators.standing import named_figures, standing
+from sheetpanel.operators.standing import standing
 from sheetpanel.plans.inputs import Inputs
 from sheetpanel.presets import CURRENT_YEAR, FIRST_YEAR
 from sheetpanel.sources.warehouse import Warehouse
@@ -49,7 +49,7 @@ def impute_suppressed(spark: SparkSession, data_dir: str) -> DataFrame:
 def completed_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each publisher's weeks with estimates in place of suppressed counts, and show what those add."""
     messages = Inputs(spark, data_dir).region_counts()
-    return completed_totals(named_figures(messages), suppressed_estimates(messages))
+    return completed_totals(standing(messages, REGION_FIGURE), suppressed_estimates(messages))
 
 
 def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 WITH counts AS (
     SELECT publisher_id, current_nm, year, week, CAST(sum(deaths) AS BIGINT) AS total
-    FROM {{known_counts}} JOIN {{region_lineage}} USING (publisher_id, reg_nm)
+    FROM {{standing_region_figures}} JOIN {{region_lineage}} USING (publisher_id, reg_nm)
+    WHERE week IS NOT NULL
     GROUP BY ALL
+    HAVING count(deaths) = count(*)
 )
 SELECT publisher_id, current_nm AS reg_nm, week, c.total AS deaths,
     CAST(count(b.total) AS INTEGER) AS baseline_years, avg(b.total) AS baseline,

@@ -21,4 +21,12 @@ SCHEMAS = {
         "count_id bigint, publisher_id bigint, age string, gender string, year string, week int,"
         " deaths bigint, issued_at timestamp_ntz, received_at timestamp_ntz"
     ),
+    "population": (
+        "estimate_id bigint, publisher_id bigint, reg_nm string, age string, gender string, year string,"
+        " persons bigint, issued_at timestamp_ntz"
+    ),
+    "region_age_deaths": (
+        "count_id bigint, publisher_id bigint, reg_nm string, age string, gender string, year string,"
+        " deaths bigint, issued_at timestamp_ntz"
+    ),
 }

@@ -29,6 +29,11 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
         "wide_recent": _wide(random, weeks=53, labels=2),
         "region_counts": _feed(random, _region_figures(random)),
         "age_counts": _feed(random, _age_figures(random)),
+        "region_age_deaths": _feed(random, _yearly_figures(random, scale=1), suppressed=0.003),
+        "population": [
+            row | {"estimate_id": row["count_id"], "persons": row["deaths"]}
+            for row in _feed(random, _yearly_figures(random, scale=300), suppressed=0.003)
+        ],
     }
 
 
@@ -116,13 +121,26 @@ def _age_figures(random: Random) -> list[dict]:
     ]
 
 
-def _feed(random: Random, figures: list[dict]) -> list[dict]:
+def _yearly_figures(random: Random, scale: int) -> list[dict]:
+    regions = [*itertools.product([1, 2], ODD_NAMES), (3, f"Known to table {scale} only")]
+    labels = ["<1", "1-4", " 5-9", "15-44", "45-64", "65-74", "75-84", "90+"]
+    return [
+        {"publisher_id": publisher_id, "reg_nm": name, "year": str(year), "age": age, "gender": gender}
+        | {"level": scale * random.choice([-5, 0, 0, 0, *range(1, 300)])}
+        for publisher_id, name in regions
+        for year in random.sample(range(2014, 2022), 7)
+        for age in labels + random.sample(ODD_AGES, 2)
+        for gender in ["Men", "Women", random.choice(["men", None])]
+    ]
+
+
+def _feed(random: Random, figures: list[dict], suppressed: float = 0.015) -> list[dict]:
     issues = [figure for figure in figures for _ in range(random.choice([0, *[1] * 60, *[2] * 10, 3, 3, 6]))]
     messages = []
     for count_id, figure in zip(random.sample(range(-(10**6), 10**6), len(issues)), issues):
         issued_at = random.choice([*CLOCK_CHANGE, datetime(2018, 12, 31), datetime(2020, 4, 30)])
         delay = timedelta(seconds=random.choice([-0.5, 0, 59.999999, 86_400, 86_400.000001, 4_000_000]))
-        deaths = None if random.random() < 0.015 else round(figure["level"] * random.uniform(0.8, 1.2))
+        deaths = None if random.random() < suppressed else round(figure["level"] * random.uniform(0.8, 1.2))
         times = {"issued_at": issued_at, "received_at": issued_at + delay}
         messages.append(figure | times | {"count_id": count_id * 10**12, "deaths": deaths})
     return _repeated_and_shuffled(random, messages)

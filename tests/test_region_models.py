@@ -104,11 +104,13 @@ def test_imputation_is_the_same_by_joins_and_in_a_task(spark, messy_dir, tmp_pat
 
 def test_completed_totals(spark, data_dir):
     estimates, weeks = {row[:4]: row[4] for row in proportional_estimates(data_dir)}, defaultdict(dict)
-    for key, deaths in standing_deaths(read_rows(data_dir, "region_counts")).items():
-        weeks[key[0], *key[2:]][key] = deaths
+    for row in sorted(read_rows(data_dir, "region_counts"), key=lambda row: (row["issued_at"], row["count_id"])):
+        key = row["publisher_id"], row["reg_nm"], row["year"], row["week"]
+        weeks[key[0], *key[2:]][key] = row["deaths"]
     expected = []
     for week, figures in weeks.items():
-        known, filled = sum(filter(None, figures.values())), [estimates[key] for key in figures if key in estimates]
+        known = sum(filter(None, figures.values()))
+        filled = [estimates.get(key) for key, deaths in figures.items() if deaths is None]
         sums = (None, None) if None in filled else (math.fsum(filled), known + math.fsum(filled))
         expected.append((*week, len(figures), len(filled), known, *sums))
     assert_same_rows(completed_weekly_totals(spark, data_dir), expected)
@@ -131,10 +133,26 @@ def test_past_outbreaks_do_not_blunt_the_alarm(spark, tmp_path):
     assert weeks.dispersion.median() == pytest.approx(2, rel=0.2)
 
 
-def test_thresholds_are_finite_for_any_region(spark, data_dir):
+def test_every_region_gets_finite_thresholds_or_a_reason(spark, data_dir):
     weeks = excess.outbreak_thresholds(spark, data_dir).toPandas()
-    assert len(weeks) and np.isfinite(weeks.threshold).all() and (weeks.threshold > weeks.expected).all()
-    assert set(weeks.groupby(["publisher_id", "reg_nm"]).size()) == {53}
+    regions = {key[:2] for key in standing_deaths(read_rows(data_dir, "region_counts")) if key[2] <= "2020"}
+    assert weeks.groupby(["publisher_id", "reg_nm"]).size().to_dict() == dict.fromkeys(regions, 53)
+    fitted = weeks[weeks.status.isin(["ok", "no_convergence"])]
+    assert len(fitted) and np.isfinite(fitted.threshold).all() and (fitted.threshold > fitted.expected).all()
+    assert weeks.drop(fitted.index).threshold.isna().all()
+
+
+@pytest.mark.parametrize(("iterations", "outcome"), [(50, "ok"), (1, "no_convergence")])
+def test_reasons_for_having_no_threshold(spark, tmp_path, monkeypatch, iterations, outcome):
+    monkeypatch.setattr("sheetpanel.models.baselines.MAX_ITERATIONS", iterations)
+    years = {"Old": range(2015, 2019), "New": range(2019, 2021), "Late": range(2017, 2020)}
+    figures = [(name, str(year), week) for name in years for year in years[name] for week in range(1, 53)]
+    messages = [
+        message(n, 50 + n % 7, reg_nm=name, year=year, week=week) for n, (name, year, week) in enumerate(figures)
+    ]
+    weeks = excess.outbreak_thresholds(spark, write_tables(tmp_path, region_counts=[*messages, message(-1, None)]))
+    expected = [("Old", "closed"), ("New", "short_history"), ("North", "short_history"), ("Late", outcome)]
+    assert_same_rows(weeks.select("reg_nm", "status").distinct(), expected)
 
 
 def test_forecasts_cover_the_regions_with_enough_history(spark, data_dir):
