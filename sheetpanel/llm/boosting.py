@@ -29,7 +29,8 @@ class Forest:
 
         def add_leaf(log_odds: Column, tree: Column) -> Column:
             def descend(node: Column, _: Column) -> Column:
-                return 2 * node + 1 + (features[tree["features"][node]] > tree["cuts"][node]).cast("int")
+                value = F.least(features[tree["features"][node]], F.lit(LEVELS - 1))
+                return 2 * node + 1 + (value > tree["cuts"][node]).cast("int")
 
             leaf = F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend) - (2**self.depth - 1)
             return log_odds + tree["leaves"][leaf]

@@ -23,7 +23,7 @@ class Generator(NamedTuple):
 CUES = {
     "email": "mail|write to|contact|reach|courriel|correo",
     "ip": r"\bip|address|host|server|client|login|connect",
-    "card": "card|visa|amex|payment|karte|carte|tarjeta",
+    "card": "card|visa|amex|pay|paid|karte|carte|tarjeta",
     "phone": r"phone|\btel|\btél|call|mobil|móvil|fax|dial|handy",
     "national_id": "ssn|social security|taxpayer|tax id",
     "iban": "iban|account|bank|transfer|konto|compte|cuenta",
@@ -119,7 +119,7 @@ def span_features(kind: Column, value: Column, before: Column, after: Column) ->
             r"\b(?i:com|org|net|edu|gov|info|io|de|fr|es|uk)$",
         )
     ]
-    checks = [(F.length(value) <= 42) & check(value) for check in (passes_luhn, passes_mod97)]
+    checks = [(kind == KINDS.index(name)) & check(value) for name, check in (("card", passes_luhn), ("iban", passes_mod97))]
     context = [
         cue,
         before.rlike(rf"(?:{IMPERSONAL_CUES})\W*+(?:\w++\W*+)?$"),
