@@ -1,9 +1,12 @@
-"""What the edit join computes for one line or one pair of lines.
+"""What the edit join computes for one line, one pair of lines, or one tile of a crowd of lines.
 
 Keys and sketches are taken from `letters`, a line's code points cut down to one byte each. That can
 only bring two lines closer, so every filter here lets all true pairs through.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
@@ -12,6 +15,10 @@ from sheetpanel.llm.texts import MIXER, window_hashes
 # Segment widths are rounded down to this many significant bits, so that lines of about one length share an index.
 _WIDTH_BITS = 3
 
+# In a crowd, nearly every pair is ruled out within this many code points of its first difference.
+_LOOKAHEAD = 12
+_PAIRS_AT_ONCE = 1 << 14
+
 
 def letters(line: bytes) -> bytes:
     """The low byte of each code point of a UTF-8 line."""
@@ -49,28 +56,63 @@ def pair_sketch(line: bytes) -> int:
 
 
 def is_within(one: bytes, other: bytes, edits: int) -> bool:
-    """Whether at most `edits` (up to 31) insertions, deletions and replacements of code points join two UTF-8 lines.
-
-    Hyyrö's bit-vector algorithm (2003) on the band of 2 * `edits` + 1 diagonals. Bit t stands for the
-    row that is t - `edits` below the main diagonal, and the vectors hold the differences between rows.
-    """
+    """Whether at most `edits` (up to 30) insertions, deletions and replacements of code points join two UTF-8 lines."""
     short, long = sorted(map(_code_points, (one, other)), key=len)
     extra = len(long) - len(short)
     if extra > edits:
         return False
-    short, long = _without_common_ends(short, long)
-    padded = np.concatenate([np.full(edits, -1), long, np.full(edits, -1)])
-    matches = sum((padded[bit : bit + len(short)] == short) << bit for bit in range(2 * edits + 1))
+    for _ in ("start", "end"):
+        common = _common_start(short, long)
+        short, long = short[common:][::-1], long[common:][::-1]
+    matches = _matches(short, np.concatenate([np.full(edits, -1), long, np.full(edits, -1)]), edits)
+    return all(distance <= edits for distance in _least_distances(matches.tolist(), extra, edits))
+
+
+def with_earlier_neighbour(lines: list[bytes], sketches: np.ndarray, is_sought: np.ndarray, edits: int) -> set[int]:
+    """The indexes of the sought lines that are within `edits` of a line before them in the list."""
+    points = [_code_points(line) for line in lines]
+    lengths = np.array([len(line) for line in points], np.int32)
+    may_resemble = np.tril(abs(lengths[:, None] - lengths) <= edits, -1) & is_sought[:, None]
+    later, earlier = np.nonzero(may_resemble & (np.bitwise_count((sketches[:, None] ^ sketches).view(np.uint64)) <= 4 * edits))
+    common = _common_starts(lines, points, later, earlier)
+    joined, starts = np.concatenate(points), lengths.cumsum() - lengths
+
+    def window(indexes: np.ndarray, skipped: np.ndarray, places: np.ndarray) -> np.ndarray:
+        at = skipped + places[:, None]
+        return np.where((places[:, None] >= 0) & (at < lengths[indexes]), joined.take(starts[indexes] + at, mode="clip"), -1)
+
+    found = set()
+    for first in range(0, len(later), _PAIRS_AT_ONCE):
+        own, other, skipped = (values[first : first + _PAIRS_AT_ONCE] for values in (later, earlier, common))
+        short, long = np.where(lengths[own] <= lengths[other], [own, other], [other, own])
+        ahead = window(short, skipped, np.arange(_LOOKAHEAD)), window(long, skipped, np.arange(-edits, _LOOKAHEAD + edits))
+        *_, least = _least_distances(_matches(*ahead, edits), lengths[long] - lengths[short], edits)
+        for one, another in zip(own[least <= edits].tolist(), other[least <= edits].tolist()):
+            if one not in found and is_within(lines[one], lines[another], edits):
+                found.add(one)
+    return found
+
+
+def _matches(short: np.ndarray, padded_long: np.ndarray, edits: int) -> np.ndarray:
+    """For each code point of the shorter line, one bit for each equal one in the band of the longer."""
+    return sum((padded_long[bit : bit + len(short)] == short) << bit for bit in range(2 * edits + 1))
+
+
+def _least_distances(matches: Iterable, extra: int | np.ndarray, edits: int) -> Iterator:
+    """After each code point, the least that the distance can come to; for one pair, or for an array of pairs.
+
+    Hyyrö's bit-vector algorithm (2003) on the band of 2 * `edits` + 1 diagonals. Bit t stands for the
+    row that is t - `edits` below the main diagonal, and the vectors hold the differences between rows.
+    The distance is read off the diagonal on which both lines end, the longer having `extra` code points.
+    """
     band, falls = (2 << 2 * edits) - 1, (1 << edits) - 1
     rises, distance = band ^ falls, extra
-    for match in matches.tolist():
+    for match in matches:
         level = ((((match & rises) + rises) ^ rises) | match | falls) & band
-        distance += ~level >> (edits + extra) & 1
-        if distance > edits:
-            return False
+        distance = distance + (~level >> (edits + extra) & 1)
+        yield distance
         rises_across = falls | ~(level | rises)
         rises, falls = (level & rises | ~(level >> 1 | rises_across)) & band, level >> 1 & rises_across
-    return True
 
 
 def _substrings(length: int, edits: int) -> list[tuple[slice, int]]:
@@ -106,8 +148,15 @@ def _code_points(line: bytes) -> np.ndarray:
     return np.frombuffer(line.decode(errors="replace").encode("utf-32-le"), "<i4")
 
 
-def _without_common_ends(short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    for _ in ("start", "end"):
-        common = np.append(short != long[: len(short)], True).argmax()
-        short, long = short[common:][::-1], long[common:][::-1]
-    return short, long
+def _common_start(one: np.ndarray, other: np.ndarray) -> int:
+    return np.append(one[: len(other)] != other[: len(one)], True).argmax()
+
+
+def _common_starts(lines: list[bytes], points: list[np.ndarray], ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """`_common_start` of many pairs: the least among the neighbours that lie between the two in sorted order."""
+    order = sorted(range(len(lines)), key=lines.__getitem__)
+    places = np.arange(len(order))
+    steps = np.array([0, *(_common_start(points[one], points[other]) for one, other in pairwise(order))], np.int32)
+    between = np.minimum.accumulate(np.where(places > places[:, None], steps, steps.max()), axis=1)
+    ranks = np.argsort(order)
+    return between[np.minimum(ranks[ones], ranks[others]), np.maximum(ranks[ones], ranks[others])]

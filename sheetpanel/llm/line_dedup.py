@@ -6,12 +6,15 @@ indexed by their number and by the length of their line, and each line probes th
 its own length. Only hashes are shuffled until two lines have met; then their texts are fetched.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from sheetpanel.llm.corpus import having_ids
-from sheetpanel.llm.edit_distance import LineKeys, is_within, letters, pair_sketch
+from sheetpanel.llm.edit_distance import LineKeys, is_within, letters, pair_sketch, with_earlier_neighbour
 from sheetpanel.llm.expressions import let, once
 from sheetpanel.llm.texts import WORD, per_text
 from sheetpanel.operators.groups import join_nulls_equal, with_group_aggregates
@@ -25,6 +28,13 @@ _DOC = ["doc_id", "version"]
 _LINE = [*_DOC, "line_no"]
 _LAST_ID = (1 << 63) - 1
 
+# More lines than this in one cell of the index are a crowd, whose pairs never become rows.
+CROWD = 16
+
+# A crowd is dealt into parts of about this many lines, long ones counting once per so many code points.
+PART_LINES = 1024
+_POINTS_PER_LINE = 1024
+
 
 def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
     """Remove from each `text` the lines that an earlier line, by `doc_id` and place, equals or resembles.
@@ -50,8 +60,8 @@ def strip_duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_lengt
 
 def _rewritten(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
     """Each `row` as it was, beside its new `text` and the numbers of its removed lines."""
-    if not 0 <= edits < min(min_length, 32):
-        raise ValueError("max_edits must be from 0 to 31, and less than min_length.")
+    if not 0 <= edits < min(min_length, 31):
+        raise ValueError("max_edits must be from 0 to 30, and less than min_length.")
     identity = F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), F.hash("text").alias("version")
     removed = _removed_lines(docs.select(*identity, "text"), edits, min_length)
     rows = docs.select(*identity, F.struct("*").alias("row")).join(removed.hint("shuffle_hash"), _DOC, "left")
@@ -123,16 +133,40 @@ def _similar_lines(met: DataFrame, texts: DataFrame, edits: int, store: Store) -
 
     Each is first tried against the earliest holder of its keys, which settles a crowd of variants of
     one line in a pair each. The rest try all other earlier holders. For that, the holders of a key
-    are split again by their class keys, so lines that merely share a passage do not meet.
+    are split into cells by their class keys, so lines that merely share a passage do not meet.
     """
     entries = met.join(texts.drop("line"), _LINE).withColumn("own", F.struct(*_LINE, "length", "sketch"))
     entries = store(with_group_aggregates(entries, ["key"], earlier=F.min("own")).where("own != earlier"))
-    settled = store(_verified(entries, texts, edits))
-    crowded = entries.where(F.col("holders") > 2).select(*_LINE, "own", "key", "classes")
-    cell = "key", F.explode("classes").alias("class")
-    seekers = crowded.join(settled, _LINE, "left_anti").select("own", *cell)
-    holders = crowded.select(F.col("own").alias("earlier"), *cell)
-    return settled.union(_verified(seekers.join(holders, ["key", "class"]), texts, edits))
+    settled = store(_verified(entries, texts, edits).distinct())
+
+    marked = entries.where(F.col("holders") > 2).join(settled.withColumn("settled", F.lit(True)), _LINE, "left")
+    in_cells = marked.select("own", F.isnull("settled").alias("is_sought"), "key", F.explode("classes").alias("class"))
+    in_cells = in_cells.select("own", "is_sought", F.xxhash64("key", "class").alias("cell"))
+    parts = F.ceil(F.sum(F.ceil(F.col("own.length") / _POINTS_PER_LINE)) / PART_LINES).alias("parts")
+    cells = in_cells.groupBy("cell").agg(F.count("*").alias("lines"), parts).where(F.col("lines") > 1)
+    in_cells = store(join_nulls_equal(in_cells, cells, ["cell"]))
+
+    few = in_cells.where(F.col("lines") <= CROWD)
+    pairs = few.where("is_sought").join(few.select("cell", F.col("own").alias("earlier")), "cell")
+    in_crowds = _verified_in_tiles(in_cells.where(F.col("lines") > CROWD), texts, edits)
+    return settled.union(_verified(pairs, texts, edits)).union(in_crowds)
+
+
+def _verified_in_tiles(crowds: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """The sought lines that are within `edits` of an earlier line of their cell. Any two of its parts make a tile."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (pa.RecordBatch.from_struct_array(row.values) for batch in batches for row in batch["tile"]):
+            filters = tile["sketch"].to_numpy(), tile["is_sought"].to_numpy(zero_copy_only=False)
+            if found := with_earlier_neighbour(tile["line"].cast(pa.binary()).to_pylist(), *filters, edits):
+                yield tile.select(_LINE).take(list(found))
+
+    lines = crowds.select("own.*", "is_sought", "cell", "parts").join(texts.select(*_LINE, "line"), _LINE)
+    own_part = F.pmod(F.xxhash64(*_LINE), "parts")
+    dealt = lines.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = dealt.groupBy("cell", F.least(own_part, "part"), F.greatest(own_part, "part"))
+    in_order = F.sort_array(F.collect_list(F.struct(*_LINE, "sketch", "is_sought", "line"))).alias("tile")
+    return tiles.agg(in_order).select("tile").mapInArrow(search, texts.select(*_LINE).schema)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
