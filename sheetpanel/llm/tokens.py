@@ -1,76 +1,99 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library."""
 
+import codecs
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# The library keeps several objects per token, so it is given only this many texts at a time.
-_TEXTS_PER_CALL = 256
+from sheetpanel.llm.texts import each
+
+# Texts are cut this many at a time, so that the working arrays stay small.
+_TEXTS_AT_ONCE = 128
+
+# A byte-level tokenizer splits such a run of Latin or Cyrillic letters no further.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſА-я]*")
+
+# Its vocabulary spells visible Latin-1 bytes as themselves, and the others as the characters from U+0100 on.
+_INVISIBLE = sorted(set(range(256)).difference(map(ord, ByteLevel.alphabet())))
+_SPELLING = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     """The ids of each UTF-8 text, exactly as `tokenizer.encode(text, add_special_tokens=False)` gives them.
 
     Byte-level tokenizers encode each word on its own. For them the texts are cut into words, and
-    each distinct word of the batch is encoded only once, which is about four times faster.
+    each distinct word of the batch is encoded only once, which is about five times faster.
     """
-    sizes = pc.binary_length(texts).to_numpy()
-    words_of = _words if _encodes_words_alone(tokenizer) else _whole_texts
-    words, first_words = words_of(texts, np.concatenate([[0], np.cumsum(sizes)]))
-    words = pc.dictionary_encode(words)
-    ids = _encode_each(tokenizer, words.dictionary.cast(pa.string()))
-    for first, last in zip(first_words, first_words[1:]):
-        yield ids.take(words.indices[first:last]).flatten().to_numpy()
-
-
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    id_lists = [pa.array([], pa.list_(pa.uint32()))]
-    for start in range(0, len(texts), _TEXTS_PER_CALL):
-        some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        id_lists.append(pa.array([encoding.ids for encoding in encodings], id_lists[0].type))
-    return pa.concat_arrays(id_lists)
-
-
-def _whole_texts(texts: pa.Array, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    return texts, np.arange(len(bounds))
-
-
-def _words(texts: pa.Array, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts, each with the white space before it, and the index of each text's first word."""
-    joined = b"".join(texts.to_pylist())
-    is_cut = _word_ends(np.frombuffer(joined, np.uint8))
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
-    return words, np.searchsorted(cuts, bounds)
+    if not _encodes_words_alone(tokenizer):
+        return (np.array(_text_ids(tokenizer, text), np.uint32) for text in each(texts))
+    words, first_words = _coded_words(texts)
+    ids = pa.array(_word_ids(tokenizer, words.dictionary), pa.list_(pa.uint32()), size=len(words.dictionary))
+    return (ids.take(words.indices[first:last]).flatten().to_numpy() for first, last in pairwise(first_words))
+
+
+def _text_ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    return tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> Iterator[list[int]]:
+    """Plain words go straight to the tokenizer's model, which spares two thirds of the cost of a call."""
+    merge = tokenizer.model.tokenize
+    for word in words.to_numpy(zero_copy_only=False):
+        if _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
+            yield [token.id for token in merge(codecs.charmap_decode(word, "strict", _SPELLING)[0])]
+        else:
+            yield _text_ids(tokenizer, word)
+
+
+def _coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of the texts, each with the white space before it, and the index at which each text's words begin."""
+    words, counts = [], [[0]]
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        some = texts[start : start + _TEXTS_AT_ONCE].to_pylist()
+        joined, bounds = b"".join(some), np.cumsum([0, *map(len, some)])
+        is_cut = _word_ends(np.frombuffer(joined, np.uint8))
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words.append(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, joined))]))
+        counts.append(np.diff(np.searchsorted(cuts, bounds)))
+    coded = pa.chunked_array(words, pa.binary()).dictionary_encode().combine_chunks()
+    return coded, np.concatenate(counts).cumsum()
 
 
 def _word_ends(text: np.ndarray) -> np.ndarray:
     """For each place before, between and after the bytes, whether no byte-level token can reach across it.
 
-    That holds between a visible character and a space or line break, and between an ASCII letter and
-    a digit or common punctuation mark. All two-byte characters from U+00C0 on count as visible.
+    That holds between a visible character and a space or line break, between a letter and a digit or
+    common punctuation mark, and after a lone line break. Only Latin-1 letters count as letters here,
+    but all two-byte characters from U+00C0 on count as visible.
     """
-    before, after = text[:-1], text[1:]
-    is_visible = (before > 0x20) & (before < 0x7F)
-    is_visible[1:] |= (text[:-2] >= 0xC3) & (text[:-2] <= 0xDF)
-    is_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    lead, before, after = np.roll(text, 1)[:-1], text[:-1], text[1:]
+    is_visible = (before > 0x20) & (before < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    is_letter = _is_ascii_letter(before) | (lead == 0xC3) & (before | 0x20 != 0xB7)
     is_end = np.zeros(len(text) + 1, bool)
     is_end[1:-1] = is_visible & ((after == ord(" ")) | (after == ord("\n"))) | is_letter & (after < ord("A"))
+    is_end[1:-1] |= (before == ord("\n")) & is_end[:-2] & _is_ascii_letter(after)
     return is_end
 
 
+def _is_ascii_letter(text: np.ndarray) -> np.ndarray:
+    return (text | 0x20) - np.uint8(ord("a")) < 26
+
+
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     if tokenizer.normalizer is not None or not isinstance(splitter, ByteLevel):
         return False
-    spans_words = (
-        token.rstrip or token.single_word or _word_ends(np.frombuffer(token.content.encode(), np.uint8)).any()
-        for token in tokenizer.get_added_tokens_decoder().values()
-    )
-    return splitter.use_regex and not splitter.add_prefix_space and not any(spans_words)
+    added = tokenizer.get_added_tokens_decoder().values()
+    return splitter.use_regex and not splitter.add_prefix_space and all(map(_stays_within_one_odd_word, added))
+
+
+def _stays_within_one_odd_word(token: AddedToken) -> bool:
+    """Whether a special token, such as `<|endoftext|>`, is still found when the words are encoded one by one."""
+    is_cut = _word_ends(np.frombuffer(token.content.encode(), np.uint8)).any()
+    return not (is_cut or token.rstrip or token.single_word or _PLAIN_WORD.fullmatch(token.content))
