@@ -15,13 +15,18 @@ from sheetpanel.crosscheck import duckdb_sql
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """What a job's SQL gives on the tables in a folder."""
+    return run_statement(duckdb_sql(name), data_dir)
+
+
+def run_statement(statement: str, data_dir: str) -> pa.Table:
+    """What any SQL gives on the tables in a folder."""
     with duckdb.connect() as connection:
         # DuckDB 2.0's cache of small chunks fails with an internal error on some of the larger joins.
         connection.execute("SET enable_caching_operators = false")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return pa.table(connection.sql(duckdb_sql(name)))
+        return pa.table(connection.sql(statement))
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
