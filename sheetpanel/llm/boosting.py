@@ -40,7 +40,12 @@ class Forest:
 
 
 def fit_forest(
-    features: np.ndarray, labels: np.ndarray, is_training: np.ndarray, rounds: int = 50, depth: int = 5, rate: float = 0.3
+    features: np.ndarray,
+    labels: np.ndarray,
+    is_training: np.ndarray,
+    rounds: int = 50,
+    depth: int = 5,
+    rate: float = 0.3,
 ) -> tuple[Forest, np.ndarray]:
     """Boost on the rows that are `is_training`. Returns the forest and its probability for every row."""
     features = np.minimum(features, LEVELS - 1)

@@ -27,6 +27,6 @@ def lacking_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _id_list(ids: DataFrame) -> DataFrame:
-    """The ids, stored and counted. If they are few they are broadcast, and no text has to be shuffled."""
+    """The ids, stored and counted. Few are broadcast, so no text is shuffled; with many, at least none is sorted."""
     ids = materialize_as_table(ids.toDF("doc_id"))
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.hint("shuffle_hash")

@@ -72,27 +72,35 @@ def with_earlier_neighbour(lines: list[bytes], sketches: np.ndarray, is_sought:
     """The indexes of the sought lines that are within `edits` of a line before them in the list."""
     points = [_code_points(line) for line in lines]
     lengths = np.array([len(line) for line in points], np.int32)
-    may_resemble = np.tril(abs(lengths[:, None] - lengths) <= edits, -1) & is_sought[:, None]
-    later, earlier = np.nonzero(may_resemble & (np.bitwise_count((sketches[:, None] ^ sketches).view(np.uint64)) <= 4 * edits))
-    common = _common_starts(lines, points, later, earlier)
-    joined, starts = np.concatenate(points), lengths.cumsum() - lengths
-
-    def window(indexes: np.ndarray, skipped: np.ndarray, places: np.ndarray) -> np.ndarray:
-        at = skipped + places[:, None]
-        return np.where((places[:, None] >= 0) & (at < lengths[indexes]), joined.take(starts[indexes] + at, mode="clip"), -1)
-
-    found = set()
+    may_resemble = abs(lengths[:, None] - lengths) <= edits
+    may_resemble &= np.bitwise_count((sketches[:, None] ^ sketches).view(np.uint64)) <= 4 * edits
+    later, earlier = np.nonzero(np.tril(may_resemble, -1) & is_sought[:, None])
+    pairs = np.stack([later, earlier, _common_starts(lines, points, later, earlier)])
+    joined, found = np.concatenate(points), set()
     for first in range(0, len(later), _PAIRS_AT_ONCE):
-        own, other, skipped = (values[first : first + _PAIRS_AT_ONCE] for values in (later, earlier, common))
-        short, long = np.where(lengths[own] <= lengths[other], [own, other], [other, own])
-        ahead = window(short, skipped, np.arange(_LOOKAHEAD)), window(long, skipped, np.arange(-edits, _LOOKAHEAD + edits))
-        *_, least = _least_distances(_matches(*ahead, edits), lengths[long] - lengths[short], edits)
-        for one, another in zip(own[least <= edits].tolist(), other[least <= edits].tolist()):
-            if one not in found and is_within(lines[one], lines[another], edits):
+        some = pairs[:, first : first + _PAIRS_AT_ONCE]
+        for one, other, _ in some.T[_distance_soon_after(joined, lengths, *some, edits) <= edits].tolist():
+            if one not in found and is_within(lines[one], lines[other], edits):
                 found.add(one)
     return found
 
 
+def _distance_soon_after(
+    joined: np.ndarray, lengths: np.ndarray, ones: np.ndarray, others: np.ndarray, common: np.ndarray, edits: int
+) -> np.ndarray:
+    """A lower bound on the distance of pairs of `joined` lines, from the code points after their `common` start."""
+    starts = lengths.cumsum() - lengths
+
+    def window(lines: np.ndarray, margin: int) -> np.ndarray:
+        at = common + np.arange(-margin, _LOOKAHEAD + margin)[:, None]
+        return np.where((at >= common) & (at < lengths[lines]), joined.take(starts[lines] + at, mode="clip"), -1)
+
+    short, long = np.where(lengths[ones] <= lengths[others], [ones, others], [others, ones])
+    matches = _matches(window(short, 0), window(long, edits), edits)
+    *_, least = _least_distances(matches, lengths[long] - lengths[short], edits)
+    return least
+
+
 def _matches(short: np.ndarray, padded_long: np.ndarray, edits: int) -> np.ndarray:
     """For each code point of the shorter line, one bit for each equal one in the band of the longer."""
     return sum((padded_long[bit : bit + len(short)] == short) << bit for bit in range(2 * edits + 1))

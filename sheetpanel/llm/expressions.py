@@ -18,11 +18,11 @@ def once(value: Column) -> Column:
 
 
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sums or maxima of an array of numbers from 0 up, in log2(n) passes that each look twice as far back."""
+    """The running sums or maxima of numbers that are not negative, in passes that each look twice as far back."""
 
     def take_in_earlier(so_far: Column, step: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(so_far, lambda own, index: combine(own, F.coalesce(F.get(so_far, index - distance), F.lit(0))))
+        return F.transform(so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - distance), F.lit(0))))
 
     def scan(terms: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(terms))) - 1), terms, take_in_earlier)

@@ -7,6 +7,7 @@ its own length. Only hashes are shuffled until two lines have met; then their te
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -181,7 +182,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     places = pairs.where(may_resemble).select(*(side[name] for side in (own, earlier) for name in _LINE))
     texts = texts.select(*_LINE, "line")
     both = places.toDF(*_LINE, *other).distinct().join(texts, _LINE).join(texts.toDF(*other, "other_line"), other)
-    resembles = per_text(lambda one, another: is_within(one, another, edits), "boolean", F.col("line"), F.col("other_line"))
+    resembles = per_text(partial(is_within, edits=edits), "boolean", F.col("line"), F.col("other_line"))
     return both.where(resembles).select(*_LINE)
 
 

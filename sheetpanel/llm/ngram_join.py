@@ -47,8 +47,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     limit = exact_threshold(threshold)
     with scratch_tables(docs.sparkSession) as store:
         members, sets = _linkable_sets(docs, width, limit, store)
-        grouped = with_components(members, spanning_links(sets, limit, store))
-        return materialize_as_table(grouped.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_rows"))
+        grouped = with_components(members, spanning_links(sets, limit, store)).withColumnRenamed("size", "n_shingles")
+        return materialize_as_table(grouped.select("doc_id", "n_shingles", "component_id", "n_rows"))
 
 
 def jaccard_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -134,14 +134,15 @@ def _pairs_across_components(prefixes: DataFrame, store: Store) -> DataFrame:
     look for partners, and only under the sizes and reaches that suit them.
     """
     largest = F.max_by("component_id", F.struct("count", "component_id")).alias("largest")
-    parties = prefixes.groupBy("gram", "component_id").count().groupBy("gram").agg(largest, F.count("*").alias("parties"))
+    holders = prefixes.groupBy("gram", "component_id").count()
+    parties = holders.groupBy("gram").agg(largest, F.count("*").alias("parties"))
     contested = store(join_nulls_equal(prefixes, parties.where(F.col("parties") > 1), ["gram"]))
     cell = ["gram", "other_size", "other_reach"]
-    others = contested.select("gram", "size", "reach", "set_id", "component_id").toDF(*cell, "other_id", "other_component")
+    others = contested.select("gram", "size", "reach", "set_id", "component_id").toDF(*cell, "other_id", "other_party")
     outsiders = contested.where(F.col("component_id") != F.col("largest"))
     cells = outsiders.join(others.select(*cell).distinct(), "gram")
     pairs = cells.where(_within_reach(F.col("other_size"), F.col("other_reach"))).join(others, cell)
-    return pairs.where(F.col("component_id") != F.col("other_component")).select("set_id", "other_id")
+    return pairs.where(F.col("component_id") != F.col("other_party")).select("set_id", "other_id")
 
 
 def _is_enough(overlap: Column, threshold: Fraction) -> Column:

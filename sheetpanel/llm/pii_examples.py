@@ -28,7 +28,7 @@ _WORDS = (
 ).split()
 
 _CARDS = ["4### #### #### ####", "5###-####-####-####", "4###############", "37## ###### #####", "4###.####.####.####"]
-_IBANS = ["DE## #### #### #### #### ##", "FR#########################", "GB## ~~~~ #### #### #### ##", "NL##~~~~##########"]
+_IBANS = ["DE## #### #### #### #### ##", "FR" + "#" * 25, "GB## ~~~~ #### #### #### ##", "NL##~~~~##########"]
 _PHONES = [
     "(%##) %##-####", "%##-%##-####", "%##.%##.####", "%## %## ####", "1-8##-%##-####", "0%# #### ####",
     "0% ## ## ## ##", "0%.##.##.##.##", "0%## #######", "0%#/#######", "(0%##) ######", "00%# %# #######",
@@ -78,7 +78,12 @@ def _recipes() -> list[tuple]:
         ("iban", _IBANS, _with_iban_digits),
         ("secret", _KEYS, str),
     ]
-    doubtful = [("phone", _BARE_NUMBERS), ("national_id", ["%########", "%## ## ####"]), ("secret", _CODES), ("secret", _PASSWORDS)]
+    doubtful = [
+        ("phone", _BARE_NUMBERS),
+        ("national_id", ["%########", "%## ## ####"]),
+        ("secret", _CODES),
+        ("secret", _PASSWORDS),
+    ]
     return [
         *((kind, shapes, _LEADS[kind] + [""] * 4, finish) for kind, shapes, finish in evident),
         *((kind, shapes, _LEADS[kind], str) for kind, shapes in doubtful),

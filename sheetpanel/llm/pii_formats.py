@@ -38,14 +38,32 @@ IMPERSONAL_CUES = (
 )
 
 _DIGIT = "[0-9]"
+_OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _AT = r"(?: ?[\[({](?i:at)[\])}] ?| (?i:at) | @ |@)"
 _SPELT_DOT = r" ?[\[({](?i:dot)[\])}] ?| (?i:dot) "
-_OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+
+# The features of a candidate's format: how often each of these occurs in it, and which of those fit it.
+COUNTED = (_DIGIT, "[0-9]+", "[a-z]", "[A-Z]", " ", "-", r"\.", ":", "/")
+FORMATS = {
+    "trunk prefix": r"^\(?0",
+    "card network": "^[3-6]",
+    "country or area code": r"^\+|^\([0-9]+\)",
+    "North American number": r"^(?:1[ .-])?\(?[2-9][0-9]{2}\)?[ .-][0-9]{3}[ .-][0-9]{4}$",
+    "date, year first": r"^[0-9]{4}([./-])[01]?[0-9]\1[0-3]?[0-9](?: [0-9]{2})?$",
+    "date, year last": r"^[0-3]?[0-9]([./-])[0-3]?[0-9]\1(?:[0-9]{2}){1,2}(?: [0-9]{2})?$",
+    "thousands": r"^[1-9][0-9]{0,2}(?:[ .][0-9]{3})++$",
+    "hexadecimal": "^[0-9a-fA-F]++$",
+    "shortened IPv6": "::",
+    "known key prefix": r"^(?:AKIA|gh[pos]_|[sp]k[-_]|xox[bp]-|AIza|eyJ)",
+    "marked at": r"[\[({@]",
+    "spelt dot": _SPELT_DOT,
+    "common domain": r"\b(?i:com|org|net|edu|gov|info|io|de|fr|es|uk)$",
+}
 
 
 def digit_count(value: Column) -> Column:
     """How many of 0 to 9 there are."""
-    return F.length(_digits(value))
+    return F.length(F.regexp_replace(value, "[^0-9]", ""))
 
 
 def passes_luhn(value: Column) -> Column:
@@ -89,7 +107,11 @@ GENERATORS = (
     ),
     Generator("ip", ":", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}+(?![\w:])"),
     Generator("card", _DIGIT, r"(?<![\w.])[0-9]{4}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{1,4}|[0-9]{6}\1[0-9]{4,5})\b"),
-    Generator("phone", _DIGIT, r"(?<![\w.+/-])[+(]?[0-9]{1,12}+(?:(?:[ ./-]|\) ?| ?\()[0-9]{1,10}+){0,6}+(?<=[0-9]{2})\b"),
+    Generator(
+        "phone",
+        _DIGIT,
+        r"(?<![\w.+/-])(?=[0-9 ()./+-]{7})[+(]?[0-9]{1,12}+(?:(?:[ ./-]|\) ?| ?\()[0-9]{1,10}+){0,6}+\b",
+    ),
     Generator("national_id", _DIGIT, r"(?<![\w.-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])"),
     Generator("iban", _DIGIT, r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     Generator("secret", _DIGIT, r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+"),
@@ -101,34 +123,16 @@ def span_features(kind: Column, value: Column, before: Column, after: Column) ->
     """Small whole numbers that describe a candidate's format and its context. `kind` is an index into `KINDS`."""
     before, after = F.lower(before), F.lower(after)
     cue = F.coalesce(*(F.when(kind == number, before.rlike(cues)) for number, cues in enumerate(CUES.values())))
-    counts = [F.regexp_count(value, F.lit(pattern)) for pattern in (_DIGIT, "[0-9]+", "[a-z]", "[A-Z]", " ", "-", r"\.", ":", "/")]
-    formats = [
-        value.rlike(pattern)
-        for pattern in (
-            r"^\(?0",
-            "^[3-6]",
-            r"^\+|^\([0-9]+\)",
-            r"^(?:1[ .-])?\(?[2-9][0-9]{2}\)?[ .-][0-9]{3}[ .-][0-9]{4}$",
-            r"^(?:[0-9]{4}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:[0-9]{2}){1,2})(?: [0-9]{2})?$",
-            r"^[1-9][0-9]{0,2}(?:[ .][0-9]{3})++$",
-            "^[0-9a-fA-F]++$",
-            "::",
-            r"^(?:AKIA|gh[pos]_|[sp]k[-_]|xox[bp]-|AIza|eyJ)",
-            r"[\[({@]",
-            _SPELT_DOT,
-            r"\b(?i:com|org|net|edu|gov|info|io|de|fr|es|uk)$",
-        )
-    ]
-    checks = [(kind == KINDS.index(name)) & check(value) for name, check in (("card", passes_luhn), ("iban", passes_mod97))]
-    context = [
+    features = [
+        *(kind == number for number in range(len(KINDS))),
+        F.length(value),
+        *(F.regexp_count(value, F.lit(pattern)) for pattern in COUNTED),
+        *(value.rlike(pattern) for pattern in FORMATS.values()),
+        (kind == KINDS.index("card")) & passes_luhn(value),
+        (kind == KINDS.index("iban")) & passes_mod97(value),
         cue,
         before.rlike(rf"(?:{IMPERSONAL_CUES})\W*+(?:\w++\W*+)?$"),
         before.rlike(r"""[=:] ?["']?$"""),
         after.rlike(r"^ ?(?:%|€|km|kg|ms|bytes|people|euros?|dollars)(?![a-z])"),
     ]
-    features = [*(kind == number for number in range(len(KINDS))), F.length(value), *counts, *formats, *checks, *context]
     return F.array(*(feature.cast("int") for feature in features))
-
-
-def _digits(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9]", "")

@@ -1,6 +1,7 @@
 """The corpus jobs with their production settings. Each takes a session and the folder of input tables."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from sheetpanel.llm.corpus import having_ids, read_documents
 from sheetpanel.llm.licenses import scan_licenses
 from sheetpanel.llm.line_dedup import dedup_lines
+from sheetpanel.llm.minhash import near_duplicate_classes
 from sheetpanel.llm.mixing import cyclic_weights, plan_mix
 from sheetpanel.llm.ngram_join import jaccard_components
 from sheetpanel.llm.packing import pack_documents
@@ -30,6 +32,11 @@ FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints meet and that have four fifths of their five-word shingles in common."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by having nine tenths of their three-word shingles in common."""
     return jaccard_components(read_documents(spark, data_dir), width=3, threshold=0.9).drop("n_rows")
@@ -40,7 +47,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = rule_table(spark, [*((*rule, SITE_PRIORITY) for rule in SITE_RULES), *unwanted_host_rules()])
     judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
     site_rule = F.when(F.col("priority") == SITE_PRIORITY, F.col("pattern")).alias("rule")
-    return judged.select("page_id", "host", "path", site_rule, "verdict", "pattern")
+    return judged.select("page_id", "host", "path", site_rule, "verdict")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -104,5 +111,10 @@ def vocabulary_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def duckdb_sql(job: str) -> str:
+    """DuckDB SQL that states the result of `near_duplicate_groups` or `url_verdicts`, to check it on small data."""
+    return files(__package__).joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0

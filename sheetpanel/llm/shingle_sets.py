@@ -57,7 +57,8 @@ def fetch_sets(docs: DataFrame, set_ids: DataFrame, width: int) -> DataFrame:
     def cut(shingles: np.ndarray) -> list[np.ndarray]:
         return np.split(shingles, np.searchsorted(shingles, PIVOTS))
 
-    sets = describe_sets(having_ids(docs.select("doc_id", "text"), set_ids), width, cut, "segments array<array<bigint>>")
+    listed = having_ids(docs.select("doc_id", "text"), set_ids)
+    sets = describe_sets(listed, width, cut, "segments array<array<bigint>>")
     largest = F.max(F.struct("size", "digest", "segments")).alias("set")
     return sets.groupBy(F.col("doc_id").alias("set_id")).agg(largest).select("set_id", "set.size", "set.segments")
 
@@ -70,8 +71,8 @@ def verify_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     """
     segments = sets.select("set_id", "size", F.posexplode("segments").alias("fragment", "segment"))
     others = segments.toDF("other_id", "other_size", "fragment", "other_segment")
-    pairs = pairs.select(F.greatest("set_id", "other_id").alias("set_id"), F.least("set_id", "other_id").alias("other_id"))
-    paired = pairs.distinct().join(segments, "set_id").join(others, ["other_id", "fragment"])
+    ends = F.greatest("set_id", "other_id").alias("set_id"), F.least("set_id", "other_id").alias("other_id")
+    paired = pairs.select(*ends).distinct().join(segments, "set_id").join(others, ["other_id", "fragment"])
     partial_overlap = F.size(F.array_intersect("segment", "other_segment"))
     summed = paired.groupBy("set_id", "other_id", "size", "other_size").agg(F.sum(partial_overlap).alias("overlap"))
     overlap, union = F.col("overlap"), F.col("size") + F.col("other_size") - F.col("overlap")

@@ -78,8 +78,9 @@ def all_links(sets: dict[int, frozenset], threshold: str) -> dict[tuple[int, int
     links = {}
     for small, large in combinations(sorted(sets), 2):
         overlap = len(sets[small] & sets[large])
-        if overlap and (similarity := Fraction(overlap, len(sets[small]) + len(sets[large]) - overlap)) >= Fraction(threshold):
-            links[large, small] = float(similarity)
+        union = len(sets[small]) + len(sets[large]) - overlap
+        if overlap and overlap >= Fraction(threshold) * union:
+            links[large, small] = overlap / union
     return links
 
 

@@ -52,9 +52,14 @@ def test_a_tile_finds_what_all_pairs_do(edits, length):
     original = "".join(random.choices(ALPHABET, k=length))
     lines = [misspelt(random, original, random.randint(edits // 2, edits + 3)) for _ in range(80)]
     is_sought = np.arange(80) % 7 > 0
-    expected = {n for n, line in enumerate(lines) if is_sought[n] and any(edit_distance(line, other) <= edits for other in lines[:n])}
+    expected = {
+        n
+        for n, line in enumerate(lines)
+        if is_sought[n] and any(edit_distance(line, other) <= edits for other in lines[:n])
+    }
     lines = [line.encode() for line in lines]
-    assert with_earlier_neighbour(lines, np.array([pair_sketch(letters(line)) for line in lines]), is_sought, edits) == expected
+    sketches = np.array([pair_sketch(letters(line)) for line in lines])
+    assert with_earlier_neighbour(lines, sketches, is_sought, edits) == expected
 
 
 @pytest.mark.parametrize(("edits", "min_length", "crowd"), [(3, 32, 1000), (3, 32, 1), (1, 4, 5)])
