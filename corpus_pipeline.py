@@ -14,7 +14,7 @@ from sheetpanel.llm.ngram_join import drop_near_duplicates
 from sheetpanel.llm.packing import pack_documents
 from sheetpanel.llm.quality_rules import keep_quality
 from sheetpanel.llm.queries import MIX, SEQUENCES, trusted_documents, vocabulary_file
-from sheetpanel.session import materialize_as_table
+from sheetpanel.session import materialize_as_table, scratch_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +54,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, each reading the Parquet that the one before it wrote."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with scratch_tables(spark) as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize_as_table(last(spark, docs, sf_dir))
