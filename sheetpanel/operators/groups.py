@@ -33,7 +33,12 @@ def lookup_side(table: DataFrame) -> DataFrame:
     Adaptive execution would find the same, but only after it has shuffled the large side of the join.
     """
     table = materialize(table)
-    return F.broadcast(table) if _size(table).bytes <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to be sent to every executor. This reads it."""
+    return _size(table).bytes <= MAX_BROADCAST_BYTES
 
 
 def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:

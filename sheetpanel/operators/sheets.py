@@ -15,8 +15,9 @@ from sheetpanel.functions.numbers import lenient_int
 from sheetpanel.functions.text import has_text
 from sheetpanel.keys import SHEET
 from sheetpanel.operators.columns import derive_once
-from sheetpanel.operators.groups import lookup_side
+from sheetpanel.operators.groups import fits_broadcast
 from sheetpanel.operators.layouts import block_label, block_row_numbers, in_block, resolve_layouts
+from sheetpanel.session import materialize
 
 # Tells from a row number and a layout whether the cells of that row are needed.
 CellRule = Callable[[Column, Column], Column]
@@ -103,12 +104,7 @@ def labelled_rows(sheets: DataFrame) -> DataFrame:
 
 
 def requested_entries(resolved: DataFrame, sheet_rows: DataFrame, needs_cells: CellRule | None) -> DataFrame:
-    """What goes into the grids: each row of a requested sheet as an `entry`, which is null outside the ranges.
-
-    Few ranges are broadcast, so that nothing else reaches the shuffle. Many are joined by that shuffle.
-    """
-    layout = F.struct("header_row", "first_row", "last_row")
-    ranges = lookup_side(resolved.groupBy(*SHEET).agg(F.collect_set(layout).alias("layouts")))
+    """What goes into the grids: each row of a requested sheet as an `entry`, which is null outside the ranges."""
 
     def is_wanted(rule: CellRule) -> Column:
         return F.exists("layouts", lambda layout: rule(F.col("row_no"), layout))
@@ -116,7 +112,20 @@ def requested_entries(resolved: DataFrame, sheet_rows: DataFrame, needs_cells: C
     stored = F.col("cells")
     cells = F.when(is_wanted(needs_cells), stored).otherwise(_no_cells()) if needs_cells else _no_cells()
     entry = _entry(F.col("row_no"), first_text_column(stored), last_text_column(stored), cells)
-    return sheet_rows.join(ranges, SHEET).select(*SHEET, F.when(is_wanted(all_cells), entry).alias("entry"))
+    return _with_ranges(sheet_rows, resolved).select(*SHEET, F.when(is_wanted(all_cells), entry).alias("entry"))
+
+
+def _with_ranges(sheet_rows: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The rows of the requested sheets with the `layouts` that are asked of them, if possible before any shuffle.
+
+    If the sheets are too many to broadcast, each takes the layouts of all sheets of its name. Only if
+    the names are too many as well does the join shuffle, and the grids then reuse that shuffle.
+    """
+    layouts = F.collect_set(F.struct("header_row", "first_row", "last_row")).alias("layouts")
+    for keys in (SHEET, ["sheet"]):
+        if fits_broadcast(ranges := materialize(resolved.groupBy(*keys).agg(layouts))):
+            return sheet_rows.join(F.broadcast(ranges), keys)
+    return sheet_rows.join(resolved.groupBy(*SHEET).agg(layouts), SHEET)
 
 
 def _grids(resolved: DataFrame, sheet_rows: DataFrame, needs_cells: CellRule | None) -> DataFrame:

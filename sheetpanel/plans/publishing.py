@@ -23,7 +23,7 @@ from sheetpanel.session import materialize, materialize_as_table, side_by_side
 from sheetpanel.sources.fetch import Fetcher
 from sheetpanel.sources.landing import land_workbooks
 from sheetpanel.sources.manifest import build_manifest, weekly_releases
-from sheetpanel.sources.tables import fingerprint, spread
+from sheetpanel.sources.tables import fingerprint
 from sheetpanel.sources.warehouse import Warehouse
 from sheetpanel.sources.workbooks import decode_workbooks, ranges_per_file, readable_rows, unreadable_files
 
@@ -84,7 +84,7 @@ class WorkbookBuild:
         requests = manifest.drop("is_current")
         wanted = ranges_per_file(resolve_layouts(requests, self.layouts), "url")
         landing = land_workbooks(wanted, self.fetcher, self.warehouse)
-        decoded = materialize(decode_workbooks(spread(landing.files, ["url"]).withColumnRenamed("url", "source_id")))
+        decoded = materialize(decode_workbooks(landing.files.withColumnRenamed("url", "source_id")))
         requests = requests.withColumnRenamed("url", "source_id")
         blocks = materialize(cut_blocks(requests, readable_rows(decoded), self.layouts))
         return blocks, _trace_to_files(skipped_blocks(blocks), landing.outcomes, unreadable_files(decoded))
@@ -104,7 +104,7 @@ class WorkbookBuild:
         while finished_years or not untried.isEmpty():
             latest = untried.groupBy("publisher_id").agg(F.max("release_week").alias("release_week"))
             blocks, skipped = self.cut(append_tables(untried.join(latest, release, "semi"), *finished_years))
-            flawed = blocks.where(F.col("status") != OK).select(*release)
+            flawed = blocks.where(F.col("status") != OK).select(*release).dropna()
             usable.append(blocks.join(flawed, release, "anti"))
             reports.append(skipped)
             untried = materialize_as_table(untried.join(flawed, "publisher_id", "semi").join(latest, release, "anti"))

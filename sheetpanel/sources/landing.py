@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sheetpanel.session import materialize
 from sheetpanel.sources.fetch import Fetcher
+from sheetpanel.sources.tables import spread
 from sheetpanel.sources.warehouse import Warehouse
 from sheetpanel.sources.workbooks import RANGES_TYPE
 
@@ -40,9 +41,9 @@ def land_workbooks(wanted: DataFrame, fetcher: Fetcher, warehouse: Warehouse) ->
     if warehouse.edition(LANDING_TABLE):
         earlier = _landed(warehouse.load(LANDING_TABLE)).drop("ranges")
         pending = served.join(earlier, VERSION, "left_anti")
-        parts.append(earlier.join(served.select(*VERSION, "ranges"), VERSION))
+        parts.append(spread(earlier, VERSION).join(served.select(*VERSION, "ranges"), VERSION))
     for wave in fetcher.waves(pending):
-        parts.append(warehouse.append(LANDING_TABLE, _describe(wave), partition_by="status"))
+        parts.append(spread(warehouse.append(LANDING_TABLE, _describe(wave), partition_by="status"), VERSION))
 
     current = reduce(DataFrame.unionByName, parts)
     described = current.select("url", "status", "size_bytes", "sha256", "error")

@@ -37,7 +37,7 @@ def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
     reuse this shuffle. A large input keeps its splits, and those steps aggregate before they shuffle.
     """
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
-    return scan.repartition(tasks, *keys) if 2 * scan.rdd.getNumPartitions() <= tasks else scan
+    return scan.repartition(tasks, *keys) if 0 < 2 * scan.rdd.getNumPartitions() <= tasks else scan
 
 
 def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:

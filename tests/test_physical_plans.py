@@ -5,6 +5,10 @@ import re
 import pytest
 
 from sheetpanel.cli import jobs
+from sheetpanel.sources.fetch import ArchiveFetcher
+from sheetpanel.sources.landing import land_workbooks
+from sheetpanel.sources.tables import read_table
+from tests.compare import assert_matches_sql
 
 # The most shuffles that each job's result may take, those of small sides included.
 SHUFFLES = {
@@ -55,8 +59,23 @@ def test_only_layouts_and_measured_ranges_are_broadcast_to_the_sheets(plan_of):
 
 
 def test_sheet_rows_are_shuffled_once_even_if_the_ranges_are_too_many_to_broadcast(plan_of, as_if_large):
-    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of("label_blocks"), re.MULTILINE)
-    assert len([columns for columns in shuffled if re.search("cells|entry|buf|grid", columns)]) == 1
+    plan = plan_of("label_blocks")
+    key = re.search(r"Output .*(source_id#\d+L).*cells#", plan)[1]
+    assert len(re.findall(rf"\) Exchange\nInput .*{key}", plan)) == 1
+
+
+def test_too_many_sheets_are_still_narrowed_by_their_names(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("sheetpanel.operators.groups.MAX_BROADCAST_BYTES", 4000)
+    assert re.search(r"BroadcastExchange\nInput \[2\]: \[sheet#\d+, layouts#", plan_of("label_blocks"))
+    assert_matches_sql(jobs()["extract_blocks"](spark, sample_dir), "extract_blocks", sample_dir)
+
+
+def test_only_workbooks_of_earlier_runs_are_shuffled_to_the_decoder(spark, sample_dir, warehouse, as_if_large, capsys):
+    workbooks = read_table(spark, sample_dir, "workbooks")
+    for shuffles_of_bytes in (0, 1):
+        landing = land_workbooks(workbooks.select("url").distinct(), ArchiveFetcher(workbooks), warehouse)
+        landing.files.explain("formatted")
+        assert len(re.findall(r"Exchange\nInput .*content", capsys.readouterr().out)) == shuffles_of_bytes
 
 
 def test_standing_figures_are_pruned_at_the_scan_and_never_sorted(plan_of):
