@@ -1,7 +1,8 @@
 """MinHash fingerprints of documents, and the near duplicates that their bands bring together.
 
-See Broder, "On the Resemblance and Containment of Documents" (1997). Each permutation is a
-multiply-add-shift hash of the 64-bit shingles, which is universal (Dietzfelbinger et al., 1997).
+See Broder, "On the Resemblance and Containment of Documents" (1997). Each permutation takes a
+32-bit shingle hash x to a * x + b modulo 2**32, with a odd. The leading bits of that, which decide the
+minimum, are a universal hash (Dietzfelbinger et al., 1997).
 """
 
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from sheetpanel.operators.groups import join_nulls_equal
 from sheetpanel.session import materialize_as_table, scratch_tables
 
 # Shingles are permuted in blocks of this many, which stay in the processor's cache however long a text is.
-_BLOCK = 256
+_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -51,23 +52,26 @@ class MinHash:
         return F.size(equal) / (self.bands * self.rows)
 
     def minima(self, shingles: np.ndarray) -> np.ndarray:
-        """The upper half of the least value that each permutation gives to any of the shingles."""
+        """The least value that each permutation gives to any of the shingles."""
         factors, addends = self._permutations
-        least = np.full(len(factors), np.iinfo(np.uint64).max)
-        for start in range(0, len(shingles), _BLOCK):
-            permuted = shingles[start : start + _BLOCK, None].view(np.uint64) * factors
+        hashes, least = (shingles >> 32).astype(np.uint32), np.full(len(factors), 2**32 - 1, np.uint32)
+        for start in range(0, len(hashes), _BLOCK):
+            permuted = hashes[start : start + _BLOCK, None] * factors
             permuted += addends
             np.minimum(least, permuted.min(axis=0), out=least)
-        return least >> np.uint64(32)
+        return least
 
     def band_keys(self, shingles: np.ndarray) -> np.ndarray:
-        """One hash per band of the signature. Different bands hash with different factors."""
-        return (self.minima(shingles) * self._permutations[0]).reshape(self.bands, -1).sum(axis=1).view(np.int64)
+        """One 64-bit hash per band of the signature. Different bands hash with different factors."""
+        return (self.minima(shingles) * self._random_numbers).reshape(self.bands, -1).sum(axis=1).view(np.int64)
 
     @cached_property
     def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
-        factors, addends = np.random.PCG64(self.seed).random_raw((2, self.bands * self.rows))
-        return factors | np.uint64(1), addends
+        return self._random_numbers.astype(np.uint32), (self._random_numbers >> 32).astype(np.uint32)
+
+    @cached_property
+    def _random_numbers(self) -> np.ndarray:
+        return np.random.PCG64(self.seed).random_raw(self.bands * self.rows) | 1
 
 
 def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash(), threshold: float = 0.8) -> DataFrame:
