@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever these are called, and let
+nulls in the columns that they do not use pass. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +19,43 @@ from sheetpanel.session import materialize_as_table, scratch_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short (null and empty texts too), too repetitive, or unlike the documents labelled good."""
+    """Drop what is too short, too repetitive, or unlike the documents that are labelled good.
+
+    Null and empty texts are too short. Each row is judged alone, so repeats and null ids make no difference.
+    """
     return keep_quality(docs, trusted_documents(docs, sf_dir))
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated and nearly repeated lines, drop the documents that had no others, and update `n_chars`."""
+    """Remove repeated and nearly repeated lines, drop the documents that had no others, and update `n_chars`.
+
+    The smallest id keeps a line, and a null id comes last. Null and empty texts stay, and so do repeated rows.
+    """
     return strip_duplicate_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that have four fifths of their five-word shingles in common."""
+    """Keep the first of each group of documents that have four fifths of their five-word shingles in common.
+
+    Of rows with one id, the longest text stays. Rows without an id or without words all stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document never, once or twice, so that the sources reach their weights. Copies keep their id."""
+    """Take each document never, once or twice, so that the sources reach their weights.
+
+    Copies keep their id. A null source is the last source, a null text has no words, and repeated rows
+    are drawn together. A hash of the id breaks ties.
+    """
     return apply_mix(docs, plan_mix(docs, **MIX))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, copies included, its place in a training sequence."""
+    """Give every piece of every row, copies included, its place in a training sequence.
+
+    A long text is cut into pieces, and a null or empty one is the closing token alone. Ids may be null or repeat.
+    """
     return pack_documents(docs, vocabulary_file(), **SEQUENCES)
 
 
