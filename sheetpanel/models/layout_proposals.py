@@ -17,7 +17,7 @@ from sheetpanel.operators.blocks import OK, check_blocks, skipped_blocks
 from sheetpanel.operators.columns import derive_once
 from sheetpanel.operators.groups import join_nulls_equal, lookup_side
 from sheetpanel.operators.layouts import block_row_numbers, for_datasets, resolve_layouts
-from sheetpanel.operators.ordering import running_total, with_previous
+from sheetpanel.operators.ordering import running_total, slice_by_index, with_previous
 from sheetpanel.presets import GENDERS
 from sheetpanel.session import materialize
 
@@ -81,11 +81,11 @@ def _blocks(rows: DataFrame) -> DataFrame:
     A sheet is gone through in slices, so it may be of any height.
     """
     rows, row_no, above = materialize(_text_rows(rows)), F.col("row_no"), F.col("above")
-    own = F.struct("row_no", "text", "is_data")
-    linked = with_previous(rows.withColumn("own", own), SHEET, ["row_no"], "own", "above").where("is_data")
+    sliced = slice_by_index(rows, "row_no").withColumn("own", F.struct("row_no", "text", "is_data"))
+    linked = with_previous(sliced, SHEET, ["row_no"], "own", "above").where("is_data")
     continues = above.is_data & (row_no - above.row_no <= 2)
     blocks = (
-        running_total(linked, SHEET, ["row_no"], (~continues).cast("int"), "block")
+        running_total(slice_by_index(linked, "row_no"), SHEET, ["row_no"], (~continues).cast("int"), "block")
         .groupBy(*SHEET, "header_row", "block")
         .agg(
             F.min(row_no).alias("first_row"),

@@ -21,11 +21,18 @@ def slice_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     """Add `SLICE`, which rises with `order` within a group. `order` must tell a group's rows apart.
 
     The slices are Spark's range partitions. Their bounds are sampled anew on every evaluation, so
-    the result is stored.
+    the result is stored. Rows that come from `slice_by_index` stay as they are.
     """
+    if SLICE in rows.columns:
+        return rows
     return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def slice_by_index(rows: DataFrame, index: str) -> DataFrame:
+    """Add `SLICE` for an order by distinct integers, such as row numbers. That needs no sample and no storing."""
+    return rows.withColumn(SLICE, F.floor(F.col(index) / INDEXES_PER_SLICE))
+
+
 def within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     """The window over the rows of one slice."""
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
@@ -59,8 +66,7 @@ def number_runs(rows: DataFrame, keys: Sequence[str], index: str, name: str) ->
     """Add the number, from 1, of each row's run of consecutive values of the distinct integers `index`."""
     in_slice, in_group = within_slice(keys, [index]), across_slices(keys)
     starts_run = ~F.lag(index).over(in_slice).eqNullSafe(F.col(index) - 1)
-    sliced = rows.withColumn(SLICE, F.floor(F.col(index) / INDEXES_PER_SLICE))
-    numbered = materialize(sliced.withColumn(name, F.count_if(starts_run).over(in_slice)))
+    numbered = materialize(slice_by_index(rows, index).withColumn(name, F.count_if(starts_run).over(in_slice)))
 
     slices = summarize_slices(numbered, keys, _first=F.min(index), _last=F.max(index), _runs=F.max(name))
     continues_run = F.lag("_last").over(in_group).eqNullSafe(F.col("_first") - 1)
