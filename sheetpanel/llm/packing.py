@@ -6,7 +6,6 @@ interchangeable, so the bins of the whole corpus are planned from the number of
 That table has at most `capacity` rows at any scale. The pieces then find their places by a join.
 """
 
-import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -58,17 +57,19 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
             values = doc_id, number, start, end - start, zlib.crc32(ids[start:end]), ids[start:end]
             yield dict(zip(arrow_schema.names, values))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def cut(tokenizer: Tokenizer, batch: pa.RecordBatch) -> pa.RecordBatch:
+        encoded = zip(batch["doc_id"].to_pylist(), encode(tokenizer, batch["text"]))
+        return pa.RecordBatch.from_pylist([piece for doc in encoded for piece in pieces(*doc)], arrow_schema)
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for batch in batches:
-            encoded = zip(batch["doc_id"].to_pylist(), encode(tokenizer, batch["text"]))
-            yield pa.RecordBatch.from_pylist([piece for doc in encoded for piece in pieces(*doc)], arrow_schema)
+        yield from (cut(tokenizer, batch) for batch in batches)
+        # Spark keeps the worker for later tasks, and it would sit on all this memory while others run.
+        pa.default_memory_pool().release_unused()
 
-    return docs.select("doc_id", utf8(F.col("text")).alias("text")).mapInArrow(cut, schema)
+    return docs.select("doc_id", utf8(F.col("text")).alias("text")).mapInArrow(cut_all, schema)
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
