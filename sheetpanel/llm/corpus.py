@@ -1,13 +1,13 @@
 """The corpus tables, and picking documents out of them by id."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpanel.session import materialize_as_table
 from sheetpanel.sources.tables import read_table
 
-# About 100 MB as a hash table, at worst.
-MAX_BROADCAST_IDS = 2_000_000
+# A mask stands for 64 consecutive ids. This many take about 100 MB as a hash table, at worst.
+MAX_BROADCAST_MASKS = 2_000_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,16 +17,24 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def having_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose `doc_id` is in the one column of `ids`."""
-    return docs.join(_id_list(ids), "doc_id", "left_semi")
+    return _join_ids(docs, ids, "left_semi")
 
 
 def lacking_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose `doc_id` is null or not in the one column of `ids`."""
-    listed = _id_list(ids)
-    return docs.join(listed, docs["doc_id"] == listed["doc_id"], "left_anti")
+    return _join_ids(docs, ids, "left_anti")
 
 
-def _id_list(ids: DataFrame) -> DataFrame:
-    """The ids, stored and counted. Few are broadcast, so no text is shuffled; with many, at least none is sorted."""
-    ids = materialize_as_table(ids.toDF("doc_id"))
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.hint("shuffle_hash")
+def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The ids are stored as bit masks and counted. Unless there are very many, no text has to be shuffled."""
+    block, place = _block_and_place(F.col("id"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    masks = materialize_as_table(ids.toDF("id").groupBy(block.alias("block")).agg(F.bit_or(bit).alias("mask")))
+    block, place = _block_and_place(docs["doc_id"])
+    is_listed = (block == masks["block"]) & (F.bit_get(masks["mask"], place) == 1)
+    strategy = "broadcast" if masks.count() <= MAX_BROADCAST_MASKS else "shuffle_hash"
+    return docs.join(masks.hint(strategy), is_listed, how)
+
+
+def _block_and_place(doc_id: Column) -> tuple[Column, Column]:
+    return F.shiftright(doc_id, 6), doc_id.bitwiseAND(63).cast("int")

@@ -122,7 +122,7 @@ def _fetch_lines(docs: DataFrame, met: DataFrame, edits: int) -> DataFrame:
         short_form = letters(line)
         return len(short_form), pair_sketch(short_form), keys.classes(short_form)
 
-    docs = having_ids(docs, met.select("doc_id").distinct())
+    docs = having_ids(docs, met.select("doc_id"))
     lines = docs.select(*_DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     wanted = lines.join(met.select(*_LINE).distinct(), _LINE, "left_semi").dropDuplicates(_LINE)
     described = per_text(describe, "length int, sketch bigint, classes array<bigint>", F.col("line"))

@@ -90,7 +90,7 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash(), thresh
         banded = store(describe_sets(docs, minhash.width, minhash.band_keys, "bands array<bigint>"))
         members = store(group_equal_sets(banded))
         bucketed = store(_shared_buckets(banded, members))
-        sets = store(fetch_sets(docs, bucketed.select("set_id").distinct(), minhash.width))
+        sets = store(fetch_sets(docs, bucketed.select("set_id"), minhash.width))
         followers = bucketed.where(F.col("set_id") != F.col("other_id"))
         links = store(verify_pairs(followers, sets, limit))
         unsettled = followers.where(F.col("holders") > 2).join(links, ["set_id", "other_id"], "left_anti")

@@ -19,7 +19,7 @@ def test_components_are_those_of_all_pairs(spark, width, threshold):
 
 
 def test_the_sample_corpus_without_any_broadcast(spark, sample_dir, as_if_large, monkeypatch):
-    monkeypatch.setattr("sheetpanel.llm.corpus.MAX_BROADCAST_IDS", -1)
+    monkeypatch.setattr("sheetpanel.llm.corpus.MAX_BROADCAST_MASKS", -1)
     expected = run_statement(queries.duckdb_sql("near_duplicate_groups"), sample_dir)
     assert_same_rows(queries.near_duplicate_groups(spark, sample_dir), expected)
 
