@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from sheetpanel.llm.texts import utf8
+from sheetpanel.llm.texts import keep_batches_small, utf8
 from sheetpanel.llm.tokens import encode
 from sheetpanel.operators.groups import lookup_side
 from sheetpanel.operators.ordering import number_rows
@@ -69,6 +69,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
         # Spark keeps the worker for later tasks, and it would sit on all this memory while others run.
         pa.default_memory_pool().release_unused()
 
+    keep_batches_small(docs.sparkSession)
     return docs.select("doc_id", utf8(F.col("text")).alias("text")).mapInArrow(cut_all, schema)
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpanel.llm.texts import each, per_text, utf8, window_hashes, word_hashes
+from sheetpanel.llm.texts import each, keep_batches_small, per_text, utf8, window_hashes, word_hashes
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -89,6 +89,7 @@ def _bucket_counts(texts: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "n": counts[used]})
 
+    keep_batches_small(texts.sparkSession)
     partial = texts.select(utf8(F.col("text")).alias("text")).mapInArrow(count, "bucket bigint, n bigint")
     totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), BUCKETS)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,17 @@ WORD = r"[^\x20\x09-\x0D]+"
 # An odd number with well-mixed bits: 2**64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+BATCH_BYTES = "8m"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit Arrow batches to `BATCH_BYTES` from now on, unless the session has a limit of its own.
+
+    A batch is copied several times on its way through a task, all outside the executor's heap.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or BATCH_BYTES)
+
 
 def utf8(text: Column) -> Column:
     """The bytes of a text; none for null."""
@@ -29,6 +40,7 @@ def each(values: pa.Array) -> Iterator:
 
 def per_text(function: Callable[..., object], result_type: str, *texts: Column) -> Column:
     """`function` of the UTF-8 of each row's texts, computed over Arrow batches."""
+    keep_batches_small(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
