@@ -9,9 +9,10 @@ from sheetpanel.functions.weeks import seconds_between
 from sheetpanel.keys import REGION
 from sheetpanel.operators.standing import placeable, with_issue_rank
 from sheetpanel.presets import CURRENT_YEAR
-from sheetpanel.sources.tables import read_stream
+from sheetpanel.session import using_settings
+from sheetpanel.sources.tables import read_stream, read_table
 from sheetpanel.sources.warehouse import Warehouse
-from sheetpanel.streaming.sinks import batch_writer, drain
+from sheetpanel.streaming.sinks import batch_writer, drain, state_settings
 from sheetpanel.streaming.summaries import track_summary
 
 EXCESS_ALERTS = "excess_alerts"
@@ -23,7 +24,8 @@ LATE_SECONDS = 24 * 60 * 60
 def stream_excess_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Alert on the current year's counts that are far above their baseline, for as long as they stand."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(track_excess_alerts(read_stream(spark, data_dir, "region_counts"), warehouse))
+    with using_settings(spark, state_settings(spark, read_table(spark, data_dir, "region_counts").count())):
+        drain(track_excess_alerts(read_stream(spark, data_dir, "region_counts"), warehouse))
     return warehouse.load(EXCESS_ALERTS).where("is_active").drop("is_active")
 
 

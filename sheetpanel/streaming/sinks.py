@@ -2,11 +2,30 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sheetpanel.operators.groups import task_count
+from sheetpanel.session import STATE_ON_DISK
 from sheetpanel.sources.warehouse import Warehouse
 
+# Stored messages take about fifty times their size in the aggregate that combines them before the shuffle.
+MESSAGE_SPLIT_BYTES = 4 << 20
+
+
+def state_settings(spark: SparkSession, messages: int) -> dict[str, str]:
+    """Settings under which a stream aggregates so many messages in small tasks, with its state on disk.
+
+    A session that names a state store keeps it. The first run of a stream fixes its store and its number
+    of partitions for all later ones.
+    """
+    store = {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
+    partitions = max(task_count(spark, messages), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return store | {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(MESSAGE_SPLIT_BYTES),
+    }
+
 
 def batch_writer(
     stream: DataFrame, store: Callable[[DataFrame], object], warehouse: Warehouse, table: str
