@@ -1,14 +1,16 @@
 """Jobs that build, publish, refresh and load the datasets."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpanel.functions.text import clean_text
-from sheetpanel.keys import REGION_FIGURE
+from sheetpanel.keys import REGION, REGION_FIGURE
 from sheetpanel.operators.ages import harmonized_counts
 from sheetpanel.operators.datasets import AGE_CATEGORIES, edition_changes, merge_channels, region_cells
+from sheetpanel.operators.groups import reduce_in_portions
 from sheetpanel.operators.levels import level_code, with_levels
 from sheetpanel.operators.regions import with_current_ids
 from sheetpanel.operators.reshape import append_tables
@@ -111,13 +113,17 @@ def combine_region_sources(spark: SparkSession, data_dir: str, warehouse_dir: st
     manifest = build_manifest(build.publishers, {"region": RELEASE_WEEKS["region"]})
     cuts = (lambda: build.cut(manifest)[0], lambda: inputs.dataset_blocks("region"))
     from_workbooks, from_sheets = side_by_side(spark, lambda cut: region_cells(cut()), cuts)
-    merged = merge_channels(
-        workbooks=from_workbooks,
-        sheets=from_sheets,
-        wide=stack_releases(spark, data_dir).withColumns(trimmed),
-        feed=materialize(standing(inputs.region_counts(), REGION_FIGURE, ["deaths", "reg_id"]).withColumns(trimmed)),
-    )
-    return build.warehouse.publish("all_by_region", with_current_ids(merged.drop("col_no")), partition_by="year")
+    feed, latest = inputs.table("region_counts"), partial(standing, figure=REGION_FIGURE, keep=["deaths", "reg_id"])
+    channels = {
+        "workbooks": from_workbooks,
+        "sheets": from_sheets,
+        "wide": stack_releases(spark, data_dir).withColumns(trimmed),
+        "feed": materialize(reduce_in_portions(feed, REGION, feed.count(), latest).withColumns(trimmed)),
+    }
+    # No trimmed name is empty. With that standing in for a missing one, repeats and ids take one shuffle together.
+    merged = merge_channels(**{name: table.fillna({"reg_nm": ""}) for name, table in channels.items()})
+    identified = with_current_ids(merged.drop("col_no")).withColumn("reg_nm", trimmed["reg_nm"])
+    return build.warehouse.publish("all_by_region", identified, partition_by="year")
 
 
 def publish_dataset(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
