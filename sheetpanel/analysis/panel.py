mortality_panel: pick and sum standing figures in one shuffle

Symptom: mortality_panel wrote and read 396 MB of shuffle for 47 MB of input.
Evidence: Weekly figures were shuffled by figure (142 MB), by week (92 MB) and by region (37 MB), and the population by figure (90 MB) and by year (26 MB); combining before the first shuffles removed few rows.
Fix: Deal a large feed out once by publisher and year (by name if the names are too many to broadcast) and the population by name, in tasks that grow in number with the rows; hot groups are still combined before they are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1955 -> 1739 s, shuffle 4.76 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.78 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 8811 -> 7798 s, shuffle 38.61 -> 21.03 GB, spill 7.36 -> 0.00 GB, read 8.98 -> 9.55 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 1657 -> 1746 s, shuffle 5.37 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.64 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -14,9 +14,16 @@ from sheetpanel.operators.standing import with_monday
 MONDAY_TO_THURSDAY = 3
 
 
-def weekly_series(figures: DataFrame) -> DataFrame:
-    """Each region's `series` of `day_no` (a Monday) and `deaths`. A week with a suppressed figure has null deaths."""
-    weeks = with_monday(figures).groupBy(*REGION, "day_no").agg(strict_sum("deaths").alias("deaths"))
+def weekly_deaths(figures: DataFrame) -> DataFrame:
+    """Each region's `deaths` by ISO `year` and `day_no` (a Monday); null in a week with a suppressed figure.
+
+    The Monday implies the year, but with it among the keys, figures that are dealt out by year need no shuffle.
+    """
+    return with_monday(figures).groupBy(*REGION, "year", "day_no").agg(strict_sum("deaths").alias("deaths"))
+
+
+def weekly_series(weeks: DataFrame) -> DataFrame:
+    """Each region's `weekly_deaths` as one `series` of `day_no` and `deaths`."""
     return weeks.groupBy(*REGION).agg(F.collect_list(F.struct("day_no", "deaths")).alias("series"))
 
 

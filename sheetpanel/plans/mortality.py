@@ -1,11 +1,14 @@
 """Jobs that set deaths against the population, so that regions and years of different size and age compare."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpanel.analysis import panel, rates
 from sheetpanel.analysis.labels import current_names, lineages, renamed
-from sheetpanel.keys import REGION, REGION_FIGURE
+from sheetpanel.keys import PUBLISHER_YEAR, REGION, REGION_FIGURE
+from sheetpanel.operators.groups import FIGURES_PER_TASK, fits_broadcast, reduce_in_portions
 from sheetpanel.operators.standing import named_figures, standing
 from sheetpanel.plans.inputs import Inputs
 from sheetpanel.presets import GENDERS
@@ -15,6 +18,9 @@ from sheetpanel.sources.warehouse import Warehouse
 
 PANEL = "mortality_panel"
 
+# A task of the panel takes fewer figures than most, as it runs up to three aggregates and each has two halves.
+GROUPINGS_PER_FIGURE = 6
+
 
 def standardized_death_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each region's deaths per 100,000 and year by age band, overall, and for one standard age mix."""
@@ -50,8 +56,8 @@ def _publish_panel(inputs: Inputs, warehouse: Warehouse, stamp: str) -> None:
     """The reports go first, so that a stamped panel always has them."""
     messages, population = inputs.region_counts(), inputs.by_region("population")
     names = current_names(lineages(messages))
-    series = panel.weekly_series(renamed(named_figures(messages), names))
-    estimates = panel.usable_estimates(renamed(rates.banded_figures(population, "persons"), names))
+    series = panel.weekly_series(_weekly_deaths(messages, inputs.table("region_counts").count(), names))
+    estimates = panel.usable_estimates(_banded_persons(population, inputs.table("population").count(), names))
     regions = materialize(series.join(estimates, REGION, "left"))
     unplaced = inputs.table("region_counts").withColumn("reason", panel.left_out_reason()).dropna(subset="reason")
     reports = {
@@ -64,5 +70,29 @@ def _publish_panel(inputs: Inputs, warehouse: Warehouse, stamp: str) -> None:
     warehouse.publish(PANEL, rows, "iso_year", stamp)
 
 
+def _weekly_deaths(messages: DataFrame, count: int, names: DataFrame) -> DataFrame:
+    """A week's messages under all of a region's names share their publisher and year, so one shuffle gathers them."""
+
+    def figures(portion: DataFrame) -> DataFrame:
+        return renamed(named_figures(portion), names)
+
+    if fits_broadcast(names):
+        return _reduced(messages, count, PUBLISHER_YEAR, lambda portion: panel.weekly_deaths(figures(portion)))
+    # The join with so many names reuses a shuffle by name. That parts a region's names, so the sum comes after it.
+    return panel.weekly_deaths(_reduced(messages, count, REGION, figures))
+
+
+def _banded_persons(population: DataFrame, count: int, names: DataFrame) -> DataFrame:
+    """With a name's ages and genders in one task, only their yearly sums have to be shuffled again."""
+    return _reduced(population, count, REGION, lambda portion: renamed(rates.banded_figures(portion, "persons"), names))
+
+
+def _reduced(rows: DataFrame, count: int, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`reduce_in_portions`, unless the `count` of rows is so small that looking for hot groups would not pay."""
+    if count <= FIGURES_PER_TASK:
+        return reduce(rows)
+    return reduce_in_portions(rows, keys, GROUPINGS_PER_FIGURE * count, reduce)
+
+
 def _yearly_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
     return [Inputs(spark, folder).by_region(name) for name in ("region_age_deaths", "population")]

@@ -1,8 +1,11 @@
 """Death rates, life tables and the weekly panel, on made-up figures whose results were worked out by hand."""
 
 import math
+import re
 from datetime import date
 
+import pytest
+
 from sheetpanel.plans.mortality import mortality_panel
 from tests.compare import assert_same_rows
 from tests.interruptions import stopped_before_commit
@@ -82,3 +85,42 @@ def test_the_panel_follows_a_renaming_fills_gaps_and_reports_the_rest(spark, tmp
     )
     assert_same_rows(warehouse.load("mortality_panel_no_estimate"), [(1, "Uncounted")])
     assert_same_rows(warehouse.load("mortality_panel_unmatched"), [(1, "Elsewhere")])
+
+
+@pytest.fixture(params=[True, False], ids=["few names", "many names"])
+def names_are_broadcast(request, monkeypatch) -> bool:
+    """The plans that a large feed gets, with names that fit a broadcast and with names that do not."""
+    monkeypatch.setattr("sheetpanel.sources.tables.MAX_SPREAD", 1)
+    monkeypatch.setattr("sheetpanel.plans.mortality.FIGURES_PER_TASK", 0, raising=False)
+    if not request.param:
+        request.getfixturevalue("as_if_large")
+    return request.param
+
+
+def test_the_panel_sums_figures_in_the_tasks_that_picked_them(run, names_are_broadcast, monkeypatch, capsys):
+    monkeypatch.setattr("sheetpanel.plans.mortality.materialize", lambda rows: rows.explain("formatted") or rows)
+    run("mortality_panel", region_counts=[message(1, 7)], population=yearly(2020, [100] * 7))
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("year#" in columns for columns in shuffled) == (2 if names_are_broadcast else 3)
+    assert sum("day_no#" in columns for columns in shuffled) == (0 if names_are_broadcast else 1)
+    assert not any("band_code#" in columns for columns in shuffled)
+
+
+def test_the_panel_of_a_feed_with_a_hot_message_null_keys_and_repeats(run, names_are_broadcast, monkeypatch):
+    monkeypatch.setattr("sheetpanel.operators.groups.FIGURES_PER_TASK", 2000)
+    monkeypatch.setattr("sheetpanel.operators.groups.MIN_HOT_ROWS", 1000)
+    messages = [
+        *[message(1, 5, reg_nm="Old", reg_id="R")] * 2000,
+        message(2, 9, reg_nm="New", reg_id="R"),
+        message(3, 2, reg_nm="New", reg_id="R"),
+        message(4, 1, reg_nm="Old", year="2019", week=52),
+        message(5, None, reg_nm="New", year="2019", week=52),
+        *(message(6 + n, 1, **{key: None}) for n, key in enumerate(["publisher_id", "reg_nm", "year", "week"])),
+    ]
+    estimates = yearly(2020, [60] * 7, "Old") * 300 + yearly(2020, [40] * 7, "New", None) + yearly(2020, [1] * 7, None)
+    expected = [(1, "New", date(2019, 12, 23), None, 700.0, None), (1, "New", date(2019, 12, 30), 7, 700.0, 1000.0)]
+    assert_same_rows(run("mortality_panel", region_counts=messages, population=estimates), expected)
+
+
+def test_empty_feeds_give_an_empty_panel(run):
+    assert run("mortality_panel", region_counts=[], population=[]).isEmpty()
