stream_latest_release: choose the newest blocks before cutting them

Symptom: stream_latest_release wrote and read 272 MB of shuffle for 35 MB of input.
Evidence: The cells of all releases were shuffled to be cut (137 MB), and all cut blocks again (132 MB) only to drop the superseded ones.
Fix: Check the blocks without their cells, quarantine and choose on those narrow rows, then cut only the chosen blocks and write them from the same tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1861 -> 1882 s, shuffle 2.78 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.01 GB, longest task 42 -> 44 s, peak JVM execution memory of a task 269 -> 75 MB; at 6 GB of input CPU 8179 -> 8023 s, shuffle 16.44 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 6.03 GB, longest task 148 -> 130 s, peak JVM execution memory of a task 202 -> 101 MB; with hot keys, at 1 GB of input CPU 1755 -> 1679 s, shuffle 2.78 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.97 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 269 -> 76 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sheetpanel.keys import BLOCK, DOWNLOAD_ORDER, RELEASE_ORDER, SHEET, SHEET_ROW
-from sheetpanel.operators.blocks import OK, cut_blocks, long_rows, skipped_blocks
+from sheetpanel.operators.blocks import OK, check_blocks, cut_blocks, long_rows, skipped_blocks
 from sheetpanel.operators.groups import narrowed_to
 from sheetpanel.operators.layouts import block_row_numbers
 from sheetpanel.plans.inputs import Inputs
@@ -59,16 +59,19 @@ def track_releases(releases: DataFrame, inputs: Inputs, warehouse: Warehouse) ->
     """Keep `latest_blocks`. A block that does not fit replaces nothing, and is listed in `unusable_blocks`.
 
     Sheet rows and layouts are looked up in `inputs` anew for each batch, so that later files are seen.
+    Blocks are checked and chosen without their cells, which are then shuffled once, to be cut and written.
     """
     key = ["publisher_id", "year", "dataset"]
 
     def store(batch: DataFrame) -> None:
         announced = materialize(batch.distinct())
-        their_rows = narrowed_to(inputs.sheet_rows(), announced.select(*SHEET))
-        blocks = materialize(cut_blocks(announced, their_rows, inputs.table("layouts")))
-        warehouse.upsert("unusable_blocks", skipped_blocks(blocks), BLOCK)
-        newest = _of_newest_source(blocks.where(F.col("status") == OK), key, RELEASE_ORDER)
-        warehouse.upsert(LATEST_BLOCKS, long_rows(newest).drop("sheet"), key, RELEASE_ORDER)
+        sheet_rows, layouts = inputs.sheet_rows(), inputs.table("layouts")
+        checked = materialize(check_blocks(announced, narrowed_to(sheet_rows, announced.select(*SHEET)), layouts))
+        warehouse.upsert("unusable_blocks", skipped_blocks(checked), BLOCK)
+        usable = checked.where(F.col("status") == OK).select(*announced.columns, "dataset").distinct()
+        chosen = materialize(_of_newest_source(usable, key, RELEASE_ORDER))
+        blocks = cut_blocks(chosen, narrowed_to(sheet_rows, chosen.select("source_id").distinct()), layouts)
+        warehouse.upsert(LATEST_BLOCKS, long_rows(blocks).drop("sheet"), key, RELEASE_ORDER)
 
     return batch_writer(releases.drop("release_week", "file_name"), store, warehouse, LATEST_BLOCKS)
 

@@ -1,5 +1,6 @@
 """Streams give the same tables however their rows are ordered, batched, repeated or interrupted."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -9,12 +10,15 @@ import pytest
 from sheetpanel.cli import jobs
 from sheetpanel.plans.inputs import Inputs
 from sheetpanel.sources.tables import read_stream
+from sheetpanel.sources.warehouse import Warehouse
 from sheetpanel.streaming.monitoring import stream_excess_alerts
-from sheetpanel.streaming.sheets import stream_workbooks, track_releases
+from sheetpanel.streaming.sheets import stream_latest_release, stream_workbooks, track_releases
 from sheetpanel.streaming.totals import stream_weekly_totals
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.interruptions import stopped_before_commit
 from tests.samples import NOON, figures_sheet, message, read_rows, release, stored_rows, usual_layouts, write_tables
+from tests.test_sheets_by_hand import sheet as small_sheet
+from tests.test_sheets_by_hand import tables
 from tests.workbook_writers import write_xls, write_xlsx
 
 # Each job with the table that it keeps, its streamed inputs and its static ones.
@@ -106,3 +110,41 @@ def test_a_running_stream_sees_new_sheets_and_quarantines_what_it_skips(spark, t
     assert_same_rows(blocks.select("dataset", "source_id").distinct(), [("region", 1), ("age", 2), ("age_gender", 2)])
     unusable = warehouse.load("unusable_blocks").select("source_id", "dataset", "status", "first_bad_row")
     assert_same_rows(unusable, [(2, "region", "short_block", 50)])
+
+
+def test_the_latest_blocks_are_written_by_the_tasks_that_cut_them(run, as_if_large, monkeypatch, capsys):
+    upsert = Warehouse.upsert
+
+    def explain_and_upsert(warehouse, name, rows, *keys):
+        rows.explain("formatted")
+        return upsert(warehouse, name, rows, *keys)
+
+    monkeypatch.setattr(Warehouse, "upsert", explain_and_upsert)
+    run("stream_latest_release", **tables((release(1, 2019), small_sheet([1], [1], [1], [1], [1]))))
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any(re.search("body#|week_cells#|deaths#", columns) for columns in shuffled)
+    assert sum("cells#" in columns or "entry#" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_the_latest_blocks_among_ties_null_keys_and_repeats(spark, tmp_path, warehouse, as_if_large, copies):
+    given = tables(
+        (release(1, 2019, published_at=NOON), small_sheet([1], [], [], [2], [3])),
+        (release(2, 2019, published_at=NOON), small_sheet([4], [], [], [5], [])),
+        (release(3, 2019, published_at=None), small_sheet([6], [], [], [6], [6])),
+        (release(4, 2019, publisher_id=None), small_sheet([7], [], [], [7], [7])),
+        (release(5, 2019, sheet=None), small_sheet([8], [], [], [8], [8])),
+        (release(6, 2009), {}),
+    )
+    data_dir = write_tables(tmp_path, **{name: rows * copies for name, rows in given.items()})
+    latest = stream_latest_release(spark, data_dir, warehouse.root).where("week = 1")
+    # Repeated releases and sheet rows count once, whereas each copy of a layout gives its block.
+    expected = [("age", 2, "<1", 4), ("region", 1, "North", 2), ("region", 1, "South", 3)] * copies
+    assert_same_rows(latest.select("dataset", "source_id", "label", "deaths"), expected)
+    unusable = warehouse.load("unusable_blocks").where("dataset IS DISTINCT FROM 'age_gender'")
+    reasons = [(2, "short_block"), (5, "no_sheet"), (5, "no_sheet")] * copies + [(6, "no_layout")]
+    assert_same_rows(unusable.select("source_id", "status"), reasons)
+
+
+def test_a_batch_without_a_usable_block_stores_no_rows(run):
+    assert run("stream_latest_release", **tables((release(1, 2019), small_sheet([], [], [], [], [])))).isEmpty()
