rebuild_all_datasets: stop shuffling cut rows just to size the writes

Symptom: rebuild_all_datasets wrote and read 234 MB of shuffle for 35 MB of input.
Evidence: The age rows of earlier years were dealt out by band (66 MB) although only the current year is summed, and the region rows were dealt out again (27 MB) right after the shuffle of their id join.
Fix: Size the writing tasks without a shuffle of their own: earlier age rows are written from merged stored splits, and the id join deals the region rows out by their number of figures.
Effect: at 1 GB of input CPU 1984 -> 2033 s, shuffle 2.86 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.65 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 153 -> 105 MB; at 6 GB of input CPU 7166 -> 6577 s, shuffle 16.94 -> 11.05 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.76 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 352 -> 235 MB; with hot keys, at 1 GB of input CPU 1747 -> 1716 s, shuffle 2.63 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 153 -> 105 MB.

@@ -10,7 +10,7 @@ from sheetpanel.functions.labels import code_of
 from sheetpanel.keys import PUBLISHER_YEAR, REGION, RELEASE_ORDER
 from sheetpanel.operators.ages import sum_by_band, with_common_age
 from sheetpanel.operators.blocks import block_rows, count_cells, long_rows, unpivot_block_rows
-from sheetpanel.operators.groups import in_portions, join_nulls_equal, lookup_side, reduce_in_portions
+from sheetpanel.operators.groups import in_any_portions, in_portions, join_nulls_equal, lookup_side, reduce_in_portions
 from sheetpanel.operators.levels import with_levels
 from sheetpanel.operators.regions import with_current_ids
 from sheetpanel.operators.reshape import append_tables, stack_tables
@@ -47,18 +47,23 @@ def choose_releases(releases: DataFrame, targets: Iterable[Target], current_year
     )
 
 
-def assemble_dataset(dataset: str, blocks: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
+def assemble_dataset(
+    dataset: str, blocks: DataFrame, current_year: int = CURRENT_YEAR, by_band: bool = True
+) -> DataFrame:
     """The long table of one dataset, with the differences between years reconciled.
 
     `region` takes the current year's ids for all years. `age` and `age_gender` respell the labels of
     earlier years, and sum the current year's fine bands into the common ones. The blocks are read more
     than once, so they should be stored.
+
+    With `by_band`, all years of an age band meet while their rows are still whole, so that no later sum
+    within a band has to shuffle cells. A table that is only written does not need that.
     """
     own = blocks.where(F.col("dataset") == dataset)
     rows, figures = block_rows(own), count_cells(own)
     if dataset == "region":
         return _by_region(rows, figures, current_year)
-    return _by_age(rows, figures, AGE_CATEGORIES[dataset], current_year)
+    return _by_age(rows, figures, AGE_CATEGORIES[dataset], current_year, by_band)
 
 
 def edition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -114,16 +119,23 @@ def _losing_offers(rows: DataFrame, rivals: DataFrame, figures: int, channels: S
 
 
 def _by_region(rows: DataFrame, figures: int, current_year: int) -> DataFrame:
-    identified = with_current_ids(rows.withColumnRenamed("label", "reg_nm"), current_year)
-    # A task that writes a table split by year first sorts all its cells.
-    return unpivot_block_rows(in_portions(identified, PUBLISHER_YEAR, figures)).select(*REGION_COLUMNS)
+    """A task that writes a table split by year first sorts all its cells, so the join is sized by the `figures`."""
+    # No label is empty, so that can stand in for a missing one.
+    named = rows.withColumnRenamed("label", "reg_nm").fillna({"reg_nm": ""})
+    identified = with_current_ids(named, current_year, figures).withColumn("reg_nm", F.nullif("reg_nm", F.lit("")))
+    return unpivot_block_rows(identified).select(*REGION_COLUMNS)
+
 
+def _by_age(
+    rows: DataFrame, figures: int, categories: Mapping[str, Sequence[str]], current_year: int, by_band: bool
+) -> DataFrame:
+    band, is_current = ["publisher_id", *categories], F.col("year") == str(current_year)
+
+    def cells(some_rows: DataFrame) -> DataFrame:
+        return unpivot_block_rows(some_rows).select(*band, "week", "deaths", "year")
 
-def _by_age(rows: DataFrame, figures: int, categories: Mapping[str, Sequence[str]], current_year: int) -> DataFrame:
     banded = with_common_age(rows.withColumnRenamed("label", "age"), current_year)
-    # All years of a band meet while their rows are still whole, so no sum within a band has to shuffle cells.
-    dealt = in_portions(banded, ["publisher_id", *categories], figures)
-    cells = unpivot_block_rows(dealt).select("publisher_id", *categories, "week", "deaths", "year")
-    is_current = F.col("year") == str(current_year)
-    current = sum_by_band(cells.where(is_current), ["publisher_id", *categories, "week", "year"])
-    return with_levels(stack_tables(cells.where(~is_current), current), **categories)
+    dealt = in_portions(banded, band, figures)
+    earlier = (dealt if by_band else in_any_portions(banded, band, figures)).where(~is_current)
+    current = sum_by_band(cells(dealt.where(is_current)), [*band, "week", "year"])
+    return with_levels(stack_tables(cells(earlier), current), **categories)

@@ -42,6 +42,15 @@ def in_portions(rows: DataFrame, keys: Sequence[str], figures: int) -> DataFrame
     return rows.repartition(task_count(rows.sparkSession, figures), *keys)
 
 
+def in_any_portions(rows: DataFrame, keys: Sequence[str], figures: int) -> DataFrame:
+    """`in_portions` for evenly stored rows whose `keys` need not meet. Enough splits are merged, not shuffled."""
+    splits, tasks = rows.rdd.getNumPartitions(), task_count(rows.sparkSession, figures)
+    if splits < tasks:
+        return in_portions(rows, keys, figures)
+    splits_per_task = splits // tasks
+    return rows.coalesce(math.ceil(splits / splits_per_task))
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join on `keys` in which null matches null. The result has the left side's key columns.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetpanel.functions.weeks import year_text
 from sheetpanel.keys import REGION
-from sheetpanel.operators.groups import with_group_aggregates
+from sheetpanel.operators.groups import in_portions, with_group_aggregates
 from sheetpanel.presets import CURRENT_YEAR
 from sheetpanel.session import materialize
 
@@ -19,16 +19,21 @@ def newest_regions(rows: DataFrame) -> DataFrame:
     return with_group_aggregates(newest, REGION, ids_for_name=F.count("*"))
 
 
-def with_current_ids(rows: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
+def with_current_ids(rows: DataFrame, current_year: int = CURRENT_YEAR, figures: int | None = None) -> DataFrame:
     """Replace the `reg_id` of all other years by the one that the name has in the current year.
 
     Names match exactly within a publisher, and null matches null. A row without a match gets a null
     id. A name with several current ids gives its other rows once per id.
 
-    If `reg_nm` is not nullable, rows that are dealt out by region are not shuffled again.
+    If `reg_nm` is not nullable, rows that are dealt out by region are not shuffled again. Given how many
+    `figures` such rows hold, the join itself deals them out `in_portions`; then no region may be hot.
     """
     is_current = F.col("year") == str(current_year)
-    current = rows.where(is_current).select(*REGION, "reg_id").distinct().toDF("_publisher", "_name", "_id")
+    current = rows.where(is_current).select(*REGION, "reg_id").distinct()
+    if figures is not None:
+        # A portion's ids are few beside its figures, so looking them up is cheaper than sorting both sides.
+        rows, current = in_portions(rows, REGION, figures), in_portions(current, REGION, figures).hint("shuffle_hash")
+    current = current.toDF("_publisher", "_name", "_id")
     name, current_name = F.col("reg_nm"), F.col("_name")
     same_name = name.eqNullSafe(current_name) if rows.schema["reg_nm"].nullable else name == current_name
     same_region = (F.col("publisher_id") == F.col("_publisher")) & same_name

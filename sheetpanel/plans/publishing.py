@@ -177,7 +177,7 @@ def _publish(
     """The report goes first, so that a stamped table always has its report."""
     name = table_name(dataset)
     warehouse.publish(f"{name}_skipped", skipped.where(F.col("dataset") == dataset))
-    return warehouse.publish(name, assemble_dataset(dataset, blocks, current_year), "year", stamp)
+    return warehouse.publish(name, assemble_dataset(dataset, blocks, current_year, by_band=False), "year", stamp)
 
 
 def _trace_to_files(skipped: DataFrame, downloads: DataFrame, unreadable: DataFrame) -> DataFrame:
